@@ -6,11 +6,12 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.predicates import any_of
 from kerbside.functions.times import wall_clock
+from kerbside.sources.frames import small_frame
 from kerbside.trips import FETCHED_AT, SOURCE_MONTH
 
 
@@ -46,6 +47,15 @@ def list_downloads(rows: DataFrame) -> list[Download]:
     return sorted((Download(*row) for row in found), key=lambda d: (d.age_order, d.month))
 
 
+def as_frame(spark: SparkSession, downloads: Iterable[Download]) -> DataFrame:
+    """The downloads as a table that ``list_downloads`` can read back."""
+    return small_frame(
+        spark,
+        [(download.month, download.fetched_at) for download in downloads],
+        f"{SOURCE_MONTH} string, {FETCHED_AT} timestamp_ntz",
+    )
+
+
 def newest_downloads(rows: DataFrame) -> list[Download]:
     """The newest download of each month."""
     found = rows.groupBy(SOURCE_MONTH).agg(F.max(FETCHED_AT)).collect()

@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_quotient
-from kerbside.functions.times import WEEK, hour_of_week, hour_start, month_label, month_start
+from kerbside.functions.times import (
+    HOURS_IN_WEEK,
+    WEEK,
+    hour_of_week,
+    hour_start,
+    month_label,
+    month_start,
+)
 from kerbside.operators.ordered import ranked
 from kerbside.trips import FARE, PICKUP, PICKUP_ID, pickup_date
 from kerbside.zones import BOROUGH, label_pickups
 
-HOURS_IN_WEEK = 7 * 24
-
 
 def weekly_pattern(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups for every weekday and hour in each borough, the empty ones included."""

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.downloads import Download, list_downloads, rows_of, with_fetched_at
+from kerbside.downloads import Download, as_frame, list_downloads, rows_of, with_fetched_at
 from kerbside.sources.files import child
-from kerbside.sources.frames import small_frame
 from kerbside.sources.tables import Table
 from kerbside.trips import FETCHED_AT, PICKUP, SOURCE_MONTH
 
@@ -36,11 +35,7 @@ class BronzeTrips:
         new = [download for download in list_downloads(offered) if download not in stored]
         if new:
             self._trips.overwrite_partitions(rows_of(offered, new))
-            entries = small_frame(
-                self.spark,
-                [(download.month, download.fetched_at) for download in new],
-                f"{SOURCE_MONTH} string, {FETCHED_AT} timestamp_ntz",
-            )
+            entries = as_frame(self.spark, new)
             self._downloads.declare(entries.schema).update(entries.unionByName)
         return new
 

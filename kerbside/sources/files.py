@@ -58,6 +58,10 @@ class Files:
             stream.close()
         self.move(draft, path)
 
+    def make_folder(self, path: str) -> None:
+        system, target = self._resolve(path)
+        system.mkdirs(target)
+
     def move(self, source: str, destination: str) -> None:
         system, target = self._resolve(destination)
         system.mkdirs(target.getParent())

@@ -23,13 +23,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow starts no Python worker."""
-    schema = StructType.fromDDL(ddl)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame to run a transformation on when only the schema of its result is wanted."""
+    return small_frame(spark, [], schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack the frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
