@@ -55,7 +55,8 @@ def _best_of(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     """The fits are many small jobs each, so they run side by side."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-6).fit(points)
+        # The default solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-6, solver="row").fit(points)
 
     with ThreadPoolExecutor(restarts) as pool:
         models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts))

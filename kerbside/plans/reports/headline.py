@@ -66,3 +66,19 @@ def headline_reports(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return union_labelled("report", reports).select(
         "report", "position", ZONE, BOROUGH, "code", "trip_count", "average"
     )
+
+
+def separate_reports(reports: DataFrame) -> dict[str, DataFrame]:
+    """Take the table of ``headline_reports`` apart again, each report in its order."""
+    headings = {
+        "zones": {ZONE: ZONE, BOROUGH: BOROUGH, "trip_count": "count"},
+        "hours": {"code": "hour", "average": "avg_fare"},
+        "tips": {"code": PAYMENT, "average": "avg_tip", "trip_count": "trip_count"},
+    }
+    return {
+        name: reports.where(F.col("report") == name)
+        .orderBy("position")
+        .select(*columns)
+        .withColumnsRenamed(columns)
+        for name, columns in headings.items()
+    }
