@@ -84,11 +84,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a tier's trips, enforce the quality gate, show the reports and store a run."""
     tier, run = _tier(args), _run(spark, args, cleaning_job.JOB)
     if args.exclude_invalid:
-        cleaning_job.ingest_excluding(tier.read_trips(spark), _zones(spark, args), run, args.resume)
+        cleaning_job.ingest_excluding(tier.read_trips(spark), _zones(spark, args), run)
         _show(run.read(cleaning_job.FINDINGS))
     else:
-        cleaning_job.ingest(tier, run, args.resume)
-        print(*(f"{name}: {n}" for name, n in run.summary().items() if isinstance(n, int)), sep="\n")
+        cleaning_job.ingest(tier, run)
+        ledger = {name: rows for name, rows in run.summary().items() if isinstance(rows, int)}
+        print(", ".join(f"{name} {rows}" for name, rows in ledger.items()))
 
     for report in separate_reports(run.read(cleaning_job.REPORTS)).values():
         _show(report)
@@ -141,7 +142,7 @@ def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
 def _medallion(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the bronze, silver and gold tables as one run."""
     run = _run(spark, args, medallion.JOB)
-    medallion.build_layers(_tier(args).read_trips(spark), _zones(spark, args), run, args.resume)
+    medallion.build_layers(_tier(args).read_trips(spark), _zones(spark, args), run)
     _show(medallion.layer_sizes(run))
     print(f"Stored in {run.path}")
 
@@ -149,7 +150,7 @@ def _medallion(spark: SparkSession, args: argparse.Namespace) -> None:
 def _star(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the star schema as one run."""
     run, valid = _run(spark, args, star.JOB), valid_trips(_tier(args).read_trips(spark))
-    star.load_star(valid, _zones(spark, args), run, args.resume)
+    star.load_star(valid, _zones(spark, args), run)
     print(f"Stored in {run.path}")
 
 
@@ -239,7 +240,7 @@ def _output(args: argparse.Namespace) -> str:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, job: str) -> Run:
-    return RunStore(spark, _output(args), job).run(args.tier, args.run_id)
+    return RunStore(spark, _output(args), job).run(args.tier, args.run_id, args.resume)
 
 
 def _show(rows: DataFrame) -> None:

@@ -21,6 +21,12 @@ def whole_total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, _column(value))), F.lit(0))
 
 
+def clamp(value: Column | str, lowest: float, highest: float) -> Column:
+    """Hold a value within a range. Null stays null."""
+    value = _column(value)
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def cents(amount: Column | str) -> Column:
     """An amount of money as whole cents, half a cent going up, so that ratios can be exact."""
     return (_column(amount).cast("decimal(16,2)") * 100).cast("bigint")

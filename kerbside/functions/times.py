@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import whole_quotient
 from kerbside.functions.predicates import any_of
 
 HOUR = dt.timedelta(hours=1)
@@ -69,7 +70,7 @@ def whole_seconds(interval: Column) -> Column:
 
 def exact_seconds(interval: Column) -> Column:
     """The length of a difference of two times, with its fraction of a second."""
-    return interval.cast("decimal(18,6)").cast("double")
+    return whole_quotient(interval, F.lit(dt.timedelta(microseconds=1))) / 1e6
 
 
 def on_dates(time: str, dates: Iterable[dt.date]) -> Column:

@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Edges are rows of ``src``, ``dst`` and a measure, and nodes are rows of ``node``. The graph stays
-distributed; a loop sees only one number per pass, which tells it whether to go on. Each pass ends in
-the shared folder, so plans don't grow and a lost executor costs one pass at most.
+distributed; a loop sees only one number per pass, which tells it whether to go on. Each pass ends
+in the shared folder, so plans don't grow and a lost executor costs one pass at most.
 """

@@ -4,100 +4,89 @@ Blondel et al., "Fast unfolding of communities in large networks" (2008), move o
 the neighbouring community that gains most, merge each community into a node, and start over. Here
 all nodes choose at once. Only a random part of them acts on its choice, or neighbours would keep
 swapping places. Several trials with different draws share every Spark job, and the best one wins.
+
+A division has the columns ``trial``, ``node``, ``degree`` and ``community``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.propagation import reversed_edges, self_edges
 from kerbside.sources.scratch import checkpoint
 
-MOVING_SHARE = 0.65
-# A level ends when its nodes see less modularity than this left to gain, or after so many sweeps.
-WORTHWHILE_GAIN = 0.002
-MAX_SWEEPS = 10
+ACTING_PERCENT = 65
+# A level ends when the nodes that want to move hold less than this share of all edge weight, or
+# after so many sweeps. The next level goes on from there.
+SETTLED_SHARE = 0.02
+SWEEPS_PER_LEVEL = 10
 
 
-def louvain(edges: DataFrame, trials: int = 6, seed: int = 42) -> DataFrame:
+def louvain(edges: DataFrame, trials: int = 8, seed: int = 42) -> DataFrame:
     """Divide the nodes of an undirected graph, whose edges may be given in either direction.
 
     Returns each ``node`` with its ``degree``, its ``community``, which is named after its least
     node, and the ``modularity`` of the whole division. Edges from a node to itself are ignored.
     """
     edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
-    graph = _Level(
-        edges.unionByName(reversed_edges(edges)).withColumn(
-            "trial", F.explode(F.sequence(F.lit(1), F.lit(trials)))
-        )
-    )
-    level, division, depth = graph, graph.singletons(), 0
-    while True:
-        depth += 1
-        moved = level.improve(level.singletons(), seed=seed + depth)
-        if moved is None:
+    edges = edges.unionByName(reversed_edges(edges))
+    total_degree = edges.agg(F.sum("weight")).first()[0] or 1
+    every_trial = F.explode(F.sequence(F.lit(1), F.lit(trials)))
+    graph = level = _Level(edges.withColumn("trial", every_trial), total_degree)
+
+    division = graph.singletons()
+    for depth in count(1):
+        merged = level.improve(level.singletons(), f"{seed}:{depth}")
+        if merged is None:
             break
-        parents = moved.select("trial", F.col("node").alias("community"), F.col("community").alias("up"))
-        division = checkpoint(
-            division.join(parents, ["trial", "community"])
-            .drop("community")
-            .withColumnRenamed("up", "community")
-        )
-        level = _Level(level.between(moved))
+        division = checkpoint(_renamed(division, "community", merged))
+        level = _Level(level.between(merged), total_degree)
 
     # Merging cannot undo an early mistake, so single nodes get a last chance to move.
-    division = graph.improve(division, seed=seed) or division
+    division = graph.improve(division, f"{seed}:last") or division
     best = graph.modularity(division).orderBy(F.desc("modularity"), "trial").first()
-    chosen = division.where(F.col("trial") == (best.trial if best else 0))
+    trial, modularity = best or (1, 0.0)
+    chosen = division.where(F.col("trial") == trial)
     names = chosen.groupBy("community").agg(F.min("node").alias("least"))
     return chosen.join(names, "community").select(
-        "node",
-        "degree",
-        F.col("least").alias("community"),
-        F.lit(best.modularity if best else 0.0).alias("modularity"),
+        "node", "degree", F.col("least").alias("community"), F.lit(modularity).alias("modularity")
     )
 
 
 class _Level:
-    """One graph for each ``trial``, with every edge in both directions.
+    """One graph for each ``trial``, with every edge in both directions."""
 
-    A division of it has the columns ``trial``, ``node``, ``degree`` and ``community``.
-    """
-
-    def __init__(self, edges: DataFrame) -> None:
+    def __init__(self, edges: DataFrame, total_degree: float) -> None:
         edges = edges.groupBy("trial", "src", "dst").agg(F.sum("weight").alias("weight"))
         degrees = edges.groupBy("trial", "src").agg(F.sum("weight").alias("degree"))
-        # A node's edge to itself shows it its own community even if no neighbour is in that.
+        # A weightless edge to itself shows a node its own community even if no neighbour is in it.
         stays = self_edges(degrees.withColumnRenamed("src", "node")).withColumn("weight", F.lit(0))
         self.edges = checkpoint(edges.join(degrees, ["trial", "src"]).unionByName(stays))
-        totals = self.edges.agg(F.sum("weight"), F.max("trial")).first()
-        self.trials = totals[1] or 1
-        self.total_degree = (totals[0] or 1) / self.trials
+        self.total_degree = total_degree
 
     def singletons(self) -> DataFrame:
-        own = self.edges.where((F.col("src") == F.col("dst")) & (F.col("weight") == 0))
-        return own.select(
-            "trial", F.col("src").alias("node"), "degree", F.col("src").alias("community")
-        )
-
-    def improve(self, division: DataFrame, seed: int) -> DataFrame | None:
-        """Sweep until little is left to gain. None if that is so from the start."""
-        improved = None
-        for sweep in range(MAX_SWEEPS):
-            division = checkpoint(self._sweep(division, F.lit(f"{seed}:{sweep}")))
-            if (division.agg(F.sum("gain")).first()[0] or 0) / self.trials < WORTHWHILE_GAIN:
+        """The division in which every node is alone."""
+        stays = self.edges.where((F.col("src") == F.col("dst")) & (F.col("weight") == 0))
+        return stays.selectExpr("trial", "src AS node", "degree", "src AS community")
+
+    def improve(self, division: DataFrame, seed: str) -> DataFrame | None:
+        """Sweep until the nodes have settled. None if they were settled from the start."""
+        restless_share = F.sum(F.when(F.col("restless"), F.col("degree"))) / F.sum("degree")
+        volume = F.sum("degree").over(Window.partitionBy("trial", "community")).alias("volume")
+        division, improved = division.select("*", volume), None
+        for sweep in range(SWEEPS_PER_LEVEL):
+            division = checkpoint(self._sweep(division, f"{seed}:{sweep}").select("*", volume))
+            if (division.agg(restless_share).first()[0] or 0) < SETTLED_SHARE:
                 break
-            improved = division.drop("gain")
+            improved = division.drop("restless", "volume")
         return improved
 
     def between(self, division: DataFrame) -> DataFrame:
         """The edges with each end replaced by its community."""
-        edges = self.edges
-        for end in ("src", "dst"):
-            owners = division.select("trial", F.col("node").alias(end), "community")
-            edges = edges.join(owners, ["trial", end]).drop(end).withColumnRenamed("community", end)
-        return edges
+        return _renamed(_renamed(self.edges, "src", division), "dst", division)
 
     def modularity(self, division: DataFrame) -> DataFrame:
         """For each trial: the weight inside communities, less what chance would put there."""
@@ -111,34 +100,35 @@ class _Level:
             .agg(F.sum("part").alias("modularity"))
         )
 
-    def _sweep(self, division: DataFrame, salt) -> DataFrame:
-        """The division after one move, with the modularity that each node saw to ``gain``."""
-        volumes = division.groupBy("trial", "community").agg(F.sum("degree").alias("volume"))
-        neighbours = division.select("trial", F.col("node").alias("dst"), "community").join(
-            volumes, ["trial", "community"]
-        )
-        is_self = F.col("src") == F.col("dst")
-        options = (
+    def _sweep(self, division: DataFrame, seed: str) -> DataFrame:
+        """The division after one move. A node is ``restless`` if it saw a better community."""
+        neighbours = division.selectExpr("trial", "node AS dst", "community", "volume")
+        # In proportion to the modularity of joining a community, having left one's own.
+        score = f"links - degree / {self.total_degree} * (volume - if(is_own, degree, 0))"
+        acts = f"pmod(xxhash64(trial, src, '{seed}'), 100) < {ACTING_PERCENT}"
+        return (
             self.edges.join(neighbours, ["trial", "dst"])
             .groupBy("trial", "src", "degree", "community", "volume")
             .agg(
-                F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("links"),
-                F.bool_or(is_self).alias("is_own"),
+                F.expr("sum(if(src = dst, 0, weight)) AS links"),
+                F.expr("bool_or(src = dst) AS is_own"),
+            )
+            .groupBy("trial", "src", "degree")
+            .agg(
+                F.expr(f"max(struct({score} AS score, is_own, community)) AS best"),
+                F.expr("max(community) FILTER (WHERE is_own) AS own"),
+            )
+            .selectExpr(
+                "trial",
+                "src AS node",
+                "degree",
+                f"if({acts}, best.community, own) AS community",
+                "NOT best.is_own AS restless",
             )
         )
-        is_own, degree = F.col("is_own"), F.col("degree")
-        others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-        score = F.col("links") - degree / self.total_degree * others
-        choices = options.groupBy("trial", "src", "degree").agg(
-            F.max(F.struct(score.alias("score"), "is_own", "community")).alias("best"),
-            F.max(F.when(is_own, score)).alias("own_score"),
-            F.max(F.when(is_own, F.col("community"))).alias("own"),
-        )
-        acts = F.pmod(F.xxhash64("trial", "src", salt), F.lit(100)) < 100 * MOVING_SHARE
-        return choices.select(
-            "trial",
-            F.col("src").alias("node"),
-            "degree",
-            F.when(acts, F.col("best.community")).otherwise(F.col("own")).alias("community"),
-            (2 * (F.col("best.score") - F.col("own_score")) / self.total_degree).alias("gain"),
-        )
+
+
+def _renamed(rows: DataFrame, column: str, division: DataFrame) -> DataFrame:
+    """Replace the nodes in one column by their communities."""
+    owners = division.selectExpr("trial", f"node AS {column}", "community AS owner")
+    return rows.join(owners, ["trial", column]).drop(column).withColumnRenamed("owner", column)

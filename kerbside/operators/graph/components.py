@@ -9,6 +9,8 @@ from kerbside.operators.graph.propagation import endpoints, propagate, reversed_
 from kerbside.sources.frames import union_all
 from kerbside.sources.scratch import checkpoint
 
+STEPS_PER_PASS = 6
+
 
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``: the least node that it can reach and be reached from.
@@ -53,14 +55,10 @@ def _least_nodes_both_ways(edges: DataFrame) -> DataFrame:
             self_edges(nodes),
         ]
     )
-    least = propagate(
-        checkpoint(both_ways),
-        nodes.withColumn("value", F.col("node")),
-        combine=F.min("value"),
-        tolerance=0,
-        steps_per_pass=4,
-        by=["forward"],
-    )
+    both_ways = checkpoint(both_ways)
+    least, changed = nodes.withColumn("value", F.col("node")), True
+    while changed:
+        least, changed = propagate(both_ways, least, F.min("value"), STEPS_PER_PASS, by=["forward"])
     return least.groupBy("node").agg(
         F.min(F.when(forward, F.col("value"))).alias("upstream"),
         F.min(F.when(~forward, F.col("value"))).alias("downstream"),

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.propagation import propagate, self_edges
 from kerbside.sources.scratch import checkpoint
 
+STEPS_PER_PASS = 8
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
@@ -16,20 +20,31 @@ def pagerank(
 
     A node splits its score among its edges by ``weight``. One without outgoing edges spreads it
     over all nodes. That only scales the solution, so the loop lets such scores leak away and the
-    result is scaled back at the end. The scores' summed error is about ``tolerance`` divided by
-    ``1 - damping``.
+    result is scaled back at the end. The loop ends when a step changes the scores by at most
+    ``tolerance`` in all.
+
+    The balance between areas that exchange no weight settles last, at the known rate ``damping``.
+    Every other pass therefore extrapolates to where that is heading, as in Haveliwala et al.,
+    "Computing PageRank using power extrapolation" (2003).
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "src").select(
-        "src", "dst", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
+    shares = edges.join(outgoing, "src").selectExpr("src", "dst", "weight / outgoing AS share")
     stays = self_edges(nodes.select("node", F.lit(0.0).alias("share")))
+    shares = checkpoint(shares.unionByName(stays))
+
     even = 1 / max(nodes.count(), 1)
-    scores = propagate(
-        checkpoint(shares.unionByName(stays)),
-        nodes.select("node", F.lit(even).alias("value")),
-        combine=(1 - damping) * even + damping * F.sum(F.col("share") * F.col("value")),
-        tolerance=tolerance,
-        steps_per_pass=8,
-    )
-    return scores.select("node", (F.col("value") / scores.agg(F.sum("value")).scalar()).alias("score"))
+    inflow = (1 - damping) * even + damping * F.sum(F.col("share") * F.col("value"))
+    fade = damping**STEPS_PER_PASS
+    scores = nodes.select("node", F.lit(even).alias("value"))
+    # With a slower fade, extrapolating could add more error than two passes take away.
+    for extrapolate in cycle([False, fade < 0.5]):
+        before = scores.withColumnRenamed("value", "before")
+        scores, change = propagate(shares, scores, inflow, STEPS_PER_PASS)
+        if change <= tolerance:
+            break
+        if extrapolate:
+            heading = (F.col("value") - fade * F.col("before")) / (1 - fade)
+            scores = scores.join(before, "node").select("node", heading.alias("value"))
+
+    total = scores.agg(F.sum("value")).scalar()
+    return scores.select("node", (F.col("value") / total).alias("score"))

@@ -1,4 +1,4 @@
-"""The loop behind the algorithms in which every node takes a value from its neighbours."""
+"""The step behind the algorithms in which every node takes a value from its neighbours."""
 
 from __future__ import annotations
 
@@ -11,37 +11,29 @@ from kerbside.sources.scratch import checkpoint
 
 
 def propagate(
-    edges: DataFrame,
-    values: DataFrame,
-    combine: Column,
-    tolerance: float,
-    steps_per_pass: int,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Set each node's ``value`` to ``combine`` over its incoming edges, until the values settle.
-
-    ``combine`` is an aggregate of the edge's columns and of the ``value`` at its source. Every node
-    needs an edge to itself, which keeps it in the result and carries its previous value. The loop
-    ends when a step changes the values by at most ``tolerance`` in all. ``by`` names columns that
+    edges: DataFrame, values: DataFrame, combine: Column, steps: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, float]:
+    """Set each node's ``value`` to ``combine`` over its incoming edges, ``steps`` times over.
+
+    Returns the stored values, and how much the last step changed them in all. ``combine`` is an
+    aggregate of the edge's columns and of the ``value`` at its source. Every node needs an edge to
+    itself, which keeps it in the result and carries its previous value. ``by`` names columns that
     tell independent graphs apart.
 
     A step's result is already partitioned by the next step's join key, so it costs one shuffle.
     """
     previous = F.max(F.when(F.col("src") == F.col("dst"), F.col("value"))).alias("previous")
-    change = F.sum(F.abs(F.col("value") - F.col("previous")))
-    combined = combine.alias("value")
+    combined, source = combine.alias("value"), F.col("dst").alias("src")
     values = values.withColumnRenamed("node", "src")
-    while True:
-        for _ in range(steps_per_pass):
-            values = (
-                edges.join(values.drop("previous").hint("shuffle_hash"), [*by, "src"])
-                .groupBy(*by, "dst")
-                .agg(combined, previous)
-                .withColumnRenamed("dst", "src")
-            )
-        values = checkpoint(values)
-        if (values.agg(change).first()[0] or 0) <= tolerance:
-            return values.select(*by, F.col("src").alias("node"), "value")
+    for _ in range(steps):
+        values = (
+            edges.join(values.hint("shuffle_hash"), [*by, "src"])
+            .groupBy(*by, source)
+            .agg(combined, previous)
+        )
+    values = checkpoint(values.withColumnRenamed("src", "node"))
+    change = values.agg(F.sum(F.abs(F.col("value") - F.col("previous")).cast("double"))).first()[0]
+    return values.drop("previous"), change or 0
 
 
 def self_edges(nodes: DataFrame) -> DataFrame:

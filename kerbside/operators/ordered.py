@@ -1,8 +1,8 @@
-"""Running totals, exact quantiles and rankings that never sort a whole group in one task."""
+"""Exact quantiles and rankings that never sort a whole group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,37 +14,6 @@ from kerbside.operators.joins import join_null_safe
 BANDS_PER_DOUBLING = 64
 
 
-def running_total(
-    rows: DataFrame,
-    value: str,
-    order_by: str,
-    name: str,
-    blocks: Sequence[Callable[[str], Column]],
-) -> DataFrame:
-    """Add ``name``, the sum of the integer ``value`` over all rows up to and including this one.
-
-    ``order_by`` must be unique. ``blocks`` cut its range into ever coarser pieces, for example
-    minutes and then days. Each block is summed on its own and then offset by the total of the
-    blocks before it, so only the totals of the coarsest blocks meet in one task.
-    """
-    if not blocks:
-        so_far = Window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumn(name, F.sum(value).over(so_far))
-
-    block, block_total = f"_block_{len(blocks)}", f"_total_{len(blocks)}"
-    blocked = rows.withColumn(block, blocks[0](order_by))
-    totals = blocked.groupBy(block).agg(F.sum(value).alias(block_total))
-    offsets = running_total(totals, block_total, block, "_through", blocks[1:]).select(
-        block, (F.col("_through") - F.col(block_total)).alias("_offset")
-    )
-    in_block = Window.partitionBy(block).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        join_null_safe(blocked, offsets, [block])
-        .withColumn(name, F.col("_offset") + F.sum(value).over(in_block))
-        .drop(block, "_offset")
-    )
-
-
 def value_counts(rows: DataFrame, by: Sequence[str], value: str, *measures: Column) -> DataFrame:
     """One row per group and value, with its number of ``rows`` and any further aggregates."""
     return rows.groupBy(*by, value).agg(F.count("*").alias("rows"), *measures)

@@ -7,8 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import whole_total
 from kerbside.functions.predicates import any_nan, is_finite
 from kerbside.operators.ordered import exact_quantiles, value_counts
+from kerbside.sources.frames import small_frame
+from kerbside.sources.scratch import checkpoint
 
 
 def missing_rates(rows: DataFrame, by: Sequence[str], limit: float) -> DataFrame:
@@ -36,56 +39,58 @@ def missing_rates(rows: DataFrame, by: Sequence[str], limit: float) -> DataFrame
     )
 
 
+def missing_patterns(rows: DataFrame, names: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per set of columns that are null or NaN together, with its rows and their share.
+
+    Columns that always go missing as a group point to one cause, such as one supplier's feed.
+    """
+    flags = {f"_no_{i}": F.isnull(name) | any_nan(rows, [name]) for i, name in enumerate(names)}
+    counts = (
+        rows.groupBy(*(missing.alias(flag) for flag, missing in flags.items()))
+        .agg(F.count("*").alias("row_count"), *measures)
+        .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
+    )
+    missing = F.array(*(F.when(F.col(flag), name) for flag, name in zip(flags, names)))
+    return counts.select(F.array_compact(missing).alias("missing"), *counts.drop(*flags).columns)
+
+
 def profile_measures(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per numeric column: counts, range, mean, spread, exact distinct count and median.
 
-    Only finite values count; the others go to ``skipped_count``. The moments need no shuffle, and
-    the distinct count and the median share one histogram.
+    Only finite values count; the others go to ``skipped_count``. The rows are read once, into a
+    histogram of each column, and every figure comes from that.
     """
-    finite = rows.select(
-        *(F.when(is_finite(name), F.col(name).cast("double")).alias(name) for name in names)
+    by, value, weight = ["column_name"], F.col("value"), F.col("rows")
+    doubles = rows.select(*(F.col(name).cast("double") for name in names))
+    finite = doubles.unpivot([], list(names), "column_name", "value").withColumn(
+        "value", F.when(is_finite(value), value)
     )
-    moments = finite.agg(F.array(*map(_moments, names)).alias("all")).select(F.inline("all"))
+    counts = checkpoint(value_counts(finite, by, "value"))
 
-    by = ["column_name"]
-    counts = value_counts(finite.unpivot([], list(names), "column_name", "value"), by, "value")
-    distinct = counts.groupBy(*by).agg(F.count("value").alias("distinct_count"))
+    size = whole_total(weight, where=value.isNotNull())
+    means = counts.groupBy(*by).agg(F.try_divide(F.sum(value * weight), size).alias("mean_value"))
     medians = exact_quantiles(counts, by, "value", {"median_value": 50}).drop("value_count")
+    squares = F.sum((value - F.col("mean_value")) ** 2 * weight)
     return (
-        moments.join(distinct, by, "left")
-        .join(medians, by, "left")
-        .fillna(0, ["distinct_count"])
-        .select(
-            "column_name",
-            "value_count",
-            "skipped_count",
-            "distinct_count",
-            "zero_count",
-            "negative_count",
-            "min_value",
-            "max_value",
-            "mean_value",
-            "median_value",
-            "stddev_value",
+        small_frame(rows.sparkSession, zip(names), "column_name string")
+        .join(counts, by, "left")
+        .join(means.join(medians, by), by, "left")
+        .groupBy(*by)
+        .agg(
+            size.alias("value_count"),
+            whole_total(weight, where=value.isNull()).alias("skipped_count"),
+            F.count(value).alias("distinct_count"),
+            whole_total(weight, where=value == 0).alias("zero_count"),
+            whole_total(weight, where=value < 0).alias("negative_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.first("mean_value").alias("mean_value"),
+            F.first("median_value").alias("median_value"),
+            F.sqrt(F.try_divide(squares, size - 1)).alias("stddev_value"),
         )
     )
 
 
-def _moments(name: str) -> Column:
-    value = F.col(name)
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count(value).alias("value_count"),
-        F.count_if(value.isNull()).alias("skipped_count"),
-        F.count_if(value == 0).alias("zero_count"),
-        F.count_if(value < 0).alias("negative_count"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean_value"),
-        F.stddev_samp(value).alias("stddev_value"),
-    )
-
-
 def distribution_drift(
     rows: DataFrame, period: str, features: Mapping[str, Column], previous: str
 ) -> DataFrame:
@@ -100,29 +105,26 @@ def distribution_drift(
         binned.unpivot(period, list(features), "feature", "bin"), [period, "feature"], "bin"
     )
     in_order = Window.partitionBy("feature").orderBy(period)
-    neighbours = (
-        counts.groupBy(period, "feature")
-        .agg(F.sum("rows").alias("period_rows"))
-        .select(
-            period,
-            "feature",
-            "period_rows",
-            F.lag(period).over(in_order).alias("earlier"),
-            F.lead(period).over(in_order).alias("later"),
+    share = F.col("rows") / F.sum("rows").over(in_order.rangeBetween(0, 0))
+    # A period's share of a bin counts in its own comparison, and against it in the next one.
+    is_later = F.col("is_later")
+    sides = (
+        counts.withColumns({"share": share, "number": F.dense_rank().over(in_order)})
+        .withColumn("is_later", F.explode(F.lit([True, False])))
+        .groupBy("feature", (F.col("number") - is_later.cast("int")).alias("comparison"), "bin")
+        .agg(
+            F.abs(F.sum(F.when(is_later, 1).otherwise(-1) * F.col("share"))).alias("change"),
+            F.max(F.when(is_later, F.col(period))).alias(period),
+            F.max(F.when(~is_later, F.col(period))).alias(previous),
         )
     )
-    share = F.col("rows") / F.col("period_rows")
-    # A period's share of a bin counts for its own comparison and against that of the next period.
-    sides = [
-        F.struct(F.col(now).alias("now"), F.col(then).alias("then"), (sign * share).alias("change"))
-        for now, then, sign in ((period, "earlier", 1), ("later", period, -1))
-    ]
     return (
-        counts.join(neighbours, [period, "feature"])
-        .select("feature", "bin", F.inline(F.array(*sides)))
-        .dropna(subset=["now", "then"])
-        .groupBy("now", "feature", "then", "bin")
-        .agg(F.abs(F.sum("change")).alias("change"))
-        .groupBy(F.col("now").alias(period), "feature", F.col("then").alias(previous))
-        .agg(F.least(F.sum("change") / 2, F.lit(1.0)).alias("drift"))
+        sides.groupBy("feature", "comparison")
+        .agg(
+            F.max(period).alias(period),
+            F.max(previous).alias(previous),
+            F.least(F.sum("change") / 2, F.lit(1.0)).alias("drift"),
+        )
+        .dropna(subset=[period, previous])
+        .select(period, "feature", previous, "drift")
     )

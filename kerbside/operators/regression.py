@@ -14,7 +14,6 @@ from kerbside.operators.joins import join_lookup
 from kerbside.sources.scratch import checkpoint
 
 MIN_SEGMENT_ROWS = 20
-_NORMAL_IQR = 1.349
 
 
 @dataclass(frozen=True)
@@ -70,11 +69,11 @@ class SegmentedLine:
         weight: Column,
     ) -> SegmentedLine:
         names = ["_one", *features, label]
-        pairs = list(combinations_with_replacement(range(len(names)), 2))
+        pairs = combinations_with_replacement(names, 2)
         sums = (
             rows.withColumns({"_one": F.lit(1.0), "_weight": weight})
             .groupBy(F.when(F.col(segment).isin(list(segments)), F.col(segment)))
-            .agg(F.count("*"), *(F.expr(f"sum(_weight * {names[i]} * {names[j]})") for i, j in pairs))
+            .agg(F.count("*"), *(F.expr(f"sum(_weight * `{a}` * `{b}`)") for a, b in pairs))
             .collect()
         )
 
@@ -138,24 +137,3 @@ class GroupEffects:
 
 def _add_effect(joined: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.col(name) + F.coalesce("_effect", F.lit(0.0))).drop("_effect")
-
-
-def robust_scores(
-    rows: DataFrame, value: str, by: Sequence[str], min_spread: float, min_rows: int = 10
-) -> DataFrame:
-    """Replace ``value`` by its distance from its group's median, in robust standard deviations.
-
-    The spread comes from the quartiles, which outliers hardly move, and is at least ``min_spread``.
-    Rows of a group with fewer than ``min_rows``, or with a null key, are compared with all rows.
-    ``rows`` is read three times, so it should be stored or cached.
-    """
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 200).alias("_quartiles")
-    overall = rows.agg(quartiles).first()[0] or [0.0, 0.0, 0.0]
-    groups = rows.groupBy(*by).agg(quartiles, F.count(value).alias("_rows"))
-    known = groups.where(F.col("_rows") >= min_rows).select(
-        *by, *(F.col("_quartiles")[i].alias(f"_q{i}") for i in range(3))
-    )
-    low, median, high = (F.coalesce(f"_q{i}", F.lit(overall[i])) for i in range(3))
-    spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(min_spread))
-    scored = join_lookup(rows, checkpoint(known), by)
-    return scored.withColumn(value, (F.col(value) - median) / spread).select(*rows.columns)

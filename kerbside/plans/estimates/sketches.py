@@ -42,7 +42,7 @@ def borough_percentiles(valid: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def monthly_sketches(raw: DataFrame) -> DataFrame:
-    """For each monthly file, its rows and sketches of its trip keys and routes, fit to be stored."""
+    """For each monthly file, its rows and storable sketches of its trip keys and routes."""
     return (
         raw.where(~any_null([PICKUP, DROPOFF, *ROUTE]))
         .groupBy(SOURCE_MONTH)

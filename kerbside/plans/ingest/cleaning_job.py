@@ -39,13 +39,13 @@ RULE_VIOLATION = "rule_violation"
 OUTCOMES = (NULL_DROPPED, NAN_DROPPED, DUPLICATE, RULE_VIOLATION, NEGATIVE, VALID)
 
 
-def ingest(tier: InputTier, run: Run, resume: bool = False) -> None:
+def ingest(tier: InputTier, run: Run) -> None:
     """Run the job strictly: a failed check raises ``GateFailure`` and nothing is written.
 
     The run holds the three populations and the reports. Its summary is the gate's verdict, with
     the ledger that accounts for every input row.
     """
-    run.check_writable(resume)
+    run.check_writable()
     raw = tier.read_trips(run.spark)
     with persisted(tally_records(raw, TRIP_RULES)) as tally:
         verdict = TRIP_GATE.enforce(tally)
@@ -56,14 +56,14 @@ def ingest(tier: InputTier, run: Run, resume: bool = False) -> None:
     run.finish(verdict.asDict(recursive=True))
 
 
-def ingest_excluding(raw: DataFrame, zones: DataFrame, run: Run, resume: bool = False) -> None:
+def ingest_excluding(raw: DataFrame, zones: DataFrame, run: Run) -> None:
     """Run the job leniently: impossible trips are set aside and counted, and the rest goes on.
 
     Two reversed timestamps among millions of trips are a finding, not a reason to publish nothing.
     Besides the populations and reports, the run holds the excluded trips with the rules they break,
     and the findings.
     """
-    run.check_writable(resume)
+    run.check_writable()
     rules = structural_rules()
     is_excluded = F.col(POPULATION).isin(VALID, NEGATIVE) & breaks_any(rules)
     with persisted(tally_records(raw, TRIP_RULES)) as tally:
@@ -84,12 +84,9 @@ def ingest_excluding(raw: DataFrame, zones: DataFrame, run: Run, resume: bool =
     run.finish()
 
 
-def store_populations(raw: DataFrame, run: Run, resume: bool = False) -> None:
-    """Store the three populations as a run, without judging them.
-
-    With ``resume``, datasets that a stopped attempt finished are kept and the others are written.
-    """
-    run.check_writable(resume)
+def store_populations(raw: DataFrame, run: Run) -> None:
+    """Store the three populations as a run, without judging them."""
+    run.check_writable()
     with persisted(tally_records(raw, TRIP_RULES)) as tally:
         _write_all(run, split_populations(raw, tally, TRIP_RULES))
     run.finish()

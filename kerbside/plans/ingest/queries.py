@@ -132,14 +132,14 @@ def ingest_exclude_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: a run stops after its first dataset, and a second attempt finishes it."""
+    """Rehearse a recovery: a run stops after one dataset, and a second attempt finishes it."""
     raw, store = read_trips(spark, data_dir), _new_run_store(spark)
     stopped = store.run(MAIN)
     stopped.write(VALID, cast_codes(valid_trips(raw), TRIP_RULES))
     complete_after_stop = stopped.is_complete()
 
-    run = store.run(MAIN, stopped.run_id)
-    cleaning_job.store_populations(raw, run, resume=True)
+    run = store.run(MAIN, stopped.run_id, resume=True)
+    cleaning_job.store_populations(raw, run)
     totals = [
         F.count("*").alias("row_count"),
         total(FARE).alias("fare_total"),

@@ -18,7 +18,7 @@ from kerbside.plans.shared_sql import (
 
 
 def _measured(inputs: str, names: str) -> str:
-    """``measured``: the gate's numbers for each of the ``names``, from ``inputs`` with a ``name``."""
+    """``measured``: the gate's numbers for each of the ``names`` that ``inputs`` are given."""
     return f"""
     inputs AS ({inputs}),
     kept AS (SELECT DISTINCT name, {RECORD} FROM inputs WHERE {IS_COMPLETE}),

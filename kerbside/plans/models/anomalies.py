@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.regression import robust_scores
+from kerbside.functions.numbers import clamp
+from kerbside.operators.outliers import robust_scores
 from kerbside.plans.models.fares import learn_fares, price_trips
 from kerbside.sources.scratch import checkpoint
 from kerbside.trips import DISTANCE, FARE, PICKUP, ROUTE, TARIFF, TRIP_KEY, duration_seconds
@@ -17,7 +18,7 @@ MIN_SPREAD = 0.1
 
 
 def score_trips(valid: DataFrame) -> DataFrame:
-    """Every trip with three signed scores, their length as ``anomaly_score`` and the main ``reason``.
+    """Every trip with three signed scores, their length as ``anomaly_score``, and a ``reason``.
 
     Each score compares a logarithm with that of similar trips, in robust standard deviations:
 
@@ -40,22 +41,25 @@ def score_trips(valid: DataFrame) -> DataFrame:
             "speed_score": miles - _log(duration_seconds(), 30),
         }
     )
-    peers = {"fare": [TARIFF], "distance": ["low_id", "high_id"], "speed": ["hour"]}
-    for reason, keys in peers.items():
-        measured = robust_scores(measured, f"{reason}_score", keys, MIN_SPREAD)
-
-    scores = [f"{reason}_score" for reason in peers]
-    length = F.sqrt(sum(F.col(score) ** 2 for score in scores))
-    largest = F.greatest(*(F.struct(F.abs(f"{r}_score").alias("size"), F.lit(r).alias("reason")) for r in peers))
-    return measured.select(
+    peers = {
+        "fare_score": [TARIFF],
+        "distance_score": ["low_id", "high_id"],
+        "speed_score": ["hour"],
+    }
+    length = F.sqrt(sum(F.col(score) * F.col(score) for score in peers))
+    largest = F.greatest(*map(F.abs, peers))
+    reason = F.coalesce(
+        *(F.when(F.abs(score) == largest, score.removesuffix("_score")) for score in peers)
+    )
+    return robust_scores(measured, peers, MIN_SPREAD).select(
         *trips.columns,
-        *scores,
+        *peers,
         length.alias("anomaly_score"),
-        largest.reason.alias("reason"),
+        reason.alias("reason"),
         (length > ANOMALY_THRESHOLD).alias("is_anomaly"),
     )
 
 
 def _log(value: Column, offset: float) -> Column:
     """A logarithm that is finite for zero, negative and infinite values too."""
-    return F.log(F.least(F.greatest(value, F.lit(0.0)), F.lit(1e12)) + offset)
+    return F.log(clamp(value, 0, 1e12) + offset)

@@ -28,7 +28,7 @@ def daily_profiles(valid: DataFrame, min_trips: int = 20) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 8) -> DataFrame:
-    """Give each id a cluster, named after its least id, and its ``distance`` from the cluster's mean.
+    """Give each id a cluster, named after its least id, and its ``distance`` from the mean.
 
     k-means can settle in a poor division, so it is run from several seeds and the tightest is kept.
     With no more ids than clusters, each id is a cluster of its own.

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import clamp
 from kerbside.operators.regression import GroupEffects
 from kerbside.trips import DROPOFF_ID, PICKUP, PICKUP_ID, ROUTE, duration_seconds
 
@@ -27,7 +28,7 @@ def learn_durations(timed: DataFrame) -> GroupEffects:
     The two directions of a route share what is known about them. For an unseen route, what remains
     is the time of day, whether the trip stays in its zone and how remote its pickup zone is.
     """
-    seconds = F.least(F.greatest("duration_seconds", F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
+    seconds = clamp("duration_seconds", SHORTEST_SECONDS, LONGEST_SECONDS)
     return GroupEffects.fit(
         _with_features(timed).withColumn("log_seconds", F.log(seconds)),
         "log_seconds",

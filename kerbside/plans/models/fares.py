@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import clamp
 from kerbside.operators.regression import SegmentedLine
 from kerbside.sources.frames import persisted
 from kerbside.trips import DISTANCE, FARE, TARIFF, duration_seconds
@@ -44,10 +45,9 @@ def price_trips(trips: DataFrame, model: SegmentedLine) -> DataFrame:
 
 def _with_meter_readings(trips: DataFrame) -> DataFrame:
     """``miles`` and ``minutes``, each held within its believable range."""
-    readings = {"miles": (F.col(DISTANCE), MAX_MILES), "minutes": (duration_seconds() / 60, MAX_MINUTES)}
     return trips.withColumns(
         {
-            name: F.least(F.greatest(value, F.lit(0.0)), F.lit(float(limit)))
-            for name, (value, limit) in readings.items()
+            "miles": clamp(DISTANCE, 0, MAX_MILES),
+            "minutes": clamp(duration_seconds() / 60, 0, MAX_MINUTES),
         }
     )

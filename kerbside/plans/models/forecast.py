@@ -20,7 +20,7 @@ WEEKLY_PRIOR_TRIPS = 60
 
 
 def forecast_week(valid: DataFrame, cutoff: dt.date) -> DataFrame:
-    """For every id with earlier pickups, the 168 hours from ``cutoff``: forecast, actual, last week.
+    """Each known id's 168 hours from ``cutoff``: as forecast, as they were, and a week before.
 
     A zone starts from its share of the city's weekly pattern. That is corrected toward its own
     pattern by hour of the day, and then by hour of the week, as far as its trips bear that out.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.communities import louvain
@@ -27,9 +27,8 @@ def long_run_ranking(valid: DataFrame) -> DataFrame:
 
 def fastest_connections(valid: DataFrame) -> DataFrame:
     """The least travel time between every two ids, chaining the median times of observed routes."""
-    legs = valid.select(
-        F.col(PICKUP_ID).alias("src"), F.col(DROPOFF_ID).alias("dst"), duration_seconds().alias("time")
-    ).where((F.col("src") != F.col("dst")) & (F.col("time") > 0))
+    legs = valid.select(*_ends(), duration_seconds().alias("time"))
+    legs = legs.where((F.col("src") != F.col("dst")) & (F.col("time") > 0))
     ends = ["src", "dst"]
     medians = exact_quantiles(value_counts(legs, ends, "time"), ends, "time", {"cost": 50})
     return shortest_paths(medians).withColumnsRenamed(
@@ -47,8 +46,8 @@ def circulation_areas(valid: DataFrame, one_in: int = 50) -> DataFrame:
     regular = edges.join(leaving, "src").where(F.col("weight") * one_in >= F.col("leaving"))
     members = strong_components(nodes, regular)
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
-    return members.join(sizes, "component").select(
-        F.col("node").alias("location_id"), F.col("component").alias("component_id"), "component_size"
+    return members.join(sizes, "component").selectExpr(
+        "node AS location_id", "component AS component_id", "component_size"
     )
 
 
@@ -62,9 +61,9 @@ def service_areas(valid: DataFrame) -> DataFrame:
 
 def _trip_graph(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All ids in use, and an edge weighing the trips from each to a different one."""
-    routes = checkpoint(
-        valid.groupBy(F.col(PICKUP_ID).alias("src"), F.col(DROPOFF_ID).alias("dst")).agg(
-            F.count("*").alias("weight")
-        )
-    )
+    routes = checkpoint(valid.groupBy(*_ends()).agg(F.count("*").alias("weight")))
     return endpoints(routes), routes.where(F.col("src") != F.col("dst"))
+
+
+def _ends() -> tuple[Column, Column]:
+    return F.col(PICKUP_ID).alias("src"), F.col(DROPOFF_ID).alias("dst")

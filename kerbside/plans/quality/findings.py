@@ -26,6 +26,7 @@ from kerbside.trips import (
     TRIP_GATE,
     TRIP_RULES,
     VALID,
+    VENDOR,
     row_rules,
     structural_rules,
     trip_schema,
@@ -81,6 +82,15 @@ def monthly_findings(raw: DataFrame) -> DataFrame:
     return measured.select(SOURCE_MONTH, F.inline(checks))
 
 
+def gate_by_supplier(raw: DataFrame) -> DataFrame:
+    """The ledger and the gate's first failure for each monthly file and meter supplier.
+
+    When a month fails the gate, this tells whose feed to take it up with.
+    """
+    verdicts = TRIP_GATE.verdicts(tally_records(raw, MONTHLY_RULES), by=[SOURCE_MONTH, VENDOR])
+    return verdicts.drop("checks")
+
+
 def write_report(findings: DataFrame, folder: str) -> None:
     """Store findings in a new folder, as JSON lines for programs and as a page for people.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_total
+from kerbside.sources.scratch import checkpoint
 from kerbside.trips import DROPOFF_ID, FETCHED_AT, PICKUP_ID, SOURCE_MONTH
 from kerbside.zones import ZONE_LABELS, labels_for, parsed_zone_key
 
@@ -18,8 +19,8 @@ def check_lookup_keys(downloads: DataFrame, raw: DataFrame) -> DataFrame:
     keys = downloads.groupBy(FETCHED_AT, parsed_zone_key().alias(PICKUP_ID)).agg(
         F.count("*").alias("rows"), F.count_distinct(F.struct(*ZONE_LABELS)).alias("labellings")
     )
-    pickups = raw.where(F.isnotnull(PICKUP_ID)).groupBy(PICKUP_ID).agg(F.count("*").alias("trips"))
-    all_pickups = raw.agg(F.count(PICKUP_ID)).scalar()
+    pickups = checkpoint(raw.groupBy(PICKUP_ID).agg(F.count(PICKUP_ID).alias("trips")))
+    all_pickups = pickups.agg(whole_total("trips")).scalar()
 
     is_good, rows = F.isnotnull(PICKUP_ID), F.col("rows")
     return (

@@ -6,12 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.downloads import split_replaced
-from kerbside.functions.numbers import nan_to_null
+from kerbside.functions.numbers import clamp, nan_to_null
 from kerbside.functions.times import HOUR, hour_start, month_label, month_start, whole_seconds
 from kerbside.operators.changes import diff_counts
+from kerbside.operators.cleaning import is_valid
 from kerbside.operators.profiling import distribution_drift
 from kerbside.sources.tiers import MONTH_PATTERN
-from kerbside.trips import DISTANCE, FARE, PAYMENT, PICKUP, PICKUP_ID, SOURCE_MONTH, pickup_date
+from kerbside.trips import (
+    DISTANCE,
+    FARE,
+    PAYMENT,
+    PICKUP,
+    PICKUP_ID,
+    SOURCE_MONTH,
+    TRIP_RULES,
+    first_published,
+    pickup_date,
+)
 
 FARE_BIN_WIDTH = 5
 LOWEST_BIN, HIGHEST_BIN = -1, 20
@@ -37,6 +48,29 @@ def rows_outside_their_month(raw: DataFrame) -> DataFrame:
     )
 
 
+def restatements(raw: DataFrame) -> DataFrame:
+    """How each pickup month's valid trips and fares grew as one monthly file after another came.
+
+    ``share_of_final`` tells how wrong a report on that month was if it was made after that file,
+    and so how long figures should be treated as provisional.
+    """
+    added = (
+        first_published(raw.where(is_valid(raw, TRIP_RULES)))
+        .groupBy(month_start(PICKUP).alias("month"), SOURCE_MONTH)
+        .agg(F.count("*").alias("trips_added"), F.sum(FARE).alias("fare_added"))
+    )
+    month = Window.partitionBy("month")
+    so_far = F.sum("trips_added").over(month.orderBy(SOURCE_MONTH))
+    return added.select(
+        month_label("month").alias("pickup_month"),
+        SOURCE_MONTH,
+        "trips_added",
+        "fare_added",
+        so_far.alias("trips_so_far"),
+        (so_far / F.sum("trips_added").over(month)).alias("share_of_final"),
+    )
+
+
 def silent_spans(raw: DataFrame) -> DataFrame:
     """The runs of clock hours in which a monthly file has no pickup, as after an outage.
 
@@ -83,9 +117,4 @@ def preview_reload(trips: DataFrame, reloads: DataFrame) -> DataFrame:
 
 
 def _clamped_bin(value: Column) -> Column:
-    value = nan_to_null(value)
-    return (
-        F.when(value < LOWEST_BIN, LOWEST_BIN)
-        .when(value > HIGHEST_BIN, HIGHEST_BIN)
-        .otherwise(F.floor(value))
-    )
+    return F.floor(clamp(nan_to_null(value), LOWEST_BIN, HIGHEST_BIN))

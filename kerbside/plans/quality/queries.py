@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators.profiling import missing_rates, profile_measures
+from kerbside.functions.numbers import total
+from kerbside.operators.cleaning import record_columns
+from kerbside.operators.profiling import missing_patterns, missing_rates, profile_measures
 from kerbside.operators.schemas import compare_schemas
 from kerbside.plans.quality import amounts, findings, lookups, monthly_files, repeats
 from kerbside.plans.quality.order_lines import check_order_lines
@@ -14,6 +16,7 @@ from kerbside.sources.tables import Table
 from kerbside.trips import (
     CHARGES,
     DISTANCE,
+    FARE,
     PASSENGERS,
     SOURCE_MONTH,
     TOTAL,
@@ -37,6 +40,12 @@ def dq_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_rates(read_trips(spark, data_dir), [SOURCE_MONTH], findings.MAX_MISSING_RATE)
 
 
+def dq_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns go missing together, in how many rows and for how much in fares."""
+    raw = read_trips(spark, data_dir)
+    return missing_patterns(raw, record_columns(raw, TRIP_RULES), total(FARE).alias("fare_total"))
+
+
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, range, mean, median and spread of each measure of the raw trips."""
     return profile_measures(read_trips(spark, data_dir), [PASSENGERS, DISTANCE, *CHARGES, TOTAL])
@@ -48,7 +57,7 @@ def dq_trip_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each downloaded lookup's broken and repeated keys, and the trips it would miss or multiply."""
+    """Each downloaded lookup's broken and repeated keys, and the trips that they affect."""
     downloads = read_table(spark, data_dir, "zone_reloads")
     return lookups.check_lookup_keys(downloads, read_trips(spark, data_dir))
 
@@ -71,6 +80,11 @@ def dq_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.read_report(spark, folder)
 
 
+def dq_gate_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger and the gate's verdict for each monthly file and meter supplier."""
+    return findings.gate_by_supplier(read_trips(spark, data_dir))
+
+
 def dq_gate_on_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same gate that judges trips, judging order lines."""
     lines, orders = (read_table(spark, data_dir, name) for name in ("lineitem", "orders"))
@@ -82,6 +96,11 @@ def out_of_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_files.rows_outside_their_month(read_trips(spark, data_dir))
 
 
+def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pickup month's totals grew with every monthly file that had trips for it."""
+    return monthly_files.restatements(read_trips(spark, data_dir))
+
+
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of hours for which a monthly file has no pickups."""
     return monthly_files.silent_spans(read_trips(spark, data_dir))

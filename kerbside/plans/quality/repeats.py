@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import total, whole_total
 from kerbside.functions.predicates import any_null
-from kerbside.operators.cleaning import COPIES, record_columns
-from kerbside.operators.joins import join_null_safe
+from kerbside.operators.cleaning import COPIES
 from kerbside.trips import (
     DROPOFF,
     FARE,
@@ -16,7 +15,7 @@ from kerbside.trips import (
     ROUTE,
     SOURCE_MONTH,
     TRIP_KEY,
-    TRIP_RULES,
+    TRIP_KEY_BY_TIME,
     pickup_date,
     record_by_time,
 )
@@ -25,29 +24,25 @@ from kerbside.trips import (
 def repeated_trip_keys(raw: DataFrame) -> DataFrame:
     """Natural keys with several rows. They are ``conflicting`` if the rows are not all the same.
 
-    Records and months are counted apart, each by plain aggregations. Two distinct counts in one
-    aggregation would send every wide row through the shuffle three times.
+    Rows are reduced to records, each with the few months that hold it, and records to keys. Two
+    distinct counts in one aggregation would send every wide row through the shuffle three times.
     """
-    keyed = raw.where(~any_null([PICKUP, DROPOFF, *ROUTE]))
-    repeated = (
-        keyed.groupBy(*record_columns(raw, TRIP_RULES))
-        .agg(F.count("*").alias(COPIES))
-        .groupBy(*TRIP_KEY)
-        .agg(
-            F.sum(COPIES).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            whole_total(COPIES, where=F.col(FARE) < 0).alias("negative_rows"),
-        )
-        .where(F.col("row_count") > 1)
+    records = (
+        raw.where(~any_null([PICKUP, DROPOFF, *ROUTE]))
+        .groupBy(*record_by_time(raw))
+        .agg(F.count("*").alias(COPIES), F.collect_set(SOURCE_MONTH).alias("months"))
+        .select(*TRIP_KEY, FARE, COPIES, F.posexplode("months").alias("nth", SOURCE_MONTH))
     )
-    in_several_months = (
-        keyed.groupBy(*TRIP_KEY)
-        .agg(F.count_distinct(SOURCE_MONTH).alias("month_count"))
-        .where(F.col("month_count") > 1)
+    once = F.col("nth") == 0
+    counts = records.groupBy(*TRIP_KEY_BY_TIME).agg(
+        whole_total(COPIES, where=once).alias("row_count"),
+        F.count_if(once).alias("distinct_rows"),
+        whole_total(COPIES, where=once & (F.col(FARE) < 0)).alias("negative_rows"),
+        F.size(F.collect_set(SOURCE_MONTH)).cast("bigint").alias("month_count"),
     )
     return (
-        join_null_safe(repeated, in_several_months, TRIP_KEY, "left")
-        .fillna(1, ["month_count"])
+        counts.where(F.col("row_count") > 1)
+        .select(*TRIP_KEY, *counts.drop(*TRIP_KEY).columns)
         .withColumn("conflicting", F.col("distinct_rows") > 1)
     )
 

@@ -57,6 +57,16 @@ MISSING_RATES = " UNION ALL ".join(
     for name in _COLUMNS
 )
 
+_MISSING = ", ".join(
+    f"if({name} IS NULL OR typeof({name}) = 'DOUBLE' AND {name}::TEXT LIKE '%nan', '{name}', NULL)"
+    for name in _COLUMNS
+)
+
+MISSING_PATTERNS = f"""
+SELECT list_filter([{_MISSING}], lambda name: name IS NOT NULL) AS missing, count(*) AS row_count,
+    {total("fare_amount")} AS fare_total, count(*) / (SELECT count(*) FROM trips) AS share
+FROM trips GROUP BY 1"""
+
 MEASURE_PROFILES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(v) AS value_count, count(*) - count(v) AS skipped_count,
@@ -103,8 +113,8 @@ SELECT finding, location_id, count(*) AS row_count, min(source_month) AS first_m
     max(source_month) AS last_month
 FROM ends ANTI JOIN zones ON location_id = LocationID WHERE location_id IS NOT NULL GROUP BY ALL
 UNION ALL
-SELECT 'unused_zone', LocationID, 0, NULL, NULL FROM zones ANTI JOIN ends ON location_id = LocationID
-"""
+SELECT 'unused_zone', LocationID, 0, NULL, NULL
+FROM zones ANTI JOIN ends ON location_id = LocationID"""
 
 RULE_VIOLATIONS = f"""
 WITH judged AS (
@@ -136,6 +146,28 @@ FROM measured, LATERAL (VALUES
     ('negative_distance', distinct_rows, distances, 0), ('time_order', distinct_rows, times, 0),
     ('negative_fare', distinct_rows, fares, 0.05)) t(check_name, checked, failed, threshold)"""
 
+GATE_BY_SUPPLIER = f"""
+WITH outcomes AS (
+    SELECT *,
+        CASE WHEN {HAS_NULL} THEN 'null' WHEN {HAS_NAN} THEN 'nan'
+            WHEN row_number() OVER (PARTITION BY {RECORD}, source_month) > 1 THEN 'repeat'
+            WHEN fare_amount < 0 THEN 'negative' ELSE 'valid' END AS outcome
+    FROM trips)
+SELECT source_month, VendorID, count(*) AS input_rows,
+    count(*) FILTER (WHERE outcome = 'null') AS null_dropped,
+    count(*) FILTER (WHERE outcome = 'nan') AS nan_dropped,
+    count(*) FILTER (WHERE outcome = 'repeat') AS duplicates_removed,
+    count(*) FILTER (WHERE outcome = 'negative') AS negative_fares,
+    count(*) FILTER (WHERE outcome = 'valid') AS trips_valid,
+    CASE WHEN trips_valid = 0 THEN 'non_empty'
+        WHEN bool_or(outcome = 'valid' AND trip_distance < 0) THEN 'valid_distance'
+        WHEN bool_or(outcome = 'valid' AND {IS_REVERSED}) THEN 'valid_time'
+        WHEN bool_or(outcome = 'negative' AND trip_distance < 0) THEN 'negative_distance'
+        WHEN bool_or(outcome = 'negative' AND {IS_REVERSED}) THEN 'negative_time'
+        WHEN negative_fares * 20 > negative_fares + trips_valid THEN 'negative_rate'
+    END AS first_failure
+FROM outcomes GROUP BY source_month, VendorID"""
+
 ORDER_LINE_CHECKS = """
 WITH kept AS (
     SELECT DISTINCT lineitem.*, o_orderdate, l_extendedprice < 0 AS is_negative
@@ -168,6 +200,21 @@ SELECT source_month, pickup_month,
     count(*) FILTER (WHERE trim(store_and_fwd_flag, ' ') IN ('Y', 'y')) AS forwarded_rows
 FROM dated WHERE pickup_month IS DISTINCT FROM source_month GROUP BY source_month, pickup_month"""
 
+RESTATEMENTS = f"""
+WITH kept AS (
+    SELECT {RECORD}, min(source_month) AS source_month FROM trips
+    WHERE {IS_COMPLETE} AND fare_amount >= 0 GROUP BY ALL),
+added AS (
+    SELECT {PICKUP_MONTH} AS pickup_month, source_month, count(*) AS trips_added,
+        sum(fare_amount) AS fare_added
+    FROM kept GROUP BY ALL)
+SELECT own.*,
+    (sum(other.trips_added) FILTER (WHERE other.source_month <= own.source_month))::BIGINT
+        AS trips_so_far,
+    trips_so_far / sum(other.trips_added) AS share_of_final
+FROM added own JOIN added other USING (pickup_month)
+GROUP BY own.pickup_month, own.source_month, own.trips_added, own.fare_added"""
+
 SILENT_SPANS = """
 WITH months AS (
     SELECT DISTINCT source_month, try_cast(source_month || '-01' AS TIMESTAMP) AS begins FROM trips

@@ -61,7 +61,7 @@ def daily_totals_with_trend(valid: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def monthly_zone_ranks(valid: DataFrame) -> DataFrame:
-    """Pickup ids ranked within each month, with their cumulative share and last month's standing."""
+    """Pickup ids ranked within each month, with their cumulative share and previous rank."""
     counts = valid.groupBy(month_start(PICKUP).alias("month"), PICKUP_ID).agg(
         F.count("*").alias("trip_count")
     )

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_total
-from kerbside.functions.times import HOUR, day_start, exact_seconds, hour_start
-from kerbside.operators.ordered import running_total
+from kerbside.functions.times import HOUR, exact_seconds, hour_start, minute_start
 from kerbside.trips import DROPOFF, DROPOFF_ID, PICKUP, PICKUP_ID
 
 
@@ -27,7 +26,9 @@ def net_flow(valid: DataFrame) -> DataFrame:
     since_midnight = Window.partitionBy("location_id").orderBy("hour")
     return (
         ends.groupBy("location_id", "hour")
-        .agg(F.count_if(~F.col("arrives")).alias("pickups"), F.count_if("arrives").alias("dropoffs"))
+        .agg(
+            F.count_if(~F.col("arrives")).alias("pickups"), F.count_if("arrives").alias("dropoffs")
+        )
         .withColumn("net_inflow", F.col("dropoffs") - F.col("pickups"))
         .withColumn("running_inflow", F.sum("net_inflow").over(since_midnight))
     )
@@ -36,10 +37,12 @@ def net_flow(valid: DataFrame) -> DataFrame:
 def peak_concurrency(valid: DataFrame) -> DataFrame:
     """The greatest number of trips under way at once, for each clock hour in which one starts.
 
-    A trip is under way from its pickup until just before its dropoff. An event that changes
-    nothing marks the start of each such hour, in case the peak is carried over from the one before.
+    A trip is under way from its pickup until just before its dropoff. Instants are summed up into
+    minutes and minutes into hours, each knowing its net change and its peak above its own start.
+    Only the hours are then put in one line, to add the trips carried over from before. An event
+    that changes nothing marks the start of each hour, in case that is where its peak lies.
     """
-    changes = (
+    spans = (
         _events(
             valid.where(F.col(DROPOFF) > F.col(PICKUP)),
             {"at": F.col(PICKUP), "change": 1},
@@ -48,18 +51,18 @@ def peak_concurrency(valid: DataFrame) -> DataFrame:
         )
         .groupBy("at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") == 1).alias("started"))
+        .withColumns({"peak": F.col("change"), "peak_at": F.col("at")})
     )
-    levels = running_total(changes, "change", "at", "under_way", blocks=[hour_start, day_start])
-    return (
-        levels.groupBy(hour_start("at").alias("hour_start"))
-        .agg(F.sum("started").alias("trips_started"), _earliest_peak("under_way"))
-        .where(F.col("trips_started") > 0)
-        .select(
-            "hour_start",
-            "trips_started",
-            (-F.col("peak.lowest")).alias("peak_trips"),
-            F.col("peak.at").alias("peak_at"),
+    for block_start in (minute_start, hour_start):
+        spans = (
+            _raised_by_earlier(spans.withColumn("block", block_start("at")), "block")
+            .groupBy(F.col("block").alias("at"))
+            .agg(F.sum("change").alias("change"), F.sum("started").alias("started"), *_peak())
         )
+    return (
+        _raised_by_earlier(spans)
+        .where(F.col("started") > 0)
+        .selectExpr("at AS hour_start", "started AS trips_started", "peak AS peak_trips", "peak_at")
     )
 
 
@@ -70,30 +73,26 @@ def busiest_sixty_minutes(valid: DataFrame) -> DataFrame:
     one. So every pickup is also placed an hour earlier, at the moment when it enters the window,
     and each clock hour can be swept without looking at any other.
     """
-    instants = (
-        _events(
-            valid,
-            {"zone": F.col(PICKUP_ID), "at": F.col(PICKUP), "enters": False},
-            {"zone": F.col(PICKUP_ID), "at": F.col(PICKUP) - HOUR, "enters": True},
-        )
-        .groupBy("zone", "at")
-        .agg(F.count_if(~F.col("enters")).alias("pickups"), F.count_if("enters").alias("entering"))
+    instants = valid.groupBy(PICKUP_ID, PICKUP).count()
+    none = F.lit(0).cast("bigint")
+    moves = _events(
+        instants,
+        {"zone": F.col(PICKUP_ID), "at": F.col(PICKUP), "own": F.col("count"), "next": none},
+        {"zone": F.col(PICKUP_ID), "at": F.col(PICKUP) - HOUR, "own": none, "next": F.col("count")},
     )
-    hour = Window.partitionBy("zone", hour_start("at")).orderBy("at")
+    # At a tie the hour's own pickup comes first, so one exactly an hour later is not in its window.
+    hour = Window.partitionBy(hour_start("at"), "zone").orderBy("at", "next")
     whole = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = hour.rowsBetween(Window.unboundedPreceding, -1)
-    slid = F.coalesce(F.sum(F.col("entering") - F.col("pickups")).over(earlier), F.lit(0))
+    slid = F.coalesce(F.sum(F.col("next") - F.col("own")).over(earlier), none)
     return (
-        instants.withColumn("in_window", F.sum("pickups").over(whole) + slid)
-        .where(F.col("pickups") > 0)
-        .groupBy("zone")
-        .agg(F.sum("pickups").alias("trip_count"), _earliest_peak("in_window"))
-        .select(
-            F.col("zone").alias(PICKUP_ID),
-            F.col("peak.at").alias("window_start"),
-            (-F.col("peak.lowest")).alias("peak_trips"),
-            "trip_count",
-        )
+        moves.withColumn("peak", F.sum("own").over(whole) + slid)
+        .where(F.col("own") > 0)
+        .groupBy("zone", "peak")
+        .agg(F.min("at").alias("peak_at"), F.sum("own").alias("trips"))
+        .groupBy(F.col("zone").alias(PICKUP_ID))
+        .agg(F.sum("trips").alias("trip_count"), *_peak())
+        .selectExpr(PICKUP_ID, "peak_at AS window_start", "peak AS peak_trips", "trip_count")
     )
 
 
@@ -103,21 +102,21 @@ def waits_for_next_pickup(valid: DataFrame) -> DataFrame:
     A dropoff is served if that takes at most an hour, so its pickup lies in the same clock hour or
     the next. Each pickup is therefore offered to its own hour and to the one before.
     """
-    pickup = {"zone": F.col(PICKUP_ID), "at": F.col(PICKUP), "arrives": False}
-    dropoff = {"zone": F.col(DROPOFF_ID), "at": F.col(DROPOFF), "arrives": True}
     instants = (
         _events(
             valid,
-            {**pickup, "block": hour_start(PICKUP)},
-            {**pickup, "block": hour_start(PICKUP) - HOUR},
-            {**dropoff, "block": hour_start(DROPOFF)},
+            {"zone": F.col(PICKUP_ID), "at": F.col(PICKUP), "arrives": False},
+            {"zone": F.col(DROPOFF_ID), "at": F.col(DROPOFF), "arrives": True},
         )
-        .groupBy("zone", "block", "at")
+        .groupBy("zone", "at")
         .agg(F.count_if("arrives").alias("dropoffs"), F.bool_or(~F.col("arrives")).alias("departs"))
+        .withColumn("hour", hour_start("at"))
     )
+    hour = F.col("hour")
+    blocks = F.when(F.col("departs"), F.array(hour, hour - HOUR)).otherwise(F.array(hour))
     # Latest first, so that the frame grows and the minimum is kept up as the rows go by.
     later = (
-        Window.partitionBy("zone", "block")
+        Window.partitionBy("block", "zone")
         .orderBy(F.desc("at"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -125,8 +124,9 @@ def waits_for_next_pickup(valid: DataFrame) -> DataFrame:
     wait, dropoffs = F.col("wait"), F.col("dropoffs")
     served = whole_total(dropoffs, where=wait.isNotNull())
     return (
-        instants.withColumn("gap", gap)
-        .where(dropoffs > 0)
+        instants.withColumn("block", F.explode(blocks))
+        .withColumn("gap", gap)
+        .where((dropoffs > 0) & (F.col("block") == hour))
         .withColumn("wait", F.when(F.col("gap") <= HOUR, exact_seconds(F.col("gap"))))
         .groupBy(F.col("zone").alias(DROPOFF_ID), F.hour("block").alias("hour"))
         .agg(
@@ -144,6 +144,14 @@ def _events(trips: DataFrame, *events: dict[str, Column | int]) -> DataFrame:
     return trips.select(F.inline(F.array(*rows)))
 
 
-def _earliest_peak(level: str) -> Column:
-    """The aggregate ``peak``: the highest level, negated as ``lowest``, and its first ``at``."""
-    return F.min(F.struct((-F.col(level)).alias("lowest"), "at")).alias("peak")
+def _raised_by_earlier(spans: DataFrame, *within: str) -> DataFrame:
+    """Add to each span's ``peak`` the net ``change`` of the spans before it."""
+    earlier = Window.partitionBy(*within).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return spans.withColumn("peak", F.col("peak") + carried)
+
+
+def _peak() -> list[Column]:
+    """The aggregates for the highest ``peak`` and the earliest ``peak_at`` that has it."""
+    highest_first = F.struct(-F.col("peak"), "peak_at")
+    return [F.max("peak").alias("peak"), F.min_by("peak_at", highest_first).alias("peak_at")]

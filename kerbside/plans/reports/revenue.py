@@ -60,7 +60,7 @@ def tip_bands(valid: DataFrame, zones: DataFrame) -> DataFrame:
 
     Bands are worked out in whole cents, so a tip of exactly 15% is in band 15 and not in band 10.
     """
-    amounts = card_trips(valid).select(PICKUP_ID, cents(FARE).alias("fare"), cents(TIP).alias("tip"))
+    amounts = card_trips(valid).withColumns({"fare": cents(FARE), "tip": cents(TIP)})
     steps = whole_quotient(F.col("tip") * 100, F.col("fare") * TIP_BAND_PERCENT)
     band = F.least(steps * TIP_BAND_PERCENT, F.lit(TOP_TIP_BAND)).cast("int").alias("band")
     by_id = amounts.groupBy(PICKUP_ID, band).agg(

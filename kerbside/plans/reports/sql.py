@@ -164,7 +164,8 @@ scored AS (
         own.trip_count - baseline AS excess
     FROM counts own
     LEFT JOIN counts past
-        ON past.PULocationID = own.PULocationID AND past.hour_start = own.hour_start - INTERVAL 7 DAY
+        ON past.PULocationID = own.PULocationID
+        AND past.hour_start = own.hour_start - INTERVAL 7 DAY
     LEFT JOIN counts ahead
         ON ahead.PULocationID = own.PULocationID
         AND ahead.hour_start = own.hour_start + INTERVAL 7 DAY)
@@ -174,7 +175,8 @@ FROM scored QUALIFY position <= 100"""
 NET_FLOW = f"""
 WITH {CLEANED},
 pickups AS (
-    SELECT PULocationID AS location_id, {PICKUP_HOUR} AS hour, count(*) AS n FROM valid GROUP BY ALL),
+    SELECT PULocationID AS location_id, {PICKUP_HOUR} AS hour, count(*) AS n
+    FROM valid GROUP BY ALL),
 dropoffs AS (
     SELECT DOLocationID AS location_id, hour(tpep_dropoff_datetime)::INT AS hour, count(*) AS n
     FROM valid GROUP BY ALL),

@@ -23,9 +23,9 @@ BRONZE, SILVER, REJECTED = "bronze_trips", "silver_trips", "rejected_trips"
 GOLD_ZONES, GOLD_HOURS, GOLD_TIPS = GOLD = ("gold_zones", "gold_hours", "gold_tips")
 
 
-def build_layers(raw: DataFrame, zones: DataFrame, run: Run, resume: bool = False) -> None:
+def build_layers(raw: DataFrame, zones: DataFrame, run: Run) -> None:
     """Build all layers from raw trips. The run is complete only if gold reconciles with silver."""
-    run.check_writable(resume)
+    run.check_writable()
     store_bronze(raw, run)
     store_silver(run)
     store_gold(zones, run)

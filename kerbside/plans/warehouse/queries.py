@@ -68,10 +68,13 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze and silver, stop, restart to finish the run, and show each table's size."""
     raw, zones = read_trips(spark, data_dir), read_table(spark, data_dir, "zones")
-    run = RunStore(spark, scratch_dir(spark, "runs"), medallion.JOB).run(MAIN)
-    medallion.store_bronze(raw, run)
-    medallion.store_silver(run)
-    medallion.build_layers(raw, zones, run, resume=True)
+    store = RunStore(spark, scratch_dir(spark, "runs"), medallion.JOB)
+    stopped = store.run(MAIN)
+    medallion.store_bronze(raw, stopped)
+    medallion.store_silver(stopped)
+
+    run = store.run(MAIN, stopped.run_id, resume=True)
+    medallion.build_layers(raw, zones, run)
     return medallion.layer_sizes(run)
 
 

@@ -20,6 +20,7 @@ from kerbside.trips import (
     SOURCE_MONTH,
     TIP,
     TRIP_KEY,
+    TRIP_KEY_BY_TIME,
     TRIP_RULES,
     duration_seconds,
     first_published,
@@ -67,7 +68,8 @@ class TripAmounts:
 
         def merged(stored: DataFrame) -> DataFrame:
             touched = stored.where(F.col(PICKUP_MONTH).isin(months))
-            return _with_month(upsert(touched, _one_row_per_key(reloads), TRIP_KEY))
+            rows = upsert(touched, _one_row_per_key(reloads), TRIP_KEY_BY_TIME)
+            return _with_month(rows).select(*stored.columns)
 
         self._table.update(merged)
 
@@ -88,4 +90,4 @@ def _one_row_per_key(raw: DataFrame) -> DataFrame:
     """The newest download's row for each key, and of several the one with the highest amounts."""
     newest = [FETCHED_AT] if FETCHED_AT in raw.columns else []
     rows = _usable(raw).select(*TRIP_KEY, *newest, FARE, nan_to_null(TIP).alias(TIP))
-    return best_per_key(rows, TRIP_KEY, [*newest, FARE, TIP]).drop(FETCHED_AT)
+    return best_per_key(rows, TRIP_KEY_BY_TIME, [*newest, FARE, TIP]).drop(FETCHED_AT)

@@ -109,7 +109,8 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY LocationID ORDER BY fetched_at DESC NULLS LAST) = 1)
 SELECT latest.* EXCLUDE (fetched_at), fetched_at AS last_listed,
     CASE WHEN zones.LocationID IS NULL THEN 'inserted'
-        WHEN latest.Borough IS DISTINCT FROM zones.Borough OR latest.Zone IS DISTINCT FROM zones.Zone
+        WHEN latest.Borough IS DISTINCT FROM zones.Borough
+            OR latest.Zone IS DISTINCT FROM zones.Zone
             OR latest.service_zone IS DISTINCT FROM zones.service_zone THEN 'updated'
         ELSE 'unchanged' END AS status,
     coalesce(fetched_at = (SELECT max(fetched_at) FROM zone_reloads), false) AS is_listed

@@ -29,9 +29,9 @@ _FACT_KEYS = {
 }
 
 
-def load_star(valid: DataFrame, zones: DataFrame, run: Run, resume: bool = False) -> None:
+def load_star(valid: DataFrame, zones: DataFrame, run: Run) -> None:
     """Store one fact per trip and the dimensions that they need, and check every key."""
-    run.check_writable(resume)
+    run.check_writable()
     facts = valid.withColumns(
         {
             "pickup_date_key": F.unix_date(F.to_date(PICKUP)),
@@ -93,8 +93,9 @@ def _used_keys(facts: DataFrame) -> DataFrame:
 
 def _date_dimension(used: DataFrame) -> DataFrame:
     """Every day of each month in use. One wrong clock shouldn't add years of empty calendar."""
-    months = used.select(month_start(F.date_from_unix_date(F.col("key").cast("int"))).alias("month"))
-    days = months.distinct().select(F.explode(F.sequence("month", F.last_day("month"))).alias("date"))
+    date = F.date_from_unix_date(F.col("key").cast("int"))
+    months = used.select(month_start(date).alias("month")).distinct()
+    days = months.select(F.explode(F.sequence("month", F.last_day("month"))).alias("date"))
     return days.select(
         F.unix_date("date").alias("key"),
         "date",

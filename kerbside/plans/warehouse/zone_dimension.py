@@ -45,7 +45,7 @@ def merge_downloads(dimension: Table, downloads: DataFrame) -> None:
 
 
 def changes_since(dimension: DataFrame, zones: DataFrame) -> DataFrame:
-    """The dimension with each zone's ``status`` against a lookup, and whether it is still listed."""
+    """The dimension with each zone's ``status`` against a lookup, and whether it is listed."""
     before = zones.select(ZONE_ID, F.struct(*ZONE_LABELS).alias("before"))
     status = (
         F.when(F.isnull("before"), "inserted")

@@ -1,4 +1,4 @@
-"""The session that the command line uses. Library functions take their caller's and change nothing."""
+"""The command line's session. Library functions use their caller's, and change no setting."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     # Times with a zone are rare here, but should mean the same on every machine.
     "spark.sql.session.timeZone": "UTC",
@@ -18,5 +18,5 @@ DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and shuffle width are left to ``spark-submit``."""
-    conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    conf = SparkConf().setAppName(name).setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -26,35 +26,43 @@ def new_run_id() -> str:
 
 
 class Run:
-    """One run's datasets. Readers should trust them only once ``is_complete`` is true."""
+    """One attempt at a run. Readers should trust its datasets only once ``is_complete`` is true.
 
-    def __init__(self, spark: SparkSession, job_dir: str, source: str, run_id: str) -> None:
+    An attempt refuses a run that another has started, unless it is made to ``resume`` it. It then
+    keeps the datasets that are whole, so it must be given the same input.
+    """
+
+    def __init__(
+        self, spark: SparkSession, job_dir: str, source: str, run_id: str, resume: bool = False
+    ) -> None:
         self.spark = spark
         self.source = source
         self.run_id = run_id
         self.path = child(job_dir, source, run_id)
+        self._is_ours = resume
         self._files = Files(spark)
         self._complete_file = f"{self.path}/_COMPLETE.json"
 
     def is_complete(self) -> bool:
         return self._files.exists(self._complete_file)
 
-    def check_writable(self, resume: bool = False) -> None:
-        """Refuse a run that exists, except that ``resume`` may finish an incomplete one."""
+    def check_writable(self) -> None:
+        """Raise ``RunExistsError`` now, rather than after the costly work, if writing would."""
         if self.is_complete():
             raise RunExistsError(f"{self.path} is complete and is never rewritten")
-        if self._files.exists(self.path) and not resume:
+        if not self._is_ours and self._files.exists(self.path):
             raise RunExistsError(f"{self.path} was started before; resume it or take a new run id")
 
     def write(self, dataset: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a dataset, unless an earlier attempt at this run already stored all of it."""
-        self.check_writable(resume=True)
+        self._claim()
         table = Table(self.spark, child(self.path, dataset), partition_by)
         if not table.exists():
             table.overwrite(rows)
 
     def finish(self, summary: Mapping | None = None) -> None:
         """Mark the run complete, keeping a small summary with the mark."""
+        self._claim()
         self._files.create(self._complete_file, json.dumps(summary or {}, indent=2))
 
     def summary(self) -> dict:
@@ -67,6 +75,12 @@ class Run:
     def read(self, dataset: str) -> DataFrame:
         return self._table(dataset).read()
 
+    def _claim(self) -> None:
+        self.check_writable()
+        if not self._is_ours:
+            self._files.create(f"{self.path}/_STARTED")
+            self._is_ours = True
+
     def _table(self, dataset: str) -> Table:
         return Table(self.spark, child(self.path, dataset))
 
@@ -79,9 +93,9 @@ class RunStore:
         self.path = child(root, job)
         self._files = Files(spark)
 
-    def run(self, source: str, run_id: str | None = None) -> Run:
+    def run(self, source: str, run_id: str | None = None, resume: bool = False) -> Run:
         """The run with this id, or a new one named after the time. Nothing is written yet."""
-        return Run(self.spark, self.path, source, run_id or new_run_id())
+        return Run(self.spark, self.path, source, run_id or new_run_id(), resume)
 
     def complete_runs(self, source: str) -> list[Run]:
         """The source's complete runs, oldest first."""

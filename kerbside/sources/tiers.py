@@ -1,4 +1,4 @@
-"""Input tiers: a folder of monthly trip files beside the zone lookup, in a small and a full size."""
+"""Input tiers: monthly trip files beside the zone lookup, in a small and a full size."""
 
 from __future__ import annotations
 
@@ -57,11 +57,8 @@ class InputTier:
 
     def read_month(self, spark: SparkSession, month: str) -> DataFrame:
         """One month's raw rows. Other months' files, folders or row groups are skipped unread."""
-        named = [
-            f"{self.trips_path}/{name}"
-            for name in Files(spark).names(self.trips_path)
-            if name.endswith(f"{parse_month(month)}.parquet")
-        ]
+        ending, names = f"{parse_month(month)}.parquet", Files(spark).names(self.trips_path)
+        named = [f"{self.trips_path}/{name}" for name in names if name.endswith(ending)]
         trips = _with_source_month(spark.read.parquet(*named)) if named else self.read_trips(spark)
         return trips.where(F.col(SOURCE_MONTH) == month)
 

@@ -19,7 +19,7 @@ from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows
 from kerbside.sources.tables import Table
 from kerbside.streaming.job import BatchwiseJob, StreamJob
-from kerbside.streaming.stores import BATCH, TripLog
+from kerbside.streaming.stores import BATCH, TripLog, in_batch
 from kerbside.trips import FETCHED_AT, SOURCE_MONTH, TRIP_RULES, trip_schema
 
 
@@ -50,10 +50,10 @@ class CleanSplit(BatchwiseJob):
         raw = no_rows(spark, trip_schema())
         self._cleaned = TripLog(spark, child(root, "cleaned"), _cleaned(raw).schema, [POPULATION])
         self._incomplete = Table(spark, child(root, NULL_DROPPED), [BATCH])
-        self._incomplete.declare(_in_batch(null_rows(raw, TRIP_RULES), 0).schema)
+        self._incomplete.declare(in_batch(null_rows(raw, TRIP_RULES), 0).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._incomplete.overwrite_partitions(_in_batch(null_rows(batch, TRIP_RULES), batch_id))
+        self._incomplete.overwrite_partitions(in_batch(null_rows(batch, TRIP_RULES), batch_id))
         self._cleaned.add_unseen(_cleaned(batch), batch_id)
 
     def population(self, name: str) -> DataFrame:
@@ -82,15 +82,15 @@ class NewestDownloads(BatchwiseJob):
         self._in_force = Table(spark, child(root, "in_force"))
 
     def seed(self, trips: DataFrame) -> None:
-        """Start from the files first in place. Does nothing if the job was seeded before."""
+        """Start from the files first in place. Does nothing once the job holds anything."""
         self._in_force.recover()
         if not self._in_force.exists():
             first = with_fetched_at(trips)
-            self._rows.overwrite(_in_batch(first, -1))
+            self._rows.overwrite(in_batch(first, -1))
             self._in_force.overwrite(first.select(SOURCE_MONTH, FETCHED_AT).distinct())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._in_force.recover()
+        self.seed(batch.limit(0))
         in_force = {download.month: download for download in list_downloads(self._in_force.read())}
         offered = newest_downloads(batch)
         accepted = [
@@ -99,7 +99,7 @@ class NewestDownloads(BatchwiseJob):
             if download.age_order >= in_force.get(download.month, download).age_order
         ]
         if accepted:
-            self._rows.overwrite_partitions(_in_batch(rows_of(batch, accepted), batch_id))
+            self._rows.overwrite_partitions(in_batch(rows_of(batch, accepted), batch_id))
         updated = in_force | {download.month: download for download in accepted}
         if updated != in_force:
             self._in_force.update(lambda _: as_frame(self.spark, updated.values()))
@@ -112,7 +112,3 @@ class NewestDownloads(BatchwiseJob):
 def _cleaned(raw: DataFrame) -> DataFrame:
     complete = raw.where(is_complete(raw, TRIP_RULES)).drop(*TRIP_RULES.lineage)
     return cast_codes(complete.withColumn(POPULATION, population_of(raw, TRIP_RULES)), TRIP_RULES)
-
-
-def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))

@@ -5,27 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import month_start
 from kerbside.operators.cleaning import is_complete
 from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows
 from kerbside.sources.tables import Table
 from kerbside.streaming.job import BatchwiseJob
-from kerbside.streaming.stores import MONTH, TripLog, fold_into
-from kerbside.trips import (
-    DROPOFF,
-    FARE,
-    PICKUP,
-    ROUTE,
-    SOURCE_MONTH,
-    TRIP_KEY,
-    TRIP_RULES,
-    VENDOR,
-    trip_schema,
-)
-
-# The natural key and the size of the fare. The pickup time leads because these keys are sorted.
-_MATCH_KEY = (PICKUP, DROPOFF, *ROUTE, VENDOR, "amount")
+from kerbside.streaming.stores import MONTH, TripLog, fold_into, with_month
+from kerbside.trips import FARE, SOURCE_MONTH, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_RULES, trip_schema
 
 
 class RefundMatching(BatchwiseJob):
@@ -40,14 +26,14 @@ class RefundMatching(BatchwiseJob):
         sightings = _sightings(no_rows(spark, trip_schema()))
         self._charges = TripLog(spark, child(root, "charges"), sightings.schema)
         self._refunds = Table(spark, child(root, "refunds"), [MONTH])
-        self._refunds.declare(_matched(_with_month(sightings)).schema)
+        self._refunds.declare(_matched(with_month(sightings)).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings = _sightings(batch)
         refunds = sightings.where(F.isnotnull("refund_month"))
         earlier_charges = self._charges.earlier_on_same_dates(refunds, batch_id)
         charges = self._charges.add(sightings.where(F.isnotnull("charge_month")), batch_id)
-        news = _with_month(refunds.union(charges).union(earlier_charges))
+        news = with_month(refunds.union(charges).union(earlier_charges))
         fold_into(self._refunds, news, batch_id, _matched)
 
     def read(self) -> DataFrame:
@@ -70,14 +56,10 @@ def _sightings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(MONTH, month_start(PICKUP))
-
-
 def _matched(sightings: DataFrame) -> DataFrame:
     return (
-        sightings.groupBy(*_MATCH_KEY, MONTH)
-        .agg(F.min("refund_month").alias("refund_month"), F.min("charge_month").alias("charge_month"))
+        sightings.groupBy(*TRIP_KEY_BY_TIME, "amount", MONTH)
+        .agg(*(F.min(name).alias(name) for name in ("refund_month", "charge_month")))
         .where(F.isnotnull("refund_month"))
         .withColumn("matched", F.isnotnull("charge_month"))
     )

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import total
-from kerbside.functions.times import month_start
 from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows
 from kerbside.sources.tables import Table
 from kerbside.streaming.job import BatchwiseJob
-from kerbside.streaming.stores import MONTH, fold_into
+from kerbside.streaming.stores import MONTH, fold_into, with_month
 from kerbside.trips import FARE, PICKUP, PICKUP_ID, trip_schema
 
 LONGEST_PAUSE = dt.timedelta(minutes=10)
@@ -35,10 +35,10 @@ class ZoneSessions(BatchwiseJob):
         self._sessions.declare(_slot_spans(no_rows(spark, trip_schema())).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self._sessions, _slot_spans(batch), batch_id, lambda s: _merged(s, PICKUP_ID, MONTH))
+        fold_into(self._sessions, _slot_spans(batch), batch_id, _merged)
 
     def read(self) -> DataFrame:
-        return _merged(self._sessions.read(), PICKUP_ID)
+        return _merged(self._sessions.read(), keys=[PICKUP_ID])
 
 
 def _slot_spans(raw: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def _slot_spans(raw: DataFrame) -> DataFrame:
             total(FARE).alias("fare_total"),
         )
         .drop("window")
-        .withColumn(MONTH, month_start("session_start"))
+        .transform(with_month, "session_start")
     )
 
 
-def _merged(spans: DataFrame, *keys: str) -> DataFrame:
+def _merged(spans: DataFrame, keys: Sequence[str] = (PICKUP_ID, MONTH)) -> DataFrame:
     """Join spans that overlap or lie within the longest pause of each other."""
     in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

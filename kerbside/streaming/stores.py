@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from kerbside.functions.times import month_start, on_dates
-from kerbside.sources.frames import distinct_values, persisted
+from kerbside.sources.frames import distinct_values
 from kerbside.sources.tables import Table
 from kerbside.trips import PICKUP, pickup_date
 
@@ -17,6 +17,14 @@ BATCH = "batch"
 MONTH = "month"
 
 
+def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+
+def with_month(rows: DataFrame, time: str = PICKUP) -> DataFrame:
+    return rows.withColumn(MONTH, month_start(time))
+
+
 class TripLog:
     """Rows with a pickup time, in a folder for each pickup month and batch.
 
@@ -35,11 +43,10 @@ class TripLog:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        placed = rows.select(
-            *self._columns, month_start(PICKUP).alias(MONTH), F.lit(batch_id).cast("bigint").alias(BATCH)
-        )
+        placed = in_batch(with_month(rows.select(*self._columns)), batch_id)
         # In time order within each file, so that later batches can skip most of it.
-        self._table.overwrite_partitions(placed.sortWithinPartitions(*self._table.partition_by, PICKUP))
+        ordered = placed.sortWithinPartitions(*self._table.partition_by, PICKUP)
+        self._table.overwrite_partitions(ordered)
         return self._table.read().where(F.col(BATCH) == batch_id).select(*self._columns)
 
     def earlier_on_same_dates(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -47,7 +54,8 @@ class TripLog:
         stored = self._table.read().where(F.col(BATCH) < batch_id)
         dates = distinct_values(rows.select(pickup_date()), "pickup_date") if batch_id else []
         months = sorted({date.replace(day=1) for date in dates})
-        return stored.where(F.col(MONTH).isin(months) & on_dates(PICKUP, dates)).select(*self._columns)
+        is_near = F.col(MONTH).isin(months) & on_dates(PICKUP, dates)
+        return stored.where(is_near).select(*self._columns)
 
     def add_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return one copy of each row that no earlier batch had.
@@ -80,5 +88,4 @@ def fold_into(
             stored = stored.where(F.col(MONTH).isin(distinct_values(news, MONTH)))
         return combine(stored.select(*news.columns).union(news)).select(*stored.columns)
 
-    with persisted(news):
-        table.update(folded, name=f"batch-{batch_id}")
+    table.update(folded, name=f"batch-{batch_id}")

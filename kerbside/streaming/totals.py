@@ -7,13 +7,13 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import hour_start, month_start
+from kerbside.functions.times import hour_start
 from kerbside.operators.cleaning import is_complete, is_valid
 from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows, union_labelled
 from kerbside.sources.tables import Table
 from kerbside.streaming.job import BatchwiseJob
-from kerbside.streaming.stores import MONTH, TripLog, fold_into
+from kerbside.streaming.stores import MONTH, TripLog, fold_into, with_month
 from kerbside.trips import (
     FARE,
     PAYMENT,
@@ -31,8 +31,8 @@ class RunningTotals(BatchwiseJob):
     """Add the sums over each batch's new trips to a stored table.
 
     A trip is new the first time that it arrives. A subclass says which trips count, what is summed
-    under which ``keys``, and what follows from the sums. If ``month`` is a key, the table is kept by
-    month and a batch rewrites only the months that it changes.
+    under which ``keys``, and what follows from the sums. If ``month`` is a key, the table is kept
+    by month and a batch rewrites only the months that it changes.
     """
 
     keys: tuple[str, ...]
@@ -103,7 +103,7 @@ class ZoneHourCounts(RunningTotals):
             F.count("*").alias("trip_count"), F.sum(FARE).alias("fare_total")
         )
         named = label_pickups(by_id, self._zones, ZONE, BOROUGH).drop(PICKUP_ID)
-        return named.withColumn(MONTH, month_start("window_start"))
+        return with_month(named, "window_start")
 
 
 class RefundRateAlerts(RunningTotals):

@@ -39,6 +39,9 @@ FETCHED_AT = "fetched_at"
 ROUTE = (PICKUP_ID, DROPOFF_ID)
 # Trips have no id. These columns come closest; a refund or a corrected record shares them.
 TRIP_KEY = (VENDOR, PICKUP, DROPOFF, *ROUTE)
+# Windows, and aggregates of text, sets or structs, sort by their keys. Spark compares a prefix of
+# the first key before it looks at the rest, so that key should tell most rows apart.
+TRIP_KEY_BY_TIME = (PICKUP, DROPOFF, *ROUTE, VENDOR)
 # The amounts that make up a trip's total.
 CHARGES = (FARE, "extra", TIP, "tolls_amount", "congestion_surcharge", "airport_fee")
 
@@ -108,11 +111,7 @@ def complete_trips(raw: DataFrame) -> DataFrame:
 
 
 def record_by_time(raw: DataFrame) -> list[str]:
-    """A record's columns, the pickup time first.
-
-    Windows, and aggregates of text or structs, sort by their keys. Spark compares a prefix of the
-    first key before it looks at the rest, so that key should tell most rows apart.
-    """
+    """A record's columns, the pickup time first, for the reason given at ``TRIP_KEY_BY_TIME``."""
     return [PICKUP, *(name for name in record_columns(raw, TRIP_RULES) if name != PICKUP)]
 
 

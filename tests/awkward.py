@@ -219,11 +219,12 @@ def _legacy_rows(draw: random.Random) -> list[dict]:
 def _reloads(draw: random.Random, trips: list[dict]) -> list[dict]:
     march = [row for row in trips if row["source_month"] == "2026-03"]
     corrected = [row | {"tip_amount": 9.0} for row in march[:60]]
+    overflowing = _sound_trip(draw, "2026-04") | {"RatecodeID": 2**40}
     downloads = [
         ("2026-03", dt.datetime(2026, 5, 6, 1, 2, 3, 4), corrected + march[100:] + march[100:130]),
         ("2026-03", dt.datetime(2026, 3, 8, 2, 30), march[:150]),
         ("2026-04", dt.datetime(2026, 5, 6, 1, 2, 3, 4), _raw_rows(draw, 100) + trips[:20]),
-        ("2031-07", dt.datetime(2026, 5, 7), [_sound_trip(draw, "2026-04") | {"RatecodeID": 2**40}]),
+        ("2031-07", dt.datetime(2026, 5, 7), [overflowing]),
     ]
     rows = [
         row | {"source_month": month, "fetched_at": fetched_at}

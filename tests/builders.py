@@ -1,4 +1,4 @@
-"""Hand-written trips: start from one that is complete and valid, and change what the test is about."""
+"""Hand-written trips: start from a valid one, and change what the test is about."""
 
 from __future__ import annotations
 
@@ -55,8 +55,8 @@ def zones(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset in which NaN equals NaN."""
-    selected = rows.select(*columns) if columns else rows
-    return Counter(tuple("NaN" if value != value else value for value in row) for row in selected.collect())
+    found = (rows.select(*columns) if columns else rows).collect()
+    return Counter(tuple("NaN" if value != value else value for value in row) for row in found)
 
 
 def values(rows: DataFrame, column: str) -> list:

@@ -75,7 +75,7 @@ def test_a_code_that_does_not_fit_fails_the_job(spark, ansi, code):
 
 
 def test_a_rejected_row_cannot_fail_a_cast(spark):
-    rows = [trip(), trip(RatecodeID=2**40, fare_amount=None), trip(RatecodeID=2**40, fare_amount=NAN)]
+    rows = [trip(), *(trip(RatecodeID=2**40, fare_amount=fare) for fare in (None, NAN))]
     assert [len(rows.collect()) for rows in split(trips(spark, rows)).values()] == [1, 1, 0]
 
 

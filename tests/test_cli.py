@@ -29,7 +29,7 @@ def root(spark, tmp_path_factory) -> str:
 def test_ingest_uses_the_sample_by_default_and_refuses_a_used_id(spark, root, capsys):
     assert main(["ingest", root, "--run-id", "first"], spark) == 0
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("Quay", "avg_fare", "avg_tip", "ingest_clean/sample/first"))
+    assert all(text in shown for text in ("Quay", "avg_fare", "avg_tip", "/sample/first"))
     assert main(["ingest", root, "--run-id", "first"], spark) == 1
     assert main(["history", root], spark) == 0
     assert "first" in capsys.readouterr().out
@@ -65,8 +65,9 @@ def test_a_stream_job_catches_up_on_its_inbox(spark, root, tmp_path):
 
 
 def test_a_query_can_be_stored(spark, tiny_dir, tmp_path):
-    assert main(["query", "avg_fare_by_hour", tiny_dir, "--output", str(tmp_path / "out")], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 24
+    output = str(tmp_path / "out")
+    assert main(["query", "avg_fare_by_hour", tiny_dir, "--output", output], spark) == 0
+    assert spark.read.parquet(output).count() == 24
 
 
 def test_every_query_says_what_it_is_for():

@@ -36,7 +36,8 @@ def exact(data_dir, sql):
 
 
 def test_a_refund_is_sampled_with_its_charge_in_any_layout(spark):
-    raw = trips(spark, (trip(minute, fare_amount=fare) for minute in range(200) for fare in (5.0, -5.0)))
+    pairs = (trip(minute, fare_amount=fare) for minute in range(200) for fare in (5.0, -5.0))
+    raw = trips(spark, pairs)
     sample = sample_whole_trips(raw, fraction=0.3)
     assert set(bag(sample, "tpep_pickup_datetime").values()) == {2}
     assert bag(sample_whole_trips(raw.repartition(5), fraction=0.3)) == bag(sample)
@@ -62,7 +63,8 @@ def test_every_kind_of_defect_is_sampled_fairly(spark, data_dir):
         f"""SELECT CASE WHEN NOT {IS_COMPLETE} THEN 'missing_required'
             WHEN {IS_REVERSED} THEN 'dropoff_before_pickup'
             WHEN trip_distance < 0 THEN 'negative_distance'
-            WHEN fare_amount < 0 THEN 'negative_fare' ELSE 'ordinary' END, source_month FROM trips""",
+            WHEN fare_amount < 0 THEN 'negative_fare' ELSE 'ordinary' END, source_month
+        FROM trips""",
     )
     sizes = Counter(stratum for stratum, _ in strata)
     sample = queries.stratified_sample(spark, data_dir)
@@ -108,7 +110,8 @@ def test_approximate_percentiles_are_values_near_their_rank(spark, data_dir):
         for measure, measured in zip(("fare_amount", "trip_distance"), both)
     }
     estimates = queries.approx_fare_quantiles(spark, data_dir).collect()
-    assert {row[:3] for row in estimates} == {(*key, p) for key in ordered for p in (10, 50, 90, 99)}
+    wanted = {(*key, percentile) for key in ordered for percentile in (10, 50, 90, 99)}
+    assert {row[:3] for row in estimates} == wanted
     for row in estimates:
         measured = ordered[row.Borough, row.measure]
         first = bisect.bisect_left(measured, row.estimate) + 1
@@ -125,8 +128,8 @@ def test_merged_sketches_count_a_key_once(spark, data_dir):
             count(DISTINCT row(PULocationID, DOLocationID))
         FROM trips WHERE {HAS_KEY} GROUP BY ROLLUP (source_month)""",
     )
-    estimates = {row[0]: row[1:] for row in queries.approx_distinct_trips(spark, data_dir).collect()}
-    assert estimates == {
+    estimates = queries.approx_distinct_trips(spark, data_dir).collect()
+    assert {row[0]: row[1:] for row in estimates} == {
         month: (rows, pytest.approx(keys, rel=0.03), pytest.approx(routes, rel=0.03))
         for month, rows, keys, routes in truth
     }

@@ -68,9 +68,9 @@ def test_shortest_paths_prefer_fewer_legs_at_equal_cost(spark, edges):
 
 
 def test_components_are_the_nodes_that_reach_each_other(spark, edges):
-    reach = floyd_warshall(edges)
+    reach = {*floyd_warshall(edges), *zip(NODES, NODES)}
     expected = {
-        node: min(other for other in NODES if other == node or {(node, other), (other, node)} <= reach.keys())
+        node: min(other for other in NODES if {(node, other), (other, node)} <= reach)
         for node in NODES
     }
     assert dict(strong_components(*as_frames(spark, edges, "weight")).collect()) == expected
@@ -80,10 +80,18 @@ def test_communities_find_cliques_and_keep_islands_apart(spark):
     cliques = [range(0, 6), range(6, 12), range(12, 18)]
     edges = {pair: 5 for clique in cliques for pair in itertools.combinations(clique, 2)}
     edges |= {(0, 6): 1, (12, 7): 1, (20, 21): 1, (22, 22): 9}
-    found = {row.node: row.community for row in louvain(as_frames(spark, edges, "weight")[1]).collect()}
+    division = louvain(as_frames(spark, edges, "weight")[1])
+    found = dict(division.select("node", "community").collect())
     assert found == {node: clique[0] for clique in cliques for node in clique} | {20: 20, 21: 20}
 
 
+def test_communities_are_found_where_no_single_edge_stands_out(spark):
+    pairs = itertools.combinations(range(120), 2)
+    edges = {(one, other): 110 if one % 2 == other % 2 else 100 for one, other in pairs}
+    found = louvain(as_frames(spark, edges, "weight")[1], trials=2)
+    assert all(row.community == row.node % 2 for row in found.collect())
+
+
 def modularity(weights: np.ndarray, communities: np.ndarray) -> float:
     degrees = weights.sum(axis=1)
     surplus = weights - np.outer(degrees, degrees) / degrees.sum()

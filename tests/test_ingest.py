@@ -49,8 +49,8 @@ def downloaded_tier(spark, root: Path, months: dict[str, list], lookup: str = LO
     return tier
 
 
-def new_run(spark, root: Path):
-    return RunStore(spark, root / "output", cleaning_job.JOB).run(MAIN, "20260601_080000")
+def new_run(spark, root: Path, resume: bool = False):
+    return RunStore(spark, root / "output", cleaning_job.JOB).run(MAIN, "20260601_080000", resume)
 
 
 def files_under(folder: Path) -> dict[Path, int]:
@@ -67,7 +67,8 @@ def test_the_main_job_stores_populations_reports_and_ledger(spark, tmp_path):
     assert {name: spark.read.parquet(f"{run.path}/{name}").count() for name in sizes} == sizes
     ledger = sizes | {"input_rows": 26, "nan_dropped": 1, "duplicates_removed": 1}
     assert run.summary().items() >= ledger.items()
-    assert {name: rows.collect() for name, rows in separate_reports(run.read("reports")).items()} == {
+    reports = separate_reports(run.read("reports"))
+    assert {name: rows.collect() for name, rows in reports.items()} == {
         "zones": [("N/A", "N/A", 10), ("Quay", "North", 10), (None, None, 1)],
         "hours": [(12, 10.0), (13, 11.0)],
         "tips": [(1, 3.0, 21)],
@@ -76,7 +77,7 @@ def test_the_main_job_stores_populations_reports_and_ledger(spark, tmp_path):
     before = files_under(run.path)
     for resume in (False, True):
         with pytest.raises(RunExistsError):
-            cleaning_job.ingest(tier, new_run(spark, tmp_path), resume)
+            cleaning_job.ingest(tier, new_run(spark, tmp_path, resume))
     assert files_under(run.path) == before
 
 
@@ -125,8 +126,8 @@ def test_a_run_that_stopped_inside_a_write_is_finished_by_resuming(spark, tmp_pa
     finished_before = files_under(f"{run.path}/trips_valid")
 
     with pytest.raises(RunExistsError, match="resume"):
-        cleaning_job.store_populations(raw, run)
-    cleaning_job.store_populations(raw, run, resume=True)
+        cleaning_job.store_populations(raw, new_run(spark, tmp_path))
+    cleaning_job.store_populations(raw, new_run(spark, tmp_path, resume=True))
     uninterrupted = new_run(spark, tmp_path / "other")
     cleaning_job.store_populations(raw, uninterrupted)
     assert files_under(f"{run.path}/trips_valid") == finished_before
@@ -207,7 +208,8 @@ def test_the_usual_sample_resembles_its_month(spark, small_dir):
     assert bag(sample) <= bag(month)
     for column in ("PULocationID", "payment_type"):
         drawn, whole = bag(sample, column), bag(month, column)
-        assert all(abs(drawn[key] / drawn.total() - n / whole.total()) < 0.03 for key, n in whole.items())
+        for key, rows in whole.items():
+            assert abs(drawn[key] / drawn.total() - rows / whole.total()) < 0.03
 
 
 def test_the_quality_report_survives_an_absent_column_and_escapes_its_page(spark, tmp_path):
@@ -215,7 +217,8 @@ def test_the_quality_report_survives_an_absent_column_and_escapes_its_page(spark
     findings.write_report(findings.monthly_findings(raw), str(tmp_path))
 
     lines = next((tmp_path / "findings").glob("*.json")).read_text().splitlines()
-    failed = {row["check_name"]: row["failed"] for row in map(json.loads, lines) if not row["passed"]}
+    stored = map(json.loads, lines)
+    failed = {row["check_name"]: row["failed"] for row in stored if not row["passed"]}
     assert failed == {"schema": 1, "null_rate": 1}
     page = (tmp_path / "findings.html").read_text()
     assert "2 of 6 checks failed" in page and "&lt;b&gt;" in page and "<b>" not in page

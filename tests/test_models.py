@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.plans.models import anomalies, clusters, fares, forecast, queries
 from kerbside.plans.shared_sql import CLEANED, DURATION, PICKUP_HOUR
-from tests.builders import bag, trip, trips, values
+from tests.builders import NOON, bag, trip, trips, values
 from tests.comparison import assert_matches_sql, run_sql
 
 LATER = "tpep_pickup_datetime >= '2026-03-01'"
@@ -113,7 +113,8 @@ def test_the_forecast_does_not_see_its_own_week(spark):
     past = [trip(day * DAY + minute) for day in range(14) for minute in range(3)]
     future = [trip(15 * DAY + minute / 10) for minute in range(200)]
     blind, tempted = (
-        forecast.forecast_week(trips(spark, rows), dt.date(2026, 1, 29)) for rows in (past, past + future)
+        forecast.forecast_week(trips(spark, rows), dt.date(2026, 1, 29))
+        for rows in (past, past + future)
     )
     assert values(tempted, "forecast_trips") == pytest.approx(values(blind, "forecast_trips"))
     assert values(blind, "forecast_trips")[-8:] == pytest.approx([0, *[3] * 7])
@@ -140,12 +141,13 @@ def best_k_means_cost(points: np.ndarray, runs: int) -> float:
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_clusters_are_about_as_tight_as_the_best_of_twenty_runs(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    pickups = run_sql(data_dir, f"WITH {CLEANED} SELECT PULocationID, {PICKUP_HOUR} AS hour FROM valid")
-    counts = pickups.to_pandas().value_counts().unstack(fill_value=0).sort_index()
-    counts = counts[counts.sum(axis=1) >= 20]
+    pickups = f"WITH {CLEANED} SELECT PULocationID, {PICKUP_HOUR} AS hour FROM valid"
+    counts = run_sql(data_dir, pickups).to_pandas().value_counts().unstack(fill_value=0)
+    counts = counts[counts.sum(axis=1) >= 20].sort_index()
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
-    found = queries.zone_profile_clusters(spark, data_dir).toPandas().set_index("PULocationID").sort_index()
+    found = queries.zone_profile_clusters(spark, data_dir).toPandas()
+    found = found.set_index("PULocationID").sort_index()
     means = profiles.groupby(found.cluster_id).transform("mean")
     assert found.trip_count.to_dict() == counts.sum(axis=1).to_dict()
     assert found.distance.tolist() == pytest.approx(np.linalg.norm(profiles - means, axis=1))
@@ -166,9 +168,8 @@ def test_planted_defects_get_the_highest_scores_for_the_right_reasons(spark):
     draw = random.Random(5)
 
     def metered(number, miles, minutes, overcharge=1, **changes):
-        ordinary = trip(number, trip_distance=miles, **changes)
-        return ordinary | {
-            "tpep_dropoff_datetime": ordinary["tpep_pickup_datetime"] + dt.timedelta(minutes=minutes),
+        return trip(number, trip_distance=miles, **changes) | {
+            "tpep_dropoff_datetime": NOON + dt.timedelta(minutes=number + minutes),
             "fare_amount": (3 + 2.5 * miles + 0.3 * minutes) * overcharge,
         }
 

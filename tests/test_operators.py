@@ -1,9 +1,8 @@
-"""Joins, running totals, quantiles and merges, against the same thing done in plain Python."""
+"""Joins, quantiles and merges, against the same thing done in plain Python."""
 
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 import math
 import random
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import hour_start, month_label, on_dates
 from kerbside.operators.changes import best_per_key, diff_counts, upsert
 from kerbside.operators.joins import join_lookup, join_null_safe
-from kerbside.operators.ordered import exact_quantiles, ranked, running_total, value_counts
+from kerbside.operators.ordered import exact_quantiles, ranked, value_counts
 from kerbside.operators.schemas import compare_schemas, conform
 from kerbside.sources.frames import small_frame
 from tests.builders import NAN, bag, values
@@ -59,18 +58,6 @@ def test_a_null_safe_full_join_keeps_one_key(spark):
     assert set(bag(joined)) == {(None, "a", "c"), (1, "b", None), (2, None, "d")}
 
 
-@pytest.mark.parametrize("widths", [(), (10,), (10, 200)])
-def test_a_running_total_is_the_same_in_any_blocks(spark, widths):
-    draw = random.Random(1)
-    rows = [(at, draw.randint(-5, 5)) for at in sorted(draw.sample(range(-500, 500), 300))]
-    blocks = [lambda name, width=width: F.floor(F.col(name) / width) * width for width in widths]
-    totals = running_total(small_frame(spark, rows, "at int, n int"), "n", "at", "sum", blocks)
-    expected = itertools.accumulate(change for _, change in rows)
-    assert sorted(totals.select("at", "sum").collect()) == [
-        (at, level) for (at, _), level in zip(rows, expected)
-    ]
-
-
 def test_quantiles_are_exact_for_any_values(spark):
     draw = random.Random(2)
     groups = {
@@ -85,10 +72,11 @@ def test_quantiles_are_exact_for_any_values(spark):
     percents = {f"p{percent}": percent for percent in (1, 10, 30, 50, 70, 90, 100)}
 
     found = exact_quantiles(value_counts(table, ["name"], "value"), ["name"], "value", percents)
-    assert {row[0]: list(row[1:]) for row in found.collect()} == {
-        name: [len(group), *(sorted(group)[-(-p * len(group) // 100) - 1] for p in percents.values())]
-        for name, group in groups.items()
-    }
+    found = {row.name: row for row in found.collect()}
+    assert found.keys() == groups.keys()
+    for name, group in groups.items():
+        ranks = [math.ceil(percent * len(group) / 100) for percent in percents.values()]
+        assert found[name] == (name, len(group), *(sorted(group)[rank - 1] for rank in ranks))
 
 
 def test_ranking_with_a_limit_keeps_the_best(spark):
@@ -127,7 +115,9 @@ def test_an_upsert_lets_incoming_nulls_win_and_deletes_nothing(spark):
 def test_a_drifted_schema_is_named_and_conformed(spark):
     declared = small_frame(spark, [], "code bigint, fee double, toll double, flag string").schema
     drifted = small_frame(
-        spark, [(-1.9, 2.0, "x", "N"), (NAN, None, "y", "Y")], "code double, FEE double, memo string, flag string"
+        spark,
+        [(-1.9, 2.0, "x", "N"), (NAN, None, "y", "Y")],
+        "code double, FEE double, memo string, flag string",
     )
     report = compare_schemas(spark, declared, {"old": drifted.schema})
     assert dict(report.select("column_name", "status").collect()) == {

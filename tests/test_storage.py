@@ -29,7 +29,8 @@ def add_one(stored):
 
 def test_partition_columns_keep_their_type_and_place(spark, tmp_path):
     moment = dt.datetime(2026, 3, 8, 2, 30, 0, 5)
-    rows = small_frame(spark, [("007", moment, 1), ("7", None, 2)], "code string, at timestamp_ntz, n int")
+    columns = "code string, at timestamp_ntz, n int"
+    rows = small_frame(spark, [("007", moment, 1), ("7", None, 2)], columns)
     stored = Table(spark, tmp_path / "table", ["code", "at"]).overwrite(rows).read()
     assert stored.dtypes == rows.dtypes
     assert bag(stored) == bag(rows)
@@ -41,7 +42,7 @@ def test_a_partitioned_table_without_rows_can_be_read(spark, tmp_path):
 
 def test_a_failed_write_replaces_no_partition(spark, tmp_path):
     table = Table(spark, tmp_path / "table", ["part"]).overwrite(parts(spark, ("a", 1), ("b", 2)))
-    failing = spark.range(0, 4, 1, 4).selectExpr("'a' AS part", "if(id = 3, raise_error('x'), id) n")
+    failing = spark.range(0, 4, 1, 4).selectExpr("'a' part", "if(id = 3, raise_error('x'), id) n")
     with pytest.raises(PySparkException):
         table.overwrite_partitions(failing)
     assert set(bag(table.read())) == {("a", 1), ("b", 2)}
@@ -97,6 +98,14 @@ def test_a_complete_run_cannot_be_written_to(spark, tmp_path):
     assert run.summary() == {"rows": 0} and run.datasets() == []
 
 
+def test_of_two_attempts_with_one_id_only_the_first_to_write_goes_on(spark, tmp_path):
+    first, second = (RunStore(spark, tmp_path, "job").run("main", "1") for _ in range(2))
+    first.check_writable()
+    second.write("data", parts(spark, ("a", 1)))
+    with pytest.raises(RunExistsError, match="started before"):
+        first.write("other", parts(spark))
+
+
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "_hidden"])
 def test_names_cannot_point_out_of_their_folder(name):
     with pytest.raises(ValueError):

@@ -136,14 +136,20 @@ def test_refunds_are_closed_whichever_side_comes_first(spark, tmp_path):
     }
 
 
+def test_downloads_need_no_first_files(spark, tmp_path):
+    stored = feed(NewestDownloads(spark, str(tmp_path)), [trip(fetched_at=NOON)], build=reloads)
+    assert values(stored, "fetched_at") == [NOON]
+
+
 def test_only_the_newest_download_of_a_month_stays(spark, tmp_path):
-    def download(day, fare):
-        return trip(fare_amount=fare, fetched_at=dt.datetime(2026, 5, day))
+    def download(day):
+        return trip(fare_amount=float(day), fetched_at=dt.datetime(2026, 5, day))
 
     job = NewestDownloads(spark, str(tmp_path))
     first = trips(spark, [trip(), trip(source_month="2026-02")])
     job.seed(first)
-    feed(job, [download(2, 2.0)], [download(3, 3.0)], [download(1, 1.0), download(3, 3.0)], build=reloads)
+    feed(job, [download(2)], [download(3)], [download(1), download(3)], build=reloads)
     job.seed(first)
-    job.apply(reloads(spark, [download(2, 2.0)]), 3)
-    assert bag(job.read(), "source_month", "fare_amount") == {("2026-01", 3.0): 2, ("2026-02", 10.0): 1}
+    job.apply(reloads(spark, [download(2)]), 3)
+    stored = bag(job.read(), "source_month", "fare_amount")
+    assert stored == {("2026-01", 3.0): 2, ("2026-02", 10.0): 1}

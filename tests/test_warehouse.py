@@ -89,10 +89,12 @@ def test_a_refresh_redoes_only_touched_dates_and_equals_a_rebuild(spark, tmp_pat
 
 
 def test_a_medallion_restart_builds_on_what_is_stored(spark, tmp_path):
-    run = RunStore(spark, tmp_path, medallion.JOB).run("main")
+    store = RunStore(spark, tmp_path, medallion.JOB)
+    run = store.run("main")
     medallion.store_bronze(trips(spark, [trip(), trip(), trip(1), trip(fare_amount=-1.0)]), run)
     medallion.store_silver(run)
-    medallion.build_layers(trips(spark, []), zones(spark), run, resume=True)
+    restarted = store.run("main", run.run_id, resume=True)
+    medallion.build_layers(trips(spark, []), zones(spark), restarted)
     assert run.summary() == {
         "bronze_trips": 4,
         "silver_trips": 2,
@@ -129,7 +131,8 @@ def test_a_second_star_load_doubles_no_fact(spark, tmp_path):
         star.load_star(valid, zones(spark), store.run("main", "2"))
     latest = store.latest("main")
     assert values(star.read_star(latest), "has_inferred") == [True]
-    assert set(bag(latest.read("dim_zone"), "key", "is_inferred")) == {(1, False), (2, False), (9, True)}
+    members = set(bag(latest.read("dim_zone"), "key", "is_inferred"))
+    assert members == {(1, False), (2, False), (9, True)}
     assert latest.read("dim_date").count() == 31
 
 
