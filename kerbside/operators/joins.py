@@ -47,13 +47,15 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     """Split the facts of each hot key among as many copies of its lookup rows as there are tasks.
 
     One pass with bounded memory finds the hot keys, of which there are at most
-    ``1 / HOT_KEY_SHARE``. The salt is a hash of the row, so a retried task salts it the same way.
+    ``1 / HOT_KEY_SHARE``. The salt is a hash of the row and of the task that reads it. That parts
+    exact copies too, and a retried task salts its rows the same way.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     hot = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     fan_out = F.when(key_hash.isin(hot), tasks).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns), fan_out).cast("int"))
+    row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    salted = facts.withColumn(_SALT, F.pmod(row_hash, fan_out).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

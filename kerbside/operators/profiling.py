@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import whole_total
 from kerbside.functions.predicates import any_nan, is_finite
 from kerbside.operators.ordered import exact_quantiles, value_counts
-from kerbside.sources.frames import small_frame
+from kerbside.sources.frames import small_frame, union_all
 from kerbside.sources.scratch import checkpoint
 
 
@@ -70,11 +70,14 @@ def profile_measures(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     size = whole_total(weight, where=value.isNotNull())
     means = counts.groupBy(*by).agg(F.try_divide(F.sum(value * weight), size).alias("mean_value"))
     medians = exact_quantiles(counts, by, "value", {"median_value": 50}).drop("value_count")
+    # One row per column, so the histograms stay where they are.
+    centres = F.broadcast(means.join(medians, by))
+    # An empty bar keeps a column in the result even if the table has no rows.
+    empty_bars = small_frame(rows.sparkSession, zip(names), "column_name string")
     squares = F.sum((value - F.col("mean_value")) ** 2 * weight)
     return (
-        small_frame(rows.sparkSession, zip(names), "column_name string")
-        .join(counts, by, "left")
-        .join(means.join(medians, by), by, "left")
+        union_all([counts, empty_bars])
+        .join(centres, by, "left")
         .groupBy(*by)
         .agg(
             size.alias("value_count"),

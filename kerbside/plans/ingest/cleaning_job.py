@@ -16,9 +16,13 @@ from kerbside.operators.cleaning import (
     NAN_DROPPED,
     NULL_DROPPED,
     POPULATION,
+    cast_codes,
     cleaned_population,
+    negative_records,
+    null_rows,
     split_populations,
     tally_records,
+    valid_records,
 )
 from kerbside.operators.rules import breaks_any, offending_rows
 from kerbside.plans.reports.headline import headline_reports
@@ -85,10 +89,14 @@ def ingest_excluding(raw: DataFrame, zones: DataFrame, run: Run) -> None:
 
 
 def store_populations(raw: DataFrame, run: Run) -> None:
-    """Store the three populations as a run, without judging them."""
-    run.check_writable()
-    with persisted(tally_records(raw, TRIP_RULES)) as tally:
-        _write_all(run, split_populations(raw, tally, TRIP_RULES))
+    """Store the three populations as a run, without judging them.
+
+    With no verdict to wait for, nothing needs caching. Each population is a filtered scan of its
+    own, so a resumed run shuffles only the rows of those that it still lacks.
+    """
+    run.write(VALID, cast_codes(valid_records(raw, TRIP_RULES), TRIP_RULES))
+    run.write(NULL_DROPPED, null_rows(raw, TRIP_RULES))
+    run.write(NEGATIVE, cast_codes(negative_records(raw, TRIP_RULES), TRIP_RULES))
     run.finish()
 
 

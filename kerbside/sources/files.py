@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
+class ForeignFilesError(Exception):
+    """A path that was to be replaced holds something else. Nothing was changed."""
+
+
 def child(folder: str, *names: str) -> str:
     """A path below the folder. Names that could point anywhere else are refused."""
     for name in names:
@@ -36,6 +41,16 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(target))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def check_holds_only(self, path: str, pattern: str) -> None:
+        """Raise ``ForeignFilesError`` unless every name at the path matches the shell pattern.
+
+        Spark's overwrite mode empties whatever it is pointed at, so a mistyped path would cost
+        someone their files.
+        """
+        for name in self.names(path):
+            if not fnmatchcase(name, pattern):
+                raise ForeignFilesError(f"{path} holds {name}, where only {pattern} is expected")
+
     def read_text(self, path: str) -> str:
         system, target = self._resolve(path)
         stream = system.open(target)

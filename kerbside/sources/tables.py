@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,8 +46,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write; the files are listed only once."""
-        schema = StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self._read([self.path])
+
+    def read_partitions(self, dates: Iterable[dt.date]) -> DataFrame:
+        """The rows with these dates in the first partition column. No other folder is listed."""
+        wanted = {f"{self.partition_by[0]}={date}" for date in dates}
+        found = wanted.intersection(self._files.names(self.path))
+        return self._read([f"{self.path}/{name}" for name in sorted(found)])
 
     def overwrite(self, rows: DataFrame) -> Table:
         """Replace the whole table by rows that don't read from it."""
@@ -94,7 +100,14 @@ class Table:
         """
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
+
     def _write(self, rows: DataFrame, partitions: str) -> Table:
+        own_names = f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
+        self._files.check_holds_only(self.path, own_names)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partitions)
         writer.partitionBy(*self.partition_by).parquet(self.path)
         return self.declare(rows.schema)

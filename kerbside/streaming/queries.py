@@ -69,10 +69,10 @@ def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each month holds after its later downloads have streamed in."""
+    """What each month holds after its later downloads have streamed in, mixed up."""
     job = NewestDownloads(spark, scratch_dir(spark, "stream"))
     job.seed(read_trips(spark, data_dir))
-    replay(read_table(spark, data_dir, "trip_reloads"), job)
+    replay(read_table(spark, data_dir, "trip_reloads"), job, in_order=False)
     return (
         job.read()
         .groupBy(SOURCE_MONTH, FETCHED_AT)

@@ -8,33 +8,30 @@ from pyspark.sql import functions as F
 from kerbside.operators.cleaning import is_complete
 from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows
-from kerbside.sources.tables import Table
 from kerbside.streaming.job import BatchwiseJob
-from kerbside.streaming.stores import MONTH, TripLog, fold_into, with_month
+from kerbside.streaming.stores import MONTH, Summary, TripLog, with_month
 from kerbside.trips import FARE, SOURCE_MONTH, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_RULES, trip_schema
 
 
 class RefundMatching(BatchwiseJob):
     """One stored row for each refunded trip and amount, open until a charge for it has arrived.
 
-    Charges are logged by pickup date, because any of them may be refunded later. A batch's refunds
-    meet the logged charges of their dates, and its charges meet the stored refunds of their months.
+    Charges are logged, because any of them may be refunded later. A batch's refunds are looked up
+    in that log, and its charges meet the stored refunds of their months.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         sightings = _sightings(no_rows(spark, trip_schema()))
         self._charges = TripLog(spark, child(root, "charges"), sightings.schema)
-        self._refunds = Table(spark, child(root, "refunds"), [MONTH])
-        self._refunds.declare(_matched(with_month(sightings)).schema)
+        self._refunds = Summary(child(root, "refunds"), with_month(sightings), _matched)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings = _sightings(batch)
-        refunds = sightings.where(F.isnotnull("refund_month"))
-        earlier_charges = self._charges.earlier_on_same_dates(refunds, batch_id)
-        charges = self._charges.add(sightings.where(F.isnotnull("charge_month")), batch_id)
-        news = with_month(refunds.union(charges).union(earlier_charges))
-        fold_into(self._refunds, news, batch_id, _matched)
+        is_refund = F.isnotnull("refund_month")
+        self._charges.add(sightings.where(~is_refund), batch_id)
+        earlier_charges = self._charges.candidates(sightings.where(is_refund), batch_id)
+        self._refunds.fold(with_month(sightings.union(earlier_charges)), batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._refunds.read().select(

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.sources.files import Files, child
+from kerbside.sources.frames import distinct_values
 from kerbside.sources.scratch import scratch_dir
 from kerbside.streaming.job import StreamJob, read_inbox
+from kerbside.trips import SOURCE_MONTH
 
 
-def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
+def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3, in_order: bool = True) -> None:
     """Deliver the rows, unchanged, as files in several lots to a job that has not run before.
 
-    Rows are dealt to the lots by their hash, so every lot is late for the one before it. The job
-    stops after each lot and resumes from its saved progress for the next.
+    The job stops after each lot and resumes from its saved progress for the next. In order, the
+    monthly files come as they were published. Otherwise rows are dealt by their hash, so that every
+    file is torn apart and every lot is late for the one before it.
     """
     spark, files = rows.sparkSession, Files(rows.sparkSession)
     folder = scratch_dir(spark, "replay")
     waiting, inbox = child(folder, "waiting"), child(folder, "inbox")
-    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    lot = _lot_by_month(rows, deliveries) if in_order else _lot_by_hash(rows, deliveries)
     rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting)
 
     files.make_folder(inbox)
@@ -27,3 +30,13 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
         if files.exists(f"{waiting}/lot={number}"):
             files.move(f"{waiting}/lot={number}", child(inbox, f"lot-{number}"))
         job.catch_up(read_inbox(spark, inbox, rows.schema))
+
+
+def _lot_by_month(rows: DataFrame, lots: int) -> Column:
+    months = sorted(distinct_values(rows, SOURCE_MONTH))
+    firsts = [months[number * len(months) // lots] for number in range(1, lots) if months]
+    return sum(((F.col(SOURCE_MONTH) >= first).cast("int") for first in firsts), F.lit(0))
+
+
+def _lot_by_hash(rows: DataFrame, lots: int) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(lots))

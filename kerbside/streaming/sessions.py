@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import total
 from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows
-from kerbside.sources.tables import Table
 from kerbside.streaming.job import BatchwiseJob
-from kerbside.streaming.stores import MONTH, fold_into, with_month
+from kerbside.streaming.stores import MONTH, Summary, with_month
 from kerbside.trips import FARE, PICKUP, PICKUP_ID, trip_schema
 
 LONGEST_PAUSE = dt.timedelta(minutes=10)
@@ -31,11 +30,11 @@ class ZoneSessions(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._sessions = Table(spark, child(root, "sessions"), [MONTH])
-        self._sessions.declare(_slot_spans(no_rows(spark, trip_schema())).schema)
+        no_spans = _slot_spans(no_rows(spark, trip_schema()))
+        self._sessions = Summary(child(root, "sessions"), no_spans, _merged)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self._sessions, _slot_spans(batch), batch_id, _merged)
+        self._sessions.fold(_slot_spans(batch), batch, batch_id)
 
     def read(self) -> DataFrame:
         return _merged(self._sessions.read(), keys=[PICKUP_ID])

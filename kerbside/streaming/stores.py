@@ -1,8 +1,10 @@
-"""The two things that the jobs remember: rows that have arrived, and totals so far."""
+"""The two things that the jobs remember: rows that have arrived, and a summary of them so far."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import datetime as dt
+from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,14 @@ from pyspark.sql.types import DateType, LongType, StructType
 from kerbside.functions.times import month_start, on_dates
 from kerbside.sources.frames import distinct_values
 from kerbside.sources.tables import Table
-from kerbside.trips import PICKUP, pickup_date
+from kerbside.trips import PICKUP, TRIP_KEY, pickup_date
 
 BATCH = "batch"
 MONTH = "month"
 
+# How many of a batch's keys may be broadcast. As a table of hashes they take about 15 MB.
+MAX_BROADCAST_KEYS = 250_000
+
 
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -26,9 +31,10 @@ def with_month(rows: DataFrame, time: str = PICKUP) -> DataFrame:
 
 
 class TripLog:
-    """Rows with a pickup time, in a folder for each pickup month and batch.
+    """Rows with a trip key, in a folder for each pickup month and batch.
 
-    A replayed batch writes its own folders again and nothing else.
+    A replayed batch writes its own folders again and nothing else. A batch lists only the months
+    in which it has pickups, so it doesn't slow down as the years pile up.
     """
 
     def __init__(
@@ -36,56 +42,87 @@ class TripLog:
     ) -> None:
         self._columns = schema.names
         stored = StructType(list(schema)).add(MONTH, DateType()).add(BATCH, LongType())
-        self._table = Table(spark, path, [*split_by, MONTH, BATCH]).declare(stored)
+        self._table = Table(spark, path, [MONTH, *split_by, BATCH]).declare(stored)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._columns)
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, in time order within each file so that searches skip most of it."""
         placed = in_batch(with_month(rows.select(*self._columns)), batch_id)
-        # In time order within each file, so that later batches can skip most of it.
         ordered = placed.sortWithinPartitions(*self._table.partition_by, PICKUP)
         self._table.overwrite_partitions(ordered)
-        return self._table.read().where(F.col(BATCH) == batch_id).select(*self._columns)
-
-    def earlier_on_same_dates(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches stored for the pickup dates of ``rows``."""
-        stored = self._table.read().where(F.col(BATCH) < batch_id)
-        dates = distinct_values(rows.select(pickup_date()), "pickup_date") if batch_id else []
-        months = sorted({date.replace(day=1) for date in dates})
-        is_near = F.col(MONTH).isin(months) & on_dates(PICKUP, dates)
-        return stored.where(is_near).select(*self._columns)
 
     def add_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return one copy of each row that no earlier batch had.
 
-        Copies share their pickup time, so only those dates are searched. One aggregation removes
-        the repeats within the batch and across batches, and thins out both before the shuffle.
+        One aggregation removes the repeats within the batch and across batches, and thins out both
+        before the shuffle.
         """
         rows = rows.select(*self._columns)
-        earlier = self.earlier_on_same_dates(rows, batch_id)
+        sizes = _rows_by_date(rows)
         unseen = (
             rows.withColumn("_is_old", F.lit(False))
-            .union(earlier.withColumn("_is_old", F.lit(True)))
+            .union(self._search(rows, sizes, batch_id).withColumn("_is_old", F.lit(True)))
             .groupBy(*self._columns)
             .agg(F.bool_or("_is_old").alias("_is_old"))
             .where(~F.col("_is_old"))
         )
-        return self.add(unseen, batch_id)
+        self.add(unseen, batch_id)
+        return self._months_of(sizes).where(F.col(BATCH) == batch_id).select(*self._columns)
+
+    def candidates(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of earlier batches, among them all that share a trip key with one of ``rows``."""
+        return self._search(rows, _rows_by_date(rows), batch_id)
+
+    def _search(self, rows: DataFrame, sizes: dict[dt.date, int], batch_id: int) -> DataFrame:
+        """Read the dates on which ``rows`` has pickups, of which ``sizes`` tells how many.
+
+        One late row shouldn't send all that is stored for its date through a shuffle. So for the
+        dates with the fewest rows, as many as a broadcast may hold, the scan keeps only the trips
+        with a matching hash. The other dates are busy enough to be worth taking whole.
+        """
+        dates = sorted(sizes, key=sizes.get)
+        fitting = sum(keys <= MAX_BROADCAST_KEYS for keys in accumulate(map(sizes.get, dates)))
+        is_quiet, is_busy = on_dates(PICKUP, dates[:fitting]), on_dates(PICKUP, dates[fitting:])
+
+        earlier = self._months_of(dates).where(F.col(BATCH) < batch_id).select(*self._columns)
+        key_hash = F.xxhash64(*TRIP_KEY).alias("_key")
+        wanted = F.broadcast(rows.where(is_quiet).select(key_hash))
+        matches = earlier.where(is_quiet).select("*", key_hash).join(wanted, "_key", "left_semi")
+        return matches.select(*self._columns).union(earlier.where(is_busy))
+
+    def _months_of(self, dates: Collection[dt.date]) -> DataFrame:
+        return self._table.read_partitions({date.replace(day=1) for date in dates})
 
 
-def fold_into(
-    table: Table, news: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace stored rows by ``combine`` of them and a batch's ``news``, once for each batch.
+class Summary:
+    """A table into which the news of each batch is folded, exactly once.
 
-    Of a table kept by month, only the months in the news are read and rewritten.
+    ``combine`` reduces stored rows and news, stacked, to the rows to store. ``no_news`` is a
+    DataFrame with the columns of the news. If ``month`` is one of them, the table is kept by month.
     """
 
-    def folded(stored: DataFrame) -> DataFrame:
-        if MONTH in table.partition_by:
-            stored = stored.where(F.col(MONTH).isin(distinct_values(news, MONTH)))
-        return combine(stored.select(*news.columns).union(news)).select(*stored.columns)
+    def __init__(
+        self, path: str, no_news: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._combine = combine
+        self._table = Table(no_news.sparkSession, path, [MONTH] if MONTH in no_news.columns else [])
+        self._table.declare(combine(no_news).schema)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def fold(self, news: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        """Take in the ``news`` drawn from ``batch``, rewriting only the months of its pickups."""
+
+        def folded(stored: DataFrame) -> DataFrame:
+            if self._table.partition_by:
+                stored = stored.where(F.col(MONTH).isin(distinct_values(with_month(batch), MONTH)))
+            return self._combine(stored.select(*news.columns).union(news)).select(*stored.columns)
+
+        self._table.update(folded, name=f"batch-{batch_id}")
+
 
-    table.update(folded, name=f"batch-{batch_id}")
+def _rows_by_date(rows: DataFrame) -> dict[dt.date, int]:
+    return dict(rows.groupBy(pickup_date()).count().collect())

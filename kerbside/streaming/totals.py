@@ -11,9 +11,8 @@ from kerbside.functions.times import hour_start
 from kerbside.operators.cleaning import is_complete, is_valid
 from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows, union_labelled
-from kerbside.sources.tables import Table
 from kerbside.streaming.job import BatchwiseJob
-from kerbside.streaming.stores import MONTH, TripLog, fold_into, with_month
+from kerbside.streaming.stores import MONTH, Summary, TripLog, with_month
 from kerbside.trips import (
     FARE,
     PAYMENT,
@@ -32,7 +31,7 @@ class RunningTotals(BatchwiseJob):
 
     A trip is new the first time that it arrives. A subclass says which trips count, what is summed
     under which ``keys``, and what follows from the sums. If ``month`` is a key, the table is kept
-    by month and a batch rewrites only the months that it changes.
+    by month and a batch rewrites only the months of its pickups.
     """
 
     keys: tuple[str, ...]
@@ -41,12 +40,11 @@ class RunningTotals(BatchwiseJob):
         super().__init__(spark, root)
         records = no_rows(spark, trip_schema()).drop(*TRIP_RULES.lineage)
         self._seen = TripLog(spark, child(root, "seen"), records.schema)
-        self._totals = Table(spark, child(root, "totals"), [MONTH] if MONTH in self.keys else [])
-        self._totals.declare(self._add_up(self._sums(records)).schema)
+        self._totals = Summary(child(root, "totals"), self._sums(records), self._add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_trips = self._seen.add_unseen(batch.where(self._counts(batch)), batch_id)
-        fold_into(self._totals, self._sums(new_trips), batch_id, self._add_up)
+        self._totals.fold(self._sums(new_trips), batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read().drop(MONTH)
