@@ -2,60 +2,24 @@
 
 from __future__ import annotations
 
-import argparse
-import datetime as dt
-import importlib
-import inspect
 import sys
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
+from kerbside import commands
+from kerbside.catalog import REPORTS, available_queries
 from kerbside.operators.gate import GateFailure
-from kerbside.plans.ingest import cleaning_job, landing, sample_tier
-from kerbside.plans.ingest.backfill import backfill, backfill_status
-from kerbside.plans.ingest.inspection import inspect_tier
-from kerbside.plans.quality import findings
-from kerbside.plans.reports.headline import separate_reports
-from kerbside.plans.warehouse import medallion, star
+from kerbside.plans.ingest import cleaning_job, sample_tier
 from kerbside.session import build_session
-from kerbside.sources.files import child
-from kerbside.sources.runs import Run, RunExistsError, RunStore, new_run_id
+from kerbside.sources.files import ForeignFilesError
+from kerbside.sources.runs import RunExistsError
 from kerbside.sources.tables import ReconciliationError
-from kerbside.sources.text import read_csv
-from kerbside.sources.tiers import MAIN, SAMPLE, TIER_FOLDERS, InputTier, parse_month
-from kerbside.streaming.ingest import BronzeIngest, CleanSplit
-from kerbside.streaming.job import read_inbox
-from kerbside.streaming.refunds import RefundMatching
-from kerbside.streaming.sessions import ZoneSessions
-from kerbside.streaming.totals import RefundRateAlerts, RunningReports, ZoneHourCounts
-from kerbside.trips import valid_trips
-from kerbside.zones import ZONE_COLUMNS, cast_zone_key
-
-OUTPUT_FOLDER = "output"
-SHOWN_ROWS = 100
-
-QUERY_PACKAGES = (
-    "kerbside.plans.ingest",
-    "kerbside.plans.reports",
-    "kerbside.plans.quality",
-    "kerbside.plans.warehouse",
-    "kerbside.plans.estimates",
-    "kerbside.plans.network",
-    "kerbside.plans.models",
-    "kerbside.streaming",
-)
-
-STREAM_JOBS = {
-    "bronze": BronzeIngest,
-    "clean": CleanSplit,
-    "reports": RunningReports,
-    "zone-hours": ZoneHourCounts,
-    "refund-alerts": RefundRateAlerts,
-    "refunds": RefundMatching,
-    "sessions": ZoneSessions,
-}
+from kerbside.sources.tiers import SAMPLE, TIER_FOLDERS, parse_month
+
+# A job that declines to go on says why in one line. Any other error keeps its traceback.
+REFUSALS = (GateFailure, RunExistsError, ReconciliationError, ForeignFilesError, FileNotFoundError)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -63,185 +27,69 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = _parser().parse_args(arguments)
     try:
         args.handler(spark or build_session(f"kerbside {args.command}"), args)
-    except (GateFailure, RunExistsError, ReconciliationError) as refusal:
+    except REFUSALS as refusal:
         print(f"kerbside {args.command}: {refusal}", file=sys.stderr)
         return 1
     return 0
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = [importlib.import_module(f"{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean a tier's trips, enforce the quality gate, show the reports and store a run."""
-    tier, run = _tier(args), _run(spark, args, cleaning_job.JOB)
-    if args.exclude_invalid:
-        cleaning_job.ingest_excluding(tier.read_trips(spark), _zones(spark, args), run)
-        _show(run.read(cleaning_job.FINDINGS))
-    else:
-        cleaning_job.ingest(tier, run)
-        ledger = {name: rows for name, rows in run.summary().items() if isinstance(rows, int)}
-        print(", ".join(f"{name} {rows}" for name, rows in ledger.items()))
-
-    for report in separate_reports(run.read(cleaning_job.REPORTS)).values():
-        _show(report)
-    print(f"Stored in {run.path}")
-
-
-def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the schemas of a tier's trip files and zone lookup."""
-    _show(inspect_tier(spark, _tier(args)))
-
-
-def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add or replace one month of the full tier from a downloaded file."""
-    tier = InputTier.under(args.data_root, MAIN)
-    now = dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
-    landing.land_month(tier, spark.read.parquet(args.trips), args.month, now)
-    if args.zones:
-        landing.land_lookup(tier, read_csv(spark, args.zones, ZONE_COLUMNS))
-    print(f"Landed {args.month} in {tier.trips_path}")
-
-
-def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the sample tier by a random sample of one month of the full tier."""
-    full, sample = (InputTier.under(args.data_root, source) for source in (MAIN, SAMPLE))
-    _, rows = sample_tier.build_sample_tier(spark, full, sample, args.month, args.rows, args.seed)
-    print(f"{sample.trips_path} now holds {rows} trips")
-
-
-def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List a job's complete runs and the rows of their datasets."""
-    history = RunStore(spark, _output(args), args.job).history()
-    _show(history.orderBy(F.desc("run_id"), "source", "dataset"))
-
-
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish each monthly file that passes the gate and is not published yet."""
-    root = child(_output(args), "backfill", args.tier)
-    backfill(_tier(args).read_trips(spark), root)
-    _show(backfill_status(spark, root).orderBy(F.desc("source_month")))
-
-
-def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check each monthly file and store the findings as JSON and HTML."""
-    folder = child(_output(args), "quality", args.tier, new_run_id())
-    findings.write_report(findings.monthly_findings(_tier(args).read_trips(spark)), folder)
-    _show(findings.read_report(spark, folder).where(~F.col("passed")))
-    print(f"Stored in {folder}")
-
-
-def _medallion(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the bronze, silver and gold tables as one run."""
-    run = _run(spark, args, medallion.JOB)
-    medallion.build_layers(_tier(args).read_trips(spark), _zones(spark, args), run)
-    _show(medallion.layer_sizes(run))
-    print(f"Stored in {run.path}")
-
-
-def _star(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the star schema as one run."""
-    run, valid = _run(spark, args, star.JOB), valid_trips(_tier(args).read_trips(spark))
-    star.load_star(valid, _zones(spark, args), run)
-    print(f"Stored in {run.path}")
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a stream job on the files that arrive in a folder, resuming where it stopped."""
-    kind, root = STREAM_JOBS[args.job], child(_output(args), "stream", args.job)
-    job = kind(spark, root, _zones(spark, args)) if kind is ZoneHourCounts else kind(spark, root)
-    job.start(read_inbox(spark, args.inbox), args.every).awaitTermination()
-    print(f"Stored in {root}")
-
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="kerbside", description="Taxi trip data jobs on Spark.")
+    subparsers = parser.add_subparsers(dest="command", required=True)
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a folder of tables."""
-    result = available_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kerbside", description="Taxi trip data jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    rooted = argparse.ArgumentParser(add_help=False)
+    rooted = ArgumentParser(add_help=False)
     rooted.add_argument("data_root", help="the folder that holds the input tiers and the output")
-    tiered = argparse.ArgumentParser(add_help=False, parents=[rooted])
+    tiered = ArgumentParser(add_help=False, parents=[rooted])
     tiered.add_argument("--tier", choices=TIER_FOLDERS, default=SAMPLE, help="default: sample")
-    as_run = argparse.ArgumentParser(add_help=False, parents=[tiered])
+    as_run = ArgumentParser(add_help=False, parents=[tiered])
     as_run.add_argument("--run-id", help="default: the time now, as YYYYmmdd_HHMMSS in UTC")
     as_run.add_argument("--resume", action="store_true", help="finish the stopped run --run-id")
+    storable = ArgumentParser(add_help=False)
+    storable.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
-    def add(handler: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(handler: Callable, *parents: ArgumentParser) -> ArgumentParser:
         about = handler.__doc__
-        command = commands.add_parser(
-            handler.__name__.lstrip("_"), parents=parents, help=about, description=about
+        command = subparsers.add_parser(
+            handler.__name__, parents=parents, help=about, description=about
         )
         command.set_defaults(handler=handler)
         return command
 
-    add(_ingest, as_run).add_argument(
-        "--exclude-invalid",
-        action="store_true",
-        help="set impossible trips aside and go on, instead of enforcing the gate",
-    )
-    add(_inspect, tiered)
-
-    land = add(_land, rooted)
+    land = add(commands.land, rooted)
     land.add_argument("month", type=parse_month, help="YYYY-MM")
     land.add_argument("trips", help="the downloaded Parquet file")
     land.add_argument("--zones", help="a downloaded lookup CSV, to replace the stored one")
 
-    sample = add(_sample, rooted)
+    sample = add(commands.sample, rooted)
     sample.add_argument("--month", type=parse_month, default=sample_tier.SAMPLE_MONTH)
     sample.add_argument("--rows", type=int, default=sample_tier.SAMPLE_ROWS)
     sample.add_argument("--seed", type=int, default=sample_tier.SAMPLE_SEED)
 
-    jobs = (cleaning_job.JOB, medallion.JOB, star.JOB)
-    add(_history, rooted).add_argument("--job", choices=jobs, default=cleaning_job.JOB)
-    add(_backfill, tiered)
-    add(_quality, tiered)
-    add(_medallion, as_run)
-    add(_star, as_run)
-
-    stream = add(_stream, tiered)
-    stream.add_argument("job", choices=STREAM_JOBS)
+    add(commands.inspect, tiered)
+    add(commands.ingest, as_run).add_argument(
+        "--exclude-invalid",
+        action="store_true",
+        help="set impossible trips aside and go on, instead of enforcing the gate",
+    )
+    report = add(commands.report, tiered, storable)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
+    history = add(commands.history, rooted)
+    history.add_argument("--job", choices=commands.RUN_JOBS, default=cleaning_job.JOB)
+
+    add(commands.backfill, tiered)
+    add(commands.quality, tiered)
+    add(commands.silver, tiered)
+    add(commands.medallion, as_run)
+    add(commands.star, as_run)
+    add(commands.compact, tiered)
+    add(commands.zones, tiered).add_argument("lookup", help="the downloaded CSV file")
+
+    stream = add(commands.stream, tiered)
+    stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("inbox", help="the folder that trip files are moved into")
     stream.add_argument("--every", help='keep running, such as "5 minutes"; default: catch up once')
 
-    query = add(_query)
+    query = add(commands.query, storable)
     query.add_argument("name", choices=available_queries(), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="a folder with trips.parquet, zones.parquet and so on")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
-
-
-def _tier(args: argparse.Namespace) -> InputTier:
-    return InputTier.under(args.data_root, args.tier)
-
-
-def _zones(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return cast_zone_key(_tier(args).read_zones(spark))
-
-
-def _output(args: argparse.Namespace) -> str:
-    return child(args.data_root, OUTPUT_FOLDER)
-
-
-def _run(spark: SparkSession, args: argparse.Namespace, job: str) -> Run:
-    return RunStore(spark, _output(args), job).run(args.tier, args.run_id, args.resume)
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)

@@ -43,6 +43,11 @@ class BronzeTrips:
         """All versions of all months. Filter with ``Download.holds_row`` to read just one."""
         return rows_of(self._trips.read(), self.downloads())
 
+    def current(self) -> DataFrame:
+        """The rows of each month's newest download. Older versions are skipped unread."""
+        newest = {download.month: download for download in self.downloads()}
+        return rows_of(self._trips.read(), newest.values())
+
     def versions(self) -> DataFrame:
         """One row per stored download, numbered within its month from the oldest."""
         month = Window.partitionBy(SOURCE_MONTH)

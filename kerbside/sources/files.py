@@ -41,15 +41,15 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(target))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def check_holds_only(self, path: str, pattern: str) -> None:
-        """Raise ``ForeignFilesError`` unless every name at the path matches the shell pattern.
+    def check_holds_only(self, path: str, *patterns: str) -> None:
+        """Raise ``ForeignFilesError`` unless every name at the path matches a shell pattern.
 
         Spark's overwrite mode empties whatever it is pointed at, so a mistyped path would cost
         someone their files.
         """
         for name in self.names(path):
-            if not fnmatchcase(name, pattern):
-                raise ForeignFilesError(f"{path} holds {name}, where only {pattern} is expected")
+            if not any(fnmatchcase(name, pattern) for pattern in patterns):
+                raise ForeignFilesError(f"{path} holds {name}, which is not this job's to replace")
 
     def read_text(self, path: str) -> str:
         system, target = self._resolve(path)

@@ -106,8 +106,9 @@ class Table:
         return reader.parquet(*folders).select(*schema.names)
 
     def _write(self, rows: DataFrame, partitions: str) -> Table:
-        own_names = f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
-        self._files.check_holds_only(self.path, own_names)
+        if partitions == "static":
+            folders = (f"{name}=*" for name in self.partition_by)
+            self._files.check_holds_only(self.path, "part-*.parquet", *folders)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partitions)
         writer.partitionBy(*self.partition_by).parquet(self.path)
         return self.declare(rows.schema)

@@ -7,7 +7,8 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-from kerbside.cli import available_queries, main
+from kerbside.catalog import REPORTS, available_queries
+from kerbside.cli import main
 from tests.builders import NOON, trip, trips
 
 
@@ -50,6 +51,8 @@ def test_the_full_tier_fails_the_gate_unless_invalid_trips_are_excluded(spark, r
         ("quality", "time_order"),
         ("medallion", "gold_zones"),
         ("star", "output/star/input_main"),
+        ("silver", "output/silver/input_main"),
+        ("compact", "2026-01-15"),
     ],
 )
 def test_each_job_runs_on_a_landed_tier(spark, root, capsys, command, expected):
@@ -57,6 +60,26 @@ def test_each_job_runs_on_a_landed_tier(spark, root, capsys, command, expected):
     assert expected in capsys.readouterr().out
 
 
+def test_a_report_is_made_from_the_latest_run_if_there_is_one(spark, root, tmp_path, capsys):
+    assert main(["report", str(tmp_path), "route_matrix"], spark) == 1
+    assert "no complete run" in capsys.readouterr().err
+
+    tier, output = ["--tier", "input_main"], str(tmp_path / "zones")
+    assert main(["ingest", root, *tier, "--exclude-invalid", "--run-id", "stored"], spark) == 0
+    assert main(["report", root, "busiest_pickup_zones", *tier, "--output", output], spark) == 0
+    assert spark.read.parquet(output).collect() == [(1, "Quay", "North", 50)]
+    assert main(["report", root, "route_matrix", *tier], spark) == 0
+    assert "median_seconds" in capsys.readouterr().out
+
+
+def test_a_downloaded_lookup_is_merged_into_the_zone_dimension(spark, root, tmp_path):
+    download = tmp_path / "lookup.csv"
+    download.write_text("LocationID,Borough,Zone,service_zone\n02,South,Yards,\nx,,,\n")
+    assert main(["zones", root, str(download)], spark) == 0
+    stored = spark.read.parquet(f"{root}/output/dim_zone").select("LocationID", "Zone")
+    assert sorted(stored.collect()) == [(1, "Quay"), (2, "Yards")]
+
+
 def test_a_stream_job_catches_up_on_its_inbox(spark, root, tmp_path):
     pq.write_table(trips(spark, [trip(), trip(1)]).toArrow(), tmp_path / "first.parquet")
     assert main(["stream", root, "zone-hours", str(tmp_path)], spark) == 0
@@ -74,6 +97,10 @@ def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in available_queries().values())
 
 
+def test_reports_go_by_the_names_of_their_queries():
+    assert REPORTS.keys() <= available_queries().keys()
+
+
 @pytest.mark.parametrize("month", ["2026-13", "2026-1", "../2026-01"])
 def test_a_month_must_be_a_month(month):
     with pytest.raises(SystemExit):

@@ -51,6 +51,17 @@ def test_the_hot_key_of_a_shuffled_lookup_join_is_spread_over_tasks(spark):
     assert "BroadcastHashJoin" in final_plan(join_lookup(facts, lookup, "key"))
 
 
+def test_exact_copies_are_spread_over_tasks_too(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = session.range(0, 9000, 1, 30).select(F.lit(7).cast("bigint").alias("key"))
+
+    joined = join_lookup(copies, session.range(100).toDF("key"), "key", max_broadcast_bytes=100)
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 9000 and max(sizes) <= 4500
+
+
 def test_a_null_safe_full_join_keeps_one_key(spark):
     left = small_frame(spark, [(None, "a"), (1, "b")], "key int, left string")
     right = small_frame(spark, [(None, "c"), (2, "d")], "key int, right string")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kerbside.sources.files import child
+from kerbside.sources.files import ForeignFilesError, child
 from kerbside.sources.frames import persisted, small_frame
 from kerbside.sources.runs import RunExistsError, RunStore
 from kerbside.sources.scratch import checkpoint, scratch_dir
@@ -40,6 +40,30 @@ def test_a_partitioned_table_without_rows_can_be_read(spark, tmp_path):
     assert Table(spark, tmp_path / "table", ["part"]).overwrite(parts(spark)).read().collect() == []
 
 
+def test_chosen_partitions_are_read_without_listing_the_others(spark, tmp_path):
+    days = [dt.date(1, 1, 1), dt.date(2026, 1, 1), dt.date(2026, 2, 1)]
+    rows = small_frame(spark, zip(days, range(3)), "day date, n int")
+    table = Table(spark, tmp_path / "table", ["day"]).overwrite(rows)
+    chosen = table.read_partitions([*days[:2], dt.date(2030, 1, 1)])
+    assert set(bag(chosen)) == {(days[0], 0), (days[1], 1)}
+    assert len(chosen.inputFiles()) == 2
+    assert table.read_partitions([]).collect() == []
+
+
+@pytest.mark.parametrize("target", ["", "thesis.txt"], ids=["folder", "file"])
+def test_a_path_with_other_files_is_never_replaced(spark, tmp_path, target):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    path = str(tmp_path / target)
+    for replace in (
+        lambda: Table(spark, path).overwrite(parts(spark, ("a", 1))),
+        lambda: Table(spark, path, ["part"]).overwrite(parts(spark, ("a", 1))),
+        lambda: write_csv(zones(spark), path),
+    ):
+        with pytest.raises(ForeignFilesError, match="thesis.txt"):
+            replace()
+    assert [path.name for path in tmp_path.iterdir()] == ["thesis.txt"]
+
+
 def test_a_failed_write_replaces_no_partition(spark, tmp_path):
     table = Table(spark, tmp_path / "table", ["part"]).overwrite(parts(spark, ("a", 1), ("b", 2)))
     failing = spark.range(0, 4, 1, 4).selectExpr("'a' part", "if(id = 3, raise_error('x'), id) n")

@@ -5,19 +5,24 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.operators.cleaning import split_populations, tally_records
+from kerbside.streaming import queries, sql, stores
 from kerbside.streaming.ingest import BronzeIngest, CleanSplit, NewestDownloads
 from kerbside.streaming.job import read_inbox
 from kerbside.streaming.refunds import RefundMatching
+from kerbside.streaming.replay import replay
 from kerbside.streaming.sessions import ZoneSessions
 from kerbside.streaming.totals import RefundRateAlerts, RunningReports, ZoneHourCounts
-from kerbside.trips import TRIP_RULES
+from kerbside.trips import PICKUP, TRIP_RULES, trip_schema
 from tests.builders import NAN, NOON, bag, reloads, trip, trips, values, zones
+from tests.comparison import assert_same_table, run_sql
 
 DAY = 24 * 60
 
@@ -94,6 +99,37 @@ def test_the_stream_stores_the_populations_of_the_batch_job(spark, tmp_path):
         assert bag(job.population(name)) == bag(rows)
 
 
+def test_results_are_the_same_when_every_file_is_torn_apart(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(queries, "replay", partial(replay, in_order=False))
+    # Few enough that some dates are searched by hash and the others taken whole.
+    monkeypatch.setattr(stores, "MAX_BROADCAST_KEYS", 40)
+    expected = {
+        queries.stream_bronze_ingest: sql.BRONZE_MONTHS,
+        queries.stream_clean_split: sql.POPULATIONS_BY_DATE,
+        queries.stream_running_reports: sql.HOUR_AND_TIP_REPORTS,
+        queries.stream_zone_hour_counts: sql.ZONE_HOUR_COUNTS,
+        queries.stream_refund_rate_alerts: sql.REFUND_RATE_WINDOWS,
+        queries.stream_zone_sessions: sql.ZONE_SESSIONS,
+        queries.stream_refund_match: sql.MATCHED_REFUNDS,
+    }
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda query: query(spark, awkward_dir).toArrow(), expected))
+    for result, statement in zip(results, expected.values()):
+        assert_same_table(result, run_sql(awkward_dir, statement))
+
+
+def test_a_late_row_brings_up_only_its_own_trip_from_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_BROADCAST_KEYS", 2)
+    log = stores.TripLog(spark, str(tmp_path / "log"), trip_schema())
+    log.add(trips(spark, [trip(day * DAY + i) for day in (-40, 0, 1, 2) for i in range(5)]), 0)
+
+    late, busy = [trip(1, tip_amount=9.0)], [trip(DAY + minute) for minute in (0, 30, 31)]
+    found = log.candidates(trips(spark, late + busy), 1)
+    assert values(found, PICKUP) == [trip(minute)[PICKUP] for minute in (1, *range(DAY, DAY + 5))]
+    assert not any("month=2025-12" in path for path in found.inputFiles())
+    assert log.candidates(trips(spark, late + busy), 0).isEmpty()
+
+
 def test_a_pickup_years_ahead_does_not_shut_out_late_rows(spark, tmp_path):
     job = ZoneHourCounts(spark, str(tmp_path), zones(spark))
     counts = feed(job, [trip(), trip(3000 * DAY)], [trip(), trip(5), trip(PULocationID=9)])
