@@ -15,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_quotient
-from kerbside.functions.predicates import any_of
 
 HOUR = dt.timedelta(hours=1)
 DAY = dt.timedelta(days=1)
@@ -76,8 +75,9 @@ def exact_seconds(interval: Column) -> Column:
 def on_dates(time: str, dates: Iterable[dt.date]) -> Column:
     """True for times on one of the dates.
 
-    Written as ranges over runs of consecutive dates, so that a Parquet scan skips row groups by
-    their statistics; a test of ``to_date(time)`` would read them all.
+    Written as comparisons with the ends of runs of consecutive dates, so that a Parquet scan skips
+    row groups by their statistics; a test of ``to_date(time)`` would read them all. They nest as a
+    binary search, because wrong clocks can scatter rows over hundreds of dates.
     """
     runs: list[list[dt.date]] = []
     for date in sorted(set(dates)):
@@ -85,7 +85,17 @@ def on_dates(time: str, dates: Iterable[dt.date]) -> Column:
             runs[-1][1] = date
         else:
             runs.append([date, date])
-    return any_of(
-        F.col(time).between(wall_clock(first), wall_clock(f"{last} 23:59:59.999999"))
-        for first, last in runs
-    )
+    if not runs:
+        return F.lit(False)
+    starts = [f"`{time}` >= timestamp_ntz'{first}'" for first, _ in runs]
+    ends = [f"`{time}` <= timestamp_ntz'{last} 23:59:59.999999'" for _, last in runs]
+
+    def in_no_gap(low: int, high: int) -> str:
+        """For a time known to lie between the start of run ``low`` and the end of run ``high``."""
+        if low == high:
+            return "true"
+        middle = (low + high) // 2
+        before, after = in_no_gap(low, middle), in_no_gap(middle + 1, high)
+        return f"({ends[middle]} AND {before} OR {starts[middle + 1]} AND {after})"
+
+    return F.expr(f"{starts[0]} AND {ends[-1]} AND {in_no_gap(0, len(runs) - 1)}")

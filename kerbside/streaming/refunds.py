@@ -2,41 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.cleaning import is_complete
 from kerbside.sources.files import child
 from kerbside.sources.frames import no_rows
 from kerbside.streaming.job import BatchwiseJob
-from kerbside.streaming.stores import MONTH, Summary, TripLog, with_month
+from kerbside.streaming.stores import TripLog
 from kerbside.trips import FARE, SOURCE_MONTH, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_RULES, trip_schema
 
+_MONTHS = ("refund_month", "charge_month")
+
 
 class RefundMatching(BatchwiseJob):
-    """One stored row for each refunded trip and amount, open until a charge for it has arrived.
+    """One row for each refunded trip and amount, open until a charge for it has arrived.
 
     Charges are logged, because any of them may be refunded later. A batch's refunds are looked up
-    in that log, and its charges meet the stored refunds of their months.
+    in that log, and its charges among the stored refunds. A refund gets a stored entry when it
+    arrives and another when a later batch closes it. Entries are merged when read, so the cost of
+    a batch doesn't grow with the refunds of the months that its late rows touch.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        sightings = _sightings(no_rows(spark, trip_schema()))
-        self._charges = TripLog(spark, child(root, "charges"), sightings.schema)
-        self._refunds = Summary(child(root, "refunds"), with_month(sightings), _matched)
+        schema = _sightings(no_rows(spark, trip_schema())).schema
+        self._charges = TripLog(spark, child(root, "charges"), schema)
+        self._refunds = TripLog(spark, child(root, "refunds"), schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sightings = _sightings(batch)
-        is_refund = F.isnotnull("refund_month")
-        self._charges.add(sightings.where(~is_refund), batch_id)
-        earlier_charges = self._charges.candidates(sightings.where(is_refund), batch_id)
-        self._refunds.fold(with_month(sightings.union(earlier_charges)), batch, batch_id)
+        refunds, charges = (sightings.where(F.isnotnull(month)) for month in _MONTHS)
+        earlier = self._charges.candidates(refunds, batch_id).union(
+            self._refunds.candidates(charges, batch_id)
+        )
+        both = sightings.withColumn("is_new", F.lit(True)).union(
+            earlier.withColumn("is_new", F.lit(False))
+        )
+        entries = _by_refund(both, F.bool_or("is_new").alias("is_new")).where("is_new")
+        self._refunds.add(entries, batch_id)
+        self._charges.add(charges, batch_id)
 
     def read(self) -> DataFrame:
-        return self._refunds.read().select(
-            *TRIP_KEY, "amount", "matched", "refund_month", "charge_month"
-        )
+        matched = F.isnotnull("charge_month").alias("matched")
+        return _by_refund(self._refunds.read()).select(*TRIP_KEY, "amount", matched, *_MONTHS)
 
     def open_refunds(self) -> DataFrame:
         return self.read().where(~F.col("matched"))
@@ -53,10 +62,10 @@ def _sightings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _matched(sightings: DataFrame) -> DataFrame:
+def _by_refund(sightings: DataFrame, *measures: Column) -> DataFrame:
+    """One row for each trip and amount with a refund, and the first month of either kind."""
     return (
-        sightings.groupBy(*TRIP_KEY_BY_TIME, "amount", MONTH)
-        .agg(*(F.min(name).alias(name) for name in ("refund_month", "charge_month")))
+        sightings.groupBy(*TRIP_KEY_BY_TIME, "amount")
+        .agg(*(F.min(month).alias(month) for month in _MONTHS), *measures)
         .where(F.isnotnull("refund_month"))
-        .withColumn("matched", F.isnotnull("charge_month"))
     )

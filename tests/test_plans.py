@@ -75,6 +75,12 @@ def test_a_filter_on_dates_reaches_the_scan(verbose, tiny_dir):
     assert f"GreaterThanOrEqual({PICKUP},2026-01-15T00:00)" in trip_scans(final_plan(day))[0]
 
 
+def test_the_gaps_between_dates_reach_the_scan_too(verbose, tiny_dir):
+    dates = [NOON.date().replace(day=day) for day in (1, 2, 9, 20)]
+    (scan,) = trip_scans(final_plan(read_trips(verbose, tiny_dir).where(on_dates(PICKUP, dates))))
+    assert f"Or(LessThanOrEqual({PICKUP},2026-01-02T23:59:59.999999),Greater" in scan
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [(quality.missing_hours, 2), (quality.dq_unknown_zones, 3), (quality.month_drift, 6)],

@@ -162,6 +162,7 @@ def test_refunds_are_closed_whichever_side_comes_first(spark, tmp_path):
     job = RefundMatching(spark, str(tmp_path))
     job.apply(trips(spark, [trip(0), refund(1, VendorID=None), refund(2)]), 0)
     assert job.open_refunds().count() == 2
+    first_files = set(tmp_path.rglob("*.parquet"))
     late = [refund(0, source_month="2026-03"), trip(1, VendorID=None), trip(2, fare_amount=9.0)]
     for _ in range(2):
         job.apply(trips(spark, late), 1)
@@ -170,6 +171,7 @@ def test_refunds_are_closed_whichever_side_comes_first(spark, tmp_path):
         (True, "2026-01", "2026-01"),
         (False, "2026-01", None),
     }
+    assert first_files < set(tmp_path.rglob("*.parquet"))
 
 
 def test_downloads_need_no_first_files(spark, tmp_path):

@@ -29,6 +29,7 @@ def test_bronze_stores_each_download_once_and_keeps_the_old(spark, tmp_path):
     assert bronze.load(offered) == [Download("2026-01", MAY)]
     assert bronze.load(offered) == []
     assert bag(bronze.read(), "fetched_at", "fare_amount") == {(None, 10.0): 2, (MAY, 1.0): 1}
+    assert values(bronze.current(), "fetched_at") == [MAY]
 
 
 def test_a_bronze_load_that_stopped_is_unseen_and_not_doubled(spark, tmp_path, monkeypatch):
