@@ -135,7 +135,7 @@ def tally_records(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """One row per record, with its ``population`` and its number of ``copies``.
 
     The ledger, the quality gate and both cleaned populations all derive from the tally, so a job
-    that persists it shuffles its input once.
+    that caches or stages it shuffles its input once.
     """
     records = raw.groupBy(*record_columns(raw, rules)).agg(F.count("*").alias(COPIES))
     return records.withColumn(POPULATION, population_of(records, rules))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.cleaning import NULL_DROPPED, split_populations, tally_records
 from kerbside.sources.files import child
-from kerbside.sources.frames import distinct_values, persisted
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.frames import distinct_values
+from kerbside.sources.scratch import checkpoint, staged
 from kerbside.sources.tables import Table
 from kerbside.trips import MONTHLY_RULES, NEGATIVE, SOURCE_MONTH, TRIP_GATE, VALID
 
@@ -27,7 +27,7 @@ def backfill(raw: DataFrame, root: str) -> None:
     published = _passing_months(verdicts.read()) if verdicts.exists() else []
     waiting = raw.where(~F.col(SOURCE_MONTH).isin(published))
 
-    with persisted(tally_records(waiting, MONTHLY_RULES)) as tally:
+    with staged(tally_records(waiting, MONTHLY_RULES)) as tally:
         judged = checkpoint(TRIP_GATE.verdicts(tally, by=[SOURCE_MONTH]))
         passes = F.col(SOURCE_MONTH).isin(_passing_months(judged))
         populations = split_populations(waiting.where(passes), tally.where(passes), MONTHLY_RULES)

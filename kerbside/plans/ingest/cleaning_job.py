@@ -1,8 +1,8 @@
 """The main batch job: clean a tier's trips, judge them, report on them and store them as a run.
 
 Both forms read the trip files twice and shuffle them once. The first scan builds the tally of
-distinct records, which is cached for the checks, the reports and the two cleaned populations; the
-second fetches the incomplete rows with a filter that the scan applies.
+distinct records, which is staged in the shared folder for the checks, the reports and the two
+cleaned populations. The second fetches the incomplete rows with a filter that the scan applies.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from kerbside.operators.cleaning import (
 )
 from kerbside.operators.rules import breaks_any, offending_rows
 from kerbside.plans.reports.headline import headline_reports
-from kerbside.sources.frames import persisted
+from kerbside.sources.frames import no_rows
 from kerbside.sources.runs import Run
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, staged
 from kerbside.sources.tiers import InputTier
 from kerbside.trips import NEGATIVE, TRIP_GATE, TRIP_RULES, VALID, structural_rules
 from kerbside.zones import cast_zone_key
@@ -44,14 +44,14 @@ OUTCOMES = (NULL_DROPPED, NAN_DROPPED, DUPLICATE, RULE_VIOLATION, NEGATIVE, VALI
 
 
 def ingest(tier: InputTier, run: Run) -> None:
-    """Run the job strictly: a failed check raises ``GateFailure`` and nothing is written.
+    """Run the job strictly: a failed check raises ``GateFailure`` and the run is never started.
 
     The run holds the three populations and the reports. Its summary is the gate's verdict, with
     the ledger that accounts for every input row.
     """
     run.check_writable()
     raw = tier.read_trips(run.spark)
-    with persisted(tally_records(raw, TRIP_RULES)) as tally:
+    with staged(tally_records(raw, TRIP_RULES)) as tally:
         verdict = TRIP_GATE.enforce(tally)
         populations = split_populations(raw, tally, TRIP_RULES)
         zones = cast_zone_key(tier.read_zones(run.spark))
@@ -70,7 +70,7 @@ def ingest_excluding(raw: DataFrame, zones: DataFrame, run: Run) -> None:
     run.check_writable()
     rules = structural_rules()
     is_excluded = F.col(POPULATION).isin(VALID, NEGATIVE) & breaks_any(rules)
-    with persisted(tally_records(raw, TRIP_RULES)) as tally:
+    with staged(tally_records(raw, TRIP_RULES)) as tally:
         judged = tally.withColumn(
             POPULATION, F.when(is_excluded, RULE_VIOLATION).otherwise(F.col(POPULATION))
         )
@@ -91,7 +91,7 @@ def ingest_excluding(raw: DataFrame, zones: DataFrame, run: Run) -> None:
 def store_populations(raw: DataFrame, run: Run) -> None:
     """Store the three populations as a run, without judging them.
 
-    With no verdict to wait for, nothing needs caching. Each population is a filtered scan of its
+    With no verdict to wait for, nothing needs staging. Each population is a filtered scan of its
     own, so a resumed run shuffles only the rows of those that it still lacks.
     """
     run.write(VALID, cast_codes(valid_records(raw, TRIP_RULES), TRIP_RULES))
@@ -102,10 +102,12 @@ def store_populations(raw: DataFrame, run: Run) -> None:
 
 def gated_reports(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """The job's reports without storing a run; no rows if the gate fails."""
-    with persisted(tally_records(raw, TRIP_RULES)) as tally:
+    with staged(tally_records(raw, TRIP_RULES)) as tally:
         verdict = TRIP_GATE.verdicts(tally).first()
         reports = headline_reports(cleaned_population(tally, TRIP_RULES, VALID), zones)
-        return reports.limit(0) if verdict.first_failure else checkpoint(reports)
+        if verdict.first_failure:
+            return no_rows(raw.sparkSession, reports.schema)
+        return checkpoint(reports)
 
 
 def _write_all(run: Run, datasets: dict[str, DataFrame]) -> None:

@@ -83,6 +83,11 @@ class Files:
         if not system.rename(self._hadoop_path(source), target):
             raise OSError(f"could not move {source} to {destination}")
 
+    def discard(self, own_folder: str) -> None:
+        """Remove a working folder. Only the code that has just made it may ask for this."""
+        system, target = self._resolve(own_folder)
+        system.delete(target, True)
+
     def _resolve(self, path: str):
         target = self._hadoop_path(path)
         return target.getFileSystem(self._conf), target

@@ -1,17 +1,19 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names.
 
 Whatever is kept there outlives the executor that wrote it. A returned DataFrame may still read
-from it, so nothing is removed; give the folder an expiry rule.
+from it, so only ``staged`` cleans up after itself; give the folder an expiry rule.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.sources.files import child
+from kerbside.sources.files import Files, child
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -25,7 +27,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     They are stored as Parquet, not with ``DataFrame.checkpoint``, so that later plans see their
     true size. That call carries the old plan's estimate along, which grows without bound in a loop.
     """
-    path = scratch_dir(rows.sparkSession, "step")
+    return _stored(rows, scratch_dir(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``checkpoint``, but the new folder is removed when the block ends, however it ends.
+
+    This is for rows as large as a job's input that several actions read. As Parquet, trips take a
+    quarter of the space that they take in Spark's cache, and none of it is lost with an executor.
+    """
+    own_folder = scratch_dir(rows.sparkSession, "stage")
+    try:
+        yield _stored(rows, own_folder)
+    finally:
+        Files(rows.sparkSession).discard(own_folder)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

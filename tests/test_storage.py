@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kerbside.sources.files import ForeignFilesError, child
+from kerbside.sources.files import Files, ForeignFilesError, child
 from kerbside.sources.frames import persisted, small_frame
 from kerbside.sources.runs import RunExistsError, RunStore
-from kerbside.sources.scratch import checkpoint, scratch_dir
+from kerbside.sources.scratch import checkpoint, scratch_dir, staged
 from kerbside.sources.tables import Table
 from kerbside.sources.text import read_csv, write_csv
 from tests.builders import bag, values, zones
@@ -161,6 +161,17 @@ def test_a_checkpoint_outlives_its_source_in_the_shared_folder(spark, tmp_path):
     assert all(shared.removeprefix("file:") in path for path in kept.inputFiles())
 
 
+def test_a_stage_removes_its_own_folder_and_no_other_even_if_its_work_fails(spark):
+    neighbour = checkpoint(parts(spark, ("a", 1)))
+    with pytest.raises(ZeroDivisionError), staged(neighbour) as rows:
+        assert values(rows, "part") == ["a"]
+        folder = rows.inputFiles()[0].rsplit("/", 1)[0]
+        assert Files(spark).exists(folder)
+        raise ZeroDivisionError
+    assert not Files(spark).exists(folder)
+    assert values(neighbour, "part") == ["a"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
