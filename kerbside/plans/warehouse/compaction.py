@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import total
 from kerbside.sources.tables import ReconciliationError, Table
 from kerbside.trips import FARE, PICKUP, SOURCE_MONTH, pickup_date
 
+# A date is cut into pieces if it has more than this share of all rows, and at least so many.
+HOT_DATE_SHARE = 0.05
+HOT_DATE_ROWS = 100_000
+
 
 def compact_by_date(raw: DataFrame, path: str) -> Table:
     """Replace the table at ``path`` by all raw rows, in few files per date and in time order.
@@ -16,10 +23,13 @@ def compact_by_date(raw: DataFrame, path: str) -> Table:
     A quiet date becomes one file and a very busy one is split among tasks. Rows without a pickup
     time go under the null date. The job fails if it doesn't read back as many rows as it was given.
     """
+    dated = raw.select("*", pickup_date())
+    sizes = dict(dated.groupBy("pickup_date").count().collect())
+    gathered = dated.withColumn("_piece", _piece(sizes)).hint("rebalance", "pickup_date", "_piece")
+
     table = Table(raw.sparkSession, path, ["pickup_date"])
-    dated = table.arranged(raw.select("*", pickup_date()))
-    table.overwrite(dated.sortWithinPartitions("pickup_date", PICKUP))
-    given, stored = raw.count(), table.read().count()
+    table.overwrite(gathered.drop("_piece").sortWithinPartitions("pickup_date", PICKUP))
+    given, stored = sum(sizes.values()), table.read().count()
     if given != stored:
         raise ReconciliationError(f"{path} holds {stored} of {given} rows")
     return table
@@ -39,3 +49,18 @@ def date_layout(compacted: Table) -> DataFrame:
             F.count_distinct("file").alias("file_count"),
         )
     )
+
+
+def _piece(sizes: dict[dt.date | None, int]) -> Column:
+    """Which piece of its date a row goes to, by the task that reads it.
+
+    Adaptive execution splits a date by its compressed bytes, and so overlooks one that is large
+    only in rows, as when a stuck meter sends one record millions of times.
+    """
+    most_rows = max(sum(sizes.values()) * HOT_DATE_SHARE, HOT_DATE_ROWS)
+    pieces = F.lit(1)
+    for date, size in sizes.items():
+        if size > most_rows:
+            is_hot = F.col("pickup_date").eqNullSafe(date)
+            pieces = F.when(is_hot, math.ceil(size / most_rows)).otherwise(pieces)
+    return F.spark_partition_id() % pieces

@@ -162,3 +162,15 @@ def test_a_compacted_date_can_be_read_alone(spark, tmp_path):
     table = compaction.compact_by_date(raw.repartition(4), str(tmp_path / "dates"))
     assert bag(table.read().drop("pickup_date")) == bag(raw)
     assert spark.read.parquet(f"{table.path}/pickup_date=2026-01-15").count() == 2
+
+
+@pytest.mark.parametrize("stuck_at", [JUNE, None], ids=["dated", "undated"])
+def test_a_date_of_copies_is_compacted_by_several_tasks(spark, tmp_path, monkeypatch, stuck_at):
+    monkeypatch.setattr(compaction, "HOT_DATE_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [trip(tpep_pickup_datetime=stuck_at)] * 200 + [trip(minute) for minute in range(20)]
+
+    table = compaction.compact_by_date(trips(session, rows).repartition(8), str(tmp_path / "dates"))
+    files = dict(compaction.date_layout(table).select("row_count", "file_count").collect())
+    assert files[20] == 1 and files[200] > 2
