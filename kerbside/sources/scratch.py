@@ -1,12 +1,13 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names.
 
-Whatever is kept there outlives the executor that wrote it. A returned DataFrame may still read
-from it, so only ``staged`` cleans up after itself; give the folder an expiry rule.
+Whatever is kept there outlives the executor that wrote it. A job removes its own intermediate rows
+and leaves only what the DataFrame that it returns still reads, so the folder may have an expiry
+rule. No table depends on it. A session without the setting works below its warehouse folder, which
+all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,10 +27,53 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     They are stored as Parquet, not with ``DataFrame.checkpoint``, so that later plans see their
     true size. That call carries the old plan's estimate along, which grows without bound in a loop.
+    The folder stays: use this for what a result reads, and a ``Workspace`` for the steps before.
     """
     return _stored(rows, scratch_dir(rows.sparkSession, "step"))
 
 
+class Workspace:
+    """Checkpoints that are removed when released, and at the latest when the block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folders: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(rows for rows, _ in self._own_folders))
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like ``checkpoint``. The step that it is ``replacing`` is released once it is stored."""
+        own_folder = scratch_dir(self._spark, "step")
+        try:
+            stored = _stored(rows, own_folder)
+        except BaseException:
+            Files(self._spark).discard(own_folder)
+            raise
+        self._own_folders.append((stored, own_folder))
+        self.release(replacing)
+        return stored
+
+    def release(self, *steps: DataFrame | None) -> None:
+        """Remove steps that ``store`` returned. Any other DataFrame is left alone."""
+        for step in steps:
+            for own_folder in self._forget(step):
+                Files(self._spark).discard(own_folder)
+
+    def keep(self, step: DataFrame) -> DataFrame:
+        """Let a step outlast the block, because a result reads it."""
+        self._forget(step)
+        return step
+
+    def _forget(self, step: DataFrame | None) -> list[str]:
+        found = [folder for rows, folder in self._own_folders if rows is step]
+        self._own_folders = [entry for entry in self._own_folders if entry[0] is not step]
+        return found
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``checkpoint``, but the new folder is removed when the block ends, however it ends.
@@ -37,11 +81,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     This is for rows as large as a job's input that several actions read. As Parquet, trips take a
     quarter of the space that they take in Spark's cache, and none of it is lost with an executor.
     """
-    own_folder = scratch_dir(rows.sparkSession, "stage")
+    with Workspace(rows.sparkSession) as workspace:
+        yield workspace.store(rows)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for files that nothing reads once the block has ended."""
+    own_folder = scratch_dir(spark, purpose)
     try:
-        yield _stored(rows, own_folder)
+        yield own_folder
     finally:
-        Files(rows.sparkSession).discard(own_folder)
+        Files(spark).discard(own_folder)
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -50,11 +101,8 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
-    return context.getCheckpointDir()
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or child(spark.conf.get("spark.sql.warehouse.dir"), "kerbside-scratch")
+    )
