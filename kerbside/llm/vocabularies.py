@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -19,7 +20,9 @@ from pyspark.sql import SparkSession
 from kerbside.llm.texts import Words
 
 TOKEN_TYPE = np.dtype("<u4")
-CACHED_WORDS = 400_000
+WORD_IDS = pa.large_list(pa.uint32())
+CACHED_WORDS = 500_000
+WORD_MARKER = "\x01"
 BLANK_RUN = 2**17
 # How text is split before merging, for vocabularies that come as a file of ranks.
 RANK_FILE_PATTERN = (
@@ -47,18 +50,27 @@ class Vocabulary(ABC):
 
         Most words have been met before, which makes this several times faster than ``encode``.
         """
-        if len(self._word_tokens) > CACHED_WORDS:
-            self._word_tokens.clear()
-        known, distinct = self._word_tokens, words.distinct.to_pylist()
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, (ids.tobytes() for ids in self._encode_alone(new)), strict=True))
-        table = pa.array([known[word] for word in distinct], pa.large_binary())
+        known, distinct = self._word_tokens, _as_list(words.distinct)
+        table = pa.array(list(map(known.get, distinct)), pa.large_binary())
+        is_new = table.is_null()
+        new = _as_list(words.distinct.filter(is_new))
+        new_tokens = _as_binary(self._encode_alone(new))
+        self._remember(new, _as_list(new_tokens))
+        table = pc.replace_with_mask(table, is_new, new_tokens)
         _, ends, data = table.take(words.indices).buffers()
         offsets = np.frombuffer(ends, np.int64)[words.offsets] // TOKEN_TYPE.itemsize
         return np.frombuffer(data, TOKEN_TYPE, offsets[-1]), offsets
 
-    def _encode_alone(self, words: list[str]) -> list[np.ndarray]:
-        return self.encode(words)
+    @abstractmethod
+    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
+        """The ids that each word has after a space, as ``WORD_IDS``."""
+
+    def _remember(self, words: list[str], tokens: list[bytes]) -> None:
+        """Frequent words are met early, so it is the latest that make room."""
+        known = self._word_tokens
+        for _ in range(min(len(known), len(known) + len(words) - CACHED_WORDS)):
+            known.popitem()
+        known.update(zip(words, tokens, strict=True))
 
 
 class JsonVocabulary(Vocabulary):
@@ -84,6 +96,19 @@ class JsonVocabulary(Vocabulary):
         starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
         return starts, np.maximum(ends, starts + 1)
 
+    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
+        """A call costs more than a word does, so many go into one, with a marker between them."""
+        joined = [
+            f" {WORD_MARKER} ".join([*words[at : at + 256], ""]) for at in range(0, len(words), 256)
+        ]
+        marker, *parts = self.encode([WORD_MARKER, *joined])
+        ids = np.concatenate([marker, *parts])
+        markers = np.flatnonzero(ids == marker[0]) if len(marker) == 1 else []
+        if len(markers) != len(words) + 1:
+            return pa.array(self.encode(words), WORD_IDS)
+        offsets = markers - np.arange(len(markers))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, markers))
+
 
 class RankVocabulary(Vocabulary):
     """A ``tiktoken`` file of byte strings and their ranks."""
@@ -111,8 +136,8 @@ class RankVocabulary(Vocabulary):
         characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return characters_begun[byte_ends - sizes] - 1, characters_begun[byte_ends - 1]
 
-    def _encode_alone(self, words: list[str]) -> list[np.ndarray]:
-        return self.encode([f" {word}" for word in words])
+    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
+        return pa.array([self._encoding.encode_ordinary(f" {word}") for word in words], WORD_IDS)
 
     def _encode_one(self, text: str) -> np.ndarray:
         """A run of white space is cut every ``BLANK_RUN``; a million overflow the pattern."""
@@ -138,6 +163,9 @@ class PieceVocabulary(Vocabulary):
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, TOKEN_TYPE) for ids in self._model.encode(texts, num_threads=1)]
 
+    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
+        return pa.array(self._model.encode(words, num_threads=1) if words else [], WORD_IDS)
+
 
 KINDS = {".json": JsonVocabulary, ".tiktoken": RankVocabulary, ".model": PieceVocabulary}
 
@@ -153,6 +181,17 @@ def share_vocabulary(spark: SparkSession, path: str, *kinds: str) -> Broadcast:
     return spark.sparkContext.broadcast(_OnArrival(KINDS[suffix], Path(path).read_bytes()))
 
 
+def _as_list(values: pa.Array) -> list:
+    """Several times faster than ``to_pylist``, which makes an Arrow scalar of every value first."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _as_binary(lists: pa.LargeListArray) -> pa.Array:
+    ends = lists.offsets.to_numpy() * TOKEN_TYPE.itemsize
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(lists.values.to_numpy().tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+
+
 class _OnArrival:
     """Is unpickled as ``kind(content)``. A worker keeps that, and its cache, between tasks."""
 
