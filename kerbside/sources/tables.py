@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside.sources.files import Files, child
-from kerbside.sources.scratch import scratch_dir
+from kerbside.sources.frames import union_all
 
 
 class ReconciliationError(Exception):
@@ -24,6 +24,9 @@ class Table:
     The schema file keeps partition columns at their declared types and lets a table without rows
     be read. It is written after the rows, so it also marks a finished ``overwrite``. A table has
     one writer at a time.
+
+    Updates are staged beside the table, in ``<path>.updates``. What they replace is set aside there
+    too, under ``replaced``, unless this same object wrote it. Nothing reads that, so it may expire.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -32,12 +35,18 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._files = Files(spark)
         self._schema_file = f"{self.path}/_schema.json"
-        self._pending = f"{self.path}.updates/pending"
-        self._applied = f"{self.path}.updates/applied"
+        self._updates = f"{self.path}.updates"
+        self._pending = child(self._updates, "pending")
+        self._applied = child(self._updates, "applied")
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         return self._files.exists(self._schema_file)
 
+    def is_changing(self) -> bool:
+        """Tell whether an update is committed but not yet all in the table's own folder."""
+        return bool(self._files.names(self._pending))
+
     def declare(self, schema: StructType) -> Table:
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -45,52 +54,77 @@ class Table:
         return self
 
     def read(self) -> DataFrame:
-        """The rows stored now. Read again after a write; the files are listed only once."""
-        return self._read([self.path])
+        """The rows stored now. Read again after a write; the files are listed only once.
+
+        An update that is being published, or that stopped halfway, is seen whole.
+        """
+        return self._read_folders(lambda _: True) if self.is_changing() else self._read([self.path])
 
     def read_partitions(self, dates: Iterable[dt.date]) -> DataFrame:
         """The rows with these dates in the first partition column. No other folder is listed."""
         wanted = {f"{self.partition_by[0]}={date}" for date in dates}
-        found = wanted.intersection(self._files.names(self.path))
-        return self._read([f"{self.path}/{name}" for name in sorted(found)])
+        return self._read_folders(wanted.__contains__)
 
     def overwrite(self, rows: DataFrame) -> Table:
-        """Replace the whole table by rows that don't read from it."""
-        self.recover()
+        """Replace the whole table by rows that don't read from it, and any pending update too."""
+        self._check_is_a_table()
+        for name in self._files.names(self._pending):
+            self._files.move(child(self._pending, name), child(self._applied, name))
         return self._write(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> Table:
         """Replace the partitions that the rows fall in and leave the others alone.
 
-        Spark writes aside and swaps the partitions in only when every task has succeeded.
+        Spark writes aside and swaps the partitions in only when every task has succeeded. If this
+        process stops during that swap, the write must be repeated; ``replace`` needs no repeat.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
         self.recover()
         return self._write(rows, "dynamic")
 
-    def update(self, change: Callable[[DataFrame], DataFrame], name: str | None = None) -> Table:
-        """Apply ``change`` to the stored rows and store what it returns in their place.
+    def replace(self, rows: DataFrame, name: str | None = None) -> Table:
+        """Replace the values of the first partition column that the rows have, or else all rows.
 
-        In a partitioned table only the partitions that it returns are replaced. The new rows are
-        staged in the shared folder before anything is replaced, so an update that stops halfway is
-        finished by the next write. An update whose ``name`` was applied before is skipped, which
-        makes a replayed stream batch harmless.
+        The rows are staged, a marker commits them, and only then are folders renamed. So they may
+        read from the table, and a stop at any point leaves all of the change or none.
         """
         self.recover()
-        name = name or uuid.uuid4().hex
-        if not self._files.exists(child(self._applied, name)):
-            stage = Table(self.spark, scratch_dir(self.spark, "update"))
-            stage.overwrite(self.arranged(change(self.read())))
-            self._files.create(child(self._pending, name), stage.path)
-            self.recover()
+        if not self.partition_by:
+            self._check_is_a_table()
+        own_name = uuid.uuid4().hex
+        stage, marker = self._stage(own_name), child(self._pending, name or own_name)
+        try:
+            stage.overwrite(rows)
+        except BaseException:
+            self._files.discard(stage.path)
+            raise
+        if self.partition_by:
+            self.declare(rows.schema)
+        self._files.create(marker, own_name)
+        self._own_folders |= self._publish(own_name)
+        if name:
+            self._files.move(marker, child(self._applied, name))
+        else:
+            self._files.discard(marker)
+        self._files.discard(stage.path)
         return self
 
+    def update(self, change: Callable[[DataFrame], DataFrame], name: str | None = None) -> Table:
+        """Apply ``change`` to the stored rows and ``replace`` them by what it returns.
+
+        An update whose ``name`` was applied before is skipped, which makes a replayed stream batch
+        harmless.
+        """
+        self.recover()
+        if name and self._files.exists(child(self._applied, name)):
+            return self
+        return self.replace(self.arranged(change(self.read())), name)
+
     def recover(self) -> None:
-        """Publish an update that is staged but not yet known to be in the table."""
+        """Finish publishing an update that was committed before its writer stopped."""
         for name in self._files.names(self._pending):
-            stage = Table(self.spark, self._files.read_text(child(self._pending, name)))
-            self._write(stage.read(), "dynamic" if self.partition_by else "static")
+            self._publish(self._files.read_text(child(self._pending, name)))
             self._files.move(child(self._pending, name), child(self._applied, name))
 
     def arranged(self, rows: DataFrame) -> DataFrame:
@@ -100,15 +134,47 @@ class Table:
         """
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _stage(self, stage_name: str) -> Table:
+        return Table(self.spark, child(self._updates, "staged", stage_name), self.partition_by)
+
+    def _folders(self) -> dict[str, str]:
+        """What an update replaces, by name: each partition's folder, or else the table's."""
+        if self.partition_by:
+            return {name: f"{self.path}/{name}" for name in self._files.names(self.path)}
+        return {"all": self.path} if self._files.exists(self.path) else {}
+
+    def _publish(self, stage_name: str) -> set[str]:
+        """Move in whatever is still staged, and return where it went."""
+        staged, stored = self._stage(stage_name)._folders(), self._folders()
+        targets = {name: f"{self.path}/{name}" if self.partition_by else self.path for name in staged}
+        for name, target in targets.items():
+            if target in self._own_folders:
+                self._files.discard(target)
+            elif name in stored:
+                self._files.move(target, f"{self._updates}/replaced/{stage_name}/{name}")
+            self._files.move(staged[name], target)
+        return set(targets.values())
+
+    def _read_folders(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        markers = (child(self._pending, name) for name in self._files.names(self._pending))
+        parts, seen = [], set()
+        for table in [*(self._stage(self._files.read_text(marker)) for marker in markers), self]:
+            folders = {n: f for n, f in table._folders().items() if is_wanted(n) and n not in seen}
+            if folders:
+                parts.append(table._read(list(folders.values())))
+                seen |= folders.keys()
+        return union_all(parts) if parts else self._read([])
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._files.read_text(self._schema_file)))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def _check_is_a_table(self) -> None:
+        folders = (f"{name}=*" for name in self.partition_by)
+        self._files.check_holds_only(self.path, "part-*.parquet", *folders)
+
     def _write(self, rows: DataFrame, partitions: str) -> Table:
-        if partitions == "static":
-            folders = (f"{name}=*" for name in self.partition_by)
-            self._files.check_holds_only(self.path, "part-*.parquet", *folders)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partitions)
         writer.partitionBy(*self.partition_by).parquet(self.path)
         return self.declare(rows.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.sources.files import Files, child
+from kerbside.sources.tables import Table
 from kerbside.sources.text import read_csv
 from kerbside.trips import SOURCE_MONTH
 
@@ -48,8 +49,12 @@ class InputTier:
         return cls(source, child(folder, TRIPS_FOLDER), child(folder, ZONES_FILE))
 
     def scan_trips(self, spark: SparkSession) -> DataFrame:
-        """All monthly files as one table, with just the columns they have."""
-        return spark.read.parquet(self.trips_path)
+        """All monthly files as one table, with just the columns they have.
+
+        A landing that is under way, or that stopped, is seen whole.
+        """
+        landed = Table(spark, self.trips_path, [SOURCE_MONTH])
+        return landed.read() if landed.is_changing() else spark.read.parquet(self.trips_path)
 
     def read_trips(self, spark: SparkSession) -> DataFrame:
         """All monthly files, with ``source_month`` taken from their names if they lack it."""

@@ -10,13 +10,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kerbside.plans.ingest.landing import land_files, land_month, landed_trips
 from kerbside.sources.files import Files, ForeignFilesError, child
 from kerbside.sources.frames import persisted, small_frame
 from kerbside.sources.runs import RunExistsError, RunStore
-from kerbside.sources.scratch import checkpoint, scratch_dir, staged
+from kerbside.sources.scratch import Workspace, checkpoint, scratch_dir, staged
 from kerbside.sources.tables import Table
 from kerbside.sources.text import read_csv, write_csv
-from tests.builders import bag, values, zones
+from kerbside.sources.tiers import InputTier
+from tests.builders import bag, trip, trips, values, zones
 
 
 def parts(spark, *rows):
@@ -80,22 +82,63 @@ def test_an_update_replaces_only_its_partitions_and_only_once(spark, tmp_path):
     assert sorted((tmp_path / "table" / "part=b").iterdir()) == untouched
 
 
-@pytest.mark.parametrize("partition_by", [[], ["part"]])
-def test_an_update_that_stops_while_publishing_is_finished_once(
-    spark, tmp_path, monkeypatch, partition_by
+def stop_at_move(monkeypatch, number):
+    """Let the process die at that rename of a table's folder."""
+    move, moves = Files.move, []
+
+    def move_or_stop(files, source, destination):
+        if "/staged/" in source + destination or "/replaced/" in destination:
+            if not source.endswith(".draft"):
+                moves.append(source)
+                if len(moves) == number:
+                    raise OSError("stopped")
+        move(files, source, destination)
+
+    monkeypatch.setattr(Files, "move", move_or_stop)
+
+
+@pytest.mark.parametrize("partition_by, move", [([], 1), ([], 2), (["part"], 2), (["part"], 3)])
+def test_an_update_that_stops_while_publishing_is_seen_whole_and_finished_once(
+    spark, tmp_path, monkeypatch, partition_by, move
 ):
-    path = tmp_path / "table"
-    table = Table(spark, path, partition_by).overwrite(parts(spark, ("a", 1)))
+    path, add_ten = tmp_path / "table", lambda stored: stored.withColumn("n", F.col("n") + 10)
+    table = Table(spark, path, partition_by).overwrite(parts(spark, ("a", 1), ("b", 2)))
+    stop_at_move(monkeypatch, move)
+    with pytest.raises(OSError, match="stopped"):
+        table.update(add_ten, name="first")
+    restarted = Table(spark, path, partition_by)
+    assert values(restarted.read(), "n") == [11, 12]
+    # The stage lies with the table, where no expiry of the shared folder reaches it.
+    assert all(str(tmp_path) in name for name in restarted.read().inputFiles())
+    restarted.update(add_ten, name="first")
+    assert values(spark.read.parquet(str(path)), "n") == [11, 12]
+
+
+def test_an_overwrite_supersedes_a_stopped_update(spark, tmp_path, monkeypatch):
+    table = Table(spark, tmp_path / "table").overwrite(parts(spark, ("a", 1)))
+    stop_at_move(monkeypatch, 1)
+    with pytest.raises(OSError, match="stopped"):
+        table.update(add_one)
+    table.overwrite(parts(spark, ("z", 9))).recover()
+    assert table.read().collect() == [("z", 9)]
 
-    def lose_the_rows(rows, mode):
-        parts(spark).write.mode("overwrite").parquet(str(path))
-        raise OSError("stopped between removing the old files and moving in the new")
 
-    monkeypatch.setattr(table, "_write", lose_the_rows)
+def test_a_landing_that_stops_during_its_commit_loses_no_month(spark, tmp_path, monkeypatch):
+    tier = InputTier.under(str(tmp_path))
+    land_files(tier, [trips(spark, [trip(), trip(source_month="2026-02")])])
+    stop_at_move(monkeypatch, 2)
     with pytest.raises(OSError, match="stopped"):
-        table.update(add_one, name="first")
-    restarted = Table(spark, path, partition_by).update(add_one, name="first")
-    assert restarted.read().collect() == [("a", 2)]
+        land_month(tier, trips(spark, [trip(1), trip(2)]), "2026-01")
+    expected = {("2026-01",): 2, ("2026-02",): 1}
+    assert bag(landed_trips(spark, tier).read(), "source_month") == expected
+    assert bag(tier.read_trips(spark), "source_month") == expected
+
+
+def test_updates_remove_what_they_wrote_and_set_aside_what_they_did_not(spark, tmp_path):
+    Table(spark, tmp_path / "table").overwrite(parts(spark, ("a", 1)))
+    Table(spark, tmp_path / "table").update(add_one).update(add_one).update(add_one)
+    (kept,) = {path.parent for path in (tmp_path / "table.updates").rglob("*.parquet")}
+    assert spark.read.parquet(str(kept)).collect() == [("a", 1)]
 
 
 def test_history_lists_complete_runs_only(spark, tmp_path):
@@ -172,10 +215,21 @@ def test_a_stage_removes_its_own_folder_and_no_other_even_if_its_work_fails(spar
     assert values(neighbour, "part") == ["a"]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_dir(cluster, "work")
-    cluster.conf = {"spark.checkpoint.dir": "hdfs://shared/work"}
+def test_a_workspace_leaves_only_what_is_kept(spark):
+    def is_there(step):
+        return Files(spark).exists(step.inputFiles()[0])
+
+    with Workspace(spark) as workspace:
+        first = workspace.store(spark.range(3))
+        second = workspace.store(first, replacing=first)
+        assert not is_there(first)
+        result = workspace.keep(workspace.store(second))
+    assert not is_there(second) and result.count() == 3
+
+
+def test_without_the_setting_work_goes_below_the_shared_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs://w"})
+    assert scratch_dir(cluster, "step").startswith("hdfs://w/kerbside-scratch/step-")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs://shared/work"
     assert scratch_dir(cluster, "step").startswith("hdfs://shared/work/step-")
