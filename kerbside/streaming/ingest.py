@@ -67,6 +67,9 @@ class CleanSplit(BatchwiseJob):
         incomplete = self.population(NULL_DROPPED).withColumn(POPULATION, F.lit(NULL_DROPPED))
         return self._cleaned.read().unionByName(incomplete)
 
+    def _logs(self) -> list[TripLog]:
+        return [self._cleaned]
+
 
 class NewestDownloads(BatchwiseJob):
     """Keep each month at its newest download while downloads arrive in pieces and out of order.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbside.sources.files import child
+from kerbside.streaming.stores import TripLog
 from kerbside.trips import trip_schema
 
 
@@ -60,5 +63,13 @@ class BatchwiseJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying the latest batch again must change nothing."""
 
+    def compact(self, month: dt.date) -> None:
+        """Merge the many small files that the job has logged for a month, while it is stopped."""
+        for log in self._logs():
+            log.compact(month)
+
+    def _logs(self) -> Sequence[TripLog]:
+        return ()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply)

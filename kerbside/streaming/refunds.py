@@ -50,6 +50,9 @@ class RefundMatching(BatchwiseJob):
     def open_refunds(self) -> DataFrame:
         return self.read().where(~F.col("matched"))
 
+    def _logs(self) -> list[TripLog]:
+        return [self._charges, self._refunds]
+
 
 def _sightings(raw: DataFrame) -> DataFrame:
     """Each charge and refund, with its file's month under the kind that it is."""

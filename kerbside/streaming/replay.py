@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.sources.files import Files, child
 from kerbside.sources.frames import distinct_values
-from kerbside.sources.scratch import scratch_dir
+from kerbside.sources.scratch import working_folder
 from kerbside.streaming.job import StreamJob, read_inbox
 from kerbside.trips import SOURCE_MONTH
 
@@ -20,16 +20,15 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3, in_order: bool
     file is torn apart and every lot is late for the one before it.
     """
     spark, files = rows.sparkSession, Files(rows.sparkSession)
-    folder = scratch_dir(spark, "replay")
-    waiting, inbox = child(folder, "waiting"), child(folder, "inbox")
     lot = _lot_by_month(rows, deliveries) if in_order else _lot_by_hash(rows, deliveries)
-    rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting)
-
-    files.make_folder(inbox)
-    for number in range(deliveries):
-        if files.exists(f"{waiting}/lot={number}"):
-            files.move(f"{waiting}/lot={number}", child(inbox, f"lot-{number}"))
-        job.catch_up(read_inbox(spark, inbox, rows.schema))
+    with working_folder(spark, "replay") as folder:
+        waiting, inbox = child(folder, "waiting"), child(folder, "inbox")
+        rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting)
+        files.make_folder(inbox)
+        for number in range(deliveries):
+            if files.exists(f"{waiting}/lot={number}"):
+                files.move(f"{waiting}/lot={number}", child(inbox, f"lot-{number}"))
+            job.catch_up(read_inbox(spark, inbox, rows.schema))
 
 
 def _lot_by_month(rows: DataFrame, lots: int) -> Column:

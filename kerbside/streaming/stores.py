@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Collection, Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
-from kerbside.functions.times import month_start, on_dates
+from kerbside.functions.predicates import any_of
+from kerbside.functions.times import month_start, wall_clock
+from kerbside.sources.files import Files, child
 from kerbside.sources.frames import distinct_values
 from kerbside.sources.tables import Table
 from kerbside.trips import PICKUP, TRIP_KEY, pickup_date
@@ -18,8 +19,13 @@ from kerbside.trips import PICKUP, TRIP_KEY, pickup_date
 BATCH = "batch"
 MONTH = "month"
 
-# How many of a batch's keys may be broadcast. As a table of hashes they take about 15 MB.
-MAX_BROADCAST_KEYS = 250_000
+# The most 64-bit words in the filter of a batch's keys, which bounds its broadcast at about 100 MB.
+# It lets through 1 in 100 of other keys for a batch of 15 million rows, and fewer for smaller ones.
+FILTER_WORDS = 2**22
+# The batch number of rows that compaction has merged. It is earlier than any batch.
+MERGED = -1
+
+Spans = dict[dt.date, tuple[dt.datetime, dt.datetime]]
 
 
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -60,37 +66,53 @@ class TripLog:
         before the shuffle.
         """
         rows = rows.select(*self._columns)
-        sizes = _rows_by_date(rows)
+        spans = _pickup_spans(rows)
         unseen = (
             rows.withColumn("_is_old", F.lit(False))
-            .union(self._search(rows, sizes, batch_id).withColumn("_is_old", F.lit(True)))
+            .union(self._search(rows, spans, batch_id).withColumn("_is_old", F.lit(True)))
             .groupBy(*self._columns)
             .agg(F.bool_or("_is_old").alias("_is_old"))
             .where(~F.col("_is_old"))
         )
         self.add(unseen, batch_id)
-        return self._months_of(sizes).where(F.col(BATCH) == batch_id).select(*self._columns)
+        return self._months_of(spans).where(F.col(BATCH) == batch_id).select(*self._columns)
 
     def candidates(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Rows of earlier batches, among them all that share a trip key with one of ``rows``."""
-        return self._search(rows, _rows_by_date(rows), batch_id)
+        return self._search(rows, _pickup_spans(rows), batch_id)
+
+    def compact(self, month: dt.date) -> None:
+        """Merge the batches of a month that has closed, while the job is stopped or between two.
+
+        The month's latest batch keeps its folder, since it alone may yet be replayed.
+        """
+        stored = self._months_of([month])
+        latest = stored.agg(F.max(BATCH)).first()[0]
+        merged = stored.withColumn(
+            BATCH, F.when(F.col(BATCH) == latest, F.col(BATCH)).otherwise(MERGED)
+        )
+        order = [*self._table.partition_by, PICKUP]
+        self._table.replace(merged.repartitionByRange(*order).sortWithinPartitions(*order))
 
-    def _search(self, rows: DataFrame, sizes: dict[dt.date, int], batch_id: int) -> DataFrame:
-        """Read the dates on which ``rows`` has pickups, of which ``sizes`` tells how many.
+    def _search(self, rows: DataFrame, spans: Spans, batch_id: int) -> DataFrame:
+        """Read the times at which ``rows`` has pickups, and keep what may share a key with them.
 
-        One late row shouldn't send all that is stored for its date through a shuffle. So for the
-        dates with the fewest rows, as many as a broadcast may hold, the scan keeps only the trips
-        with a matching hash. The other dates are busy enough to be worth taking whole.
+        The keys go into a Bloom filter, three bits in one word each, that the scan applies. So a
+        batch shuffles little more than its own rows, however much is stored for its dates.
         """
-        dates = sorted(sizes, key=sizes.get)
-        fitting = sum(keys <= MAX_BROADCAST_KEYS for keys in accumulate(map(sizes.get, dates)))
-        is_quiet, is_busy = on_dates(PICKUP, dates[:fitting]), on_dates(PICKUP, dates[fitting:])
+        key_hash = F.xxhash64(*TRIP_KEY)
+        word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+        one = F.lit(1).cast("bigint")
+        first, second, third = (
+            F.call_function("shiftleft", one, F.shiftright(key_hash, at).bitwiseAND(63).cast("int"))
+            for at in (40, 46, 52)
+        )
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        wanted = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
-        earlier = self._months_of(dates).where(F.col(BATCH) < batch_id).select(*self._columns)
-        key_hash = F.xxhash64(*TRIP_KEY).alias("_key")
-        wanted = F.broadcast(rows.where(is_quiet).select(key_hash))
-        matches = earlier.where(is_quiet).select("*", key_hash).join(wanted, "_key", "left_semi")
-        return matches.select(*self._columns).union(earlier.where(is_busy))
+        earlier = self._months_of(spans).where((F.col(BATCH) < batch_id) & _within(spans))
+        return earlier.select(*self._columns).join(F.broadcast(wanted), may_match, "left_semi")
 
     def _months_of(self, dates: Collection[dt.date]) -> DataFrame:
         return self._table.read_partitions({date.replace(day=1) for date in dates})
@@ -101,28 +123,57 @@ class Summary:
 
     ``combine`` reduces stored rows and news, stacked, to the rows to store. ``no_news`` is a
     DataFrame with the columns of the news. If ``month`` is one of them, the table is kept by month.
+
+    Otherwise it is a small report that people read while the stream runs. Each batch then writes a
+    new version, which counts once it is complete, and the one before stays for those reading it.
     """
 
     def __init__(
         self, path: str, no_news: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._combine = combine
-        self._table = Table(no_news.sparkSession, path, [MONTH] if MONTH in no_news.columns else [])
-        self._table.declare(combine(no_news).schema)
+        self._spark, self._path, self._combine = no_news.sparkSession, path, combine
+        self._by_month = MONTH in no_news.columns
+        self._own_versions: list[Table] = []
+        first = Table(self._spark, path, [MONTH]) if self._by_month else self._version(-1)
+        self._first = first.declare(combine(no_news).schema)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return (self._first if self._by_month else self._latest_version()).read()
 
     def fold(self, news: DataFrame, batch: DataFrame, batch_id: int) -> None:
         """Take in the ``news`` drawn from ``batch``, rewriting only the months of its pickups."""
 
         def folded(stored: DataFrame) -> DataFrame:
-            if self._table.partition_by:
+            if self._by_month:
                 stored = stored.where(F.col(MONTH).isin(distinct_values(with_month(batch), MONTH)))
             return self._combine(stored.select(*news.columns).union(news)).select(*stored.columns)
 
-        self._table.update(folded, name=f"batch-{batch_id}")
+        if self._by_month:
+            self._first.update(folded, name=f"batch-{batch_id}")
+        elif self._latest_version().path < (version := self._version(batch_id)).path:
+            self._own_versions.append(version.overwrite(folded(self.read())))
+            while len(self._own_versions) > 2:
+                Files(self._spark).discard(self._own_versions.pop(0).path)
+
+    def _version(self, batch_id: int) -> Table:
+        return Table(self._spark, child(self._path, f"after-{batch_id + 1:012d}-batches"))
+
+    def _latest_version(self) -> Table:
+        names = reversed(Files(self._spark).names(self._path))
+        return next(filter(Table.exists, (Table(self._spark, child(self._path, n)) for n in names)))
+
+
+def _pickup_spans(rows: DataFrame) -> Spans:
+    """The first and last pickup on each date."""
+    found = rows.groupBy(pickup_date()).agg(F.min(PICKUP), F.max(PICKUP)).collect()
+    return {date: (first, last) for date, first, last in found}
 
 
-def _rows_by_date(rows: DataFrame) -> dict[dt.date, int]:
-    return dict(rows.groupBy(pickup_date()).count().collect())
+def _within(spans: Spans) -> Column:
+    """A filter that reaches the scan. The spans of dates that follow each other are joined."""
+    joined: list[tuple[dt.datetime, dt.datetime]] = []
+    for first, last in sorted(spans.values()):
+        if joined and (first.date() - joined[-1][1].date()).days == 1:
+            first, _ = joined.pop()
+        joined.append((first, last))
+    return any_of(F.col(PICKUP).between(*map(wall_clock, span)) for span in joined)

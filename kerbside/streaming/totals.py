@@ -49,6 +49,9 @@ class RunningTotals(BatchwiseJob):
     def read(self) -> DataFrame:
         return self._totals.read().drop(MONTH)
 
+    def _logs(self) -> list[TripLog]:
+        return [self._seen]
+
     def _counts(self, raw: DataFrame) -> Column:
         return is_valid(raw, TRIP_RULES)
 

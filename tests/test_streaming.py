@@ -101,8 +101,8 @@ def test_the_stream_stores_the_populations_of_the_batch_job(spark, tmp_path):
 
 def test_results_are_the_same_when_every_file_is_torn_apart(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(queries, "replay", partial(replay, in_order=False))
-    # Few enough that some dates are searched by hash and the others taken whole.
-    monkeypatch.setattr(stores, "MAX_BROADCAST_KEYS", 40)
+    # So small a filter that it lets many other trips through.
+    monkeypatch.setattr(stores, "FILTER_WORDS", 2)
     expected = {
         queries.stream_bronze_ingest: sql.BRONZE_MONTHS,
         queries.stream_clean_split: sql.POPULATIONS_BY_DATE,
@@ -118,18 +118,48 @@ def test_results_are_the_same_when_every_file_is_torn_apart(spark, awkward_dir,
         assert_same_table(result, run_sql(awkward_dir, statement))
 
 
-def test_a_late_row_brings_up_only_its_own_trip_from_the_log(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_BROADCAST_KEYS", 2)
+def test_a_late_row_brings_up_only_its_own_trip_from_the_log(spark, tmp_path):
     log = stores.TripLog(spark, str(tmp_path / "log"), trip_schema())
     log.add(trips(spark, [trip(day * DAY + i) for day in (-40, 0, 1, 2) for i in range(5)]), 0)
 
     late, busy = [trip(1, tip_amount=9.0)], [trip(DAY + minute) for minute in (0, 30, 31)]
     found = log.candidates(trips(spark, late + busy), 1)
-    assert values(found, PICKUP) == [trip(minute)[PICKUP] for minute in (1, *range(DAY, DAY + 5))]
+    assert values(found, PICKUP) == [trip(minute)[PICKUP] for minute in (1, DAY)]
     assert not any("month=2025-12" in path for path in found.inputFiles())
     assert log.candidates(trips(spark, late + busy), 0).isEmpty()
 
 
+def test_what_a_batch_shuffles_does_not_grow_with_the_earlier_ones_of_its_date(spark, tmp_path):
+    log, shuffled = stores.TripLog(spark, str(tmp_path / "log"), trip_schema()), []
+    for batch_id in range(10):
+        fresh = [trip(minute + batch_id / 10) for minute in range(1, 300)]
+        batch = trips(spark, [trip(), *fresh])
+        shuffled.append(log.candidates(batch, batch_id).count())
+        assert log.add_unseen(batch, batch_id).count() == len(fresh) + (batch_id == 0)
+    assert shuffled == [0] + [1] * 9
+
+
+def test_a_compacted_month_survives_a_replay_and_still_knows_its_trips(spark, tmp_path):
+    job, batches = CleanSplit(spark, str(tmp_path)), [[trip(0)], [trip(1)], [trip(0), trip(2)]]
+    feed(job, *batches)
+    job.compact(dt.date(2026, 1, 1))
+    assert {path.name for path in tmp_path.glob("cleaned/*/*/batch=*")} == {"batch=-1", "batch=2"}
+    job.apply(trips(spark, batches[-1]), 2)
+    job.apply(trips(spark, [trip(1), trip(3)]), 3)
+    assert values(job.read(), PICKUP) == [trip(minute)[PICKUP] for minute in range(4)]
+
+
+def test_a_report_can_be_read_while_the_next_batch_is_published(spark, tmp_path):
+    job = RunningReports(spark, str(tmp_path))
+    opened = feed(job, [trip(0)], [trip(1)])
+    half_written = tmp_path / "totals" / "after-000000000003-batches"
+    opened.write.parquet(str(half_written))
+    assert values(job.read(), "trip_count") == [2, 2]
+    job.apply(trips(spark, [trip(2)]), 2)
+    assert values(opened, "trip_count") == [2, 2] and values(job.read(), "trip_count") == [3, 3]
+    assert len({path.parent for path in tmp_path.glob("totals/*/*.parquet")}) == 2
+
+
 def test_a_pickup_years_ahead_does_not_shut_out_late_rows(spark, tmp_path):
     job = ZoneHourCounts(spark, str(tmp_path), zones(spark))
     counts = feed(job, [trip(), trip(3000 * DAY)], [trip(), trip(5), trip(PULocationID=9)])
