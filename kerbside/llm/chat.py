@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class Template:
         if any(len(control) < 2 or "\\" in control for control in controls):
             raise ValueError("a marker needs two characters, and no backslash")
         openers = [opener for opener, _ in self.markers.values()] + [self.other[0]]
-        if len(set(openers)) < len(openers) or any(a != b and a in b for a in controls for b in controls):
+        if len(set(openers)) < len(openers) or any(a in b for a, b in permutations(controls, 2)):
             raise ValueError("roles need openers of their own, and no marker may contain another")
 
     def controls(self) -> list[str]:
@@ -65,7 +66,9 @@ class Template:
         for name, (opener, closer) in self.markers.items():
             head = F.when(role == name, opener).otherwise(head)
             tail = F.when(role == name, closer).otherwise(tail)
-        return F.struct(head.alias("head"), self.escape(text, level).alias("body"), tail.alias("tail"))
+        return F.struct(
+            head.alias("head"), self.escape(text, level).alias("body"), tail.alias("tail")
+        )
 
     def parse(self, formatted: Column) -> Column:
         """The array of ``(role, text)``, with a null for each stretch that is no valid turn."""
@@ -104,22 +107,20 @@ def format_conversations(
 ) -> DataFrame:
     """One row for each conversation: the ``formatted`` text and the ``loss_spans`` in it.
 
-    Those are the code point ranges of the texts of ``loss_role``. ``escaped_turns`` counts the turns
-    that needed escaping, and ``verified`` says that the whole text parses back into its source.
+    Those are the code point ranges of the texts of ``loss_role``. ``escaped_turns`` counts the
+    turns that needed escaping, and ``verified`` says that the whole text parses back into its
+    source.
 
-    Turns go by number, nulls last, then by role and text. Repeated rows are each a turn. A null text
-    or role is empty, and rows with a null id form one conversation. A conversation becomes one
-    string and so must fit a task. Where some don't, ``turns_per_part`` cuts them by turn number into
-    several rows, told apart by ``part``, before anything is gathered.
+    Turns go by number, nulls last, then by role and text. Repeated rows are each a turn. A null
+    text or role is empty, and rows with a null id form one conversation. A conversation becomes one
+    string and so must fit a task. Where some don't, ``turns_per_part`` cuts them by turn number
+    into several rows, told apart by ``part``, before anything is gathered.
     """
     number = F.col(turn_column)
+    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    turn = F.struct(whole_text(role_column).alias("role"), whole_text(text_column).alias("text"))
     source = turns.select(
-        F.col(id_column).alias("id"),
-        (F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")).alias("part"),
-        number.alias("number"),
-        F.struct(whole_text(role_column).alias("role"), whole_text(text_column).alias("text")).alias(
-            "turn"
-        ),
+        F.col(id_column).alias("id"), part.alias("part"), number.alias("number"), turn.alias("turn")
     )
     rendered = source.withColumn("rendered", _first_faithful(template, F.col("turn")))
     size = F.length(_text_of(F.col("rendered")))
@@ -135,11 +136,15 @@ def format_conversations(
 
     def body_span(entry: Column) -> Column:
         end = entry["end"] - F.length(entry["rendered"]["tail"])
-        return F.struct((end - F.length(entry["rendered"]["body"])).alias("start"), end.alias("end"))
+        return F.struct(
+            (end - F.length(entry["rendered"]["body"])).alias("start"), end.alias("end")
+        )
 
     with_loss = F.filter("turns", lambda entry: entry["turn"]["role"] == loss_role)
     escaped = F.filter("turns", lambda entry: entry["rendered"]["body"] != entry["turn"]["text"])
-    formatted = gathered.withColumn("formatted", F.array_join(F.transform("turns.rendered", _text_of), ""))
+    formatted = gathered.withColumn(
+        "formatted", F.array_join(F.transform("turns.rendered", _text_of), "")
+    )
     return formatted.select(
         F.col("id").alias(id_column),
         "part",

@@ -29,9 +29,8 @@ def least_connected(links: DataFrame, workspace: Workspace) -> DataFrame:
         large_star = lifted.select("high", F.coalesce("root", "low").alias("low"))
         links = workspace.store(large_star, replacing=links)
         parents = workspace.store(_least_neighbours(links), replacing=parents)
-        small_star = links.join(parents, F.col("high") == F.col("node")).select(
-            F.when(F.col("low") == F.col("root"), F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("root").alias("low"),
+        small_star = links.join(parents, F.col("high") == F.col("node")).selectExpr(
+            "if(low = root, high, low) AS high", "root AS low"
         )
         links = workspace.store(small_star.distinct(), replacing=links)
 

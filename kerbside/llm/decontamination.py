@@ -31,7 +31,8 @@ class Overlap:
     """An overlap is ``window`` tokens of an item, with at most ``substitutions`` of them replaced.
 
     An item shorter than the window must occur whole and unchanged. One shorter than the masks is
-    not looked for, since so few words recur by chance. Masks that could miss an overlap are refused.
+    not looked for, since so few words recur by chance. Masks that could miss an overlap are
+    refused.
     """
 
     window: int = 13
@@ -79,8 +80,12 @@ def find_overlaps(
     The documents are never shuffled. Their seeds are tested against the benchmark's as they are
     read, and only hits go on, with the few tokens around them.
     """
-    found = _overlaps(documents, benchmark, overlap, id_column, text_column, item_column, item_text_column)
-    rows = documents.select(row_key(id_column, text_column).alias("key"), F.col(id_column).alias("id"))
+    found = _overlaps(
+        documents, benchmark, overlap, id_column, text_column, item_column, item_text_column
+    )
+    rows = documents.select(
+        row_key(id_column, text_column).alias("key"), F.col(id_column).alias("id")
+    )
     return rows.join(found, "key", "left").select(
         F.col("id").alias(id_column),
         F.isnotnull("overlaps").alias("contaminated"),
@@ -98,7 +103,9 @@ def drop_contaminated(
     item_text_column: str = "text",
 ) -> DataFrame:
     """The rows that overlap no item, unchanged."""
-    found = _overlaps(documents, benchmark, overlap, id_column, text_column, item_column, item_text_column)
+    found = _overlaps(
+        documents, benchmark, overlap, id_column, text_column, item_column, item_text_column
+    )
     key = unused_name(documents, "key")
     keyed = documents.withColumn(key, row_key(id_column, text_column))
     return keyed.join(found.select(F.col("key").alias(key)), key, "left_anti").drop(key)
@@ -114,7 +121,9 @@ def _overlaps(
     item_text_column: str,
 ) -> DataFrame:
     with Workspace(documents.sparkSession) as workspace:
-        item_seeds = _seeds(benchmark, F.col(item_column).alias("item_id"), item_text_column, overlap)
+        item_seeds = _seeds(
+            benchmark, F.col(item_column).alias("item_id"), item_text_column, overlap
+        )
         items = workspace.store(
             item_seeds.select(
                 "seed",
@@ -127,19 +136,21 @@ def _overlaps(
         wanted = workspace.store(items.select("seed").distinct())
         blocks = max(1, math.ceil(wanted.count() / BROADCAST_SEEDS))
 
-        seeds = _seeds(documents, row_key(id_column, text_column).alias("key"), text_column, overlap)
+        seeds = _seeds(
+            documents, row_key(id_column, text_column).alias("key"), text_column, overlap
+        )
         hits = union_all(
-            seeds.join(F.broadcast(wanted.where(F.pmod("seed", blocks) == block)), "seed", "left_semi")
+            seeds.join(
+                F.broadcast(wanted.where(F.pmod("seed", blocks) == block)), "seed", "left_semi"
+            )
             for block in range(blocks)
         ).select("seed", "key", "position", _surroundings(overlap).alias("actual"))
 
+        allowed = F.when(F.col("item_length") >= overlap.window, overlap.substitutions).otherwise(0)
         verified = (
             hits.join(items, "seed")
             .withColumn("substitutions", _fewest_substitutions(overlap))
-            .where(
-                F.col("substitutions")
-                <= F.when(F.col("item_length") >= overlap.window, overlap.substitutions).otherwise(0)
-            )
+            .where(F.col("substitutions") <= allowed)
         )
         by_item = verified.groupBy("key", "item_id").agg(
             F.min("position").alias("first_token"),
@@ -168,7 +179,8 @@ def _seeds(rows: DataFrame, identity: Column, text_column: str, overlap: Overlap
         return F.xxhash64(F.lit(number), *(F.get("tokens", F.col("position") + at) for at in kept))
 
     seeds = F.array(*(seed(number, mask) for number, mask in enumerate(overlap.masks)))
-    return tokenized.withColumn("position", F.explode(positions)).withColumn("seed", F.explode(seeds))
+    placed = tokenized.withColumn("position", F.explode(positions))
+    return placed.withColumn("seed", F.explode(seeds))
 
 
 def _surroundings(overlap: Overlap) -> Column:

@@ -84,9 +84,10 @@ def measure_fertility(
         f"script string, {', '.join(f'{name} long' for name in COUNTS)}, fertility array<struct<"
         "tokens long, chars_per_token double, fallback_share double, entropy_ratio double>>"
     )
+    language = F.col(language_column) if language_column else F.lit(None)
     measured = documents.select(
         F.col(id_column).alias("id"),
-        (F.col(language_column) if language_column else F.lit(None)).cast("string").alias("language"),
+        language.cast("string").alias("language"),
         map_texts(measure, result, text_column).alias("measured"),
     )
     return measured.select(F.col("id").alias(id_column), "language", "measured.*")
@@ -96,13 +97,16 @@ def usual_values(measured: DataFrame, bands: Sequence[Band] = BANDS) -> DataFram
     """The median and robust spread of every measure, for each script and language in it.
 
     They come from exact histograms of all documents that pass the plain rules. A language's figures
-    are drawn towards its script's, the more so the rarer it is; a missing language is one of its own.
+    are drawn towards its script's, the more so the rarer it is; a missing language is one of its
+    own.
     """
     values = (
         measured.where(~_fails_plain_rules())
         .select("script", _language().alias("language"), F.posexplode("fertility"))
         .select("script", "language", F.col("pos").alias("vocabulary"), "col.*")
-        .unpivot(["script", "language", "vocabulary"], [b.measure for b in bands], "measure", "value")
+        .unpivot(
+            ["script", "language", "vocabulary"], [b.measure for b in bands], "measure", "value"
+        )
         .withColumn("value", F.round(F.col("value") / RESOLUTION) * RESOLUTION)
     )
     series = ["script", "vocabulary", "measure"]

@@ -22,7 +22,7 @@ WORD_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
 GENERATOR = 0b110001110101
 # The shift and width of each segment. A segment is a word whose top bits are zero.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
-# Each kind of key has a number above its 36 bits: one for each (exact, decoded) pair, then one more.
+# Each kind of key has a number above its 36 bits: that of its (exact, decoded) pair, or the next.
 _PAIRS = tuple(permutations(range(3), 2))
 _KIND_SHIFT = 3 * INDEX_BITS
 
@@ -52,7 +52,9 @@ def decode(words: np.ndarray) -> np.ndarray:
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All keys of these fingerprints, and for each the position of its fingerprint."""
     words = _segments(fingerprints)
-    nearby = [_nearby_indices(word, width) for word, (_, width) in zip(words, SEGMENTS, strict=True)]
+    nearby = [
+        _nearby_indices(word, width) for word, (_, width) in zip(words, SEGMENTS, strict=True)
+    ]
     blocks = [
         (_pair_key(kind, words[exact][:, None], nearby[fuzzy]), nearby[fuzzy] >= 0)
         for kind, (exact, fuzzy) in enumerate(_PAIRS)
@@ -70,7 +72,10 @@ def meeting_key(lower: np.ndarray, higher: np.ndarray) -> np.ndarray:
     between = [decode(word ^ (error & -error)) for word, error in zip(words, errors, strict=True)]
     return np.select(
         [(weights[exact] == 0) & (weights[fuzzy] <= 2) for exact, fuzzy in _PAIRS],
-        [_pair_key(kind, words[exact], between[fuzzy]) for kind, (exact, fuzzy) in enumerate(_PAIRS)],
+        [
+            _pair_key(kind, words[exact], between[fuzzy])
+            for kind, (exact, fuzzy) in enumerate(_PAIRS)
+        ],
         _triple_key(*between),
     )
 

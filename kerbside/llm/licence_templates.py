@@ -8,68 +8,73 @@ from __future__ import annotations
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _BSD_CLAUSES = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted"
-    " provided that the following conditions are met: Redistributions of source code must retain the"
-    " above copyright notice, this list of conditions and the following disclaimer. Redistributions"
-    " in binary form must reproduce the above copyright notice, this list of conditions and the"
-    " following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met: Redistributions of source code"
+    " must retain the above copyright notice, this list of conditions and the following"
+    " disclaimer. Redistributions in binary form must reproduce the above copyright notice, this"
+    " list of conditions and the following disclaimer in the documentation and/or other materials"
+    " provided with the distribution."
 )
 _BSD_ENDORSEMENT = (
     " Neither the name of the copyright holder nor the names of its contributors may be used to"
-    " endorse or promote products derived from this software without specific prior written permission."
+    " endorse or promote products derived from this software without specific prior written"
+    " permission."
 )
 _BSD_DISCLAIMER = (
-    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR'
-    " IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY"
-    " AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR"
-    " CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR"
-    " CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR"
-    " SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY"
-    " THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR"
-    " OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE"
-    " POSSIBILITY OF SUCH DAMAGE."
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS'
+    " OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF"
+    " MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE"
+    " COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,"
+    " EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF"
+    " SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)"
+    " HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR"
+    " TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS"
+    " SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
 # Licences whose texts or notices are their own, with the name that each goes by.
 _WORDINGS = {
     "MIT": (
         "MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
-        ' and associated documentation files (the "Software"), to deal in the Software without'
-        " restriction, including without limitation the rights to use, copy, modify, merge, publish,"
-        " distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom"
-        " the Software is furnished to do so, subject to the following conditions: The above copyright"
-        " notice and this permission notice shall be included in all copies or substantial portions of"
-        " the Software.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        ' software and associated documentation files (the "Software"), to deal in the Software'
+        " without restriction, including without limitation the rights to use, copy, modify,"
+        " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
+        " permit persons to whom the Software is furnished to do so, subject to the following"
+        " conditions: The above copyright notice and this permission notice shall be included in"
+        " all copies or substantial portions of the Software.",
     ),
     "ISC": (
         "ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted, provided that the above copyright notice and this permission"
-        " notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with"
+        " or without fee is hereby granted, provided that the above copyright notice and this"
+        " permission notice appear in all copies.",
     ),
     "BSD-2-Clause": ("BSD 2-Clause License", _BSD_CLAUSES + _BSD_DISCLAIMER),
     "BSD-3-Clause": ("BSD 3-Clause License", _BSD_CLAUSES + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     "Apache-2.0": (
         "Apache License, Version 2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
-        " except in compliance with the License. Unless required by applicable law or agreed to in"
-        ' writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT'
-        " WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the"
-        " specific language governing permissions and limitations under the License.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this'
+        " file except in compliance with the License. Unless required by applicable law or agreed"
+        ' to in writing, software distributed under the License is distributed on an "AS IS"'
+        " BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the"
+        " License for the specific language governing permissions and limitations under the"
+        " License.",
     ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
-        " copy of the MPL was not distributed with this file, You can obtain one at",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If"
+        " a copy of the MPL was not distributed with this file, You can obtain one at",
     ),
     "Unlicense": (
         "Unlicense",
-        "This is free and unencumbered software released into the public domain. Anyone is free to"
-        " copy, modify, publish, use, compile, sell, or distribute this software, either in source"
-        " code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any"
-        " means.",
+        "This is free and unencumbered software released into the public domain. Anyone is free"
+        " to copy, modify, publish, use, compile, sell, or distribute this software, either in"
+        " source code form or as a compiled binary, for any purpose, commercial or"
+        " non-commercial, and by any means.",
+    ),
+    "CC0-1.0": (
+        "CC0 1.0 Universal", "Creative Commons Zero 1.0 Universal Public Domain Dedication"
     ),
-    "CC0-1.0": ("CC0 1.0 Universal", "Creative Commons Zero 1.0 Universal Public Domain Dedication"),
 }
 # The GNU licences by name and version, and the notice that they share.
 _GNU = {
@@ -80,12 +85,14 @@ _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the"
-    " {0} as published by the Free Software Foundation, either version {1} of the License, or (at"
-    " your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of"
+    " the {0} as published by the Free Software Foundation, either version {1} of the License, or"
+    " (at your option) any later version."
 )
 # The elements of the Creative Commons licences, and the combinations in which they come.
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"
+}
 _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 

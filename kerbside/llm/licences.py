@@ -1,4 +1,4 @@
-"""Give every file a licence: that of its own notice, or else of the nearest licence file above it."""
+"""Give every file the licence of its own notice, or else of the nearest licence file above it."""
 
 from __future__ import annotations
 
@@ -33,10 +33,10 @@ def scan_licences(
 ) -> DataFrame:
     """Every row's id, project and path with its ``licence``, the ``similarity`` and the ``origin``.
 
-    The origin is ``own`` for a file whose text matches one of the ``(licence, text)`` templates. Any
-    other has ``inherited`` that of the licence file in its project's nearest folder above it, which
-    is its ``licence_path``. A licence file that matches nothing passes on ``UNKNOWN``, so that it
-    still shields its folder from a laxer licence above. Failing both, all four are null.
+    The origin is ``own`` for a file whose text matches one of the ``(licence, text)`` templates.
+    Any other has ``inherited`` that of the licence file in its project's nearest folder above it,
+    which is its ``licence_path``. A licence file that matches nothing passes on ``UNKNOWN``, so
+    that it still shields its folder from a laxer licence above. Failing both, all four are null.
 
     Notices are looked for in the whole text: in every line and comment block with a cue, and in a
     licence file also in each paragraph and all of it. A named licence beats a mere reservation of
@@ -74,14 +74,16 @@ def scan_licences(
             .unionByName(listed.where(~has_notice), allowMissingColumns=True)
             .drop("notice")
         )
-    resolved = scanned.join(checkpoint(_nearest_licence_files(scanned)), ["project", "folder"], "left")
+    nearest = checkpoint(_nearest_licence_files(scanned))
+    resolved = scanned.join(nearest, ["project", "folder"], "left")
     is_own = F.isnotnull("own") | F.col("is_licence_file")
+    similarity = F.when(is_own, F.col("own.similarity")).otherwise(F.col("above.similarity"))
     return resolved.select(
         F.col("id").alias(id_column),
         F.col("project").alias(project_column),
         F.col("path").alias(path_column),
         F.when(is_own, _own_licence()).otherwise(F.col("above.licence")).alias("licence"),
-        F.when(is_own, F.col("own.similarity")).otherwise(F.col("above.similarity")).alias("similarity"),
+        similarity.alias("similarity"),
         F.when(is_own, "own").when(F.isnotnull("above"), "inherited").alias("origin"),
         F.when(is_own, F.col("path")).otherwise(F.col("above.path")).alias("licence_path"),
     )
@@ -89,7 +91,8 @@ def scan_licences(
 
 def _passages(text: Column, is_licence_file: Column) -> Column:
     lines, blocks = F.split(text, "\n"), F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0)
-    larger = F.when(is_licence_file, F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(blocks)
+    paragraphs = F.split(text, r"\n\s*\n")
+    larger = F.when(is_licence_file, F.array_append(paragraphs, text)).otherwise(blocks)
     with_cue = F.filter(F.concat(lines, larger), lambda passage: passage.rlike(CUE))
     return F.when(text.rlike(CUE), with_cue).otherwise(F.array())
 
@@ -97,7 +100,9 @@ def _passages(text: Column, is_licence_file: Column) -> Column:
 def _term_weights(texts: DataFrame, text: str, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and each pair of neighbouring words."""
     words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    pairs = F.zip_with(
+        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)
+    )
     return (
         texts.select(*keys, F.regexp_extract_all(F.lower(text), F.lit(TERM), 0).alias("words"))
         .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
@@ -114,17 +119,23 @@ def _similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
     process's memory, which bounds what is broadcast.
     """
     licences = templates.select("licence").distinct().count()
-    known = _term_weights(templates.withColumn("template", F.md5("text")), "text", "licence", "template")
+    known = _term_weights(
+        templates.withColumn("template", F.md5("text")), "text", "licence", "template"
+    )
     users = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("licence", "template")))
     postings = (
         known.withColumn("idf", 1 + F.log((1 + licences) / (1 + users)))
-        .withColumn("posting", F.struct("licence", "template", (weight / norm).alias("unit_weight")))
+        .withColumn(
+            "posting", F.struct("licence", "template", (weight / norm).alias("unit_weight"))
+        )
         .groupBy("term")
         .agg(F.first("idf").alias("idf"), F.collect_list("posting").alias("postings"))
     )
-    terms = _term_weights(passages.withColumn("part", F.md5("passage")), "passage", "notice", "part")
+    terms = _term_weights(
+        passages.withColumn("part", F.md5("passage")), "passage", "notice", "part"
+    )
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice", "part")))
     return (
         terms.join(F.broadcast(postings), "term", "left")
@@ -139,8 +150,8 @@ def _similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
 def _nearest_licence_files(scanned: DataFrame) -> DataFrame:
     """For each folder with files, the licence file ``above`` it or in it.
 
-    Folders are made distinct first, so the join has a row for each folder and ancestor, however many
-    files a project has.
+    Folders are made distinct first, so the join has a row for each folder and ancestor, however
+    many files a project has.
     """
     declared = (
         scanned.where("is_licence_file")
@@ -175,5 +186,7 @@ def _own_licence() -> Column:
 
 
 def _best(*columns: str) -> Column:
-    rank = F.struct(F.col("licence").isin(RESERVED, UNKNOWN), -F.coalesce("similarity", F.lit(0)), *columns)
+    rank = F.struct(
+        F.col("licence").isin(RESERVED, UNKNOWN), -F.coalesce("similarity", F.lit(0)), *columns
+    )
     return F.min_by(F.struct(*columns), rank)

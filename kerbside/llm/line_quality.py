@@ -110,7 +110,9 @@ def score_quality(
     documents: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Every row's id and the fields of ``QualityModel.judge``. Rows are judged each on its own."""
-    judged = documents.select(F.col(id_column).alias("id"), model.judge(text_column).alias("judged"))
+    judged = documents.select(
+        F.col(id_column).alias("id"), model.judge(text_column).alias("judged")
+    )
     return judged.select(F.col("id").alias(id_column), "judged.*")
 
 
@@ -139,7 +141,9 @@ class Lines:
                 if words := line.split():
                     line = line.strip()
                     echoes = sum(map(operator.eq, words, words[1:]))
-                    facts.append((number, len(line), len(words), len(set(words)), echoes, line in seen))
+                    facts.append(
+                        (number, len(line), len(words), len(set(words)), echoes, line in seen)
+                    )
                     lines.append(line)
                     seen.add(line)
             counts.append(len(lines) - before)
@@ -193,7 +197,9 @@ def character_kinds() -> np.ndarray:
     return np.array([CHARACTER_KINDS.index(kind(chr(code))) for code in range(2**16)], np.uint8)
 
 
-def _fit(features: np.ndarray, sizes: np.ndarray, chains: Chains, labels: np.ndarray) -> QualityModel:
+def _fit(
+    features: np.ndarray, sizes: np.ndarray, chains: Chains, labels: np.ndarray
+) -> QualityModel:
     inherited = np.repeat(labels, chains.lengths)
     alone = _singly(len(features))
     looks_good = fit_chains(features, inherited, alone).marginals(features, alone) >= 0.5
@@ -202,7 +208,9 @@ def _fit(features: np.ndarray, sizes: np.ndarray, chains: Chains, labels: np.nda
     line_labels = np.where(has_culprit, inherited | looks_good, inherited)
 
     context = with_neighbours(features, chains)
-    cut = [min(TRAINING_CHAIN, n - at) for n in chains.lengths for at in range(0, n, TRAINING_CHAIN)]
+    cut = [
+        min(TRAINING_CHAIN, n - at) for n in chains.lengths for at in range(0, n, TRAINING_CHAIN)
+    ]
     field = fit_chains(context, line_labels, Chains(np.array(cut)))
     shares = chains.sums(field.marginals(context, chains) * sizes) / chains.sums(sizes)
     return QualityModel(field, fit_chains(shares[:, None], labels, _singly(len(labels))))

@@ -85,7 +85,9 @@ class Piece:
         at = int(over[0]) if len(over) else min(tokens, len(self.ids))
         return (
             replace(self, ids=self.ids[:at], bears_loss=self.bears_loss[:at]),
-            replace(self, start=self.start + at, ids=self.ids[at:], bears_loss=self.bears_loss[at:]),
+            replace(
+                self, start=self.start + at, ids=self.ids[at:], bears_loss=self.bears_loss[at:]
+            ),
         )
 
 

@@ -49,7 +49,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Every document's secrets as ``kind:start:end``, with the base kinds' counts and digest."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:
@@ -107,7 +107,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     read_back = chat.format_conversations(turns, template).withColumns(
         {"turns": template.parse(F.col("formatted")), "loss": chat.loss_text(template)}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -64,7 +64,7 @@ def group_near_duplicates(
     ``component_id`` only if no member has an id.
     """
     prints = checkpoint(_fingerprints(documents, similarity, id_column, text_column))
-    groups = checkpoint_groups(prints, similarity.max_distance)
+    groups = group_fingerprints(prints, similarity.max_distance)
     return prints.join(groups, "fingerprint").select(
         F.col("id").alias(id_column), "fingerprint", "component_id"
     )
@@ -84,9 +84,8 @@ def drop_near_duplicates(
     with Workspace(documents.sparkSession) as workspace:
         prints = workspace.store(_fingerprints(documents, similarity, id_column, text_column))
         groups = workspace.store(_groups(prints, similarity.max_distance, workspace))
-        leaders = checkpoint(
-            prints.join(groups, "fingerprint").groupBy("root").agg(F.min("key").alias(key)).select(key)
-        )
+        members = prints.join(groups, "fingerprint").groupBy("root")
+        leaders = checkpoint(members.agg(F.min("key").alias(key)).select(key))
     copy = unused_name(documents, "copy")
     return (
         documents.withColumn(key, row_key(id_column, text_column))
@@ -97,11 +96,13 @@ def drop_near_duplicates(
     )
 
 
-def checkpoint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
+def group_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """For stored rows of ``id`` and ``fingerprint``, each fingerprint's ``component_id``."""
     with Workspace(prints.sparkSession) as workspace:
         groups = workspace.store(_groups(prints, max_distance, workspace))
-        leaders = workspace.store(groups.groupBy("root").agg(F.min("first_id").alias("component_id")))
+        leaders = workspace.store(
+            groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        )
         return checkpoint(groups.join(leaders, "root").select("fingerprint", "component_id"))
 
 

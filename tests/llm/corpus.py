@@ -11,7 +11,9 @@ from kerbside.sources.frames import small_frame
 
 SYLLABLES = "ka lo mi ren tu sa vel or in da pe qui".split()
 # Names that the operators use for their own columns.
-CLASHING = ("key", "id", "copy", "fingerprint", "score", "secrets", "seed", "tokens", "start", "part")
+CLASHING = (
+    "key", "id", "copy", "fingerprint", "score", "secrets", "seed", "tokens", "start", "part"
+)
 
 
 def words(seed: int, count: int) -> list[str]:

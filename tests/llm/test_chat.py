@@ -42,7 +42,11 @@ def test_hostile_turns_read_back_exactly(spark, template):
     fragments = [*template.controls(), *"\\[<>#U/s\n😀$", "INST]", "ok", ""]
     roles = ["user", "assistant", "system", "tool", "", template.other[1], "x#"]
     rows = [
-        (number // 4, number, chance.choice(roles), "".join(chance.choices(fragments, k=number % 6)))
+        (
+            number // 4, number, chance.choice(roles), "".join(
+                chance.choices(fragments, k=number % 6)
+            )
+        )
         for number in range(600)
     ]
     formatted = format_conversations(turns(spark, rows[::-1]), template)

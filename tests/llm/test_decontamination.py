@@ -44,7 +44,7 @@ def test_it_agrees_with_comparing_all_windows_also_in_blocks(spark, monkeypatch)
     def overlaps(text, item):
         size, allowed = min(len(item), 13), 2 if len(item) >= 13 else 0
         return len(item) >= 8 and any(
-            sum(a != b for a, b in zip(text[i : i + size], item[j : j + size], strict=True)) <= allowed
+            sum(text[i + k] != item[j + k] for k in range(size)) <= allowed
             for i in range(len(text) - size + 1)
             for j in range(len(item) - size + 1)
         )

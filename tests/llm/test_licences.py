@@ -44,7 +44,8 @@ def test_the_nearest_licence_file_is_inherited(spark):
         (13, "c", "main.rs", ""),
     ]
     found = by_id(scan_licences(files(spark, rows)))
-    assert {n: (r.licence, r.origin, r.licence_path) for n, r in found.items() if n not in (11, 12)} == {
+    assert (found.pop(11).licence, found.pop(12).licence) == ("MIT", "ISC")
+    assert {n: (r.licence, r.origin, r.licence_path) for n, r in found.items()} == {
         1: ("MIT", "own", "LICENSE"),
         2: ("MIT", "inherited", "LICENSE"),
         3: ("GPL-2.0", "own", "vendor/COPYING.txt"),

@@ -45,14 +45,18 @@ def test_neighbours_help_where_labels_come_in_runs():
     features = labels[:, None] + np.random.default_rng(2).normal(size=(3000, 1))
 
     def accuracy(chains):
-        return np.mean((fit_chains(features, labels, chains).marginals(features, chains) > 0.5) == labels)
+        return np.mean(
+            (fit_chains(features, labels, chains).marginals(features, chains) > 0.5) == labels
+        )
 
     assert accuracy(Chains(np.full(100, 30))) > accuracy(Chains(np.ones(3000, int))) + 0.08
 
 
 def test_lines_count_by_their_length(spark, model):
     article = "\n".join(prose(500 + k, 6) for k in range(4))
-    rows = [(1, f"{article}\n\n{spam(1)}"), (2, f"{prose(3, 1)}\n{spam(2)}\n{spam(3)}\n{prose(4, 1)}")]
+    rows = [
+        (1, f"{article}\n\n{spam(1)}"), (2, f"{prose(3, 1)}\n{spam(2)}\n{spam(3)}\n{prose(4, 1)}")
+    ]
     found = by_id(score_quality(documents(spark, rows), model))
     assert found[1].score > 0.5 > found[2].score
     assert (found[1].bad_lines, found[2].bad_lines) == ([5], [1, 2])

@@ -37,7 +37,9 @@ def test_pieces_give_back_the_ids_of_every_document(spark):
     for piece in pieces:
         ids = np.frombuffer(piece.token_ids, "<u4").tolist()
         assert (piece.length, piece.ids_crc32) == (len(ids), zlib.crc32(piece.token_ids))
-        found.update((piece.doc_id, piece.doc_tokens, *pair) for pair in enumerate(ids, piece.start))
+        found.update(
+            (piece.doc_id, piece.doc_tokens, *pair) for pair in enumerate(ids, piece.start)
+        )
         sequences[piece.sequence_id].append((piece.offset, piece.length))
     assert found == expected
     for places in sequences.values():
@@ -78,7 +80,9 @@ def test_no_limit_is_passed_and_nothing_is_lost(sizes, limits):
 def test_instruction_data_keeps_its_mask_and_is_padded_unless_at_a_power_of_two(spark):
     rows = [(1, "one two", "three"), (2, "one", None), (3, "a b c d e", "f g h i")]
     table = small_frame(spark, rows, "doc_id long, prompt string, reply string")
-    parts = F.array(*(F.struct(F.col(n).alias("text"), F.lit(n == "reply")) for n in table.columns[1:]))
+    parts = F.array(
+        *(F.struct(F.col(n).alias("text"), F.lit(n == "reply")) for n in table.columns[1:])
+    )
     limits = Limits(tokens=12, segments=1)
     pieces = packing.pack_examples(table, parts, Encoding(vocabulary_path(WORDS), 1), limits)
     sequences = packing.assemble_sequences(pieces, limits).collect()

@@ -27,9 +27,12 @@ def data_dir(spark, tmp_path_factory):
         (64, f"{prose(65, 9)} password = madeupforthetest {prose(66, 9)}"),
     ]
     folder = tmp_path_factory.mktemp("corpus")
+    corpus = documents(spark, rows + odd_rows()[:-1])
     tables = {
-        "documents": documents(spark, rows + odd_rows()[:-1]).withColumn("n_chars", F.length("text")),
-        "labels": small_frame(spark, [(n, int(n < 40)) for n in range(60)], "doc_id long, quality int"),
+        "documents": corpus.withColumn("n_chars", F.length("text")),
+        "labels": small_frame(
+            spark, [(n, int(n < 40)) for n in range(60)], "doc_id long, quality int"
+        ),
         "benchmark": small_frame(spark, [(1, LEAK)], "item_id long, text string"),
     }
     for name, table in tables.items():

@@ -101,8 +101,12 @@ def test_documents_are_grouped_and_one_of_each_group_stays(spark):
     prints = [plain_fingerprint(text) for _, text in rows]
     groups, table = plain_groups(prints), documents(spark, rows[::-1])
     assert groups[:4] == [0, 0, 0, 3] and prints[4:7] == [0, 0, 0]
-    expected = [(row[0], value, rows[g][0]) for row, value, g in zip(rows, prints, groups, strict=True)]
-    assert sorted(map(tuple, group_near_duplicates(table).collect()), key=str) == sorted(expected, key=str)
+    expected = [
+        (row[0], value, rows[g][0]) for row, value, g in zip(rows, prints, groups, strict=True)
+    ]
+    assert sorted(
+        map(tuple, group_near_duplicates(table).collect()), key=str
+    ) == sorted(expected, key=str)
 
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

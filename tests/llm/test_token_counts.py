@@ -36,7 +36,9 @@ def test_it_agrees_with_attributing_character_by_character(spark, rule, name):
 
 def test_separators_between_fields_are_counted_apart(spark):
     records = small_frame(
-        spark, [(1, "Hello world", None, "Bye")], "doc_id long, title string, id string, text string"
+        spark, [
+            (1, "Hello world", None, "Bye")
+        ], "doc_id long, title string, id string, text string"
     )
     counts = count_field_tokens(records, vocabulary_path(RANKS), ["title", "id", "text"], "|")
     assert [(row.name, row.tokens) for row in counts.collect()] == [
