@@ -3,26 +3,29 @@
 Blondel et al., "Fast unfolding of communities in large networks" (2008), move one node at a time to
 the neighbouring community that gains most, merge each community into a node, and start over. Here
 all nodes choose at once. Only a random part of them acts on its choice, or neighbours would keep
-swapping places. Several trials with different draws share every Spark job, and the best one wins.
+swapping places. Every sweep's modularity is measured: a sweep that gains is kept, and one that
+doesn't is tried again with fewer nodes acting. Several trials with different draws share every
+Spark job, and the best one wins.
 
 A division has the columns ``trial``, ``node``, ``degree`` and ``community``.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.predicates import any_of
 from kerbside.operators.graph.propagation import reversed_edges, self_edges
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.frames import union_all
+from kerbside.sources.scratch import Workspace, checkpoint
 
-ACTING_PERCENT = 65
-# A level ends when the nodes that want to move hold less than this share of all edge weight, or
-# after so many sweeps. The next level goes on from there.
-SETTLED_SHARE = 0.02
-SWEEPS_PER_LEVEL = 10
+ACTING_SHARE = 0.65
+# A trial has settled when the best moves of all its nodes together would gain less modularity.
+TOLERANCE = 1e-4
 
 
 def louvain(edges: DataFrame, trials: int = 8, seed: int = 42) -> DataFrame:
@@ -35,99 +38,139 @@ def louvain(edges: DataFrame, trials: int = 8, seed: int = 42) -> DataFrame:
     edges = edges.unionByName(reversed_edges(edges))
     total_degree = edges.agg(F.sum("weight")).first()[0] or 1
     every_trial = F.explode(F.sequence(F.lit(1), F.lit(trials)))
-    graph = level = _Level(edges.withColumn("trial", every_trial), total_degree)
-
-    division = graph.singletons()
-    for depth in count(1):
-        merged = level.improve(level.singletons(), f"{seed}:{depth}")
-        if merged is None:
-            break
-        division = checkpoint(_renamed(division, "community", merged))
-        level = _Level(level.between(merged), total_degree)
-
-    # Merging cannot undo an early mistake, so single nodes get a last chance to move.
-    division = graph.improve(division, f"{seed}:last") or division
-    best = graph.modularity(division).orderBy(F.desc("modularity"), "trial").first()
-    trial, modularity = best or (1, 0.0)
-    chosen = division.where(F.col("trial") == trial)
+    with Workspace(edges.sparkSession) as workspace:
+        graph = level = _Level(edges.withColumn("trial", every_trial), total_degree, workspace)
+        division = graph.singletons()
+        for depth in count(1):
+            merged, gains = level.improve(level.singletons(), f"{seed}:{depth}")
+            if not any(gains.values()):
+                break
+            division = workspace.store(_renamed(division, "community", merged), replacing=division)
+            level = _Level(level.between(merged), total_degree, workspace)
+
+        # Merging cannot undo an early mistake, so single nodes get a last chance to move.
+        division, _ = graph.improve(division, f"{seed}:last")
+        scores = division.groupBy("trial").agg(F.sum("part").alias("modularity"))
+        trial, modularity = scores.orderBy(F.desc("modularity"), "trial").first() or (1, 0.0)
+        chosen = checkpoint(division.where(F.col("trial") == trial))
     names = chosen.groupBy("community").agg(F.min("node").alias("least"))
     return chosen.join(names, "community").select(
         "node", "degree", F.col("least").alias("community"), F.lit(modularity).alias("modularity")
     )
 
 
+@dataclass
+class _Trial:
+    """The best division that a trial has had, and what its next sweep is drawn from."""
+
+    sweep: DataFrame
+    modularity: float
+    promised: float
+    keenest: int
+    acting_share: float = ACTING_SHARE
+
+
 class _Level:
     """One graph for each ``trial``, with every edge in both directions."""
 
-    def __init__(self, edges: DataFrame, total_degree: float) -> None:
+    def __init__(self, edges: DataFrame, total_degree: float, workspace: Workspace) -> None:
         edges = edges.groupBy("trial", "src", "dst").agg(F.sum("weight").alias("weight"))
         degrees = edges.groupBy("trial", "src").agg(F.sum("weight").alias("degree"))
         # A weightless edge to itself shows a node its own community even if no neighbour is in it.
         stays = self_edges(degrees.withColumnRenamed("src", "node")).withColumn("weight", F.lit(0))
-        self.edges = checkpoint(edges.join(degrees, ["trial", "src"]).unionByName(stays))
+        self.edges = workspace.store(edges.join(degrees, ["trial", "src"]).unionByName(stays))
         self.total_degree = total_degree
+        self.workspace = workspace
 
     def singletons(self) -> DataFrame:
         """The division in which every node is alone."""
         stays = self.edges.where((F.col("src") == F.col("dst")) & (F.col("weight") == 0))
         return stays.selectExpr("trial", "src AS node", "degree", "src AS community")
 
-    def improve(self, division: DataFrame, seed: str) -> DataFrame | None:
-        """Sweep until the nodes have settled. None if they were settled from the start."""
-        restless_share = F.sum(F.when(F.col("restless"), F.col("degree"))) / F.sum("degree")
-        volume = F.sum("degree").over(Window.partitionBy("trial", "community")).alias("volume")
-        division, improved = division.select("*", volume), None
-        for sweep in range(SWEEPS_PER_LEVEL):
-            division = checkpoint(self._sweep(division, f"{seed}:{sweep}").select("*", volume))
-            if (division.agg(restless_share).first()[0] or 0) < SETTLED_SHARE:
+    def improve(self, division: DataFrame, seed: str) -> tuple[DataFrame, dict[int, float]]:
+        """Sweep until every trial has settled. Returns the division and each trial's gain.
+
+        The node with most to gain always acts. So once the others no longer do, a sweep is sure to
+        gain, and the loop ends without a limit.
+        """
+        trials: dict[int, _Trial] = {}
+        started_at, sweeps = {}, []
+        for number in count():
+            sweeps.append(sweep := self.workspace.store(self._assess(division)))
+            keenest = F.max_by("node", F.struct("gain", "node"))
+            measured = sweep.groupBy("trial").agg(F.sum("part"), F.sum("gain"), keenest)
+            for trial, modularity, *prospects in measured.collect():
+                started_at.setdefault(trial, modularity)
+                if trial not in trials or modularity > trials[trial].modularity:
+                    trials[trial] = _Trial(sweep, modularity, *prospects)
+                else:
+                    trials[trial].acting_share /= 2
+            in_use = {id(state.sweep) for state in trials.values()}
+            self.workspace.release(*(old for old in sweeps if id(old) not in in_use))
+            unsettled = {trial: t for trial, t in trials.items() if t.promised >= TOLERANCE}
+            if not unsettled:
                 break
-            improved = division.drop("restless", "volume")
-        return improved
+            division = _moved(unsettled, f"{seed}:{number}")
+        gains = {trial: t.modularity - started_at[trial] for trial, t in trials.items()}
+        return (_best_divisions(trials) if trials else self._assess(division)), gains
 
     def between(self, division: DataFrame) -> DataFrame:
         """The edges with each end replaced by its community."""
         return _renamed(_renamed(self.edges, "src", division), "dst", division)
 
-    def modularity(self, division: DataFrame) -> DataFrame:
-        """For each trial: the weight inside communities, less what chance would put there."""
-        inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))) / self.total_degree
-        by_chance = (F.sum("weight") / self.total_degree) ** 2
-        return (
-            self.between(division)
-            .groupBy("trial", "src")
-            .agg((inside - by_chance).alias("part"))
-            .groupBy("trial")
-            .agg(F.sum("part").alias("modularity"))
-        )
-
-    def _sweep(self, division: DataFrame, seed: str) -> DataFrame:
-        """The division after one move. A node is ``restless`` if it saw a better community."""
-        neighbours = division.selectExpr("trial", "node AS dst", "community", "volume")
+    def _assess(self, division: DataFrame) -> DataFrame:
+        """Add each node's ``part`` of the modularity, its ``best`` community and the ``gain``."""
+        volume = F.sum("degree").over(Window.partitionBy("trial", "community")).alias("volume")
+        neighbours = division.select("trial", F.col("node").alias("dst"), "community", volume)
+        total = self.total_degree
         # In proportion to the modularity of joining a community, having left one's own.
-        score = f"links - degree / {self.total_degree} * (volume - if(is_own, degree, 0))"
-        acts = f"pmod(xxhash64(trial, src, '{seed}'), 100) < {ACTING_PERCENT}"
+        score = f"links - degree / {total} * (volume - if(is_own, degree, 0))"
         return (
             self.edges.join(neighbours, ["trial", "dst"])
             .groupBy("trial", "src", "degree", "community", "volume")
             .agg(
                 F.expr("sum(if(src = dst, 0, weight)) AS links"),
+                F.expr("sum(weight) AS inside"),
                 F.expr("bool_or(src = dst) AS is_own"),
             )
             .groupBy("trial", "src", "degree")
             .agg(
                 F.expr(f"max(struct({score} AS score, is_own, community)) AS best"),
-                F.expr("max(community) FILTER (WHERE is_own) AS own"),
+                F.expr(f"max({score}) FILTER (WHERE is_own) AS own_score"),
+                F.expr("max(community) FILTER (WHERE is_own) AS community"),
+                F.expr(f"max(inside - degree / {total} * volume) FILTER (WHERE is_own) AS excess"),
             )
             .selectExpr(
                 "trial",
                 "src AS node",
                 "degree",
-                f"if({acts}, best.community, own) AS community",
-                "NOT best.is_own AS restless",
+                "community",
+                f"excess / {total} AS part",
+                "best.community AS best",
+                f"2 * (best.score - own_score) / {total} AS gain",
             )
         )
 
 
+def _best_divisions(trials: dict[int, _Trial]) -> DataFrame:
+    sweeps = {id(state.sweep): state.sweep for state in trials.values()}.values()
+    return union_all(
+        sweep.where(F.col("trial").isin([n for n, state in trials.items() if state.sweep is sweep]))
+        for sweep in sweeps
+    )
+
+
+def _moved(trials: dict[int, _Trial], seed: str) -> DataFrame:
+    """The trials' best divisions, after some nodes have gone to their best communities."""
+    draw = F.pmod(F.xxhash64("trial", "node", F.lit(seed)), F.lit(2**30)) / 2**30
+    acts = any_of(
+        (F.col("trial") == trial) & ((draw < state.acting_share) | (F.col("node") == state.keenest))
+        for trial, state in trials.items()
+    )
+    community = F.when(acts, F.col("best")).otherwise(F.col("community")).alias("community")
+    return _best_divisions(trials).select("trial", "node", "degree", community)
+
+
 def _renamed(rows: DataFrame, column: str, division: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their communities."""
     owners = division.selectExpr("trial", f"node AS {column}", "community AS owner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.graph.propagation import endpoints, propagate, reversed_edges, self_edges
 from kerbside.sources.frames import union_all
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Workspace, checkpoint
 
 STEPS_PER_PASS = 6
 
@@ -21,30 +21,32 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     whom is ever built.
     """
     found = [nodes.select("node", F.col("node").alias("component"))]
-    edges = _without_dead_ends(edges.select("src", "dst"))
-    while not edges.isEmpty():
-        bounds = _least_nodes_both_ways(edges)
-        is_settled = F.col("upstream") == F.col("downstream")
-        found.append(bounds.where(is_settled).select("node", F.col("upstream").alias("component")))
+    with Workspace(edges.sparkSession) as workspace:
+        edges = workspace.store(_without_dead_ends(edges.select("src", "dst")))
+        while not edges.isEmpty():
+            bounds = _least_nodes_both_ways(edges, workspace)
+            is_settled = F.col("upstream") == F.col("downstream")
+            found.append(bounds.where(is_settled).selectExpr("node", "upstream AS component"))
 
-        unsettled = bounds.where(~is_settled)
-        edges = _without_dead_ends(
-            edges.join(unsettled.withColumnRenamed("node", "src"), "src")
-            .join(unsettled.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"])
-            .select("src", "dst")
-        )
-    return union_all(found).groupBy("node").agg(F.min("component").alias("component"))
+            unsettled = bounds.where(~is_settled)
+            remaining = (
+                edges.join(unsettled.withColumnRenamed("node", "src"), "src")
+                .join(unsettled.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"])
+                .select("src", "dst")
+            )
+            edges = workspace.store(_without_dead_ends(remaining), replacing=edges)
+        least = F.min("component").alias("component")
+        return checkpoint(union_all(found).groupBy("node").agg(least))
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges that are on no cycle because nothing leads to them or on from them."""
     entered, left = edges.select(F.col("dst").alias("src")), edges.select(F.col("src").alias("dst"))
-    return checkpoint(
-        edges.join(entered.distinct(), "src", "left_semi").join(left.distinct(), "dst", "left_semi")
-    )
+    edges = edges.join(entered.distinct(), "src", "left_semi")
+    return edges.join(left.distinct(), "dst", "left_semi")
 
 
-def _least_nodes_both_ways(edges: DataFrame) -> DataFrame:
+def _least_nodes_both_ways(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """For each node, the least one that reaches it and the least one that it reaches."""
     forward = F.col("forward")
     nodes = endpoints(edges).withColumn("forward", F.explode(F.lit([True, False])))
@@ -55,10 +57,15 @@ def _least_nodes_both_ways(edges: DataFrame) -> DataFrame:
             self_edges(nodes),
         ]
     )
-    both_ways = checkpoint(both_ways)
+    both_ways = workspace.store(both_ways)
     least, changed = nodes.withColumn("value", F.col("node")), True
     while changed:
-        least, changed = propagate(both_ways, least, F.min("value"), STEPS_PER_PASS, by=["forward"])
+        before = least
+        least, changed = propagate(
+            both_ways, before, F.min("value"), STEPS_PER_PASS, workspace, by=["forward"]
+        )
+        workspace.release(before)
+    workspace.release(both_ways)
     return least.groupBy("node").agg(
         F.min(F.when(forward, F.col("value"))).alias("upstream"),
         F.min(F.when(~forward, F.col("value"))).alias("downstream"),

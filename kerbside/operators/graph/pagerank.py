@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph.propagation import propagate, self_edges
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Workspace
 
 STEPS_PER_PASS = 8
 
@@ -30,21 +30,24 @@ def pagerank(
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     shares = edges.join(outgoing, "src").selectExpr("src", "dst", "weight / outgoing AS share")
     stays = self_edges(nodes.select("node", F.lit(0.0).alias("share")))
-    shares = checkpoint(shares.unionByName(stays))
-
     even = 1 / max(nodes.count(), 1)
     inflow = (1 - damping) * even + damping * F.sum(F.col("share") * F.col("value"))
     fade = damping**STEPS_PER_PASS
-    scores = nodes.select("node", F.lit(even).alias("value"))
-    # With a slower fade, extrapolating could add more error than two passes take away.
-    for extrapolate in cycle([False, fade < 0.5]):
-        before = scores.withColumnRenamed("value", "before")
-        scores, change = propagate(shares, scores, inflow, STEPS_PER_PASS)
-        if change <= tolerance:
-            break
-        if extrapolate:
-            heading = (F.col("value") - fade * F.col("before")) / (1 - fade)
-            scores = scores.join(before, "node").select("node", heading.alias("value"))
+    scores, passes = nodes.select("node", F.lit(even).alias("value")), []
+    with Workspace(edges.sparkSession) as workspace:
+        shares = workspace.store(shares.unionByName(stays))
+        # With a slower fade, extrapolating could add more error than two passes take away.
+        for extrapolate in cycle([False, fade < 0.5]):
+            before = scores.select("node", F.col("value").alias("before"))
+            scores, change = propagate(shares, scores, inflow, STEPS_PER_PASS, workspace)
+            if change <= tolerance:
+                workspace.keep(scores)
+                break
+            workspace.release(*passes[:-1])
+            passes = [*passes[-1:], scores]
+            if extrapolate:
+                heading = (F.col("value") - fade * F.col("before")) / (1 - fade)
+                scores = scores.join(before, "node").select("node", heading.alias("value"))
 
     total = scores.agg(F.sum("value")).scalar()
     return scores.select("node", (F.col("value") / total).alias("score"))

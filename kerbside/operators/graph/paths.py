@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Workspace
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -21,34 +19,38 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     shortest path. A pair's ``legs`` is the last pass that lowered its cost. Each task reduces its
     extensions to one per pair before the shuffle.
     """
-    paths = checkpoint(
-        edges.where(F.col("src") != F.col("dst")).select(
-            "src", "dst", "cost", F.lit(1).alias("legs"), F.col("cost").alias("direct")
-        )
+    direct = edges.where(F.col("src") != F.col("dst")).select(
+        "src", "dst", "cost", F.lit(1).alias("legs"), F.col("cost").alias("direct")
     )
-    for legs in count(2):
-        frontier = paths.where(F.col("legs") == legs - 1)
-        if frontier.isEmpty():
-            return paths
-        onward = paths.where(F.col("legs") == 1).select(
-            F.col("src").alias("via"), "dst", F.col("cost").alias("last_leg")
-        )
-        # Paths are compact but their extensions are not, so spread them out before they multiply.
-        tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        extended = (
-            frontier.select("src", F.col("dst").alias("via"), "cost")
-            .repartition(tasks, "src")
-            .join(onward, "via")
-            .where(F.col("src") != F.col("dst"))
-            .select("src", "dst", (F.col("cost") + F.col("last_leg")).alias("offer"))
-        )
-        is_better = F.min("cost").isNull() | (F.min("offer") < F.min("cost"))
-        paths = checkpoint(
-            paths.unionByName(extended, allowMissingColumns=True)
-            .groupBy("src", "dst")
-            .agg(
-                F.least(F.min("cost"), F.min("offer")).alias("cost"),
-                F.when(is_better, legs).otherwise(F.min("legs")).alias("legs"),
-                F.min("direct").alias("direct"),
-            )
+    with Workspace(edges.sparkSession) as workspace:
+        paths, legs = workspace.store(direct), 1
+        while not paths.where(F.col("legs") == legs).isEmpty():
+            legs += 1
+            paths = workspace.store(_extended(paths, legs), replacing=paths)
+        return workspace.keep(paths)
+
+
+def _extended(paths: DataFrame, legs: int) -> DataFrame:
+    onward = paths.where(F.col("legs") == 1).select(
+        F.col("src").alias("via"), "dst", F.col("cost").alias("last_leg")
+    )
+    # Paths are compact but their extensions are not, so spread them out before they multiply.
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offers = (
+        paths.where(F.col("legs") == legs - 1)
+        .select("src", F.col("dst").alias("via"), "cost")
+        .repartition(tasks, "src")
+        .join(onward, "via")
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", (F.col("cost") + F.col("last_leg")).alias("offer"))
+    )
+    is_better = F.min("cost").isNull() | (F.min("offer") < F.min("cost"))
+    return (
+        paths.unionByName(offers, allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(
+            F.least(F.min("cost"), F.min("offer")).alias("cost"),
+            F.when(is_better, legs).otherwise(F.min("legs")).alias("legs"),
+            F.min("direct").alias("direct"),
         )
+    )

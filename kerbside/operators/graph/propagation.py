@@ -7,33 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Workspace
 
 
 def propagate(
-    edges: DataFrame, values: DataFrame, combine: Column, steps: int, by: Sequence[str] = ()
+    edges: DataFrame,
+    values: DataFrame,
+    combine: Column,
+    steps: int,
+    workspace: Workspace,
+    by: Sequence[str] = (),
 ) -> tuple[DataFrame, float]:
     """Set each node's ``value`` to ``combine`` over its incoming edges, ``steps`` times over.
 
-    Returns the stored values, and how much the last step changed them in all. ``combine`` is an
-    aggregate of the edge's columns and of the ``value`` at its source. Every node needs an edge to
-    itself, which keeps it in the result and carries its previous value. ``by`` names columns that
-    tell independent graphs apart.
+    Returns the values as stored in the workspace, and how much the last step changed them in all.
+    ``combine`` is an aggregate of the edge's columns and of the ``value`` at its source. Every node
+    needs an edge to itself, which keeps it in the result and carries its ``previous`` value. ``by``
+    names columns that tell independent graphs apart.
 
     A step's result is already partitioned by the next step's join key, so it costs one shuffle.
     """
     previous = F.max(F.when(F.col("src") == F.col("dst"), F.col("value"))).alias("previous")
     combined, source = combine.alias("value"), F.col("dst").alias("src")
-    values = values.withColumnRenamed("node", "src")
+    values = values.select(*by, F.col("node").alias("src"), "value")
     for _ in range(steps):
         values = (
             edges.join(values.hint("shuffle_hash"), [*by, "src"])
             .groupBy(*by, source)
             .agg(combined, previous)
         )
-    values = checkpoint(values.withColumnRenamed("src", "node"))
+    values = workspace.store(values.withColumnRenamed("src", "node"))
     change = values.agg(F.sum(F.abs(F.col("value") - F.col("previous")).cast("double"))).first()[0]
-    return values.drop("previous"), change or 0
+    return values, change or 0
 
 
 def self_edges(nodes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -136,5 +137,18 @@ def test_service_areas_are_as_good_as_the_sequential_method(spark, request, fold
     assert reached >= max(rivals) - 0.01
 
 
+def test_a_light_chain_beside_heavy_pairs_is_divided_too(spark):
+    edges = {(0, 1): 2000, (2, 3): 1940} | {(node, node + 1): 1 for node in range(4, 64)}
+    weights = np.zeros((65, 65))
+    for pair, weight in edges.items():
+        weights[pair] = weights[pair[::-1]] = weight
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("step-*"))
+    division = sorted(louvain(as_frames(spark, edges, "weight")[1]).collect())
+    reached = modularity(weights, np.array([row.community for row in division]))
+    assert reached >= modularity(weights, sequential_louvain(weights, 0)) - 2e-4
+    assert len(set(shared.glob("step-*")) - before) == 1
+
+
 def test_no_trips_make_no_areas(spark, empty_dir):
     assert zone_communities(spark, empty_dir).collect() == []
