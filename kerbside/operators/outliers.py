@@ -12,39 +12,47 @@ from kerbside.sources.scratch import checkpoint
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
-_QUARTILES = ("_low", "_median", "_high")
+# What all rows together count for beside a group's own, in rows. Groups differ far more in their
+# medians than in their spreads, so a few rows are believed about the one and not about the other.
+PRIOR_ROWS_FOR_MEDIAN = 0.05
+PRIOR_ROWS_FOR_SPREAD = 3
 
 
 def robust_scores(
-    rows: DataFrame, peers: Mapping[str, Sequence[str]], min_spread: float, min_rows: int = 10
+    rows: DataFrame, peers: Mapping[str, Sequence[str]], min_spread: float
 ) -> DataFrame:
     """Replace each value named in ``peers`` by its distance from its peer group's median.
 
     The unit is a standard deviation as estimated from the group's quartiles, but at least
-    ``min_spread``. Rows of a group with fewer than ``min_rows``, or with a null key, are compared
+    ``min_spread``. Both are drawn towards those of all rows, the more so the smaller the group,
+    whose size is added as ``<value>_peers``. A row with a null key has no peers and is compared
     with all rows. The rows are read once for each value and twice more, so store them first.
     """
     overall = rows.agg(*(_quartiles(value).alias(value) for value in peers)).first()
     scored = rows
     for value, keys in peers.items():
+        low, median, high = (F.get("_quartiles", i) for i in range(3))
         groups = (
             rows.groupBy(*keys)
-            .agg(_quartiles(value).alias("_all"), F.count(value).alias("_rows"))
-            .where(F.col("_rows") >= min_rows)
-            .select(*keys, *(F.get("_all", i).alias(name) for i, name in enumerate(_QUARTILES)))
+            .agg(_quartiles(value).alias("_quartiles"), F.count(value).alias("_rows"))
+            .select(*keys, "_rows", median.alias("_median"), (high - low).alias("_range"))
         )
-        low, median, high = (
-            F.coalesce(name, F.lit(fallback))
-            for name, fallback in zip(_QUARTILES, overall[value] or [0.0] * 3)
-        )
-        spread = F.greatest((high - low) / NORMAL_IQR, F.lit(min_spread))
+        low, median, high = overall[value] or [0.0] * 3
+        centre = _shrunk("_median", median, PRIOR_ROWS_FOR_MEDIAN)
+        spread = _shrunk("_range", high - low, PRIOR_ROWS_FOR_SPREAD) / NORMAL_IQR
+        score = (F.col(value) - centre) / F.greatest(spread, F.lit(min_spread))
         scored = (
             join_lookup(scored, checkpoint(groups), keys)
-            .withColumn(value, (F.col(value) - median) / spread)
-            .select(*rows.columns)
+            .fillna(0, ["_rows", "_median", "_range"])
+            .withColumn(value, score)
+            .select(*scored.columns, F.col("_rows").alias(f"{value}_peers"))
         )
     return scored
 
 
+def _shrunk(own: str, overall: float, prior_rows: float) -> Column:
+    return (F.col("_rows") * F.col(own) + prior_rows * overall) / (F.col("_rows") + prior_rows)
+
+
 def _quartiles(value: str) -> Column:
     return F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy=100)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -10,15 +11,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.predicates import is_finite
 from kerbside.operators.joins import join_lookup
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import Workspace, staged
 
-MIN_SEGMENT_ROWS = 20
+# Each segment is fitted as if it also had this many average rows of all segments.
+PRIOR_ROWS = 0.2
+
+
+class NotConvergedError(ArithmeticError):
+    """An iterative fit reached its safety limit before its tolerance."""
 
 
 @dataclass(frozen=True)
 class SegmentedLine:
-    """A linear model for each of a few named segments, and a pooled one for all other rows.
+    """A linear model for each value of a code, and a pooled one for null and unseen codes.
 
     Coefficients start with the intercept and go on in the order of ``features``.
     """
@@ -28,12 +35,17 @@ class SegmentedLine:
     pooled: tuple[float, ...]
     by_segment: Mapping[object, tuple[float, ...]]
 
-    def prediction(self) -> Column:
+    def coefficients(self) -> Column:
         coefficients = F.lit(list(self.pooled))
-        for name, own in self.by_segment.items():
-            coefficients = F.when(F.col(self.segment) == name, F.lit(list(own))).otherwise(
-                coefficients
-            )
+        if not self.by_segment:
+            return coefficients
+        lines = F.map_from_arrays(
+            F.lit(list(self.by_segment)), F.lit([list(own) for own in self.by_segment.values()])
+        )
+        return F.coalesce(lines[F.col(self.segment)], coefficients)
+
+    def prediction(self) -> Column:
+        coefficients = self.coefficients()
         terms = (coefficients[i] * F.col(name) for i, name in enumerate(self.features, start=1))
         return sum(terms, start=coefficients[0])
 
@@ -42,55 +54,59 @@ class SegmentedLine:
         cls,
         rows: DataFrame,
         label: str,
-        features: Sequence[str],
+        sizes: Mapping[str, float],
         segment: str,
-        segments: Sequence[object],
         outlier_scales: Sequence[float] = (),
     ) -> SegmentedLine:
-        """Least squares, in one pass, and one more for each of the ``outlier_scales``.
+        """Weighted least squares, in one pass, and one more for each of the ``outlier_scales``.
 
-        Each further pass weighs a row down the more its error so far exceeds that scale, so a few
-        absurd labels don't bend the line. A segment with too few rows uses the pooled model.
+        ``sizes`` names the features and the label, each with a usual size. A row that is larger is
+        scaled down to that, which leaves it on its line but without the leverage to bend it. Each
+        further pass weighs a row down the more its error so far exceeds that scale. Every finite
+        row takes part, and a segment with few is drawn towards the pooled line. Equal rows are
+        counted once beforehand, and one row of sums for each code is all that reaches this process.
         """
-        model = cls._solve(rows, label, features, segment, segments, F.lit(1.0))
-        for scale in outlier_scales:
-            weight = 1 / (1 + ((F.col(label) - model.prediction()) / scale) ** 2)
-            model = cls._solve(rows, label, features, segment, segments, weight)
+        features = [name for name in sizes if name != label]
+        for name in sizes:
+            rows = rows.where(is_finite(name))
+        excess = F.greatest(F.lit(1.0), *(F.abs(name) / size for name, size in sizes.items()))
+        with staged(rows.groupBy(segment, *sizes).agg(F.count("*").alias("_rows"))) as cells:
+            model = cls._solve(cells, label, features, segment, excess)
+            for scale in outlier_scales:
+                error = F.nanvl((F.col(label) - model.prediction()) / scale, F.lit(math.inf))
+                model = cls._solve(cells, label, features, segment, excess * F.hypot(error, 1.0))
         return model
 
     @classmethod
     def _solve(
-        cls,
-        rows: DataFrame,
-        label: str,
-        features: Sequence[str],
-        segment: str,
-        segments: Sequence[object],
-        weight: Column,
+        cls, cells: DataFrame, label: str, features: Sequence[str], segment: str, divisor: Column
     ) -> SegmentedLine:
-        names = ["_one", *features, label]
-        pairs = combinations_with_replacement(names, 2)
+        terms = [F.lit(1.0), *map(F.col, features), F.col(label)]
+        scaled = [(term / F.col("_divisor")).alias(f"_{i}") for i, term in enumerate(terms)]
+        pairs = combinations_with_replacement(range(len(terms)), 2)
         sums = (
-            rows.withColumns({"_one": F.lit(1.0), "_weight": weight})
-            .groupBy(F.when(F.col(segment).isin(list(segments)), F.col(segment)))
-            .agg(F.count("*"), *(F.expr(f"sum(_weight * `{a}` * `{b}`)") for a, b in pairs))
+            cells.withColumn("_divisor", divisor)
+            .select(segment, "_rows", *scaled)
+            .groupBy(segment)
+            .agg(F.sum("_rows"), *(F.expr(f"sum(_rows * _{a} * _{b})") for a, b in pairs))
             .collect()
         )
 
-        def coefficients(groups: Sequence[Sequence]) -> tuple[float, ...]:
-            moments = np.zeros((len(names), len(names)))
-            for _, _, *products in groups:
-                moments[np.triu_indices(len(names))] += products
+        def coefficients(products: np.ndarray) -> tuple[float, ...]:
+            moments = np.zeros((len(terms), len(terms)))
+            moments[np.triu_indices(len(terms))] = products
             moments += np.triu(moments, 1).T
             solution, *_ = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)
             return tuple(map(float, solution))
 
-        own = {
-            group[0]: coefficients([group])
-            for group in sums
-            if group[0] is not None and group[1] >= MIN_SEGMENT_ROWS
+        products = {code: np.array(own) for code, _, *own in sums}
+        average = sum(products.values()) / max(sum(row[1] for row in sums), 1)
+        by_segment = {
+            code: coefficients(own + PRIOR_ROWS * average)
+            for code, own in products.items()
+            if code is not None
         }
-        return cls(segment, tuple(features), coefficients(sums), own)
+        return cls(segment, tuple(features), coefficients(average), by_segment)
 
 
 @dataclass(frozen=True)
@@ -106,27 +122,50 @@ class GroupEffects:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, label: str, groupings: Mapping[tuple[str, ...], float], default: float
+        cls,
+        rows: DataFrame,
+        label: str,
+        groupings: Mapping[tuple[str, ...], float],
+        default: float,
+        outlier_scale: float | None = None,
     ) -> GroupEffects:
         """``groupings`` go from coarse to fine, each with the rows that its prior is worth.
 
         The rows are read once, into sums for every combination of the groupings' columns. The mean
-        is ``default`` if there are none.
+        is ``default`` if there are none. With an ``outlier_scale`` the sums are also kept apart by
+        the size of the label, and a second fit weighs down those that the first misses by more.
         """
         columns = list(dict.fromkeys(name for keys in groupings for name in keys))
-        cells = checkpoint(
-            rows.groupBy(*columns).agg(F.count("*").alias("_rows"), F.sum(label).alias("_sum"))
-        )
+        size = [F.floor(F.col(label) / outlier_scale).alias("_size")] if outlier_scale else []
+        sums = F.count("*").alias("_rows"), F.sum(label).alias("_sum")
+        with Workspace(rows.sparkSession) as workspace:
+            cells = workspace.store(rows.groupBy(*columns, *size).agg(*sums))
+            model, fitted = cls._fit_cells(cells, groupings, default, workspace)
+            if outlier_scale:
+                error = (F.col("_sum") / F.col("_rows") - F.col("_fitted")) / outlier_scale
+                weighted = {name: F.col(name) / (1 + error**2) for name in ("_rows", "_sum")}
+                cells = workspace.store(fitted.withColumns(weighted))
+                model, _ = cls._fit_cells(cells, groupings, default, workspace)
+            return cls(model.mean, tuple(map(workspace.keep, model.effects)))
+
+    @classmethod
+    def _fit_cells(
+        cls,
+        cells: DataFrame,
+        groupings: Mapping[tuple[str, ...], float],
+        default: float,
+        workspace: Workspace,
+    ) -> tuple[GroupEffects, DataFrame]:
         mean = cells.agg(F.try_divide(F.sum("_sum"), F.sum("_rows"))).first()[0]
         model = cls(default if mean is None else mean, ())
         fitted = cells.withColumn("_fitted", F.lit(model.mean))
         for keys, prior_rows in groupings.items():
             unexplained = F.sum(F.col("_sum") - F.col("_rows") * F.col("_fitted"))
             effect = unexplained / (F.sum("_rows") + prior_rows)
-            effects = checkpoint(fitted.groupBy(*keys).agg(effect.alias("_effect")))
+            effects = workspace.store(fitted.groupBy(*keys).agg(effect.alias("_effect")))
             fitted = _add_effect(fitted.join(effects, list(keys), "left"), "_fitted")
             model = cls(model.mean, (*model.effects, effects))
-        return model
+        return model, fitted
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         rows = rows.withColumn(name, F.lit(self.mean))

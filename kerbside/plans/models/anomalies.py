@@ -23,7 +23,7 @@ def score_trips(valid: DataFrame) -> DataFrame:
     Each score compares a logarithm with that of similar trips, in robust standard deviations:
 
     - ``fare_score``: the fare against the learned tariff's price for its distance and time.
-    - ``distance_score``: the distance against other trips between the same two zones.
+    - ``distance_score``: the distance against the ``route_trips`` between the same two zones.
     - ``speed_score``: the speed against other trips in the same hour of the day.
 
     A long, dear trip to an airfield is ordinary on all three. A fare with a slipped decimal point,
@@ -54,6 +54,7 @@ def score_trips(valid: DataFrame) -> DataFrame:
     return robust_scores(measured, peers, MIN_SPREAD).select(
         *trips.columns,
         *peers,
+        F.col("distance_score_peers").alias("route_trips"),
         length.alias("anomaly_score"),
         reason.alias("reason"),
         (length > ANOMALY_THRESHOLD).alias("is_anomaly"),

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from kerbside.operators.regression import NotConvergedError
 from kerbside.sources.scratch import checkpoint
 from kerbside.trips import PICKUP_ID, pickup_hour
 
 HOURS = range(24)
+# A fit that needs more steps than this has gone wrong, and is refused.
+STEP_LIMIT = 2000
 
 
 def daily_profiles(valid: DataFrame, min_trips: int = 20) -> DataFrame:
@@ -56,7 +59,11 @@ def _best_of(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
 
     def fit(seed: int) -> KMeansModel:
         # The default solver fails when there are fewer distinct points than clusters.
-        return KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-6, solver="row").fit(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=STEP_LIMIT, tol=1e-6, solver="row")
+        model = k_means.fit(points)
+        if model.summary.numIter >= STEP_LIMIT:
+            raise NotConvergedError(f"the clusters are still changing after {STEP_LIMIT} steps")
+        return model
 
     with ThreadPoolExecutor(restarts) as pool:
         models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts))

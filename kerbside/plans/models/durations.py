@@ -7,12 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import clamp
 from kerbside.operators.regression import GroupEffects
 from kerbside.trips import DROPOFF_ID, PICKUP, PICKUP_ID, ROUTE, duration_seconds
 
-# Training durations are held within this range, so a meter left running for days does little harm.
-SHORTEST_SECONDS, LONGEST_SECONDS = 30, 4 * 3600
+# A trip counts half if its logarithm is this far off, so a meter left running does little harm.
+OUTLIER_SCALE = 0.7
 TYPICAL_SECONDS = 600
 
 
@@ -28,12 +27,12 @@ def learn_durations(timed: DataFrame) -> GroupEffects:
     The two directions of a route share what is known about them. For an unseen route, what remains
     is the time of day, whether the trip stays in its zone and how remote its pickup zone is.
     """
-    seconds = clamp("duration_seconds", SHORTEST_SECONDS, LONGEST_SECONDS)
     return GroupEffects.fit(
-        _with_features(timed).withColumn("log_seconds", F.log(seconds)),
+        _with_features(timed).withColumn("log_seconds", F.log("duration_seconds")),
         "log_seconds",
         {("hour", "is_weekend"): 5, (PICKUP_ID, "is_local"): 2, ("low_id", "high_id"): 0.3},
         default=math.log(TYPICAL_SECONDS),
+        outlier_scale=OUTLIER_SCALE,
     )
 
 

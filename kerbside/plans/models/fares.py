@@ -5,49 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import clamp
+from kerbside.functions.predicates import is_finite
 from kerbside.operators.regression import SegmentedLine
-from kerbside.sources.frames import persisted
 from kerbside.trips import DISTANCE, FARE, TARIFF, duration_seconds
 
-# Metered, flat, the two surcharged tariffs, agreed and unknown.
-TARIFFS = (1, 2, 3, 4, 5, 99)
-# Beyond these a distance or a duration is a fault of the record, not a trip.
-MAX_MILES = 300
-MAX_MINUTES = 360
+# Trips beyond these sizes count for less in the fit. None is left out, and none is priced by them.
+USUAL_SIZES = {DISTANCE: 10, "minutes": 40, FARE: 100}
 
 
 def learn_fares(valid: DataFrame) -> SegmentedLine:
-    """Fit each tariff's base fare, price per mile and price per minute.
+    """Fit the base fare, price per mile and price per minute of each tariff that the trips have.
 
-    Trips with an impossible distance or time are left out. Absurd fares cannot be told from the
-    columns alone, so refits weigh down errors of more than 10, then 3, then 1 in currency.
+    Faulty records cannot be told from the columns alone, so refits weigh down errors of more than
+    10, then 3, then 1 in currency.
     """
-    believable = _with_meter_readings(valid).where(
-        (F.col("miles") > 0)
-        & (F.col("miles") < MAX_MILES)
-        & (F.col("minutes") > 0)
-        & (F.col("minutes") < MAX_MINUTES)
-        & (F.col(FARE) > 0)
-        & (F.col(FARE) < 1_000_000)
-    )
-    with persisted(believable.select(TARIFF, "miles", "minutes", FARE)) as training:
-        return SegmentedLine.fit(
-            training, FARE, ["miles", "minutes"], TARIFF, TARIFFS, outlier_scales=(10, 3, 1)
-        )
+    return SegmentedLine.fit(_with_minutes(valid), FARE, USUAL_SIZES, TARIFF, (10, 3, 1))
 
 
 def price_trips(trips: DataFrame, model: SegmentedLine) -> DataFrame:
-    """Add ``predicted_fare``, finite and not negative, from the tariff, distance and time alone."""
-    fare = F.greatest(model.prediction(), F.lit(0.0))
-    return _with_meter_readings(trips).select(*trips.columns, fare.alias("predicted_fare"))
-
-
-def _with_meter_readings(trips: DataFrame) -> DataFrame:
-    """``miles`` and ``minutes``, each held within its believable range."""
-    return trips.withColumns(
-        {
-            "miles": clamp(DISTANCE, 0, MAX_MILES),
-            "minutes": clamp(duration_seconds() / 60, 0, MAX_MINUTES),
-        }
-    )
+    """Add ``predicted_fare``, finite and not negative, from the tariff, distance and time alone.
+
+    A trip whose readings give no finite price gets its tariff's base fare.
+    """
+    priced = _with_minutes(trips).withColumn("predicted_fare", model.prediction())
+    fare = F.when(is_finite("predicted_fare"), F.col("predicted_fare"))
+    fare = F.greatest(fare.otherwise(model.coefficients()[0]), F.lit(0.0))
+    return priced.select(*trips.columns, fare.alias("predicted_fare"))
+
+
+def _with_minutes(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("minutes", duration_seconds() / 60)

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import cents
+from kerbside.operators.regression import NotConvergedError
 from kerbside.sources.frames import small_frame
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import staged
 from kerbside.trips import FARE, PICKUP, PICKUP_ID, ROUTE, TIP, card_trips
 
 _FEATURES = [PICKUP_ID, "hour", "fare_band"]
 # The prior on each coefficient is worth this many trips, which tames zones with few of them.
 _PRIOR_TRIPS = 3
+# A fit that needs more steps than this has gone wrong, and is refused.
+STEP_LIMIT = 2000
 
 
 def labelled_card_trips(valid: DataFrame) -> DataFrame:
@@ -36,24 +39,31 @@ def learn_tipping(labelled: DataFrame) -> PipelineModel:
     cells = _with_features(labelled).groupBy(*_FEATURES, label).agg(F.count("*").alias("trips"))
     # One trip of each kind without features keeps the odds finite if a kind is absent.
     prior = small_frame(labelled.sparkSession, [(0.0, 1), (1.0, 1)], "label double, trips bigint")
-    cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
+    with staged(cells.unionByName(prior, allowMissingColumns=True)) as stored:
+        return _fit(stored)
+
+
+def predict_tipping(trips: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``probability``, the chance of a generous tip."""
+    scored = model.transform(_with_features(trips))
+    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _fit(cells: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="trips",
         regParam=_PRIOR_TRIPS / cells.agg(F.sum("trips")).first()[0],
         standardization=False,
-        maxIter=25,
+        maxIter=STEP_LIMIT,
         tol=1e-5,
     )
     hasher = FeatureHasher(
         inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**14
     )
-    return Pipeline(stages=[hasher, regression]).fit(cells)
-
-
-def predict_tipping(trips: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``probability``, the chance of a generous tip."""
-    scored = model.transform(_with_features(trips))
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("probability"))
+    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= STEP_LIMIT:
+        raise NotConvergedError(f"the tipping model is still changing after {STEP_LIMIT} steps")
+    return model
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

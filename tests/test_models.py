@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.plans.models import anomalies, clusters, fares, forecast, queries
+from kerbside.operators.regression import NotConvergedError
+from kerbside.plans.models import anomalies, clusters, durations, fares, forecast, queries, tips
 from kerbside.plans.shared_sql import CLEANED, DURATION, PICKUP_HOUR
 from tests.builders import NOON, bag, trip, trips, values
 from tests.comparison import assert_matches_sql, run_sql
@@ -65,6 +66,54 @@ def test_absurd_fares_do_not_bend_the_tariff(spark):
     assert values(priced, "predicted_fare") == pytest.approx([13, 64], abs=0.05)
 
 
+def test_long_trips_and_unlisted_tariffs_are_priced_on_their_own_line(spark):
+    def metered(miles, per_mile=2.5, **changes):
+        return trip(trip_distance=miles, fare_amount=3 + per_mile * miles, **changes)
+
+    rows = [metered(0.5 + number / 40) for number in range(400)]
+    rows += [metered(1.0 + number, per_mile=6, RatecodeID=42) for number in range(12)]
+    rows += [trip(trip_distance=miles) for miles in (1e5, 1e300, math.inf)]
+    model = fares.learn_fares(trips(spark, rows))
+    later = trips(spark, [metered(400.0), metered(5.0, RatecodeID=42), metered(math.inf)])
+    predicted = values(fares.price_trips(later, model), "predicted_fare")
+    assert predicted[0] < 13 and predicted[1:] == pytest.approx([33, 1003], rel=0.02)
+
+
+def test_a_normal_trip_on_a_rare_long_route_is_not_flagged(spark):
+    def ride(minute, miles, **changes):
+        dropoff = NOON + dt.timedelta(minutes=minute + 5 * miles)
+        fare = 3 + 2.5 * miles
+        return trip(
+            minute, trip_distance=miles, fare_amount=fare, tpep_dropoff_datetime=dropoff, **changes
+        )
+
+    rows = [ride(number / 10, 2 + number % 7 / 20) for number in range(300)]
+    rows += [ride(1, 60.0, DOLocationID=9), ride(2, 60.0)]
+    long_trips = anomalies.score_trips(trips(spark, rows)).where("trip_distance = 60")
+    assert bag(long_trips, "route_trips", "is_anomaly") == {(1, False): 1, (301, True): 1}
+
+
+def test_a_route_of_many_hours_is_learned_and_a_forgotten_meter_is_not(spark):
+    def ride(number, minutes, **changes):
+        dropoff = NOON + dt.timedelta(minutes=number + minutes)
+        return trip(number, tpep_dropoff_datetime=dropoff, **changes)
+
+    rows = [ride(number, 5000 if number % 10 == 0 else 10) for number in range(50)]
+    rows += [ride(number, 540, DOLocationID=9) for number in range(50)]
+    model = durations.learn_durations(durations.timed_trips(trips(spark, rows)))
+    predicted = durations.predict_durations(trips(spark, [trip(), trip(DOLocationID=9)]), model)
+    assert values(predicted, "predicted_seconds") == pytest.approx([600, 540 * 60], rel=0.06)
+
+
+@pytest.mark.parametrize(
+    "module, query", [(tips, queries.tip_classifier), (clusters, queries.zone_profile_clusters)]
+)
+def test_an_unconverged_fit_is_refused(spark, tiny_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "STEP_LIMIT", 1)
+    with pytest.raises(NotConvergedError):
+        query(spark, tiny_dir)
+
+
 def test_durations_of_later_trips_beat_the_median(spark, small_dir):
     later = queries.duration_model(spark, small_dir).toPandas()
     usual = scalar(small_dir, f"SELECT median({DURATION}) FROM valid WHERE NOT {LATER}")
