@@ -7,11 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import whole_quotient, whole_total
+from kerbside.functions.numbers import whole_quotient
 from kerbside.functions.predicates import any_of
 from kerbside.operators.joins import join_null_safe
+from kerbside.sources.scratch import Workspace
 
 BANDS_PER_DOUBLING = 64
+# A band with more distinct values than one task should sort is cut into so many parts, and again.
+MAX_SORTED_VALUES = 1_000_000
+PARTS_PER_CUT = 4096
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str, *measures: Column) -> DataFrame:
@@ -22,47 +26,59 @@ def value_counts(rows: DataFrame, by: Sequence[str], value: str, *measures: Colu
 def exact_quantiles(
     counts: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Exact quantiles of each group, from the output of ``value_counts``.
+    """Exact quantiles of each group, from the output of ``value_counts``, which should be stored.
 
     Percent ``p`` of ``n`` values is the one at rank ``ceil(p * n / 100)``. Null values don't count
     and a group without others gives no row. The result has ``by``, ``value_count`` and a column for
     each entry of ``percents``.
 
     Spark's own ``percentile`` holds all of a group's values in one task's memory. Here the values
-    fall into narrow bands on a logarithmic scale. The bands' totals tell which band holds a rank,
-    and only that band's distinct values are sorted.
+    fall into narrow bands on a logarithmic scale. The bands' totals tell which band holds a rank.
+    That band is cut finer for as long as it is large, and only its distinct values are sorted.
     """
-    banded = counts.select(
-        *by,
-        value,
-        _log_band(value).alias("_band"),
-        F.when(F.isnull(value), 0).otherwise(F.col("rows")).alias("rows"),
+    banded = counts.where(F.isnotnull(value)).select(
+        *by, value, "rows", _log_band(value).alias("_band")
     )
     ranks = {
         name: whole_quotient(F.col("value_count") * percent + 99, 100)
         for name, percent in percents.items()
     }
-
-    group = Window.partitionBy(*by).orderBy("_band")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.col("_before")
-    wanted_bands = (
-        banded.groupBy(*by, "_band")
-        .agg(whole_total("rows").alias("_size"))
-        .withColumns(
-            {
-                "_before": F.coalesce(F.sum("_size").over(earlier), F.lit(0)),
-                "value_count": F.sum("_size").over(whole),
-            }
+    before, low, high = F.col("_before"), F.col("_low"), F.col("_high")
+    is_wanted = any_of(rank.between(before + 1, before + F.col("_size")) for rank in ranks.values())
+    is_large = F.col("_values") > MAX_SORTED_VALUES
+
+    def measured(values: DataFrame, *keys: str) -> DataFrame:
+        return values.groupBy(*by, *keys).agg(
+            F.sum("rows").alias("_size"),
+            F.count("*").alias("_values"),
+            F.min(value).alias("_low"),
+            F.max(value).alias("_high"),
         )
-        .where(any_of(rank.between(before + 1, before + F.col("_size")) for rank in ranks.values()))
-    )
 
-    in_band = Window.partitionBy(*by, "_band").orderBy(value)
-    ranked = join_null_safe(banded, wanted_bands, [*by, "_band"]).withColumn(
-        "_last_rank", before + F.sum("rows").over(in_band.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    def values_in(bands: DataFrame) -> DataFrame:
+        return join_null_safe(banded, bands, [*by, "_band"]).where(F.col(value).between(low, high))
+
+    def size_before(*keys: str) -> Column:
+        in_order = Window.partitionBy(*by, *keys).orderBy("_low")
+        return F.sum("_size").over(in_order) - F.col("_size")
+
+    total = F.sum("_size").over(Window.partitionBy(*by))
+    bands = measured(banded, "_band").withColumns({"_before": size_before(), "value_count": total})
+    bands = bands.where(is_wanted)
+    if counts.count() > MAX_SORTED_VALUES:
+        with Workspace(counts.sparkSession) as workspace:
+            bands = workspace.store(bands)
+            while not bands.where(is_large).isEmpty():
+                part = F.floor((F.col(value) - low) / (high - low) * PARTS_PER_CUT)
+                values = values_in(bands.where(is_large)).withColumn("_part", part)
+                finer = measured(values, "_band", "_before", "value_count", "_part")
+                finer = finer.withColumn("_before", before + size_before("_before")).drop("_part")
+                all_bands = bands.where(~is_large).unionByName(finer.where(is_wanted))
+                bands = workspace.store(all_bands, replacing=bands)
+            workspace.keep(bands)
+
+    in_band = Window.partitionBy(*by, "_before").orderBy(value)
+    ranked = values_in(bands).withColumn("_last_rank", before + F.sum("rows").over(in_band))
     return ranked.groupBy(*by).agg(
         F.max("value_count").alias("value_count"),
         *(

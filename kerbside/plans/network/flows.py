@@ -11,7 +11,7 @@ from kerbside.operators.graph.pagerank import pagerank
 from kerbside.operators.graph.paths import shortest_paths
 from kerbside.operators.graph.propagation import endpoints
 from kerbside.operators.ordered import exact_quantiles, value_counts
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, staged
 from kerbside.trips import DROPOFF_ID, PICKUP_ID, duration_seconds
 
 
@@ -30,8 +30,9 @@ def fastest_connections(valid: DataFrame) -> DataFrame:
     legs = valid.select(*_ends(), duration_seconds().alias("time"))
     legs = legs.where((F.col("src") != F.col("dst")) & (F.col("time") > 0))
     ends = ["src", "dst"]
-    medians = exact_quantiles(value_counts(legs, ends, "time"), ends, "time", {"cost": 50})
-    return shortest_paths(medians).withColumnsRenamed(
+    with staged(value_counts(legs, ends, "time")) as times:
+        paths = shortest_paths(exact_quantiles(times, ends, "time", {"cost": 50}))
+    return paths.withColumnsRenamed(
         {"src": "origin_id", "dst": "destination_id", "cost": "seconds", "direct": "direct_seconds"}
     )
 

@@ -13,7 +13,7 @@ from kerbside.functions.predicates import is_finite
 from kerbside.operators.cleaning import distinct_records, is_valid
 from kerbside.operators.joins import join_lookup
 from kerbside.operators.ordered import exact_quantiles, value_counts
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, staged
 from kerbside.trips import (
     CHARGES,
     DISTANCE,
@@ -58,9 +58,9 @@ def fare_outliers(raw: DataFrame, factor: float = 4) -> DataFrame:
     The medians need the distinct trips. The search for outliers doesn't: it scans the raw rows and
     removes repeats among the few that it finds, which saves a second shuffle of all trips.
     """
-    fares = value_counts(valid_trips(raw), ROUTE, FARE)
-    medians = exact_quantiles(fares, ROUTE, FARE, {"route_median": 50})
-    medians = checkpoint(medians.withColumnRenamed("value_count", "route_trips"))
+    with staged(value_counts(valid_trips(raw), ROUTE, FARE)) as fares:
+        medians = exact_quantiles(fares, ROUTE, FARE, {"route_median": 50})
+        medians = checkpoint(medians.withColumnRenamed("value_count", "route_trips"))
 
     fare, median = F.col(FARE), F.col("route_median")
     direction = F.when(fare > median * factor, "high").when(fare < median / factor, "low")

@@ -9,6 +9,7 @@ from kerbside.functions.numbers import strict_cast
 from kerbside.operators.joins import join_lookup
 from kerbside.operators.ordered import ranked
 from kerbside.sources.frames import union_labelled
+from kerbside.sources.scratch import checkpoint
 from kerbside.trips import FARE, PAYMENT, PICKUP_ID, TIP, pickup_hour
 from kerbside.zones import BOROUGH, ZONE, ZONE_LABELS, label_pickups, labels_for
 
@@ -27,17 +28,12 @@ def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def trips_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """``trip_count`` by the names of the pickup zone, so ids that share both names merge."""
-    return (
-        label_pickups(trips.groupBy(PICKUP_ID).count(), zones, ZONE, BOROUGH)
-        .groupBy(ZONE, BOROUGH)
-        .agg(F.sum("count").alias("trip_count"))
-    )
+    return _by_name(trips.groupBy(PICKUP_ID).agg(F.count("*").alias("trip_count")), zones)
 
 
 def rank_zones(trips: DataFrame, zones: DataFrame, limit: int | None = None) -> DataFrame:
     """Pickup zones from the busiest down. Ties go by name, so the order is the same every time."""
-    order = F.desc("trip_count"), F.asc_nulls_first(ZONE), F.asc_nulls_first(BOROUGH)
-    return ranked(trips_by_zone(trips, zones), *order, limit=limit)
+    return _busiest_first(trips_by_zone(trips, zones), limit)
 
 
 def fares_by_hour(trips: DataFrame) -> DataFrame:
@@ -55,11 +51,28 @@ def tips_by_payment(trips: DataFrame) -> DataFrame:
 
 
 def headline_reports(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The shown rows of all three reports as one table, keyed by ``report`` and ``position``."""
-    hours = fares_by_hour(trips).withColumnsRenamed({"hour": "code", "avg_fare": "average"})
-    tips = tips_by_payment(trips).withColumnsRenamed({PAYMENT: "code", "avg_tip": "average"})
+    """The shown rows of all three reports as one table, keyed by ``report`` and ``position``.
+
+    The trips are read once, into sums for each pickup id, each hour and each payment type.
+    """
+    keys = [PICKUP_ID, "hour", PAYMENT]
+    sums = checkpoint(
+        trips.select(
+            PICKUP_ID, pickup_hour(), strict_cast(PAYMENT, "int").alias(PAYMENT), FARE, TIP
+        )
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(
+            F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("by"),
+            F.count("*").alias("trip_count"),
+            F.avg(FARE).alias(FARE),
+            F.avg(TIP).alias(TIP),
+        )
+    )
+    ids, hours, tips = (sums.where(F.col("by") == key) for key in keys)
+    hours = hours.selectExpr("hour AS code", "trip_count", f"{FARE} AS average")
+    tips = tips.selectExpr(f"{PAYMENT} AS code", "trip_count", f"{TIP} AS average")
     reports = {
-        "zones": rank_zones(trips, zones, limit=SHOWN_ZONES),
+        "zones": _busiest_first(_by_name(ids.select(PICKUP_ID, "trip_count"), zones), SHOWN_ZONES),
         "hours": ranked(hours, F.asc("code"), limit=SHOWN_HOURS),
         "tips": ranked(tips, F.asc_nulls_first("code"), limit=SHOWN_PAYMENT_TYPES),
     }
@@ -82,3 +95,16 @@ def separate_reports(reports: DataFrame) -> dict[str, DataFrame]:
         .withColumnsRenamed(columns)
         for name, columns in headings.items()
     }
+
+
+def _by_name(by_id: DataFrame, zones: DataFrame) -> DataFrame:
+    return (
+        label_pickups(by_id, zones, ZONE, BOROUGH)
+        .groupBy(ZONE, BOROUGH)
+        .agg(F.sum("trip_count").alias("trip_count"))
+    )
+
+
+def _busiest_first(by_name: DataFrame, limit: int | None) -> DataFrame:
+    order = F.desc("trip_count"), F.asc_nulls_first(ZONE), F.asc_nulls_first(BOROUGH)
+    return ranked(by_name, *order, limit=limit)

@@ -9,6 +9,7 @@ from kerbside.functions.numbers import whole_total
 from kerbside.functions.predicates import is_finite
 from kerbside.operators.joins import join_lookup, join_null_safe
 from kerbside.operators.ordered import exact_quantiles, value_counts
+from kerbside.sources.scratch import checkpoint
 from kerbside.trips import (
     DISTANCE,
     DROPOFF_ID,
@@ -30,17 +31,13 @@ def origin_destination_matrix(valid: DataFrame) -> DataFrame:
     """
     seconds = duration_seconds()
     timed = valid.select(*ROUTE, FARE, F.when(seconds > 0, seconds).alias("seconds"))
-    volumes = timed.groupBy(*ROUTE).agg(
-        F.count("*").alias("trip_count"),
-        F.avg(FARE).alias("avg_fare"),
-        F.count("seconds").alias("timed_trips"),
-    )
-    times = exact_quantiles(
-        value_counts(timed, ROUTE, "seconds"),
-        ROUTE,
-        "seconds",
-        {"median_seconds": 50, "p90_seconds": 90},
+    counts = checkpoint(value_counts(timed, ROUTE, "seconds", F.sum(FARE).alias("fares")))
+    volumes = counts.groupBy(*ROUTE).agg(
+        whole_total("rows").alias("trip_count"),
+        (F.sum("fares") / F.sum("rows")).alias("avg_fare"),
+        whole_total("rows", where=F.isnotnull("seconds")).alias("timed_trips"),
     )
+    times = exact_quantiles(counts, ROUTE, "seconds", {"median_seconds": 50, "p90_seconds": 90})
     return join_null_safe(volumes, times.drop("value_count"), ROUTE, "left")
 
 
@@ -84,7 +81,7 @@ def speeds_between_boroughs(valid: DataFrame, zones: DataFrame) -> DataFrame:
         speeds = join_lookup(speeds, labels_for(zones, key, F.col(BOROUGH).alias(name)), key)
 
     groups = ["pickup_borough", "dropoff_borough", "hour"]
-    counts = value_counts(speeds, groups, "mph")
+    counts = checkpoint(value_counts(speeds, groups, "mph"))
     medians = exact_quantiles(counts, groups, "mph", {"median_mph": 50})
     implausible = counts.groupBy(*groups).agg(
         whole_total("rows", where=F.col("mph") > PLAUSIBLE_MPH).alias("implausible_trips")

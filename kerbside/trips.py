@@ -17,7 +17,7 @@ from kerbside.operators.cleaning import (
     valid_records,
 )
 from kerbside.operators.gate import QualityGate
-from kerbside.sources.frames import read_table
+from kerbside.sources.frames import distinct_values, read_table
 
 VENDOR = "VendorID"
 PICKUP = "tpep_pickup_datetime"
@@ -116,9 +116,14 @@ def record_by_time(raw: DataFrame) -> list[str]:
 
 
 def first_published(raw: DataFrame) -> DataFrame:
-    """One copy of each record, with the earliest ``source_month`` that holds it."""
-    records = raw.groupBy(*record_by_time(raw)).agg(F.min(SOURCE_MONTH).alias(SOURCE_MONTH))
-    return records.select(*record_columns(raw, TRIP_RULES), SOURCE_MONTH)
+    """One copy of each record, with the earliest ``source_month`` that holds it.
+
+    The minimum is taken of the month's rank. That of its text would make Spark sort whole trips.
+    """
+    months = F.lit(sorted(distinct_values(raw, SOURCE_MONTH))).cast("array<string>")
+    earliest = F.min(F.array_position(months, F.col(SOURCE_MONTH))).cast("int")
+    records = raw.groupBy(*record_columns(raw, TRIP_RULES))
+    return records.agg(F.element_at(months, earliest).alias(SOURCE_MONTH))
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import hour_start, month_label, on_dates
+from kerbside.operators import ordered
 from kerbside.operators.changes import best_per_key, diff_counts, upsert
 from kerbside.operators.joins import join_lookup, join_null_safe
 from kerbside.operators.ordered import exact_quantiles, ranked, value_counts
@@ -69,7 +70,10 @@ def test_a_null_safe_full_join_keeps_one_key(spark):
     assert set(bag(joined)) == {(None, "a", "c"), (1, "b", None), (2, None, "d")}
 
 
-def test_quantiles_are_exact_for_any_values(spark):
+@pytest.mark.parametrize("largest_sort", [ordered.MAX_SORTED_VALUES, 3])
+def test_quantiles_are_exact_for_any_values(spark, monkeypatch, largest_sort):
+    monkeypatch.setattr(ordered, "MAX_SORTED_VALUES", largest_sort)
+    monkeypatch.setattr(ordered, "PARTS_PER_CUT", 16)
     draw = random.Random(2)
     groups = {
         "one": [3.5],
@@ -90,6 +94,16 @@ def test_quantiles_are_exact_for_any_values(spark):
         assert found[name] == (name, len(group), *(sorted(group)[rank - 1] for rank in ranks))
 
 
+def test_no_task_sorts_a_crowded_band(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_SORTED_VALUES", 50)
+    table = spark.range(20_000).selectExpr("'all' AS name", "1 + id * 1e-12 AS value")
+    median = exact_quantiles(value_counts(table, ["name"], "value"), ["name"], "value", {"p": 50})
+    assert median.first() == ("all", 20_000, 1 + 9999 * 1e-12)
+    stored = (spark.read.parquet(name) for name in median.inputFiles())
+    sorted_bands = [row for part in stored if "_values" in part.columns for row in part.collect()]
+    assert 0 < sum(band["_values"] for band in sorted_bands) <= 50
+
+
 def test_ranking_with_a_limit_keeps_the_best(spark):
     top = ranked(spark.range(100), F.desc("id"), limit=3)
     assert sorted(top.collect()) == [(1, 99), (2, 98), (3, 97)]

@@ -12,9 +12,12 @@ from kerbside.operators.cleaning import split_populations, tally_records
 from kerbside.plans.ingest import queries as ingest
 from kerbside.plans.quality import queries as quality
 from kerbside.plans.reports import queries as reports
+from kerbside.plans.reports import routes
+from kerbside.plans.reports.headline import headline_reports
 from kerbside.sources.frames import persisted
+from kerbside.sources.scratch import checkpoint
 from kerbside.trips import PICKUP, TRIP_RULES, read_trips, read_valid_trips
-from tests.builders import NOON
+from tests.builders import NOON, zones
 from tests.plans import final_plan
 
 
@@ -56,8 +59,15 @@ def whole_row_shuffles(plan: str) -> int:
     ],
     ids=lambda query: query.__name__,
 )
-def test_trips_are_read_once_and_shuffled_whole_once(verbose, tiny_dir, query):
-    plan = final_plan(query(verbose, tiny_dir))
+def test_trips_are_read_once_and_shuffled_whole_once(verbose, tiny_dir, monkeypatch, query):
+    stored_steps = []
+
+    def recorded(rows):
+        stored_steps.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(routes, "checkpoint", recorded)
+    plan = final_plan(query(verbose, tiny_dir)) + "".join(stored_steps)
     assert len(trip_scans(plan)) == 1
     assert whole_row_shuffles(plan) == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
@@ -107,3 +117,16 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, tiny_dir):
     copies = one_trip.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("n")
     plan = final_plan(tally_records(copies.repartition(4), TRIP_RULES))
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_count", plan)
+
+
+def test_the_ledger_hashes_whole_trips_and_does_not_sort_them(verbose, tiny_dir):
+    plan = final_plan(ingest.row_ledger(verbose, tiny_dir))
+    assert not re.search("SortAggregate.*total_amount", plan)
+
+
+def test_the_three_reports_read_the_trips_once(verbose, tiny_dir):
+    reads = verbose.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    raw = read_trips(verbose, tiny_dir)
+    headline_reports(raw.where(counted()), zones(verbose)).collect()
+    assert reads.value == raw.count()
