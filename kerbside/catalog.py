@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.plans.estimates import sketches
 from kerbside.plans.models import anomalies
 from kerbside.plans.network import flows
-from kerbside.plans.reports import demand, fleet, headline, revenue, routes
+from kerbside.plans.reports import demand, fleet, headline, revenue, routes, sharing
 from kerbside.plans.warehouse import gold
 
 QUERY_PACKAGES = (
@@ -33,6 +33,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "trips_with_pickup_zone": headline.with_pickup_zone,
     "tip_rate_bands": revenue.tip_bands,
     "airfield_traffic": revenue.airfield_flows,
+    "fare_change_bridge": revenue.fare_bridge,
+    "shared_ride_potential": sharing.ride_sharing,
     "route_matrix": routes.origin_destination_matrix,
     "top_routes_per_borough": routes.busiest_routes,
     "speed_by_borough_hour": routes.speeds_between_boroughs,

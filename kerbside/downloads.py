@@ -33,12 +33,15 @@ class Download:
         return (F.col(SOURCE_MONTH) == self.month) & same_time
 
 
+def fetch_time(fetched_at: dt.datetime | None) -> Column:
+    return wall_clock(fetched_at) if fetched_at else F.lit(None).cast("timestamp_ntz")
+
+
 def with_fetched_at(rows: DataFrame, fetched_at: dt.datetime | None = None) -> DataFrame:
     """Give rows the ``fetched_at`` column unless they have it; null marks the first files."""
     if FETCHED_AT in rows.columns:
         return rows
-    value = wall_clock(fetched_at) if fetched_at else F.lit(None).cast("timestamp_ntz")
-    return rows.withColumn(FETCHED_AT, value)
+    return rows.withColumn(FETCHED_AT, fetch_time(fetched_at))
 
 
 def list_downloads(rows: DataFrame) -> list[Download]:

@@ -99,3 +99,9 @@ def on_dates(time: str, dates: Iterable[dt.date]) -> Column:
         return f"({ends[middle]} AND {before} OR {starts[middle + 1]} AND {after})"
 
     return F.expr(f"{starts[0]} AND {ends[-1]} AND {in_no_gap(0, len(runs) - 1)}")
+
+
+def epoch_micros(time: str) -> Column:
+    """A wall-clock time as whole microseconds since the start of 1970 on the same clock."""
+    since = (F.col(time) - wall_clock(dt.date(1970, 1, 1))).cast("interval second")
+    return (since.cast("decimal(20,6)") * 10**6).cast("bigint")

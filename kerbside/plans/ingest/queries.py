@@ -18,7 +18,7 @@ from kerbside.operators.cleaning import (
     tally_records,
 )
 from kerbside.operators.gate import GateFailure
-from kerbside.plans.ingest import cleaning_job, landing
+from kerbside.plans.ingest import cleaning_job, landing, recovery
 from kerbside.plans.ingest.backfill import backfill, backfill_status
 from kerbside.plans.ingest.inspection import inspect_tier
 from kerbside.plans.ingest.ledger import clean_leniently, monthly_ledger
@@ -38,6 +38,7 @@ from kerbside.trips import (
     SOURCE_MONTH,
     TARIFF,
     TRIP_GATE,
+    TRIP_KEY,
     TRIP_RULES,
     VALID,
     read_trips,
@@ -181,7 +182,7 @@ def land_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reloads = read_table(spark, data_dir, "trip_reloads")
     for download in list_downloads(reloads):
-        landing.land_month(tier, reloads.where(download.holds_row()), download.month)
+        landing.land_files(tier, [reloads.where(download.holds_row())])
     lookups = read_table(spark, data_dir, "zone_reloads")
     newest = lookups.agg(F.max(FETCHED_AT)).first()[0]
     if newest:
@@ -236,6 +237,15 @@ def read_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.withColumn("location_key", parsed_zone_key())
 
 
+def recover_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of incomplete trips from similar valid ones, and list the trips won back."""
+    run = RunStore(spark, scratch_dir(spark, "recovery"), recovery.JOB).run(MAIN)
+    recovery.recover_trips(read_trips(spark, data_dir), run)
+    return run.read(recovery.RECOVERED).select(
+        *TRIP_KEY, *recovery.MEASURES, "filled_columns", "basis", "peer_count"
+    )
+
+
 def _new_run_store(spark: SparkSession) -> RunStore:
     return RunStore(spark, scratch_dir(spark, "runs"), cleaning_job.JOB)
 

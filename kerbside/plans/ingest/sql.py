@@ -3,6 +3,7 @@
 from kerbside.plans.shared_sql import (
     CLEANED,
     CURRENT,
+    HAS_KEY,
     HAS_NAN,
     HAS_NULL,
     INT_CODES,
@@ -10,6 +11,7 @@ from kerbside.plans.shared_sql import (
     IS_REVERSED,
     PICKUP_HOUR,
     RECORD,
+    TRIP_KEY,
     ZONE_KEY,
     cleaned,
     populations,
@@ -227,3 +229,39 @@ named AS (
         fields[4] AS service_zone
     FROM split)
 SELECT *, {ZONE_KEY} AS location_key FROM named"""
+
+
+def _median(name: str) -> str:
+    return f"list({name} ORDER BY {name})[(count(*) + 1) // 2] AS {name}"
+
+
+def _is_gap(name: str) -> str:
+    return f"(gappy.{name} IS NULL OR isnan(gappy.{name}::DOUBLE))"
+
+
+_MEASURES = ("passenger_count", "trip_distance", "fare_amount")
+_FILLED = ", ".join(f"if({_is_gap(n)}, peers.{n}, gappy.{n}) AS {n}" for n in _MEASURES)
+_GAPS = ", ".join(f"if({_is_gap(name)}, '{name}', NULL)" for name in _MEASURES)
+
+RECOVERED_TRIPS = f"""
+WITH {cleaned()},
+    gappy AS (
+        SELECT *, row_number() OVER () AS number
+        FROM (SELECT DISTINCT {RECORD} FROM trips WHERE {HAS_KEY} AND NOT {IS_COMPLETE}) own
+        WHERE NOT coalesce(fare_amount < 0 OR total_amount < 0, false) AND NOT EXISTS (
+            FROM valid WHERE valid.VendorID IS NOT DISTINCT FROM own.VendorID
+                AND valid.tpep_pickup_datetime = own.tpep_pickup_datetime
+                AND valid.tpep_dropoff_datetime = own.tpep_dropoff_datetime
+                AND valid.PULocationID = own.PULocationID
+                AND valid.DOLocationID = own.DOLocationID)),
+    peers AS (
+        SELECT PULocationID AS origin, DOLocationID AS destination,
+            grouping(PULocationID) + grouping(DOLocationID) AS width, count(*) AS peer_count,
+            {", ".join(map(_median, _MEASURES))}
+        FROM valid GROUP BY ROLLUP (PULocationID, DOLocationID) HAVING count(*) > 0)
+SELECT {TRIP_KEY}, {_FILLED},
+    list_filter([{_GAPS}], lambda name: name IS NOT NULL) AS filled_columns,
+    ['route', 'zone', 'all'][width + 1] AS basis, peer_count
+FROM gappy JOIN peers
+    ON (width = 2 OR origin = PULocationID) AND (width > 0 OR destination = DOLocationID)
+QUALIFY width = min(width) OVER (PARTITION BY number)"""

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.reports import demand, fleet, headline, revenue, routes
+from kerbside.operators.cleaning import is_valid
+from kerbside.plans.reports import demand, fleet, headline, revenue, routes, sharing
 from kerbside.sources.frames import read_table
-from kerbside.trips import FARE, PAYMENT, TRIP_KEY, complete_trips, read_trips, read_valid_trips
+from kerbside.trips import (
+    FARE,
+    PAYMENT,
+    TRIP_KEY,
+    TRIP_RULES,
+    complete_trips,
+    read_trips,
+    read_valid_trips,
+)
 
 
 def busiest_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +112,16 @@ def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.waits_for_next_pickup(read_valid_trips(spark, data_dir))
 
 
+def fare_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each borough's monthly change in fares is due to volume, routes and prices."""
+    return revenue.fare_bridge(*_trips_and_zones(spark, data_dir))
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journeys that each route would save if small parties leaving together shared a cab."""
+    raw = read_trips(spark, data_dir)
+    return sharing.ride_sharing(raw.where(is_valid(raw, TRIP_RULES)))
+
+
 def _trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_valid_trips(spark, data_dir), read_table(spark, data_dir, "zones")

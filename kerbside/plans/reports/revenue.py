@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import cents, total, whole_quotient, whole_total
+from kerbside.functions.predicates import is_finite
 from kerbside.functions.times import month_label, month_start
 from kerbside.sources.frames import union_all
+from kerbside.sources.scratch import checkpoint
 from kerbside.trips import (
     DROPOFF_ID,
     FARE,
@@ -110,3 +112,41 @@ def airfield_flows(valid: DataFrame, zones: DataFrame) -> DataFrame:
             F.sum("tolls").alias("tolls_total"),
         )
     )
+
+
+def fare_bridge(valid: DataFrame, zones: DataFrame) -> DataFrame:
+    """Lead from each borough's fares in one month to those in the next, in three steps.
+
+    ``fare_at_new_volume`` is what this month's number of trips would have paid at last month's
+    mean. ``fare_at_new_mix`` prices each trip at last month's mean for its route, or as it is if
+    the route had no trips then. What remains to ``fare_total`` is a change in prices, which
+    ``price_index`` gives as a ratio over the ``matched_trips``. Only finite fares count. The trips
+    are reduced to one row for each route and month before anything is joined.
+    """
+    routes = checkpoint(
+        valid.where(is_finite(FARE))
+        .groupBy(month_start(PICKUP).alias("month"), *ROUTE)
+        .agg(F.count("*").alias("trips"), F.sum(FARE).alias("fares"))
+    )
+    previous = routes.selectExpr(
+        "add_months(month, 1) AS month", *ROUTE, "trips AS old_trips", "fares AS old_fares"
+    )
+    both = label_pickups(routes.join(previous, ["month", *ROUTE], "full"), zones, BOROUGH)
+    at_old_price = F.col("trips") * (F.col("old_fares") / F.col("old_trips"))
+    is_matched = at_old_price.isNotNull()
+    return (
+        both.groupBy(BOROUGH, month_label("month").alias("pickup_month"))
+        .agg(
+            F.sum("old_trips").alias("previous_trips"),
+            F.sum("trips").alias("trip_count"),
+            whole_total("trips", where=is_matched).alias("matched_trips"),
+            F.sum("old_fares").alias("previous_fare"),
+            (F.sum("old_fares") * F.sum("trips") / F.sum("old_trips")).alias("fare_at_new_volume"),
+            F.sum(F.coalesce(at_old_price, "fares")).alias("fare_at_new_mix"),
+            F.sum("fares").alias("fare_total"),
+            F.try_divide(F.sum(F.when(is_matched, F.col("fares"))), F.sum(at_old_price)).alias(
+                "price_index"
+            ),
+        )
+        .dropna(subset=["previous_trips", "trip_count"])
+    )

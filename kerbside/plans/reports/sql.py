@@ -225,3 +225,50 @@ SELECT DOLocationID, hour, count(*) AS dropoffs, count(*) FILTER (WHERE wait <=
     avg(wait) FILTER (WHERE wait <= 3600) AS avg_wait_seconds,
     max(wait) FILTER (WHERE wait <= 3600) AS max_wait_seconds
 FROM waits GROUP BY ALL"""
+
+FARE_BRIDGE = f"""
+WITH {LABELLED},
+    dated AS (
+        SELECT Borough, date_trunc('month', tpep_pickup_datetime) AS month, PULocationID AS origin,
+            DOLocationID AS destination, fare_amount AS fare
+        FROM labelled WHERE isfinite(fare_amount)),
+    prices AS (
+        SELECT month + INTERVAL 1 MONTH AS month, origin, destination, avg(fare) AS old_price
+        FROM dated GROUP BY ALL),
+    months AS (
+        SELECT Borough, month, count(*) AS trips, count(old_price) AS matched, sum(fare) AS fares,
+            sum(coalesce(old_price, fare)) AS mixed,
+            sum(fare) FILTER (WHERE old_price IS NOT NULL) / nullif(sum(old_price), 0) AS ratio
+        FROM dated LEFT JOIN prices USING (month, origin, destination) GROUP BY ALL)
+SELECT later.Borough, strftime(later.month, '%Y-%m') AS pickup_month,
+    earlier.trips AS previous_trips, later.trips AS trip_count, later.matched AS matched_trips,
+    earlier.fares AS previous_fare,
+    earlier.fares * later.trips / earlier.trips AS fare_at_new_volume,
+    later.mixed AS fare_at_new_mix, later.fares AS fare_total, later.ratio AS price_index
+FROM months later JOIN months earlier ON later.Borough IS NOT DISTINCT FROM earlier.Borough
+    AND later.month = earlier.month + INTERVAL 1 MONTH"""
+
+RIDE_SHARING = f"""
+WITH {CLEANED},
+    rides AS (
+        SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS pickup, row_number() OVER (
+            PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime) AS number
+        FROM (SELECT DISTINCT {TRIP_KEY} FROM valid WHERE passenger_count IN (1, 2))),
+    paired AS (
+        SELECT *, (
+            SELECT count(*) FROM rides other
+            WHERE other.PULocationID = own.PULocationID AND other.DOLocationID = own.DOLocationID
+                AND other.number < own.number AND other.pickup >= own.pickup - INTERVAL 5 MINUTE
+            ) AS pairs
+        FROM rides own),
+    chains AS (
+        SELECT PULocationID, DOLocationID, chain, count(*) AS size, sum(pairs) AS pairs
+        FROM (
+            SELECT *, sum((pairs = 0)::INT) OVER (
+                PARTITION BY PULocationID, DOLocationID ORDER BY number) AS chain
+            FROM paired)
+        GROUP BY ALL)
+SELECT PULocationID, DOLocationID, sum(size)::BIGINT AS ride_count,
+    sum(pairs)::BIGINT AS candidate_pairs, sum(if(size > 1, size, 0))::BIGINT AS shareable_rides,
+    sum(size // 2)::BIGINT AS journeys_saved
+FROM chains GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.downloads import current_rows, with_fetched_at
 from kerbside.plans.warehouse import compaction, gold, medallion, silver, star, zone_dimension
 from kerbside.plans.warehouse.bronze import BronzeTrips
+from kerbside.plans.warehouse.loads import Warehouse
 from kerbside.sources.frames import read_table
 from kerbside.sources.runs import RunStore
 from kerbside.sources.scratch import checkpoint, scratch_dir
@@ -112,6 +113,17 @@ def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.read_star(run)
 
 
+def warehouse_scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and load every download in turn, offer them all again, and return the stored log."""
+    first_files = with_fetched_at(read_trips(spark, data_dir))
+    downloads = first_files.unionByName(read_table(spark, data_dir, "trip_reloads"))
+    zones = read_table(spark, data_dir, "zones")
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"), zones)
+    for _ in range(2):
+        warehouse.load(downloads)
+    return warehouse.log()
+
+
 def _trips_and_reloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_trips(spark, data_dir), read_table(spark, data_dir, "trip_reloads")
 

@@ -155,3 +155,37 @@ SELECT {PICKUP_DATE} AS pickup_date, isodow(tpep_pickup_datetime)::INT AS pickup
 FROM valid
 LEFT JOIN zones here ON PULocationID = here.LocationID
 LEFT JOIN zones there ON DOLocationID = there.LocationID"""
+
+LOAD_LOG = f"""
+WITH offered AS (
+        SELECT *, dense_rank() OVER (ORDER BY fetched_at NULLS FIRST, source_month) AS step
+        FROM (FROM trip_reloads UNION ALL BY NAME FROM trips)),
+    sound AS (
+        SELECT DISTINCT step, {RECORD} FROM offered
+        WHERE {IS_COMPLETE} AND trip_distance >= 0
+            AND tpep_dropoff_datetime >= tpep_pickup_datetime),
+    steps AS (
+        SELECT *, step IN (
+            SELECT step FROM sound GROUP BY step
+            HAVING 20 * count(*) FILTER (WHERE fare_amount < 0) <= count(*)) AS loaded
+        FROM (SELECT DISTINCT step, source_month, fetched_at FROM offered)),
+    in_force AS (
+        SELECT steps.step AS after, max(earlier.step) AS step
+        FROM steps JOIN steps earlier ON earlier.loaded AND earlier.step <= steps.step
+        GROUP BY steps.step, earlier.source_month),
+    facts AS (
+        SELECT DISTINCT after, {RECORD}
+        FROM in_force JOIN sound USING (step) WHERE fare_amount >= 0),
+    before AS (SELECT * REPLACE (after + 1 AS after) FROM facts),
+    added AS (FROM facts EXCEPT FROM before),
+    removed AS (FROM before EXCEPT FROM facts),
+    unknown AS (
+        FROM (SELECT DISTINCT after, unnest([PULocationID, DOLocationID]) AS id FROM facts)
+        WHERE id NOT IN (SELECT LocationID FROM zones))
+SELECT source_month, fetched_at, loaded,
+    (SELECT count(*) FROM added WHERE after = step) AS facts_added,
+    (SELECT count(*) FROM removed WHERE after = step) AS facts_removed,
+    (SELECT count(*) FROM facts WHERE after = step) AS fact_count,
+    (SELECT coalesce(sum(fare_amount), 0) FROM facts WHERE after = step) AS fare_total,
+    (SELECT count(*) FROM unknown WHERE after = step) AS inferred_zones
+FROM steps"""

@@ -7,6 +7,8 @@ which readers see only when its keys have been checked.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from kerbside.functions.times import iso_weekday, month_label, month_start
 from kerbside.operators.joins import join_lookup
 from kerbside.sources.frames import union_all
 from kerbside.sources.runs import Run
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import staged
 from kerbside.sources.tables import ReconciliationError
 from kerbside.trips import DROPOFF, DROPOFF_ID, FARE, PICKUP, PICKUP_ID, ROUTE, TIP
 from kerbside.zones import BOROUGH, ZONE, ZONE_COLUMNS, ZONE_ID, ZONE_LABELS
@@ -32,7 +34,19 @@ _FACT_KEYS = {
 def load_star(valid: DataFrame, zones: DataFrame, run: Run) -> None:
     """Store one fact per trip and the dimensions that they need, and check every key."""
     run.check_writable()
-    facts = valid.withColumns(
+    facts = as_facts(valid)
+    run.write(FACT, facts.hint("rebalance", "pickup_month"), partition_by=["pickup_month"])
+
+    with staged(used_keys(run.read(FACT))) as used:
+        run.write(DIM_DATE, date_dimension(used.where(F.col("dimension") == DIM_DATE)))
+        run.write(DIM_ZONE, zone_dimension(used.where(F.col("dimension") == DIM_ZONE), zones))
+        check_keys(used, {name: run.read(name) for name in _FACT_KEYS})
+    run.finish()
+
+
+def as_facts(valid: DataFrame) -> DataFrame:
+    """The trips with their keys into the dimensions, and the ``pickup_month`` to store them by."""
+    return valid.withColumns(
         {
             "pickup_date_key": F.unix_date(F.to_date(PICKUP)),
             "dropoff_date_key": F.unix_date(F.to_date(DROPOFF)),
@@ -41,13 +55,6 @@ def load_star(valid: DataFrame, zones: DataFrame, run: Run) -> None:
             "pickup_month": month_start(PICKUP),
         }
     ).drop(*ROUTE)
-    run.write(FACT, facts.hint("rebalance", "pickup_month"), partition_by=["pickup_month"])
-
-    used = checkpoint(_used_keys(run.read(FACT)))
-    run.write(DIM_DATE, _date_dimension(used.where(F.col("dimension") == DIM_DATE)))
-    run.write(DIM_ZONE, _zone_dimension(used.where(F.col("dimension") == DIM_ZONE), zones))
-    _check_keys(used, run)
-    run.finish()
 
 
 def read_star(run: Run) -> DataFrame:
@@ -82,7 +89,8 @@ def read_star(run: Run) -> DataFrame:
     )
 
 
-def _used_keys(facts: DataFrame) -> DataFrame:
+def used_keys(facts: DataFrame) -> DataFrame:
+    """Each ``key`` that the facts have, with its ``dimension``."""
     keys = [
         F.struct(F.lit(dimension).alias("dimension"), F.col(name).cast("bigint").alias("key"))
         for dimension, names in _FACT_KEYS.items()
@@ -91,7 +99,7 @@ def _used_keys(facts: DataFrame) -> DataFrame:
     return facts.select(F.inline(F.array(*keys))).distinct()
 
 
-def _date_dimension(used: DataFrame) -> DataFrame:
+def date_dimension(used: DataFrame) -> DataFrame:
     """Every day of each month in use. One wrong clock shouldn't add years of empty calendar."""
     date = F.date_from_unix_date(F.col("key").cast("int"))
     months = used.select(month_start(date).alias("month")).distinct()
@@ -108,7 +116,7 @@ def _date_dimension(used: DataFrame) -> DataFrame:
     )
 
 
-def _zone_dimension(used: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_dimension(used: DataFrame, zones: DataFrame) -> DataFrame:
     """The lookup, and a member without labels for each id that trips use and it lacks."""
     listed = zones.select(*ZONE_COLUMNS, F.lit(False).alias("is_inferred"))
     members = listed.join(used.select(F.col("key").alias(ZONE_ID)), ZONE_ID, "full")
@@ -117,10 +125,10 @@ def _zone_dimension(used: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _check_keys(used: DataFrame, run: Run) -> None:
+def check_keys(used: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
+    """Raise ``ReconciliationError`` unless every key in use finds exactly one member."""
     members = union_all(
-        run.read(dimension).select(F.lit(dimension).alias("dimension"), "key")
-        for dimension in _FACT_KEYS
+        rows.select(F.lit(name).alias("dimension"), "key") for name, rows in dimensions.items()
     )
     found = members.groupBy("dimension", "key").agg(F.count("*").alias("members"))
     broken = (

@@ -146,7 +146,9 @@ class Table:
     def _publish(self, stage_name: str) -> set[str]:
         """Move in whatever is still staged, and return where it went."""
         staged, stored = self._stage(stage_name)._folders(), self._folders()
-        targets = {name: f"{self.path}/{name}" if self.partition_by else self.path for name in staged}
+        targets = {
+            name: f"{self.path}/{name}" if self.partition_by else self.path for name in staged
+        }
         for name, target in targets.items():
             if target in self._own_folders:
                 self._files.discard(target)
