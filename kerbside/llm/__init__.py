@@ -2,7 +2,7 @@
 
 Nothing else in the library imports this package. Operators read the columns that they are told to,
 so other columns can have any name. They return either a report with fixed columns or, where they
-filter, their input's own columns.
+filter, their input's own columns. Ids are integers. An empty table gives an empty result.
 """
 
 from pyspark import cloudpickle

@@ -35,7 +35,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality, and whether its label was held out of training."""
+    """Every document's quality, and whether its label is held out; false for a null id."""
     documents = read_table(spark, sf_dir, "documents")
     return line_quality.score_quality(documents, quality_model(spark, sf_dir)).select(
         "doc_id",
@@ -146,4 +146,4 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
