@@ -38,7 +38,7 @@ class Table:
         self._updates = f"{self.path}.updates"
         self._pending = child(self._updates, "pending")
         self._applied = child(self._updates, "applied")
-        self._own_folders: set[str] = set()
+        self._own_files: dict[str, list[str]] = {}
 
     def exists(self) -> bool:
         return self._files.exists(self._schema_file)
@@ -102,12 +102,15 @@ class Table:
         if self.partition_by:
             self.declare(rows.schema)
         self._files.create(marker, own_name)
-        self._own_folders |= self._publish(own_name)
+        own_leftovers = child(self._updates, f"superseded-{own_name}")
+        for folder in self._publish(own_name, own_leftovers):
+            self._own_files[folder] = self._files.names(folder)
         if name:
             self._files.move(marker, child(self._applied, name))
         else:
             self._files.discard(marker)
         self._files.discard(stage.path)
+        self._files.discard(own_leftovers)
         return self
 
     def update(self, change: Callable[[DataFrame], DataFrame], name: str | None = None) -> Table:
@@ -143,19 +146,17 @@ class Table:
             return {name: f"{self.path}/{name}" for name in self._files.names(self.path)}
         return {"all": self.path} if self._files.exists(self.path) else {}
 
-    def _publish(self, stage_name: str) -> set[str]:
+    def _publish(self, stage_name: str, own_leftovers: str | None = None) -> list[str]:
         """Move in whatever is still staged, and return where it went."""
         staged, stored = self._stage(stage_name)._folders(), self._folders()
-        targets = {
-            name: f"{self.path}/{name}" if self.partition_by else self.path for name in staged
-        }
-        for name, target in targets.items():
-            if target in self._own_folders:
-                self._files.discard(target)
-            elif name in stored:
-                self._files.move(target, f"{self._updates}/replaced/{stage_name}/{name}")
-            self._files.move(staged[name], target)
-        return set(targets.values())
+        replaced, targets = child(self._updates, "replaced", stage_name), []
+        for name, folder in staged.items():
+            targets.append(target := f"{self.path}/{name}" if self.partition_by else self.path)
+            if name in stored:
+                is_own = own_leftovers and self._own_files.get(target) == self._files.names(target)
+                self._files.move(target, f"{own_leftovers if is_own else replaced}/{name}")
+            self._files.move(folder, target)
+        return targets
 
     def _read_folders(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         markers = (child(self._pending, name) for name in self._files.names(self._pending))
