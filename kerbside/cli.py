@@ -81,6 +81,8 @@ def _parser() -> ArgumentParser:
     add(commands.silver, tiered)
     add(commands.medallion, as_run)
     add(commands.star, as_run)
+    add(commands.load, tiered)
+    add(commands.recover, as_run)
     add(commands.compact, tiered)
     add(commands.zones, tiered).add_argument("lookup", help="the downloaded CSV file")
 

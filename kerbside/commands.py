@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.catalog import available_queries, run_report
 from kerbside.downloads import with_fetched_at
-from kerbside.plans.ingest import cleaning_job, landing, sample_tier
+from kerbside.plans.ingest import cleaning_job, landing, recovery, sample_tier
 from kerbside.plans.ingest.backfill import backfill as backfill_months
 from kerbside.plans.ingest.backfill import backfill_status
 from kerbside.plans.ingest.inspection import inspect_tier
@@ -20,6 +20,7 @@ from kerbside.plans.warehouse import compaction, zone_dimension
 from kerbside.plans.warehouse import medallion as medallion_job
 from kerbside.plans.warehouse import star as star_job
 from kerbside.plans.warehouse.bronze import BronzeTrips
+from kerbside.plans.warehouse.loads import Warehouse
 from kerbside.plans.warehouse.silver import build_silver
 from kerbside.sources.files import child
 from kerbside.sources.runs import Run, RunStore, new_run_id
@@ -31,13 +32,13 @@ from kerbside.streaming.job import read_inbox
 from kerbside.streaming.refunds import RefundMatching
 from kerbside.streaming.sessions import ZoneSessions
 from kerbside.streaming.totals import RefundRateAlerts, RunningReports, ZoneHourCounts
-from kerbside.trips import SOURCE_MONTH, VALID, valid_trips
+from kerbside.trips import FETCHED_AT, SOURCE_MONTH, VALID, valid_trips
 from kerbside.zones import ZONE_COLUMNS, cast_zone_key
 
 OUTPUT_FOLDER = "output"
 SHOWN_ROWS = 100
 
-RUN_JOBS = (cleaning_job.JOB, medallion_job.JOB, star_job.JOB)
+RUN_JOBS = (cleaning_job.JOB, recovery.JOB, medallion_job.JOB, star_job.JOB)
 STREAM_JOBS = {
     "bronze": BronzeIngest,
     "clean": CleanSplit,
@@ -139,6 +140,23 @@ def star(spark: SparkSession, args: Namespace) -> None:
     print(f"Stored in {run.path}")
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Check the newly landed downloads and load them into the standing star schema."""
+    root = _output(args, "warehouse", args.tier)
+    warehouse = Warehouse(spark, root, _lookup(spark, args))
+    warehouse.load(with_fetched_at(_tier(args).read_trips(spark)))
+    _show(warehouse.log().orderBy(F.desc(FETCHED_AT), SOURCE_MONTH))
+    print(f"Stored in {root}")
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Fill the gaps of incomplete trips from similar valid ones, as one run."""
+    run = _run(spark, args, recovery.JOB)
+    recovery.recover_trips(_tier(args).read_trips(spark), run)
+    _show(run.read(recovery.RECOVERED).groupBy("filled_columns", "basis").count())
+    print(f"Stored in {run.path}")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a tier's raw trips as a table with a folder for each pickup date."""
     path = _output(args, "by_date", args.tier)

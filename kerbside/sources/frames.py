@@ -1,9 +1,8 @@
-"""Small helpers for making, combining and caching DataFrames."""
+"""Small helpers for making and combining DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -54,16 +53,3 @@ def distinct_values(rows: DataFrame, name: str) -> list:
     whose number of values grows with the rows.
     """
     return [row[0] for row in rows.select(name).distinct().collect()]
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for several actions, and release them even if one of those fails.
-
-    The cache spills to disk and keeps its lineage, so a lost executor only costs recomputation.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -52,6 +52,8 @@ def test_the_full_tier_fails_the_gate_unless_invalid_trips_are_excluded(spark, r
         ("medallion", "gold_zones"),
         ("star", "output/star/input_main"),
         ("silver", "output/silver/input_main"),
+        ("load", "facts_added"),
+        ("recover", "output/recovery/input_main"),
         ("compact", "2026-01-15"),
     ],
 )

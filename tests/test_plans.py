@@ -14,8 +14,7 @@ from kerbside.plans.quality import queries as quality
 from kerbside.plans.reports import queries as reports
 from kerbside.plans.reports import routes
 from kerbside.plans.reports.headline import headline_reports
-from kerbside.sources.frames import persisted
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, staged
 from kerbside.trips import PICKUP, TRIP_RULES, read_trips, read_valid_trips
 from tests.builders import NOON, zones
 from tests.plans import final_plan
@@ -101,15 +100,15 @@ def test_checks_of_raw_rows_read_only_their_columns(verbose, tiny_dir, query, co
     assert scan.split("ReadSchema")[1].count(":") - 1 == columns
 
 
-def test_the_populations_come_from_the_cached_tally_and_one_filtered_scan(verbose, tiny_dir):
+def test_the_populations_come_from_the_staged_tally_and_one_filtered_scan(verbose, tiny_dir):
     raw = read_trips(verbose, tiny_dir)
-    with persisted(tally_records(raw, TRIP_RULES)) as tally:
+    with staged(tally_records(raw, TRIP_RULES)) as tally:
         populations = split_populations(raw, tally, TRIP_RULES)
         plans = {name: final_plan(rows) for name, rows in populations.items()}
     assert "Exchange" not in plans["null_dropped"]
     assert "IsNull(fare_amount)" in trip_scans(plans["null_dropped"])[0]
     for name in ("trips_valid", "negative_fares"):
-        assert "Exchange" not in plans[name].split("InMemoryTableScan")[0]
+        assert "Exchange" not in plans[name] and not trip_scans(plans[name])
 
 
 def test_copies_are_thinned_out_before_the_shuffle(spark, tiny_dir):
