@@ -23,7 +23,10 @@ def spam(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     good = [(n, "\n".join(prose(n * 9 + k, 1 + k) for k in range(4))) for n in range(60)]
-    bad = [(n, f"{prose(n, 1)}\n{spam(n)}\n{spam(-n)}\n{prose(n, n % 2)}") for n in range(60, 90)]
+    bad = [
+        (n, "\n".join([prose(1000 + n, 1), spam(n), spam(n + 99), prose(2000 + n, n % 2)]))
+        for n in range(60, 90)
+    ]
     labels = [(n, int(n < 60)) for n in range(90)] + [(None, 1), (5, None), (61, 1), (901, 1)]
     table = documents(spark, good + bad + odd_rows())
     return train_quality_model(table, small_frame(spark, labels, LABELS))
