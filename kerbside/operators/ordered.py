@@ -32,23 +32,46 @@ def exact_quantiles(
     and a group without others gives no row. The result has ``by``, ``value_count`` and a column for
     each entry of ``percents``.
 
-    Spark's own ``percentile`` holds all of a group's values in one task's memory. Here the values
-    fall into narrow bands on a logarithmic scale. The bands' totals tell which band holds a rank.
-    That band is cut finer for as long as it is large, and only its distinct values are sorted.
+    Spark's own ``percentile`` holds all of a group's values in one task's memory. Here no task
+    sorts more than ``MAX_SORTED_VALUES`` of a group: a larger histogram is first narrowed down to
+    the bands of values that hold the ranks.
     """
-    banded = counts.where(F.isnotnull(value)).select(
-        *by, value, "rows", _log_band(value).alias("_band")
-    )
+    values = counts.where(F.isnotnull(value)).select(*by, value, "rows")
     ranks = {
         name: whole_quotient(F.col("value_count") * percent + 99, 100)
         for name, percent in percents.items()
     }
+    if counts.count() > MAX_SORTED_VALUES:
+        values = _in_wanted_bands(values, by, value, list(ranks.values()))
+        before, in_order = F.col("_before"), Window.partitionBy(*by, "_before").orderBy(value)
+    else:
+        values = values.withColumn("value_count", F.sum("rows").over(Window.partitionBy(*by)))
+        before, in_order = F.lit(0), Window.partitionBy(*by).orderBy(value)
+    ranked = values.withColumn("_last_rank", before + F.sum("rows").over(in_order))
+    return ranked.groupBy(*by).agg(
+        F.max("value_count").alias("value_count"),
+        *(
+            F.min(F.when(F.col("_last_rank") >= rank, F.col(value))).alias(name)
+            for name, rank in ranks.items()
+        ),
+    )
+
+
+def _in_wanted_bands(
+    values: DataFrame, by: Sequence[str], value: str, ranks: Sequence[Column]
+) -> DataFrame:
+    """The values near the ranks, with the group's ``value_count`` and the rows before their band.
+
+    Values fall into narrow bands on a logarithmic scale, whose totals tell which holds a rank. That
+    band is cut finer for as long as it is large.
+    """
+    banded = values.withColumn("_band", _log_band(value))
     before, low, high = F.col("_before"), F.col("_low"), F.col("_high")
-    is_wanted = any_of(rank.between(before + 1, before + F.col("_size")) for rank in ranks.values())
+    is_wanted = any_of(rank.between(before + 1, before + F.col("_size")) for rank in ranks)
     is_large = F.col("_values") > MAX_SORTED_VALUES
 
-    def measured(values: DataFrame, *keys: str) -> DataFrame:
-        return values.groupBy(*by, *keys).agg(
+    def measured(members: DataFrame, *keys: str) -> DataFrame:
+        return members.groupBy(*by, *keys).agg(
             F.sum("rows").alias("_size"),
             F.count("*").alias("_values"),
             F.min(value).alias("_low"),
@@ -64,28 +87,16 @@ def exact_quantiles(
 
     total = F.sum("_size").over(Window.partitionBy(*by))
     bands = measured(banded, "_band").withColumns({"_before": size_before(), "value_count": total})
-    bands = bands.where(is_wanted)
-    if counts.count() > MAX_SORTED_VALUES:
-        with Workspace(counts.sparkSession) as workspace:
-            bands = workspace.store(bands)
-            while not bands.where(is_large).isEmpty():
-                part = F.floor((F.col(value) - low) / (high - low) * PARTS_PER_CUT)
-                values = values_in(bands.where(is_large)).withColumn("_part", part)
-                finer = measured(values, "_band", "_before", "value_count", "_part")
-                finer = finer.withColumn("_before", before + size_before("_before")).drop("_part")
-                all_bands = bands.where(~is_large).unionByName(finer.where(is_wanted))
-                bands = workspace.store(all_bands, replacing=bands)
-            workspace.keep(bands)
-
-    in_band = Window.partitionBy(*by, "_before").orderBy(value)
-    ranked = values_in(bands).withColumn("_last_rank", before + F.sum("rows").over(in_band))
-    return ranked.groupBy(*by).agg(
-        F.max("value_count").alias("value_count"),
-        *(
-            F.min(F.when(F.col("_last_rank") >= rank, F.col(value))).alias(name)
-            for name, rank in ranks.items()
-        ),
-    )
+    with Workspace(values.sparkSession) as workspace:
+        bands = workspace.store(bands.where(is_wanted))
+        while not bands.where(is_large).isEmpty():
+            part = F.floor((F.col(value) - low) / (high - low) * PARTS_PER_CUT)
+            members = values_in(bands.where(is_large)).withColumn("_part", part)
+            finer = measured(members, "_band", "_before", "value_count", "_part")
+            finer = finer.withColumn("_before", before + size_before("_before")).drop("_part")
+            all_bands = bands.where(~is_large).unionByName(finer.where(is_wanted))
+            bands = workspace.store(all_bands, replacing=bands)
+        return values_in(workspace.keep(bands))
 
 
 def _log_band(value: str) -> Column:
