@@ -8,7 +8,7 @@ same. All of it is Spark's own functions.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import permutations
 
@@ -107,9 +107,9 @@ def format_conversations(
 ) -> DataFrame:
     """One row for each conversation: the ``formatted`` text and the ``loss_spans`` in it.
 
-    Those are the code point ranges of the texts of ``loss_role``. ``escaped_turns`` counts the
-    turns that needed escaping, and ``verified`` says that the whole text parses back into its
-    source.
+    Those are the code point ranges of the texts of ``loss_role``, and ``loss_byte_spans`` the same
+    in UTF-8 bytes. ``escaped_turns`` counts the turns that needed escaping, and ``verified`` says
+    that the whole text parses back into its source.
 
     Turns go by number, nulls last, then by role and text. Repeated rows are each a turn. A null
     text or role is empty, and rows with a null id form one conversation. A conversation becomes one
@@ -123,24 +123,31 @@ def format_conversations(
         F.col(id_column).alias("id"), part.alias("part"), number.alias("number"), turn.alias("turn")
     )
     rendered = source.withColumn("rendered", _first_faithful(template, F.col("turn")))
-    size = F.length(_text_of(F.col("rendered")))
+    shown = _text_of(F.col("rendered"))
     so_far = (
         Window.partitionBy("id", "part")
         .orderBy(F.asc_nulls_last("number"), "turn")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    placed = rendered.withColumn("end", F.sum(size).over(so_far))
+    placed = rendered.withColumns(
+        {
+            "end": F.sum(F.length(shown)).over(so_far),
+            "byte_end": F.sum(F.octet_length(shown)).over(so_far),
+        }
+    )
     gathered = placed.groupBy("id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("end", "turn", "rendered"))).alias("turns")
+        F.sort_array(F.collect_list(F.struct("end", "byte_end", "turn", "rendered"))).alias("turns")
     )
 
-    def body_span(entry: Column) -> Column:
-        end = entry["end"] - F.length(entry["rendered"]["tail"])
-        return F.struct(
-            (end - F.length(entry["rendered"]["body"])).alias("start"), end.alias("end")
-        )
+    def loss_spans(turn_end: str, size: Callable[[Column], Column]) -> Column:
+        def body_span(entry: Column) -> Column:
+            end = entry[turn_end] - size(entry["rendered"]["tail"])
+            start = end - size(entry["rendered"]["body"])
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        with_loss = F.filter("turns", lambda entry: entry["turn"]["role"] == loss_role)
+        return F.transform(with_loss, body_span)
 
-    with_loss = F.filter("turns", lambda entry: entry["turn"]["role"] == loss_role)
     escaped = F.filter("turns", lambda entry: entry["rendered"]["body"] != entry["turn"]["text"])
     formatted = gathered.withColumn(
         "formatted", F.array_join(F.transform("turns.rendered", _text_of), "")
@@ -149,20 +156,29 @@ def format_conversations(
         F.col("id").alias(id_column),
         "part",
         "formatted",
-        F.transform(with_loss, body_span).alias("loss_spans"),
+        loss_spans("end", F.length).alias("loss_spans"),
+        loss_spans("byte_end", F.octet_length).alias("loss_byte_spans"),
         F.size(escaped).alias("escaped_turns"),
         template.parse(F.col("formatted")).eqNullSafe(F.col("turns.turn")).alias("verified"),
     )
 
 
 def loss_text(template: Template = Template()) -> Column:
-    """For formatted rows: all text under the loss mask, unescaped, with nothing between."""
+    """For formatted rows: all text under the loss mask, unescaped, with nothing between.
+
+    It is cut from the bytes. A code point is found only by counting from the start, which for every
+    turn of a long conversation would take quadratic time.
+    """
+
+    def masked(encoded: Column) -> Column:
+        def under(span: Column) -> Column:
+            body = F.substring(encoded, span["start"] + 1, span["end"] - span["start"])
+            return template.unescape(body.cast("string"))
 
-    def under(span: Column) -> Column:
-        body = F.substring("formatted", span["start"] + 1, span["end"] - span["start"])
-        return template.unescape(body)
+        return F.array_join(F.transform("loss_byte_spans", under), "")
 
-    return F.array_join(F.transform("loss_spans", under), "")
+    # As the argument of a function, the text is encoded once and not again for each span.
+    return F.transform(F.array(F.col("formatted").cast("binary")), masked)[0]
 
 
 def _first_faithful(template: Template, turn: Column) -> Column:

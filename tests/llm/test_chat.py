@@ -92,6 +92,27 @@ def test_odd_rows_have_a_place(spark):
     assert conversation_digests(turns(spark, [])).collect() == []
 
 
+def test_both_kinds_of_span_cover_the_same_text(spark):
+    rows = [(1, 0, "user", "😀é"), (1, 1, "assistant", "漢字"), (1, 2, "assistant", "ü")]
+    row = format_conversations(turns(spark, rows)).first()
+    encoded = row.formatted.encode()
+    assert [row.formatted[start:end] for start, end in row.loss_spans] == ["漢字", "ü"]
+    assert [encoded[start:end].decode() for start, end in row.loss_byte_spans] == ["漢字", "ü"]
+
+
+def test_a_conversation_of_very_many_turns_reads_back(spark):
+    count, text = 40_000, "é some words " * 10
+    many = spark.range(count).select(
+        F.lit(1).alias("conv_id"),
+        F.col("id").alias("turn"),
+        F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"),
+        F.lit(text).alias("text"),
+    )
+    (row,) = conversation_digests(many).collect()
+    assert (row.n_turns, row.verified) == (count, True)
+    assert row.loss_sha256 == hashlib.sha256(text.encode() * (count // 2)).hexdigest()
+
+
 def test_a_long_conversation_can_be_cut_into_parts(spark):
     rows = [(1, number, "user", str(number)) for number in range(5)]
     parts = by_id(format_conversations(turns(spark, rows), turns_per_part=4), "part")
