@@ -80,9 +80,22 @@ def find_overlaps(
     The documents are never shuffled. Their seeds are tested against the benchmark's as they are
     read, and only hits go on, with the few tokens around them.
     """
-    found = _overlaps(
-        documents, benchmark, overlap, id_column, text_column, item_column, item_text_column
-    )
+    with Workspace(documents.sparkSession) as workspace:
+        items = workspace.store(_item_seeds(benchmark, item_column, item_text_column, overlap))
+        hits = _hits(documents, id_column, text_column, items, overlap, workspace)
+        by_item = (
+            hits.join(items, _is_verified(overlap))
+            .groupBy("key", "item_id")
+            .agg(
+                F.min("position").alias("first_token"),
+                (F.max("position") + overlap.span).alias("end_token"),
+                F.min(_fewest_substitutions()).alias("substitutions"),
+            )
+        )
+        entry = F.struct("item_id", "first_token", "end_token", "substitutions")
+        found = checkpoint(
+            by_item.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("overlaps"))
+        )
     rows = documents.select(
         row_key(id_column, text_column).alias("key"), F.col(id_column).alias("id")
     )
@@ -102,65 +115,59 @@ def drop_contaminated(
     item_column: str = "item_id",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """The rows that overlap no item, unchanged."""
-    found = _overlaps(
-        documents, benchmark, overlap, id_column, text_column, item_column, item_text_column
-    )
+    """The rows that overlap no item, unchanged. Odd rows count as in ``find_overlaps``.
+
+    A hit is settled by the first item that verifies it. So an instruction that thousands of items
+    open with costs a document that quotes it no more than a passage of one item does.
+    """
+    with Workspace(documents.sparkSession) as workspace:
+        items = workspace.store(_item_seeds(benchmark, item_column, item_text_column, overlap))
+        hits = _hits(documents, id_column, text_column, items, overlap, workspace)
+        verified = hits.join(items.drop("item_id").distinct(), _is_verified(overlap), "left_semi")
+        found = checkpoint(verified.select("key").distinct())
     key = unused_name(documents, "key")
     keyed = documents.withColumn(key, row_key(id_column, text_column))
     return keyed.join(found.select(F.col("key").alias(key)), key, "left_anti").drop(key)
 
 
-def _overlaps(
+def _item_seeds(
+    benchmark: DataFrame, item_column: str, text_column: str, overlap: Overlap
+) -> DataFrame:
+    """Each seed of each item, with the ``expected`` tokens around it and the windows among them.
+
+    Those are the windows of ``window_size`` that hold the seed and lie within the item. They are
+    given by their starts in ``expected``, so items that share a passage differ only in their ids.
+    """
+    length, position = F.size("tokens") - 2 * overlap.reach, F.col("position")
+    size = F.least(length, F.lit(overlap.window))
+    shift = overlap.reach + 1 - position
+    seeds = _seeds(benchmark, F.col(item_column).alias("item_id"), text_column, overlap)
+    return seeds.select(
+        F.col("seed").alias("item_seed"),
+        "item_id",
+        _surroundings(overlap).alias("expected"),
+        size.alias("window_size"),
+        (F.greatest(position + overlap.span - size, F.lit(0)) + shift).alias("first_start"),
+        (F.least(position, length - size) + shift).alias("last_start"),
+    ).distinct()
+
+
+def _hits(
     documents: DataFrame,
-    benchmark: DataFrame,
-    overlap: Overlap,
     id_column: str,
     text_column: str,
-    item_column: str,
-    item_text_column: str,
+    items: DataFrame,
+    overlap: Overlap,
+    workspace: Workspace,
 ) -> DataFrame:
-    with Workspace(documents.sparkSession) as workspace:
-        item_seeds = _seeds(
-            benchmark, F.col(item_column).alias("item_id"), item_text_column, overlap
-        )
-        items = workspace.store(
-            item_seeds.select(
-                "seed",
-                "item_id",
-                F.col("position").alias("item_position"),
-                (F.size("tokens") - 2 * overlap.reach).alias("item_length"),
-                _surroundings(overlap).alias("expected"),
-            ).distinct()
-        )
-        wanted = workspace.store(items.select("seed").distinct())
-        blocks = max(1, math.ceil(wanted.count() / BROADCAST_SEEDS))
-
-        seeds = _seeds(
-            documents, row_key(id_column, text_column).alias("key"), text_column, overlap
-        )
-        hits = union_all(
-            seeds.join(
-                F.broadcast(wanted.where(F.pmod("seed", blocks) == block)), "seed", "left_semi"
-            )
-            for block in range(blocks)
-        ).select("seed", "key", "position", _surroundings(overlap).alias("actual"))
-
-        allowed = F.when(F.col("item_length") >= overlap.window, overlap.substitutions).otherwise(0)
-        verified = (
-            hits.join(items, "seed")
-            .withColumn("substitutions", _fewest_substitutions(overlap))
-            .where(F.col("substitutions") <= allowed)
-        )
-        by_item = verified.groupBy("key", "item_id").agg(
-            F.min("position").alias("first_token"),
-            (F.max("position") + overlap.span).alias("end_token"),
-            F.min("substitutions").alias("substitutions"),
-        )
-        entry = F.struct("item_id", "first_token", "end_token", "substitutions")
-        return checkpoint(
-            by_item.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("overlaps"))
-        )
+    """The documents' seeds that some item has too, with the ``actual`` tokens around them."""
+    wanted = workspace.store(items.select(F.col("item_seed").alias("seed")).distinct())
+    blocks = max(1, math.ceil(wanted.count() / BROADCAST_SEEDS))
+    seeds = _seeds(documents, row_key(id_column, text_column).alias("key"), text_column, overlap)
+    return union_all(
+        seeds.join(F.broadcast(wanted.where(F.pmod("seed", blocks) == block)), "seed", "left_semi")
+        for block in range(blocks)
+    ).select("seed", "key", "position", _surroundings(overlap).alias("actual"))
 
 
 def _seeds(rows: DataFrame, identity: Column, text_column: str, overlap: Overlap) -> DataFrame:
@@ -187,20 +194,17 @@ def _surroundings(overlap: Overlap) -> Column:
     return F.slice("tokens", F.col("position") + 1, overlap.span + 2 * overlap.reach)
 
 
-def _fewest_substitutions(overlap: Overlap) -> Column:
+def _is_verified(overlap: Overlap) -> Column:
+    """Whether a hit and an item's seed are the same, and lie in windows that are near enough."""
+    allowed = F.when(F.col("window_size") == overlap.window, overlap.substitutions).otherwise(0)
+    return (F.col("seed") == F.col("item_seed")) & (_fewest_substitutions() <= allowed)
+
+
+def _fewest_substitutions() -> Column:
     """Over the windows of the item that hold the seed. Tokens beyond the document's edge differ."""
-    size = F.least("item_length", F.lit(overlap.window))
-    position = F.col("item_position")
-    starts = F.sequence(
-        F.greatest(position + overlap.span - size, F.lit(0)),
-        F.least(position, F.col("item_length") - size),
-    )
 
     def substitutions(start: Column) -> Column:
-        first = start - position + overlap.reach + 1
-        differs = F.zip_with(
-            F.slice("expected", first, size), F.slice("actual", first, size), lambda a, b: a != b
-        )
-        return F.size(F.array_remove(differs, False))
+        windows = (F.slice(side, start, F.col("window_size")) for side in ("expected", "actual"))
+        return F.size(F.array_remove(F.zip_with(*windows, lambda a, b: a != b), False))
 
-    return F.array_min(F.transform(starts, substitutions))
+    return F.array_min(F.transform(F.sequence("first_start", "last_start"), substitutions))

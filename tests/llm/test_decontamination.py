@@ -50,10 +50,25 @@ def test_it_agrees_with_comparing_all_windows_also_in_blocks(spark, monkeypatch)
         )
 
     table = documents(spark, [(n, ", ".join(text).title()) for n, text in enumerate(corpus)])
-    found = by_id(find_overlaps(table, benchmark(spark, enumerate(map(" ".join, items)))))
+    item_table = benchmark(spark, enumerate(map(" ".join, items)))
+    found = by_id(find_overlaps(table, item_table))
     expected = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in corpus]
     assert [[entry.item_id for entry in found[n].overlaps] for n in range(150)] == expected
     assert 20 < sum(map(bool, expected)) < 130
+    kept = by_id(drop_contaminated(table, item_table))
+    assert sorted(kept) == [n for n in range(150) if not expected[n]]
+
+
+def test_an_instruction_that_all_items_share_drops_those_who_quote_it(spark):
+    instruction, count = words(1, 30), 3000
+    items = [(n, " ".join(instruction + words(10_000 + n, 10))) for n in range(count)]
+    quoting = [
+        (n, " ".join(words(20_000 + n, 5) + changed(instruction, {n % 30}) + words(30_000 + n, 5)))
+        for n in range(count)
+    ]
+    clean = [(-1, " ".join(words(2, 40))), (-2, " ".join(instruction[:10] + words(3, 30)))]
+    kept = drop_contaminated(documents(spark, quoting + clean), benchmark(spark, items))
+    assert sorted(by_id(kept)) == [-2, -1]
 
 
 def test_odd_rows_on_both_sides(spark):
