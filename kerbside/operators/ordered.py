@@ -45,8 +45,10 @@ def exact_quantiles(
         values = _in_wanted_bands(values, by, value, list(ranks.values()))
         before, in_order = F.col("_before"), Window.partitionBy(*by, "_before").orderBy(value)
     else:
-        values = values.withColumn("value_count", F.sum("rows").over(Window.partitionBy(*by)))
         before, in_order = F.lit(0), Window.partitionBy(*by).orderBy(value)
+        # The total is taken in the order of the ranks, so that both share one sort.
+        whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        values = values.withColumn("value_count", F.sum("rows").over(whole_group))
     ranked = values.withColumn("_last_rank", before + F.sum("rows").over(in_order))
     return ranked.groupBy(*by).agg(
         F.max("value_count").alias("value_count"),

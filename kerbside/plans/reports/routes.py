@@ -38,7 +38,8 @@ def origin_destination_matrix(valid: DataFrame) -> DataFrame:
         whole_total("rows", where=F.isnotnull("seconds")).alias("timed_trips"),
     )
     times = exact_quantiles(counts, ROUTE, "seconds", {"median_seconds": 50, "p90_seconds": 90})
-    return join_null_safe(volumes, times.drop("value_count"), ROUTE, "left")
+    # Valid trips have both ids. A plain join, unlike a null-safe one, reuses both sides' shuffles.
+    return volumes.join(times.drop("value_count"), list(ROUTE), "left")
 
 
 def busiest_routes(valid: DataFrame, zones: DataFrame, per_borough: int = 10) -> DataFrame:

@@ -129,3 +129,11 @@ def test_the_three_reports_read_the_trips_once(verbose, tiny_dir):
     raw = read_trips(verbose, tiny_dir)
     headline_reports(raw.where(counted()), zones(verbose)).collect()
     assert reads.value == raw.count()
+
+
+def test_the_route_matrix_joins_without_shuffling_again_and_ranks_in_one_sort(verbose, tiny_dir):
+    session = verbose.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(reports.route_matrix(session, tiny_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Window [") == 1
