@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 
 import pytest
 
 from kerbside.llm.span_dedup import SpanShape, remove_repeated_spans
 from tests.builders import bag
-from tests.llm.corpus import by_id, documents, odd_rows, prose
+from tests.llm.corpus import by_id, documents, odd_rows, prose, words
 
 
 def test_a_passage_stays_where_it_first_occurs(spark):
@@ -50,6 +51,33 @@ def test_it_agrees_with_comparing_all_runs_of_sentences(spark):
     assert {number: row.text.strip() for number, row in found.items()} == expected
 
 
+def test_copies_with_uneven_sentences_come_back_empty(spark):
+    lengths = [(30, 12, 3, 2), (45, 4), (9, 9, 9, 20, 1, 1, 1), (5, 38, 6, 30)]
+    texts = [
+        " ".join(prose(10 * n + at, 1, length) for at, length in enumerate(sentences))
+        for n, sentences in enumerate(lengths)
+    ]
+    found = by_id(remove_repeated_spans(documents(spark, list(enumerate(texts * 2)))))
+    assert [found[n].text for n in range(8)] == texts + [""] * 4
+
+
+def test_fifty_repeated_words_are_cut_wherever_their_sentences_end(spark):
+    rows = []
+    for n in range(30):
+        passage = " ".join(words(n, 50 + n))
+        wrapped = textwrap.fill(passage, 60) if n % 2 else passage
+        rows.append((n, " ".join([*words(100 + n, n), passage, *words(200 + n, 7)])))
+        rows.append((100 + n, " ".join(["Größe"] * 3 + [wrapped] + ["after"] * 3)))
+    found = by_id(remove_repeated_spans(documents(spark, rows, partitions=4)))
+    for n, text in rows:
+        if n < 100:
+            assert found[n].text == text
+        else:
+            [(start, end)] = found[n].removed
+            assert 3 <= len(text[:start].split()) <= 13 and 3 <= len(text[end:].split()) <= 13
+            assert found[n].text.split() == text[:start].split() + text[end:].split()
+
+
 def test_odd_rows_come_back_unchanged_and_null_ids_come_last(spark):
     rows = odd_rows()
     result = remove_repeated_spans(documents(spark, [*rows, (None, prose(905, 6))]))
