@@ -16,8 +16,16 @@ MIN_SIMILARITY = 0.5
 UNKNOWN = "NOASSERTION"
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([.-](?!(c|h|go|java|js|py|rs|ts)$)[^/]*)?$"
 # Some word of this kind is in every notice.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|creative commons|\bcc[ -]?(by|0)\b"
+CUE = (
+    r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|creative\W+commons"
+    r"|\bcc[ -]?(by|0)\b"
+)
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\R?)++"
+# A comment or docstring that has marks only at its ends.
+ENCLOSED_BLOCK = r"""(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|("{3}|'{3}).*?(?:\1|\z)"""
+FULL_STOP = r"""\.["')\]]*+\s++"""
+# A notice is a statement, and what is asked or exclaimed before it is no part of it.
+LEAD_IN = r"""(?s)\A.*[!?]["')\]]*+\s++"""
 # A word, or a version number.
 TERM = r"\p{L}+|\d+(?:\.\d+)*+"
 
@@ -38,10 +46,11 @@ def scan_licences(
     which is its ``licence_path``. A licence file that matches nothing passes on ``UNKNOWN``, so
     that it still shields its folder from a laxer licence above. Failing both, all four are null.
 
-    Notices are looked for in the whole text: in every line and comment block with a cue, and in a
-    licence file also in each paragraph and all of it. A named licence beats a mere reservation of
-    rights; other ties go to the higher similarity and then the first name. Null and empty texts
-    match nothing. A row without a project or path inherits nothing. Repeated rows each come back.
+    Notices are looked for in the whole text: in every line, sentence, paragraph and comment with a
+    cue, in every run of such paragraphs, and in all of a licence file. A named licence beats a mere
+    reservation of rights; other ties go to the higher similarity and then the first name. Null and
+    empty texts match nothing. A row without a project or path inherits nothing. Repeated rows each
+    come back.
     """
     spark = files.sparkSession
     path, text = F.col(path_column), whole_text(text_column)
@@ -90,11 +99,21 @@ def scan_licences(
 
 
 def _passages(text: Column, is_licence_file: Column) -> Column:
-    lines, blocks = F.split(text, "\n"), F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0)
-    paragraphs = F.split(text, r"\n\s*\n")
-    larger = F.when(is_licence_file, F.array_append(paragraphs, text)).otherwise(blocks)
-    with_cue = F.filter(F.concat(lines, larger), lambda passage: passage.rlike(CUE))
-    return F.when(text.rlike(CUE), with_cue).otherwise(F.array())
+    def with_cue(passages: Column) -> Column:
+        return F.filter(passages, lambda passage: passage.rlike(CUE))
+
+    lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n\s*\n")
+    # Only its clauses together tell a licence from its relatives, and each may be a paragraph.
+    cued = F.transform(paragraphs, lambda part: F.when(part.rlike(CUE), part).otherwise(""))
+    runs = F.split(F.array_join(cued, "\n"), r"\n\n+")
+    prose = with_cue(F.concat(lines, paragraphs))
+    sentences = F.flatten(F.transform(prose, lambda part: F.split(part, FULL_STOP)))
+    statements = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, LEAD_IN, ""))
+    blocks = (F.regexp_extract_all(text, F.lit(b), 0) for b in (COMMENT_BLOCK, ENCLOSED_BLOCK))
+    whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
+    passages = F.concat(prose, with_cue(F.concat(sentences, statements, runs, *blocks, whole)))
+    trimmed = F.transform(passages, lambda passage: F.btrim(passage, F.lit(" \t\r\n")))
+    return F.when(text.rlike(CUE), trimmed).otherwise(F.array())
 
 
 def _term_weights(texts: DataFrame, text: str, *keys: str) -> DataFrame:
@@ -133,9 +152,9 @@ def _similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.first("idf").alias("idf"), F.collect_list("posting").alias("postings"))
     )
-    terms = _term_weights(
-        passages.withColumn("part", F.md5("passage")), "passage", "notice", "part"
-    )
+    # Dealt out as texts, so that their far more numerous terms need no shuffle.
+    parts = passages.withColumn("part", F.md5("passage")).repartition("notice", "part")
+    terms = _term_weights(parts, "passage", "notice", "part")
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice", "part")))
     return (
         terms.join(F.broadcast(postings), "term", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import textwrap
 
 import pytest
@@ -73,6 +74,20 @@ def test_every_licence_is_told_from_its_relatives(spark):
     assert [found[n].licence for n in range(len(rows))] == [name for name, _ in notices]
 
 
+def test_wrapped_notices_need_no_mark_on_each_line(spark):
+    code = "\n".join(prose(seed, 1) for seed in range(60))
+    frames = ["/*\n{}\n*/\n", '"""{}"""\n', "<!--\n{}\n-->\n", "{}\n\n"]
+    clause = r" (?=Redistributions|Neither|THIS SOFTWARE IS|The above)"
+    notices = [("MIT", f"{prose(1, 6)[:-1]}{end} Released under the MIT License.") for end in ".!?"]
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "AGPL-3.0"):
+        for width, parts in [(72, [WORDING[name]]), (79, re.split(clause, WORDING[name]))]:
+            header = "\n\n".join(textwrap.fill(part, width) for part in parts)
+            notices += [(name, frame.format(header) + code) for frame in frames]
+    rows = [(n, "p", f"{n}.txt", text) for n, (_, text) in enumerate(notices)]
+    found = by_id(scan_licences(files(spark, rows)))
+    assert [found[n].licence for n in range(len(rows))] == [name for name, _ in notices]
+
+
 def test_the_similarity_is_the_cosine(spark):
     templates = [("A", "license alpha"), ("B", "license beta")]
     row = scan_licences(files(spark, [(1, "p", "x", "License alpha!  New")]), templates).first()
