@@ -9,6 +9,7 @@ still long enough to be rare (Burkhardt and Kärkkäinen, "Better Filtering with
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -30,9 +31,9 @@ BROADCAST_SEEDS = 4_000_000
 class Overlap:
     """An overlap is ``window`` tokens of an item, with at most ``substitutions`` of them replaced.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than the masks is
-    not looked for, since so few words recur by chance. Masks that could miss an overlap are
-    refused.
+    An item shorter than the window must occur whole and unchanged. One shorter than the masks has a
+    single seed, of all its tokens, so an item of one common word is found in most documents. Masks
+    that could miss an overlap are refused.
     """
 
     window: int = 13
@@ -60,6 +61,10 @@ class Overlap:
         """How far a window that holds a seed can extend beyond it, on either side."""
         return self.window - self.span
 
+    def masks_for(self, short_lengths: Iterable[int]) -> list[str]:
+        """The masks, and one without gaps for each length of item that they don't fit in."""
+        return [*self.masks, *("1" * length for length in short_lengths)]
+
 
 def find_overlaps(
     documents: DataFrame,
@@ -83,12 +88,13 @@ def find_overlaps(
     with Workspace(documents.sparkSession) as workspace:
         items = workspace.store(_item_seeds(benchmark, item_column, item_text_column, overlap))
         hits = _hits(documents, id_column, text_column, items, overlap, workspace)
+        seed_span = F.least("window_size", F.lit(overlap.span))
         by_item = (
             hits.join(items, _is_verified(overlap))
             .groupBy("key", "item_id")
             .agg(
                 F.min("position").alias("first_token"),
-                (F.max("position") + overlap.span).alias("end_token"),
+                F.max(F.col("position") + seed_span).alias("end_token"),
                 F.min(_fewest_substitutions()).alias("substitutions"),
             )
         )
@@ -141,13 +147,16 @@ def _item_seeds(
     length, position = F.size("tokens") - 2 * overlap.reach, F.col("position")
     size = F.least(length, F.lit(overlap.window))
     shift = overlap.reach + 1 - position
-    seeds = _seeds(benchmark, F.col(item_column).alias("item_id"), text_column, overlap)
-    return seeds.select(
+    masks = overlap.masks_for(range(1, overlap.span))
+    span = F.get(F.lit([len(mask) for mask in masks]), F.col("mask"))
+    fits = (span == F.least(length, F.lit(overlap.span))) & (position + span <= length)
+    seeds = _seeds(benchmark, F.col(item_column).alias("item_id"), text_column, overlap, masks)
+    return seeds.where(fits).select(
         F.col("seed").alias("item_seed"),
         "item_id",
         _surroundings(overlap).alias("expected"),
         size.alias("window_size"),
-        (F.greatest(position + overlap.span - size, F.lit(0)) + shift).alias("first_start"),
+        (F.greatest(position + span - size, F.lit(0)) + shift).alias("first_start"),
         (F.least(position, length - size) + shift).alias("last_start"),
     ).distinct()
 
@@ -163,31 +172,36 @@ def _hits(
     """The documents' seeds that some item has too, with the ``actual`` tokens around them."""
     wanted = workspace.store(items.select(F.col("item_seed").alias("seed")).distinct())
     blocks = max(1, math.ceil(wanted.count() / BROADCAST_SEEDS))
-    seeds = _seeds(documents, row_key(id_column, text_column).alias("key"), text_column, overlap)
+    short = items.select("window_size").where(F.col("window_size") < overlap.span).distinct()
+    masks = overlap.masks_for(sorted(row.window_size for row in short.collect()))
+    key = row_key(id_column, text_column).alias("key")
+    seeds = _seeds(documents, key, text_column, overlap, masks)
     return union_all(
         seeds.join(F.broadcast(wanted.where(F.pmod("seed", blocks) == block)), "seed", "left_semi")
         for block in range(blocks)
     ).select("seed", "key", "position", _surroundings(overlap).alias("actual"))
 
 
-def _seeds(rows: DataFrame, identity: Column, text_column: str, overlap: Overlap) -> DataFrame:
-    """A row for each mask at each ``position``. Empty ``tokens`` pad both ends of the text.
+def _seeds(
+    rows: DataFrame, identity: Column, text_column: str, overlap: Overlap, masks: list[str]
+) -> DataFrame:
+    """A row for each ``mask`` at each ``position``. Empty ``tokens`` pad both ends of the text.
 
     The rows exist only in generated code, so the tokens are not copied for each of them.
     """
     padding = F.array_repeat(F.lit(""), overlap.reach)
     tokens = F.regexp_extract_all(F.lower(whole_text(text_column)), F.lit(TOKEN), 0)
     tokenized = rows.select(identity, F.concat(padding, tokens, padding).alias("tokens"))
-    last = F.size("tokens") - 2 * overlap.reach - overlap.span
+    last = F.size("tokens") - 2 * overlap.reach - min(map(len, masks))
     positions = F.when(last >= 0, F.sequence(F.lit(0), last))
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         kept = (overlap.reach + at for at, bit in enumerate(mask) if bit == "1")
-        return F.xxhash64(F.lit(number), *(F.get("tokens", F.col("position") + at) for at in kept))
+        return F.xxhash64(F.lit(mask), *(F.get("tokens", F.col("position") + at) for at in kept))
 
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(overlap.masks)))
+    seeds = F.array(*map(seed, masks))
     placed = tokenized.withColumn("position", F.explode(positions))
-    return placed.withColumn("seed", F.explode(seeds))
+    return placed.select("*", F.posexplode(seeds).alias("mask", "seed"))
 
 
 def _surroundings(overlap: Overlap) -> Column:

@@ -43,7 +43,7 @@ def test_it_agrees_with_comparing_all_windows_also_in_blocks(spark, monkeypatch)
 
     def overlaps(text, item):
         size, allowed = min(len(item), 13), 2 if len(item) >= 13 else 0
-        return len(item) >= 8 and any(
+        return any(
             sum(text[i + k] != item[j + k] for k in range(size)) <= allowed
             for i in range(len(text) - size + 1)
             for j in range(len(item) - size + 1)
@@ -59,6 +59,22 @@ def test_it_agrees_with_comparing_all_windows_also_in_blocks(spark, monkeypatch)
     assert sorted(kept) == [n for n in range(150) if not expected[n]]
 
 
+def test_items_shorter_than_the_masks_are_found_whole(spark):
+    items = {size: [f"w{size}x{at}" for at in range(size)] for size in range(1, 8)}
+    rows = []
+    for size, item in items.items():
+        texts = [item, words(1, 9) + item, item + words(2, 9), changed(item, {0}), item[:-1]]
+        rows += [(10 * size + n, " ".join(text)) for n, text in enumerate(texts)]
+    table = documents(spark, rows)
+    item_table = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    found = by_id(find_overlaps(table, item_table))
+    for size in items:
+        at_start, at_end = [(size, 0, size, 0)], [(size, 9, 9 + size, 0)]
+        overlaps = [found[10 * size + n].overlaps for n in range(5)]
+        assert overlaps == [at_start, at_end, at_start, [], []]
+    assert sorted(by_id(drop_contaminated(table, item_table))) == [n for n, _ in rows if n % 10 > 2]
+
+
 def test_an_instruction_that_all_items_share_drops_those_who_quote_it(spark):
     instruction, count = words(1, 30), 3000
     items = [(n, " ".join(instruction + words(10_000 + n, 10))) for n in range(count)]
