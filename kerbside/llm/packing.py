@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.texts import Words, chunk_ranges, whole_text
-from kerbside.llm.vocabularies import TOKEN_TYPE, Vocabulary, share_vocabulary
+from kerbside.llm.texts import chunk_ranges, whole_text
+from kerbside.llm.vocabularies import TOKEN_TYPE, Encoding, Vocabulary, share_vocabulary
 
 POOL_PIECES = 2048
 _PIECES = {
@@ -53,19 +53,6 @@ class Limits:
             raise ValueError("limits must be positive")
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """How texts become ids.
-
-    Set ``by_word`` only for a vocabulary that drops white space. Its words can be encoded one at a
-    time and remembered, which gives the same ids several times faster.
-    """
-
-    vocabulary_file: str
-    end_id: int
-    by_word: bool = False
-
-
 @dataclass(frozen=True)
 class Piece:
     """A stretch of one example's ids."""
@@ -219,12 +206,8 @@ def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, encoding: Encoding) -
     end = np.array([encoding.end_id], TOKEN_TYPE)
     for low, high in chunk_ranges(sizes):
         base = first_part[low]
-        chunk = texts[base : first_part[high]]
-        if encoding.by_word:
-            ids, offsets = vocabulary.encode_words(Words.of(chunk))
-            encoded = [ids[start:stop] for start, stop in pairwise(offsets)]
-        else:
-            encoded = vocabulary.encode(chunk.to_pylist())
+        ids, offsets = encoding.ids(vocabulary, texts[base : first_part[high]])
+        encoded = [ids[start:stop] for start, stop in pairwise(offsets)]
         bounds = pairwise(first_part[low : high + 1].tolist())
         for example, (start, stop) in zip(examples[low:high].to_pylist(), bounds, strict=True):
             parts = [*encoded[start - base : stop - base], end]

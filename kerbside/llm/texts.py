@@ -58,6 +58,27 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
 
 
+def spread_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each start in turn, so many consecutive numbers from it."""
+    numbers = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values without nulls, and the offsets between the values."""
+    values = values.cast(pa.large_binary())
+    _, ends, data = values.buffers()
+    offsets = np.frombuffer(ends, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_values(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the items between each two offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def map_texts(work: Callable[..., list], result: str, text: Column | str, *more: Column) -> Column:
     """A column of the DDL type ``result``, from a function of a chunk of whole texts.
 

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import os
+import re
+import string
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,16 +24,23 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 from kerbside.llm.texts import Words
+from kerbside.llm.word_cache import TOKEN_TYPE, IdLists, WordCache
 
-TOKEN_TYPE = np.dtype("<u4")
-WORD_IDS = pa.large_list(pa.uint32())
-CACHED_WORDS = 500_000
+# About 75 MB in each worker, once as many different words have come.
+CACHED_WORDS = 1_500_000
 WORD_MARKER = "\x01"
+# Latin, Greek and Cyrillic. None of their letters combines with another into one character.
+ALPHABETS = range(0x530)
 BLANK_RUN = 2**17
 # How text is split before merging, for vocabularies that come as a file of ranks.
 RANK_FILE_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# Byte-level vocabularies write a byte as that character, or an invisible one as one from 256 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -35,11 +48,31 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """How texts become ids.
+
+    Set ``by_word`` only for a vocabulary that drops white space. Its words can be encoded one at a
+    time and remembered, which gives the same ids several times faster.
+    """
+
+    vocabulary_file: str
+    end_id: int
+    by_word: bool = False
+
+    def ids(self, vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, without end ids, and the offsets between the texts."""
+        if self.by_word:
+            return vocabulary.encode_words(Words.of(texts))
+        encoded = [np.empty(0, TOKEN_TYPE), *vocabulary.encode(texts.to_pylist())]
+        return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
+
+
 class Vocabulary(ABC):
     """Turns texts into token ids, adding none of its own at either end."""
 
-    def __init__(self) -> None:
-        self._word_tokens: dict[str, bytes] = {}
+    def __init__(self, greatest_id: int) -> None:
+        self._cache = WordCache(CACHED_WORDS, greatest_id)
 
     @abstractmethod
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -50,39 +83,24 @@ class Vocabulary(ABC):
 
         Most words have been met before, which makes this several times faster than ``encode``.
         """
-        known, distinct = self._word_tokens, _as_list(words.distinct)
-        table = pa.array(list(map(known.get, distinct)), pa.large_binary())
-        is_new = table.is_null()
-        new = _as_list(words.distinct.filter(is_new))
-        new_tokens = _as_binary(self._encode_alone(new))
-        self._remember(new, _as_list(new_tokens))
-        table = pc.replace_with_mask(table, is_new, new_tokens)
-        _, ends, data = table.take(words.indices).buffers()
-        offsets = np.frombuffer(ends, np.int64)[words.offsets] // TOKEN_TYPE.itemsize
-        return np.frombuffer(data, TOKEN_TYPE, offsets[-1]), offsets
+        lists = self._cache.look_up(words.distinct, self._encode_alone).take(words.indices)
+        return lists.flat(), np.cumulative_sum(lists.counts, include_initial=True)[words.offsets]
 
     @abstractmethod
-    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
-        """The ids that each word has after a space, as ``WORD_IDS``."""
-
-    def _remember(self, words: list[str], tokens: list[bytes]) -> None:
-        """Frequent words are met early, so it is the latest that make room."""
-        known = self._word_tokens
-        for _ in range(min(len(known), len(known) + len(words) - CACHED_WORDS)):
-            known.popitem()
-        known.update(zip(words, tokens, strict=True))
+    def _encode_alone(self, words: pa.Array) -> IdLists:
+        """The ids that each word has after a space."""
 
 
 class JsonVocabulary(Vocabulary):
     """A ``tokenizers`` file. The strings of its special tokens are encoded as those tokens."""
 
     def __init__(self, content: bytes) -> None:
-        super().__init__()
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        super().__init__(max(self._tokenizer.get_vocab().values()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
@@ -96,8 +114,67 @@ class JsonVocabulary(Vocabulary):
         starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
         return starts, np.maximum(ends, starts + 1)
 
-    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
+    def _encode_alone(self, words: pa.Array) -> IdLists:
+        """Normalising and splitting cost more than merging does, and plain words need neither."""
+        letters, marks = self._plain_characters
+        if not (letters and marks):
+            return self._encode_between_markers(words)
+        is_piece, is_plain = (
+            pc.match_substring_regex(words, rf"\A{shape}\z").to_numpy(zero_copy_only=False)
+            for shape in (f"[{pc.utf8_lower(letters)}]+", f"[{letters}]+[{re.escape(marks)}]*")
+        )
+        ways = [
+            (np.flatnonzero(is_piece), self._encode_pieces),
+            (np.flatnonzero(is_plain & ~is_piece), self._encode_by_pieces),
+            (np.flatnonzero(~is_plain), self._encode_between_markers),
+        ]
+        return IdLists.merged(*((places, encode(words.take(places))) for places, encode in ways))
+
+    @cached_property
+    def _plain_characters(self) -> tuple[str, str]:
+        """A plain word is some of these letters, and perhaps some of these marks after them.
+
+        They are the characters that this tokenizer is seen to lower, to spell by their bytes and to
+        split into just those two pieces. None begins a special token.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        openers = {token.content[0].lower() for token in special}
+
+        def splits_into(word: str, *pieces: str) -> bool:
+            if normalizer is None or splitter is None or openers.intersection(word.lower()):
+                return False
+            found = splitter.pre_tokenize_str(normalizer.normalize_str(word))
+            return [piece for piece, _ in found] == _spelled(pieces)
+
+        letters = [chr(point) for point in ALPHABETS if chr(point).isalpha()]
+        plain = {
+            letter + small
+            for letter, small in zip(letters, _as_list(pc.utf8_lower(letters)), strict=True)
+            if splits_into(f"{letter}a{small}{letter}.", f"{small}a{small}{small}", ".")
+        }
+        marks = (m for m in string.punctuation if splits_into(f"a{m}{m}.{m}", "a", f"{m}{m}.{m}"))
+        return "".join(sorted(set().union(*plain))), "".join(marks)
+
+    def _encode_pieces(self, pieces: pa.Array) -> IdLists:
+        ids, counts = [], []
+        for tokens in map(self._tokenizer.model.tokenize, _spelled(_as_list(pieces))):
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return IdLists.in_a_row(np.array(ids, TOKEN_TYPE), np.array(counts, np.int64))
+
+    def _encode_by_pieces(self, words: pa.Array) -> IdLists:
+        """So "Word" and "word," share what is remembered of "word"."""
+        letters, marks = self._plain_characters
+        stems, ends = pc.utf8_lower(pc.ascii_rtrim(words, marks)), pc.utf8_ltrim(words, letters)
+        pieces = pa.concat_arrays([stems, ends]).dictionary_encode()
+        in_turn = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        lists = self._cache.look_up(pieces.dictionary, self._encode_pieces).take(in_turn)
+        return IdLists.in_a_row(lists.flat(), lists.counts[::2] + lists.counts[1::2])
+
+    def _encode_between_markers(self, words: pa.Array) -> IdLists:
         """A call costs more than a word does, so many go into one, with a marker between them."""
+        words = _as_list(words)
         joined = [
             f" {WORD_MARKER} ".join([*words[at : at + 256], ""]) for at in range(0, len(words), 256)
         ]
@@ -105,22 +182,21 @@ class JsonVocabulary(Vocabulary):
         ids = np.concatenate([marker, *parts])
         markers = np.flatnonzero(ids == marker[0]) if len(marker) == 1 else []
         if len(markers) != len(words) + 1:
-            return pa.array(self.encode(words), WORD_IDS)
-        offsets = markers - np.arange(len(markers))
-        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, markers))
+            return IdLists.of(self.encode(words))
+        return IdLists(ids, markers[:-1] + 1, np.diff(markers) - 1)
 
 
 class RankVocabulary(Vocabulary):
     """A ``tiktoken`` file of byte strings and their ranks."""
 
     def __init__(self, content: bytes) -> None:
-        super().__init__()
         lines = (line.partition(b" ") for line in content.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
         self._encoding = tiktoken.Encoding(
             "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         ids = list(ranks.values())
+        super().__init__(max(ids))
         self._sizes = np.zeros(max(ids) + 1, np.int64)
         self._sizes[ids] = [len(token) for token in ranks]
         self.is_fallback = np.zeros(max(ids) + 1, bool)
@@ -136,8 +212,8 @@ class RankVocabulary(Vocabulary):
         characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return characters_begun[byte_ends - sizes] - 1, characters_begun[byte_ends - 1]
 
-    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
-        return pa.array([self._encoding.encode_ordinary(f" {word}") for word in words], WORD_IDS)
+    def _encode_alone(self, words: pa.Array) -> IdLists:
+        return IdLists.of([self._encoding.encode_ordinary(f" {word}") for word in _as_list(words)])
 
     def _encode_one(self, text: str) -> np.ndarray:
         """A run of white space is cut every ``BLANK_RUN``; a million overflow the pattern."""
@@ -155,16 +231,16 @@ class PieceVocabulary(Vocabulary):
     """A ``sentencepiece`` model."""
 
     def __init__(self, content: bytes) -> None:
-        super().__init__()
         model = self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         ids = range(model.vocab_size())
+        super().__init__(ids[-1])
         self.is_fallback = np.array([model.is_byte(i) or model.is_unknown(i) for i in ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, TOKEN_TYPE) for ids in self._model.encode(texts, num_threads=1)]
 
-    def _encode_alone(self, words: list[str]) -> pa.LargeListArray:
-        return pa.array(self._model.encode(words, num_threads=1) if words else [], WORD_IDS)
+    def _encode_alone(self, words: pa.Array) -> IdLists:
+        return IdLists.of(self._model.encode(_as_list(words), num_threads=1) if len(words) else [])
 
 
 KINDS = {".json": JsonVocabulary, ".tiktoken": RankVocabulary, ".model": PieceVocabulary}
@@ -186,10 +262,10 @@ def _as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _as_binary(lists: pa.LargeListArray) -> pa.Array:
-    ends = lists.offsets.to_numpy() * TOKEN_TYPE.itemsize
-    buffers = [None, pa.py_buffer(ends), pa.py_buffer(lists.values.to_numpy().tobytes())]
-    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+def _spelled(pieces: Sequence[str]) -> list[str]:
+    """Pieces without spaces as a byte-level vocabulary writes them."""
+    text, _ = codecs.charmap_decode(" ".join([*pieces, ""]).encode(), "strict", _BYTE_SPELLING)
+    return text.split(_BYTE_SPELLING[ord(" ")])[:-1]
 
 
 class _OnArrival:

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +18,7 @@ from kerbside.llm import packing, queries, vocabularies
 from kerbside.llm.packing import Encoding, Limits, Piece
 from kerbside.llm.texts import Words
 from kerbside.llm.vocabularies import JsonVocabulary, vocabulary_path
+from kerbside.llm.word_cache import IdLists, WordCache
 from kerbside.sources.frames import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -77,6 +80,27 @@ def test_no_limit_is_passed_and_nothing_is_lost(sizes, limits):
     assert sorted(placed) == [(e.example, token) for e in examples for token in e.ids]
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.tuples(st.integers(1, 64), st.integers(0, 32)), max_size=40), st.integers(1, 6))
+def test_pieces_lie_where_a_plain_dot_product_packer_puts_them(sizes, segments):
+    capacity = (64, segments, 32)
+    waiting = {n: (tokens, 1, min(loss, tokens)) for n, (tokens, loss) in enumerate(sizes)}
+    expected = []
+    while waiting:
+        room, sequence = capacity, []
+        while products := {
+            number: sum(Fraction(d * r, c * c) for d, r, c in zip(demand, room, capacity))
+            for number, demand in waiting.items()
+            if all(d <= r for d, r in zip(demand, room))
+        }:
+            sequence.append(max(products, key=products.get))
+            room = [r - d for r, d in zip(room, waiting.pop(sequence[-1]))]
+        expected.append(sequence)
+    examples = [example(number, *size) for number, size in enumerate(sizes)]
+    sequences = packing.fill_sequences(examples, Limits(*capacity))
+    assert [[piece.example for piece in sequence] for sequence in sequences] == expected
+
+
 def test_instruction_data_keeps_its_mask_and_is_padded_unless_at_a_power_of_two(spark):
     rows = [(1, "one two", "three"), (2, "one", None), (3, "a b c d e", "f g h i")]
     table = small_frame(spark, rows, "doc_id long, prompt string, reply string")
@@ -94,16 +118,42 @@ def test_instruction_data_keeps_its_mask_and_is_padded_unless_at_a_power_of_two(
     assert all(len(row.token_ids) == 4 * len(row.loss_mask) for row in sequences)
 
 
-def test_encoding_by_word_gives_the_ids_of_the_whole_text(monkeypatch):
-    monkeypatch.setattr(vocabularies, "CACHED_WORDS", 20)
+@pytest.mark.parametrize("slots", [20, 5000])
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(monkeypatch, slots):
+    monkeypatch.setattr(vocabularies, "CACHED_WORDS", slots)
     vocabulary = JsonVocabulary(Path(vocabulary_path(WORDS)).read_bytes())
-    letters = st.sampled_from([*"ab'sΣİ1. \n\t\x01\u00a0\u0301\u2003漢", "<|endoftext|>"])
+    odd = ["<|endoftext|>", "<|ENDOFTEXT|>", "J̌", "a" * 22, "zq" * 11]
+    letters = st.sampled_from([*"abAÉß'sΣİ1.,! \n\t\x00\x01 ́ 漢", *odd])
+    alphabets = st.text(st.characters(max_codepoint=0x52F) | st.sampled_from(" .?"))
 
     @settings(deadline=None, max_examples=150)
-    @given(st.lists(st.lists(letters).map("".join) | st.text(), min_size=1, max_size=4))
+    @given(st.lists(st.lists(letters).map("".join) | alphabets | st.text(), min_size=1, max_size=4))
     def check(texts):
-        ids, offsets = vocabulary.encode_words(Words.of(pa.array(texts)))
-        by_word = [part.tolist() for part in np.split(ids, offsets[1:-1])]
-        assert by_word == [part.tolist() for part in vocabulary.encode(texts)]
+        assert by_word(vocabulary, texts) == [part.tolist() for part in vocabulary.encode(texts)]
 
     check()
+
+
+def test_every_letter_is_encoded_as_in_a_whole_text():
+    vocabulary = JsonVocabulary(Path(vocabulary_path(WORDS)).read_bytes())
+    texts = [f"{c} {c}. x{c}, {c}{c}x {c}?! x.{c} x'{c}" for c in map(chr, range(0x600))]
+    assert by_word(vocabulary, texts) == [part.tolist() for part in vocabulary.encode(texts)]
+
+
+def test_a_word_in_use_outlasts_any_number_of_rare_ones():
+    cache, encoded = WordCache(slots=16, greatest_id=99), []
+
+    def encode(words):
+        encoded.extend(words.to_pylist())
+        return IdLists.of([[len(word)] for word in words.to_pylist()])
+
+    cache.look_up(pa.array(["the"]), encode)
+    for chunk in range(50):
+        words = ["the", *(f"rare{chunk}x{number}" for number in range(100))]
+        assert cache.look_up(pa.array(words), encode).flat().tolist() == list(map(len, words))
+    assert encoded.count("the") == 1
+
+
+def by_word(vocabulary, texts):
+    ids, offsets = vocabulary.encode_words(Words.of(pa.array(texts)))
+    return [part.tolist() for part in np.split(ids, offsets[1:-1])]
