@@ -11,7 +11,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,10 +30,11 @@ CACHED_WORDS = 1_500_000
 WORD_MARKER = "\x01"
 # Latin, Greek and Cyrillic. None of their letters combines with another into one character.
 ALPHABETS = range(0x530)
-BLANK_RUN = 2**17
-# How text is split before merging, for vocabularies that come as a file of ranks.
+# How text is split before merging, for vocabularies that come as a file of ranks. The group that
+# takes blanks 2,048 at a time changes no match; without it, a million overflow the matcher's stack.
 RANK_FILE_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+    r"|(?:\s{2048}(?=\s\s))*\s+(?!\S)|\s+"
 )
 # Byte-level vocabularies write a byte as that character, or an invisible one as one from 256 on.
 _INVISIBLE = [*range(33), *range(127, 161), 173]
@@ -216,15 +216,7 @@ class RankVocabulary(Vocabulary):
         return IdLists.of([self._encoding.encode_ordinary(f" {word}") for word in _as_list(words)])
 
     def _encode_one(self, text: str) -> np.ndarray:
-        """A run of white space is cut every ``BLANK_RUN``; a million overflow the pattern."""
-        if len(text) <= BLANK_RUN:
-            return self._encoding.encode_to_numpy(text, disallowed_special=())
-        blocks = range(0, len(text) - BLANK_RUN, BLANK_RUN)
-        cuts = [at + BLANK_RUN // 2 for at in blocks if text[at : at + BLANK_RUN].isspace()]
-        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
-        return np.concatenate(
-            [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
-        )
+        return self._encoding.encode_to_numpy(text, disallowed_special=())
 
 
 class PieceVocabulary(Vocabulary):

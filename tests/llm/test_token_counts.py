@@ -67,3 +67,14 @@ def test_every_odd_row_adds_up(spark):
     assert sum(row.tokens for row in counts) == sum(row.doc_tokens for row in firsts)
     assert [row.tokens for row in counts if row.doc_id in (901, 902)] == [0, 0]
     assert count_section_tokens(documents(spark, []), vocabulary_path(RANKS)).collect() == []
+
+
+def test_long_runs_of_blanks_count_as_in_the_whole_text(spark):
+    sizes = [2047, 2048, 2049, 2050, 4097, 4098, 300_001]
+    texts = [f"a{blank * size}{end}" for size in sizes for blank in "\n " for end in ("b", "")]
+    texts.append("a" + "\n" * 1_200_001 + "b")
+    tokenizer = tokenizers.Tokenizer.from_file(vocabulary_path(JSON))
+    counts = count_section_tokens(documents(spark, list(enumerate(texts))), vocabulary_path(RANKS))
+    assert dict(counts.select("doc_id", "doc_tokens").collect()) == {
+        number: len(encoded) for number, encoded in enumerate(tokenizer.encode_batch_fast(texts))
+    }
