@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import chat, decontamination, fertility, line_quality, packing, secret_scan
+from kerbside.llm.collocations import find_collocations
+from kerbside.llm.conversation_repair import repair_conversations
 from kerbside.llm.repetition import COUNTS
 from kerbside.llm.simhash import Similarity, group_near_duplicates
 from kerbside.llm.span_dedup import remove_repeated_spans
 from kerbside.llm.token_counts import count_section_tokens
-from kerbside.llm.vocabularies import vocabulary_path
+from kerbside.llm.token_files import write_token_files
+from kerbside.llm.vocabularies import Encoding, vocabulary_path
+from kerbside.operators.joins import join_null_safe
 from kerbside.sources.frames import read_table
+from kerbside.sources.scratch import scratch_dir
 
 NEAR_DUPLICATES = Similarity(shingle_words=4, max_distance=4)
 # Documents may be cut anywhere, so a sequence is never left with more than 1% of padding.
@@ -101,6 +108,35 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token files, and read back where each lies and its ids' CRC-32."""
+    documents = read_table(spark, sf_dir, "documents")
+    stored = write_token_files(documents, scratch_dir(spark, "tokens"), _word_encoding(end_id=2))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return stored.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with their counts named as in ``a*a / (l*r)``."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "words_in_lang": "n"}
+    return find_collocations(read_table(spark, sf_dir, "documents")).withColumnsRenamed(short_names)
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair the turns, and digest the result for each ``conv_id``, even one that has none left."""
+    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    repairs = (
+        repair_conversations(turns)
+        .withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256))
+        .drop("repaired")
+    )
+    listed = conversations.select("conv_id").distinct()
+    nothing = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return join_null_safe(listed, repairs, ["conv_id"], "left").fillna(
+        dict.fromkeys(repairs.columns[1:], 0) | nothing
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss-bearing text read back from that."""
     template = chat.Template()
@@ -130,8 +166,7 @@ def quality_model(spark: SparkSession, sf_dir: str) -> line_quality.QualityModel
 
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """The pieces of sequences of 2,048 tokens, each with its ids and their CRC-32."""
-    encoding = packing.Encoding(vocabulary_path("word_bpe_49k.json"), end_id=1, by_word=True)
-    pieces = packing.pack_documents(documents, encoding, SEQUENCE_LIMITS)
+    pieces = packing.pack_documents(documents, _word_encoding(end_id=1), SEQUENCE_LIMITS)
     return pieces.select(
         "doc_id",
         "start",
@@ -145,5 +180,9 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
     )
 
 
+def _word_encoding(end_id: int) -> Encoding:
+    return Encoding(vocabulary_path("word_bpe_49k.json"), end_id, by_word=True)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
