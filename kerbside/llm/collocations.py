@@ -3,27 +3,29 @@
 Frequent phrases are mined a length at a time, as relations (Houtsma and Swami, "Set-Oriented Mining
 for Association Rules in Relational Databases", 1995). The sorted occurrences of one length are
 stored and counted by group. Those of frequent groups survive a semi join, and are merge-joined by
-piece and adjacent position into the occurrences of the next length. The texts are read once.
+piece and adjacent position into the occurrences of the next length.
 """
 
 from __future__ import annotations
 
 from dataclasses import astuple, dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import whole_quotient
+from kerbside.functions.numbers import whole_quotient, whole_total
 from kerbside.llm import occurrences
 from kerbside.llm.texts import whole_text
-from kerbside.operators.key_filter import KeyFilter
 from kerbside.sources.frames import union_all
 from kerbside.sources.scratch import Workspace, checkpoint
 
 UNKNOWN_LANGUAGE = "und"
 FULL_SCORE = 1_000_000
-# A language's phrases are ranked in so many heats, whose winners go on to the next.
-_HEATS = (4096, 64, 1)
+# There is a bucket for every so many bytes of text, which bounds the groups that one task counts.
+BUCKET_BYTES = 16 * 1024 * 1024
+# However many phrases tie, they are ranked in so many heats, whose winners go on to the next.
+_HEATS = (256, 1)
 
 
 @dataclass(frozen=True)
@@ -62,20 +64,22 @@ def find_collocations(
     text of any length is read whole, and a language without candidates has no rows.
 
     Words are compared by their bytes and phrases by their parts' codes, never by a hash, so every
-    count is exact. A phrase in a third of all texts is one row for each shard, like any other.
+    count is exact. A phrase in a third of all texts is one entry for each shard, like any other.
     """
     texts = documents.select(
         F.coalesce(F.make_valid_utf8(language_column), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         whole_text(text_column).alias("text"),
     )
+    buckets = texts.agg(whole_total(F.octet_length("text"))).first()[0] // BUCKET_BYTES + 1
     with Workspace(documents.sparkSession) as workspace:
-        words = workspace.store(occurrences.word_occurrences(texts))
+        words = workspace.store(occurrences.word_occurrences(texts, buckets))
         sizes = workspace.store(
-            occurrences.groups(words).groupBy("lang").agg(F.sum("count").alias("words_in_lang"))
+            words.groupBy("lang").agg(F.sum("n_occurrences").alias("words_in_lang"))
         )
-        _, *levels = _frequent_phrases(words, mining, workspace)
-        standing = [_not_absorbed(*pair, mining) for pair in zip(levels, levels[1:], strict=False)]
-        best = _best_of_each_language(_scored(union_all([*standing, levels[-1]])), mining.top)
+        _, *levels = _frequent_phrases(words, buckets, mining, workspace)
+        standing = [_not_absorbed(*pair, mining) for pair in pairwise(levels)]
+        scored = workspace.store(_scored(union_all([*standing, levels[-1]])))
+        best = _best_of_each_language(scored, mining.top, workspace)
         return checkpoint(
             best.join(sizes, "lang").select(
                 "lang",
@@ -96,31 +100,25 @@ def seam_score(count: Column, left_count: Column, right_count: Column) -> Column
     return whole_quotient(whole * whole * FULL_SCORE, left * right)
 
 
-def _frequent_phrases(relation: DataFrame, mining: Mining, workspace: Workspace) -> list[DataFrame]:
+def _frequent_phrases(
+    relation: DataFrame, buckets: int, mining: Mining, workspace: Workspace
+) -> list[DataFrame]:
     """For each length from one word on, the frequent phrases as ``_described`` gives them."""
-    levels: list[DataFrame] = []
+    levels, counted = [], None
     while True:
-        # Codes differ between languages, so only words need theirs.
-        group = ["key"] if levels else ["key", "lang"]
-        groups = occurrences.groups(relation)
-        counted = groups.groupBy(*group).agg(F.sum("count").alias("count"))
-        frequent, width = _with_codes(counted.where(F.col("count") >= mining.min_count), workspace)
+        counted = workspace.store(
+            occurrences.count_groups(relation, buckets, mining.min_count), replacing=counted
+        )
+        frequent = counted.where(F.isnotnull("key"))
+        width = -(-(frequent.agg(F.max("code")).first()[0] or 1).bit_length() // 8)
         levels.append(workspace.store(_described(frequent, levels[-1] if levels else None, width)))
         if len(levels) == mining.max_words:
-            workspace.release(relation)
+            workspace.release(relation, counted)
             return levels
-        codes = frequent.select(*group, "code").hint("merge")
-        survivors = KeyFilter(frequent, *group).passing(groups, *group).join(codes, group)
-        relation = workspace.store(occurrences.extended(relation, survivors, width), relation)
-
-
-def _with_codes(phrases: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
-    """Store the phrases, each with a small ``code`` of its own. Also the bytes that codes need."""
-    row = F.monotonically_increasing_id() % 2**33
-    stored = workspace.store(phrases.withColumns({"task": F.spark_partition_id(), "row": row}))
-    tasks, rows = ((most or 0) + 1 for most in stored.agg(F.max("task"), F.max("row")).first())
-    coded = stored.withColumn("code", F.col("row") * tasks + F.col("task"))
-    return coded, -(-(tasks * rows).bit_length() // 8)
+        longer = occurrences.extended(relation, counted, buckets, width)
+        if len(levels) + 1 == mining.max_words:
+            longer = longer.drop("occurrences")
+        relation = workspace.store(longer, replacing=relation)
 
 
 def _described(frequent: DataFrame, shorter: DataFrame | None, code_bytes: int) -> DataFrame:
@@ -144,18 +142,20 @@ def _described(frequent: DataFrame, shorter: DataFrame | None, code_bytes: int)
     )
     tails = shorter.select(
         F.col("code").alias("tail"),
+        "lang",
         F.element_at("words", -1).alias("last_word"),
         F.array_prepend("right_counts", F.col("count")).alias("right_counts"),
     )
     return (
         frequent.select(
             code,
+            "lang",
             "count",
             F.substring("key", 1, half).alias("head"),
             F.substring("key", half + 1, half).alias("tail"),
         )
-        .join(tails, "tail")
-        .join(heads, "head")
+        .join(tails, ["tail", "lang"])
+        .join(heads, ["head", "lang"])
         .withColumn("words", F.array_append("words", F.col("last_word")))
         .drop("last_word")
     )
@@ -164,11 +164,11 @@ def _described(frequent: DataFrame, shorter: DataFrame | None, code_bytes: int)
 def _not_absorbed(phrases: DataFrame, longer: DataFrame, mining: Mining) -> DataFrame:
     """Only phrases of one more word matter: a still longer one holds one of them, and is rarer."""
     holders = (
-        longer.select(F.explode(F.array("head", "tail")).alias("code"), "count")
-        .groupBy("code")
+        longer.select(F.explode(F.array("head", "tail")).alias("code"), "lang", "count")
+        .groupBy("code", "lang")
         .agg(F.max("count").alias("held"))
     )
-    return phrases.join(holders, "code", "left").where(
+    return phrases.join(holders, ["code", "lang"], "left").where(
         100 * F.coalesce("held", F.lit(0)) < mining.absorbed_percent * F.col("count")
     )
 
@@ -188,7 +188,18 @@ def _scored(phrases: DataFrame) -> DataFrame:
     return spelled.select("lang", "phrase", "count", "weakest.*")
 
 
-def _best_of_each_language(phrases: DataFrame, top: int) -> DataFrame:
+def _best_of_each_language(phrases: DataFrame, top: int, workspace: Workspace) -> DataFrame:
+    """A histogram of the scores, which are bounded, tells the few phrases that need ranking."""
+    as_good = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("score")))
+    bars = workspace.store(
+        phrases.groupBy("lang", "score")
+        .count()
+        .withColumn("better", as_good - F.col("count"))
+        .where(F.col("better") < top)
+        .groupBy("lang")
+        .agg(F.min("score").alias("bar"))
+    )
+    phrases = phrases.join(bars, "lang").where("score >= bar")
     for heats in _HEATS:
         heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
         rank = F.row_number().over(heat.orderBy(F.desc("score"), F.desc("count"), "phrase"))

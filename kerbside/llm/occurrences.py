@@ -1,9 +1,9 @@
-"""The sorted occurrence relations of phrase mining, as shards that each fit one task.
+"""The relational steps of phrase mining, on sorted occurrences in shards that each fit one task.
 
 A shard holds whole texts of one language. Its ``occurrences`` are a compressed table of ``piece``,
 ``position`` and ``slot``, sorted by the first two, where a slot numbers one of its different
-phrases. Further rows of the shard list those phrases' ``keys`` and ``counts``, so that Spark counts
-and joins a phrase once for each shard, however often it occurs there.
+phrases. Those are its groups. They are listed by ``bucket`` of their keys' hash, in one further row
+for each bucket, so a shuffle moves a few bytes for a phrase however often the shard has it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,79 +26,102 @@ from kerbside.llm.texts import binary_values, raw_bytes, run_starts, text_chunks
 
 PIECE_ENDS, WORD_ENDS = b".,;:!?\n\v\f\r", b" \t"
 SHARD_BYTES = 12 * 1024 * 1024
-_KEYS_IN_A_ROW = 256
-_ROWS = pa.schema(
-    {
-        "shard": pa.int64(),
-        "lang": pa.string(),
-        "occurrences": pa.binary(),
-        "first_slot": pa.int32(),
-        "keys": pa.list_(pa.binary()),
-        "counts": pa.list_(pa.int32()),
-    }
+_PLACE = {"shard": pa.int64(), "lang": pa.string(), "bucket": pa.int32()}
+_PACKED = dict.fromkeys(["occurrences", "keys", "sizes", "counts"], pa.binary())
+_RELATION = pa.schema(_PLACE | {"n_occurrences": pa.int64()} | _PACKED)
+_COUNTED = pa.schema(
+    _PLACE | {"ranks": pa.binary(), "key": pa.binary(), "count": pa.int64(), "code": pa.int64()}
 )
 _ENCODINGS = {
     "piece": "DELTA_BINARY_PACKED",
     "position": "DELTA_BINARY_PACKED",
     "slot": "BYTE_STREAM_SPLIT",
 }
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
 
-def word_occurrences(texts: DataFrame) -> DataFrame:
+def word_occurrences(texts: DataFrame, buckets: int) -> DataFrame:
     """The relation of single words, from ``lang`` and ``text``. A word's key is its bytes."""
-    shard_bytes = SHARD_BYTES
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = (s for rows in _gathered(batches, shard_bytes) for s in _by_language(rows))
-        for shard, (lang, own) in enumerate(shards, TaskContext.get().partitionId() << 32):
-            pieces, words = _split(own)
-            slots, positions = words.indices.to_numpy(), np.arange(len(pieces), dtype=np.int32)
-            yield from _shard_rows(shard, lang, (pieces, positions, slots), words.dictionary)
-
-    return texts.mapInArrow(split, from_arrow_schema(_ROWS))
-
-
-def groups(relation: DataFrame) -> DataFrame:
-    """Each phrase of each shard: its ``lang``, ``key``, ``slot`` and ``count`` there."""
-    listed = relation.select("shard", "lang", "first_slot", "counts", F.posexplode("keys"))
-    return listed.select(
-        "shard",
-        "lang",
-        F.col("col").alias("key"),
-        (F.col("first_slot") + F.col("pos")).alias("slot"),
-        F.get("counts", F.col("pos")).alias("count"),
-    )
+        shards = (shard for rows in _gathered(batches) for shard in _by_language(rows))
+        for shard, (lang, rows) in enumerate(shards, TaskContext.get().partitionId() << 32):
+            pieces, words = _split(rows["text"])
+            occurrences = pieces, np.arange(len(pieces), dtype=np.int32), words.indices.to_numpy()
+            keys = words.dictionary
+            hashes = np.fromiter(map(xxhash.xxh32_intdigest, np.asarray(keys)), np.uint32)
+            yield from _shard_rows(shard, lang, occurrences, keys, hashes % buckets)
+
+    return texts.mapInArrow(split, from_arrow_schema(_RELATION))
 
 
-def extended(relation: DataFrame, survivors: DataFrame, code_bytes: int) -> DataFrame:
-    """The relation of phrases one word longer, whose beginning and end both survive.
+def count_groups(relation: DataFrame, buckets: int, min_count: int) -> DataFrame:
+    """Add up the shards' groups, a bucket in each task. The rows are of two kinds.
 
-    ``survivors`` gives the ``shard`` and ``slot`` of each frequent phrase, and its ``code`` in the
-    whole corpus. A longer phrase's key is the two codes, as big-endian numbers of ``code_bytes``.
+    Those with a ``key`` are the frequent groups, with their ``count`` and a ``code`` that is unique
+    in their ``lang``. The others tell each shard the ``ranks`` of its groups among the bucket's
+    frequent ones, from 1, or 0 for a rare one. So the count and the semi join share one shuffle.
     """
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row for batch in batches for row in batch.to_struct_array()):
-            stored = pq.ParquetFile(pa.BufferReader(shard["occurrences"].as_buffer()))
-            pieces, positions, slots = map(np.asarray, stored.read(use_threads=False).columns)
-            kept_slots, codes = map(np.asarray, shard["kept"].values.flatten())
-            ranks = np.full(slots.max() + 1, -1)
-            ranks[kept_slots] = np.arange(len(codes))
-            ranks = ranks.take(slots)
-            is_kept = ranks >= 0
-            pieces, positions, ranks = pieces[is_kept], positions[is_kept], ranks[is_kept]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        for lang, rows in _by_language(pa.concat_batches(batches)) if batches else ():
+            lists = rows.to_pylist()
+            counts = [_unpack(row["counts"]) for row in lists]
+            keys = pa.concat_arrays([_unpack_keys(row) for row in lists]).dictionary_encode()
+            totals = np.bincount(keys.indices, np.concatenate(counts)).astype(np.int64)
+            is_frequent = totals >= min_count
+            ranks = np.cumsum(is_frequent) * is_frequent
+            by_shard = np.split(ranks.take(keys.indices), np.cumsum(list(map(len, counts)))[:-1])
+            replies = [r | {"ranks": _pack(own)} for r, own in zip(lists, by_shard, strict=True)]
+            yield pa.RecordBatch.from_pylist(replies, _COUNTED)
+
+            codes = ranks[is_frequent] * buckets + lists[0]["bucket"]
+            frequent = keys.dictionary.filter(is_frequent), totals[is_frequent], codes
+            none, langs = [None] * len(codes), [lang] * len(codes)
+            yield pa.record_batch([none, langs, none, none, *frequent], schema=_COUNTED)
+
+    groups = relation.where(F.isnotnull("bucket")).drop("occurrences")
+    return groups.repartitionById(buckets, "bucket").mapInArrow(count, from_arrow_schema(_COUNTED))
+
+
+def extended(relation: DataFrame, counted: DataFrame, buckets: int, code_bytes: int) -> DataFrame:
+    """The relation of phrases one word longer, whose beginning and end are both frequent.
 
+    A longer phrase's key is those two's codes, as big-endian numbers of ``code_bytes``.
+    """
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            stored = pq.ParquetFile(pa.BufferReader(shard["occurrences"])).read(use_threads=False)
+            pieces, positions, phrases, codes = _semi_join(stored, shard["replies"], buckets)
             left = _merge_join(pieces, positions)
-            pairs, slots = np.unique_inverse(ranks[left] * len(codes) + ranks[left + 1])
-            both = codes.take(np.column_stack(np.divmod(pairs, len(codes)))).astype(">u8")
-            digits = both.view(np.uint8).reshape(-1, 8)[:, -code_bytes:].flatten()
+            pairs, slots = np.unique(
+                phrases[left] * len(codes) + phrases[left + 1], return_inverse=True
+            )
+            both = codes.take(np.column_stack(np.divmod(pairs, len(codes)))).astype(np.uint64)
+            digits = both.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -code_bytes:].flatten()
             keys = binary_values(digits, np.arange(len(pairs) + 1) * 2 * code_bytes)
-            occurrences = pieces[left], positions[left], slots.astype(np.int32)
-            yield from _shard_rows(shard["shard"].as_py(), shard["lang"].as_py(), occurrences, keys)
+            longer, hashes = (pieces[left], positions[left], slots), both @ _MIXERS >> 32
+            yield from _shard_rows(shard["shard"], shard["lang"], longer, keys, hashes % buckets)
+
+    replies = (
+        counted.where(F.isnotnull("ranks"))
+        .groupBy("shard")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "ranks"))).alias("replies"))
+    )
+    shards = relation.where(F.isnull("bucket")).select("shard", "lang", "occurrences")
+    answered = shards.join(replies.hint("merge"), "shard")
+    return answered.mapInArrow(extend, from_arrow_schema(_RELATION))
+
 
-    kept = survivors.groupBy("shard").agg(F.collect_list(F.struct("slot", "code")).alias("kept"))
-    shards = relation.where(F.isnotnull("occurrences")).select("shard", "lang", "occurrences")
-    return shards.join(kept.hint("merge"), "shard").mapInArrow(extend, from_arrow_schema(_ROWS))
+def _semi_join(occurrences: pa.Table, replies: list[dict], buckets: int) -> tuple[np.ndarray, ...]:
+    """The piece, position and phrase of each frequent occurrence, and those phrases' codes."""
+    pieces, positions, slots = map(np.asarray, occurrences.columns)
+    slot_codes = np.concatenate([_unpack(r["ranks"]) * buckets + r["bucket"] for r in replies])
+    codes, phrase_of_slot = np.unique(slot_codes, return_inverse=True)
+    is_kept = (slot_codes >= buckets).take(slots)
+    return pieces[is_kept], positions[is_kept], phrase_of_slot.take(slots[is_kept]), codes
 
 
 def _merge_join(pieces: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -107,23 +132,26 @@ def _merge_join(pieces: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.flatnonzero((pieces[1:] == pieces[:-1]) & (positions[1:] == positions[:-1] + 1))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in batches:
         for rows in text_chunks(batch["text"]):
             waiting.append(batch[rows])
-            if sum(chunk.nbytes for chunk in waiting) >= size:
+            if sum(chunk.nbytes for chunk in waiting) >= SHARD_BYTES:
                 yield pa.concat_batches(waiting)
                 waiting = []
     if waiting:
         yield pa.concat_batches(waiting)
 
 
-def _by_language(rows: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
-    languages = rows["lang"].dictionary_encode().indices.to_numpy()
-    order = np.argsort(languages, kind="stable")
-    for start, stop in pairwise([*run_starts(languages[order]), len(order)]):
-        yield rows["lang"][order[start]].as_py(), rows["text"].take(order[start:stop])
+def _by_language(rows: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for own in _places_by_value(rows["lang"].dictionary_encode().indices.to_numpy()):
+        yield rows["lang"][own[0]].as_py(), rows.take(own)
+
+
+def _places_by_value(values: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+    return [order[start:stop] for start, stop in pairwise([*run_starts(values[order]), len(order)])]
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -140,23 +168,51 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
 
 
 def _shard_rows(
-    shard: int, lang: str, occurrences: tuple[np.ndarray, ...], keys: pa.Array
+    shard: int, lang: str, occurrences: tuple[np.ndarray, ...], keys: pa.Array, buckets: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    """Slots are numbered anew in the order of the lists, so that a reply need not name them."""
     if not len(keys):
         return
-    packed = pa.BufferOutputStream()
+    pieces, positions, slots = occurrences
+    lists, counts = _places_by_value(buckets), np.bincount(slots)
+    renumbered = np.empty(len(keys), np.int32)
+    renumbered[np.concatenate(lists)] = np.arange(len(keys))
+    table = pa.table([pieces, positions, renumbered.take(slots)], names=list(_ENCODINGS))
+    stored = pa.BufferOutputStream()
     pq.write_table(
-        pa.table(list(occurrences), names=list(_ENCODINGS)),
-        packed,
-        compression="zstd",
-        use_dictionary=False,
-        column_encoding=_ENCODINGS,
-    )
-    head = {"shard": shard, "lang": lang, "occurrences": packed.getvalue().to_pybytes()}
-    yield pa.RecordBatch.from_pylist([head], _ROWS)
-    bounds = np.r_[: len(keys) : _KEYS_IN_A_ROW, len(keys)].astype(np.int32)
-    counts, rows = np.bincount(occurrences[-1]).astype(np.int32), len(bounds) - 1
-    lists = [pa.ListArray.from_arrays(bounds, values) for values in (keys, counts)]
-    yield pa.record_batch(
-        [[shard] * rows, [lang] * rows, [None] * rows, bounds[:-1], *lists], schema=_ROWS
+        table, stored, compression="zstd", use_dictionary=False, column_encoding=_ENCODINGS
     )
+    rows = [
+        {"bucket": int(buckets[own[0]]), "counts": _pack(counts[own]), **_pack_keys(keys.take(own))}
+        for own in lists
+    ]
+    rows.append({"n_occurrences": len(table), "occurrences": stored.getvalue().to_pybytes()})
+    yield pa.RecordBatch.from_pylist([r | {"shard": shard, "lang": lang} for r in rows], _RELATION)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Their width, and then all first bytes, all second bytes and so on, which compress well."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack(packed: bytes, number_type: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return planes.T.flatten().view(f"u{packed[0]}").astype(number_type)
+
+
+def _pack_keys(keys: pa.Array) -> dict[str, bytes]:
+    data, offsets = raw_bytes(keys)
+    sizes = np.diff(offsets)
+    return {"keys": _pack(data.reshape(-1, _planes(sizes)).T.flatten()), "sizes": _pack(sizes)}
+
+
+def _unpack_keys(row: dict) -> pa.Array:
+    sizes = _unpack(row["sizes"])
+    data = _unpack(row["keys"], np.uint8).reshape(_planes(sizes), -1).T.flatten()
+    return binary_values(data, np.cumulative_sum(sizes, include_initial=True))
+
+
+def _planes(sizes: np.ndarray) -> int:
+    return sizes[0] if (sizes == sizes[0]).all() else 1

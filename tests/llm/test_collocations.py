@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm import queries, sql
+from kerbside.llm import collocations, queries, sql
 from kerbside.llm.collocations import Mining, find_collocations, seam_score
 from kerbside.sources.frames import small_frame
 from tests.comparison import assert_matches_sql
@@ -50,16 +50,17 @@ def plain_collocations(rows, mining):
 
 
 @pytest.mark.parametrize("mining", [Mining(), Mining(4, 2, 70, 300)], ids=["usual", "longer"])
-def test_it_agrees_with_counting_every_phrase(spark, mining):
+def test_it_agrees_with_counting_every_phrase(spark, monkeypatch, mining):
+    monkeypatch.setattr(collocations, "BUCKET_BYTES", 100_000)
     chance = random.Random(1)
     words = ["a", "A", "b", "É", "é", "😀", "￠", "x y", "\x00", "new york city", "it's"]
     gaps = [*" " * 20, "  ", "\t", *".,;:!?\n\v\f\r"]
     rows = [
         (
             chance.choice(["en", "de", "", "und", None]),
-            "".join(chance.choice(gaps) + chance.choice(words) for _ in range(chance.randrange(80))),
+            "".join(chance.choice(gaps) + chance.choice(words) for _ in range(number % 80)),
         )
-        for _ in range(300)
+        for number in range(300)
     ]
     rows += [("odd", text) for _, text in odd_rows()] + [("la", "la " * 30), ("quiet", None)]
     rows += [("ends", "one"), ("ends", "two")] * 12 + [("ties", "p q r. s t. 😀 t. ￠ t")] * 10
