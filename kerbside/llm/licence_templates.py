@@ -1,93 +1,59 @@
-"""The titles, standard notices and operative clauses of common licences, by SPDX identifier.
+"""The names, standard notices and whole texts of common licences, by SPDX identifier.
 
-A licence may have several. To match whole texts, add the SPDX list's own as further templates.
+The whole texts are the published ones, in ``licence_texts``. A licence with only a name is found
+where a file declares it, and its text is reported as unknown unless the caller adds that.
 """
 
 from __future__ import annotations
 
-RESERVED = "LicenseRef-All-Rights-Reserved"
+from importlib import resources
 
-_BSD_CLAUSES = (
-    "Redistribution and use in source and binary forms, with or without modification, are"
-    " permitted provided that the following conditions are met: Redistributions of source code"
-    " must retain the above copyright notice, this list of conditions and the following"
-    " disclaimer. Redistributions in binary form must reproduce the above copyright notice, this"
-    " list of conditions and the following disclaimer in the documentation and/or other materials"
-    " provided with the distribution."
-)
-_BSD_ENDORSEMENT = (
-    " Neither the name of the copyright holder nor the names of its contributors may be used to"
-    " endorse or promote products derived from this software without specific prior written"
-    " permission."
-)
-_BSD_DISCLAIMER = (
-    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS'
-    " OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF"
-    " MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE"
-    " COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,"
-    " EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF"
-    " SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)"
-    " HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR"
-    " TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS"
-    " SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
-)
-# Licences whose texts or notices are their own, with the name that each goes by.
-_WORDINGS = {
-    "MIT": (
-        "MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        ' software and associated documentation files (the "Software"), to deal in the Software'
-        " without restriction, including without limitation the rights to use, copy, modify,"
-        " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
-        " permit persons to whom the Software is furnished to do so, subject to the following"
-        " conditions: The above copyright notice and this permission notice shall be included in"
-        " all copies or substantial portions of the Software.",
-    ),
-    "ISC": (
-        "ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with"
-        " or without fee is hereby granted, provided that the above copyright notice and this"
-        " permission notice appear in all copies.",
-    ),
-    "BSD-2-Clause": ("BSD 2-Clause License", _BSD_CLAUSES + _BSD_DISCLAIMER),
-    "BSD-3-Clause": ("BSD 3-Clause License", _BSD_CLAUSES + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# The names that licences go by, beside their identifiers.
+_NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "Artistic-1.0-Perl": (),
+    "BSD-2-Clause": ("Simplified BSD License",),
+    "BSD-3-Clause": ("New BSD License", "Revised BSD License", "Modified BSD License"),
+    "CC0-1.0": ("Creative Commons Zero 1.0 Universal Public Domain Dedication",),
+    "ISC": ("ISC License",),
+    "MIT": ("MIT License", "Expat License"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",),
+    "Unlicense": ("The Unlicense",),
+}
+# The notices that licences ask for at the top of a file, by paragraph.
+_NOTICES = {
     "Apache-2.0": (
-        "Apache License, Version 2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this'
-        " file except in compliance with the License. Unless required by applicable law or agreed"
-        ' to in writing, software distributed under the License is distributed on an "AS IS"'
-        " BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the"
-        " License for the specific language governing permissions and limitations under the"
-        " License.",
+        'under the Apache License, Version 2.0 (the "License"); you may not use this file except'
+        " in compliance with the License.",
+        "You may obtain a copy of the License at",
+        "Unless required by applicable law or agreed to in writing, software distributed under"
+        ' the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY'
+        " KIND, either express or implied. See the License for the specific language governing"
+        " permissions and limitations under the License.",
     ),
     "MPL-2.0": (
-        "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If"
         " a copy of the MPL was not distributed with this file, You can obtain one at",
     ),
-    "Unlicense": (
-        "Unlicense",
-        "This is free and unencumbered software released into the public domain. Anyone is free"
-        " to copy, modify, publish, use, compile, sell, or distribute this software, either in"
-        " source code form or as a compiled binary, for any purpose, commercial or"
-        " non-commercial, and by any means.",
-    ),
-    "CC0-1.0": (
-        "CC0 1.0 Universal", "Creative Commons Zero 1.0 Universal Public Domain Dedication"
-    ),
 }
-# The GNU licences by name and version, and the notice that they share.
+# The GNU licences by name and versions, and the notice that those for software share.
 _GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL": ("GNU General Public License", ("1.0", "2.0", "3.0")),
+    "LGPL": ("GNU Lesser General Public License", ("2.0", "2.1", "3.0")),
+    "AGPL": ("GNU Affero General Public License", ("3.0",)),
+    "GFDL": ("GNU Free Documentation License", ("1.2", "1.3")),
 }
+_FIRST_LGPL = "GNU Library General Public License"
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
     " the {0} as published by the Free Software Foundation, either version {1} of the License, or"
-    " (at your option) any later version."
+    " (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"
+    " without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+    " See the {0} for more details.",
 )
 # The elements of the Creative Commons licences, and the combinations in which they come.
 _CC_ELEMENTS = {
@@ -96,17 +62,42 @@ _CC_ELEMENTS = {
 _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 
+def whole_texts() -> dict[str, str]:
+    folder = resources.files(__package__) / "licence_texts"
+    files = sorted(folder.iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}
+
+
+def standard_notices() -> dict[str, tuple[str, ...]]:
+    notices = dict(_NOTICES)
+    for licence, (name, version) in _gnu_titles().items():
+        if not licence.startswith("GFDL"):
+            notices[licence] = tuple(part.format(name, version) for part in _GNU_NOTICE)
+    return notices
+
+
 def standard_templates() -> list[tuple[str, str]]:
-    """``(licence, text)``: for each, its name, the usual ways to invoke that, and its wording."""
-    wordings = dict(_WORDINGS)
-    for licence, (name, version) in _GNU.items():
-        wordings[licence] = (f"{name}, version {version}", _GNU_NOTICE.format(name, version))
+    """``(licence, text)``. The later paragraphs of a notice and an appendix are optional."""
+    names = dict(_NAMES)
+    for licence, (name, version) in _gnu_titles().items():
+        names[licence] = (f"{name}, version {version}",)
     for kind in _CC_KINDS:
         elements = "-".join(_CC_ELEMENTS[element] for element in kind.split("-"))
-        title = f"Creative Commons {elements} 4.0 International License"
-        wordings[f"CC-{kind}-4.0"] = (f"CC {kind} 4.0", title)
-    templates = [(RESERVED, "All rights reserved.")]
-    for licence, (name, wording) in wordings.items():
-        forms = (f"This work is licensed under the {name}", f"SPDX-License-Identifier: {licence}")
-        templates += [(licence, text) for text in (name, *forms, wording)]
-    return templates
+        names[f"CC-{kind}-4.0"] = (f"Creative Commons {elements} 4.0 International License",)
+    # An identifier without a version, such as MIT, could be anything's initials.
+    templates = [(licence, licence) for licence in names if not licence.isalpha()]
+    templates += [(licence, name) for licence, own in names.items() for name in own]
+    for licence, parts in standard_notices().items():
+        templates += [(licence, "\n\n".join(parts[: n + 1])) for n in range(len(parts))]
+    for licence, text in whole_texts().items():
+        templates += [(licence, text.partition(END_OF_TERMS)[0]), (licence, text)]
+    return list(dict.fromkeys(templates))
+
+
+def _gnu_titles() -> dict[str, tuple[str, str]]:
+    titles = {
+        f"{family}-{version}": (name, version.removesuffix(".0"))
+        for family, (name, versions) in _GNU.items()
+        for version in versions
+    }
+    return titles | {"LGPL-2.0": (_FIRST_LGPL, "2")}

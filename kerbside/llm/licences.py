@@ -4,30 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.licence_templates import RESERVED, standard_templates
-from kerbside.llm.texts import whole_text
-from kerbside.sources.frames import small_frame
-from kerbside.sources.scratch import Workspace, checkpoint
+from kerbside.llm.licence_matching import UNKNOWN, Matcher
+from kerbside.llm.licence_templates import standard_templates
+from kerbside.llm.texts import map_texts
+from kerbside.sources.scratch import checkpoint
 
 MIN_SIMILARITY = 0.5
-UNKNOWN = "NOASSERTION"
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([.-](?!(c|h|go|java|js|py|rs|ts)$)[^/]*)?$"
-# Some word of this kind is in every notice.
-CUE = (
-    r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|creative\W+commons"
-    r"|\bcc[ -]?(by|0)\b"
-)
-COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\R?)++"
-# A comment or docstring that has marks only at its ends.
-ENCLOSED_BLOCK = r"""(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|("{3}|'{3}).*?(?:\1|\z)"""
-FULL_STOP = r"""\.["')\]]*+\s++"""
-# A notice is a statement, and what is asked or exclaimed before it is no part of it.
-LEAD_IN = r"""(?s)\A.*[!?]["')\]]*+\s++"""
-# A word, or a version number.
-TERM = r"\p{L}+|\d+(?:\.\d+)*+"
+_MATCHED = "licences array<string>, similarity double"
 
 
 def scan_licences(
@@ -39,144 +28,77 @@ def scan_licences(
     path_column: str = "path",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row's id, project and path with its ``licence``, the ``similarity`` and the ``origin``.
-
-    The origin is ``own`` for a file whose text matches one of the ``(licence, text)`` templates.
-    Any other has ``inherited`` that of the licence file in its project's nearest folder above it,
-    which is its ``licence_path``. A licence file that matches nothing passes on ``UNKNOWN``, so
-    that it still shields its folder from a laxer licence above. Failing both, all four are null.
-
-    Notices are looked for in the whole text: in every line, sentence, paragraph and comment with a
-    cue, in every run of such paragraphs, and in all of a licence file. A named licence beats a mere
-    reservation of rights; other ties go to the higher similarity and then the first name. Null and
-    empty texts match nothing. A row without a project or path inherits nothing. Repeated rows each
-    come back.
-    """
-    spark = files.sparkSession
-    path, text = F.col(path_column), whole_text(text_column)
-    is_licence_file = F.coalesce(path.rlike(LICENCE_FILE), F.lit(False))
-    with Workspace(spark) as workspace:
-        listed = workspace.store(
-            files.select(
-                F.col(id_column).alias("id"),
-                F.col(project_column).alias("project"),
-                path.alias("path"),
-                _folder(path).alias("folder"),
-                is_licence_file.alias("is_licence_file"),
-                F.sort_array(F.array_distinct(_passages(text, is_licence_file))).alias("passages"),
-            ).withColumn("notice", F.when(F.size("passages") > 0, F.md5(F.to_json("passages"))))
-        )
-        # Most notices are copies, and each is scored once.
-        passages = listed.select("notice", F.explode("passages").alias("passage")).distinct()
-        known = small_frame(spark, templates or standard_templates(), "licence string, text string")
-        matches = workspace.store(
-            _similarities(passages, known)
-            .where(F.col("similarity") >= min_similarity)
-            .groupBy("notice")
-            .agg(_best("licence", "similarity").alias("own"))
-        )
-        listed = listed.drop("passages")
-        has_notice = F.isnotnull("notice")
-        scanned = checkpoint(
-            listed.where(has_notice)
-            .join(matches, "notice", "left")
-            .unionByName(listed.where(~has_notice), allowMissingColumns=True)
-            .drop("notice")
-        )
-    nearest = checkpoint(_nearest_licence_files(scanned))
-    resolved = scanned.join(nearest, ["project", "folder"], "left")
-    is_own = F.isnotnull("own") | F.col("is_licence_file")
-    similarity = F.when(is_own, F.col("own.similarity")).otherwise(F.col("above.similarity"))
-    return resolved.select(
-        F.col("id").alias(id_column),
-        F.col("project").alias(project_column),
-        F.col("path").alias(path_column),
-        F.when(is_own, _own_licence()).otherwise(F.col("above.licence")).alias("licence"),
-        similarity.alias("similarity"),
-        F.when(is_own, "own").when(F.isnotnull("above"), "inherited").alias("origin"),
-        F.when(is_own, F.col("path")).otherwise(F.col("above.path")).alias("licence_path"),
-    )
-
+    """Every row's id, project and path with its ``licences``, their ``similarity`` and ``origin``.
 
-def _passages(text: Column, is_licence_file: Column) -> Column:
-    def with_cue(passages: Column) -> Column:
-        return F.filter(passages, lambda passage: passage.rlike(CUE))
-
-    lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n\s*\n")
-    # Only its clauses together tell a licence from its relatives, and each may be a paragraph.
-    cued = F.transform(paragraphs, lambda part: F.when(part.rlike(CUE), part).otherwise(""))
-    runs = F.split(F.array_join(cued, "\n"), r"\n\n+")
-    prose = with_cue(F.concat(lines, paragraphs))
-    sentences = F.flatten(F.transform(prose, lambda part: F.split(part, FULL_STOP)))
-    statements = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, LEAD_IN, ""))
-    blocks = (F.regexp_extract_all(text, F.lit(b), 0) for b in (COMMENT_BLOCK, ENCLOSED_BLOCK))
-    whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
-    passages = F.concat(prose, with_cue(F.concat(sentences, statements, runs, *blocks, whole)))
-    trimmed = F.transform(passages, lambda passage: F.btrim(passage, F.lit(" \t\r\n")))
-    return F.when(text.rlike(CUE), trimmed).otherwise(F.array())
-
-
-def _term_weights(texts: DataFrame, text: str, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each word and each pair of neighbouring words."""
-    words = F.col("words")
-    pairs = F.zip_with(
-        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)
-    )
-    return (
-        texts.select(*keys, F.regexp_extract_all(F.lower(text), F.lit(TERM), 0).alias("words"))
-        .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
-    )
+    The origin is ``own`` for a file that holds, anywhere in its text, the wording or the declared
+    name of some ``(licence, text)`` templates. Terms or a declaration that match none are listed as
+    ``UNKNOWN``, and so is a licence file without any; neither falls to a laxer licence above. A
+    mere reservation of rights counts only alone. Any other file has ``inherited`` what all licence
+    files say in its project's nearest folder above it; the first is its ``licence_path``. Failing
+    both, these columns are null.
 
+    ``licence`` is the cautious reading: ``UNKNOWN`` if that is listed, or else all joined by AND.
+    The similarity is the least cosine among the matches. Null and empty texts match nothing, and a
+    row without a project or path inherits nothing. Repeated rows each come back.
 
-def _similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """The cosine of each passage to each template with which it shares a term.
-
-    A term is weighted by how few licences use it. One that none uses counts as much as the most
-    common, so that an author's name costs a notice little. The templates are a list in this
-    process's memory, which bounds what is broadcast.
+    Texts are matched where they are read, and only paths and results are shuffled.
     """
-    licences = templates.select("licence").distinct().count()
-    known = _term_weights(
-        templates.withColumn("template", F.md5("text")), "text", "licence", "template"
-    )
-    users = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("licence", "template")))
-    postings = (
-        known.withColumn("idf", 1 + F.log((1 + licences) / (1 + users)))
-        .withColumn(
-            "posting", F.struct("licence", "template", (weight / norm).alias("unit_weight"))
+    matcher = Matcher(standard_templates() if templates is None else templates, min_similarity)
+
+    def match(texts: pa.Array, are_licence_files: pa.Array) -> list[tuple]:
+        are_cued = pc.match_substring_regex(texts, matcher.cue, ignore_case=True).to_pylist()
+        rows = []
+        for text, is_cued, is_licence_file in zip(texts, are_cued, are_licence_files.to_pylist()):
+            found = matcher.find(text.as_py(), is_licence_file) if is_cued else []
+            licences = sorted({licence for licence, _ in found}) or [UNKNOWN] * is_licence_file
+            rows.append((licences, min((cosine for _, cosine in found if cosine), default=None)))
+        return rows
+
+    path = F.col(path_column)
+    is_licence_file = F.coalesce(path.rlike(LICENCE_FILE), F.lit(False))
+    scanned = checkpoint(
+        files.select(
+            F.col(id_column).alias("id"),
+            F.col(project_column).alias("project"),
+            path.alias("path"),
+            _folder(path).alias("folder"),
+            is_licence_file.alias("is_licence_file"),
+            map_texts(match, _MATCHED, text_column, is_licence_file).alias("own"),
         )
-        .groupBy("term")
-        .agg(F.first("idf").alias("idf"), F.collect_list("posting").alias("postings"))
     )
-    # Dealt out as texts, so that their far more numerous terms need no shuffle.
-    parts = passages.withColumn("part", F.md5("passage")).repartition("notice", "part")
-    terms = _term_weights(parts, "passage", "notice", "part")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice", "part")))
+    # Folders grow with the files, but compress so well that Spark would take them for a lookup.
+    nearest = checkpoint(_nearest_licence_files(scanned)).hint("merge")
+    is_own, licences = F.size("own.licences") > 0, F.col("held.licences")
+    held = F.when(is_own, F.struct("own.licences", "own.similarity", "path"))
+    licence = F.when(F.array_contains(licences, UNKNOWN), UNKNOWN)
     return (
-        terms.join(F.broadcast(postings), "term", "left")
-        .fillna({"idf": 1.0})
-        .withColumn("weight", weight / norm)
-        .select("notice", "part", "weight", F.inline("postings"))
-        .groupBy("notice", "part", "licence", "template")
-        .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("similarity"))
+        scanned.join(nearest, ["project", "folder"], "left")
+        .withColumn("held", held.otherwise(F.col("above")))
+        .select(
+            F.col("id").alias(id_column),
+            F.col("project").alias(project_column),
+            F.col("path").alias(path_column),
+            licence.otherwise(F.array_join(licences, " AND ")).alias("licence"),
+            licences.alias("licences"),
+            "held.similarity",
+            F.when(is_own, "own").when(F.isnotnull("above"), "inherited").alias("origin"),
+            F.col("held.path").alias("licence_path"),
+        )
     )
 
 
 def _nearest_licence_files(scanned: DataFrame) -> DataFrame:
-    """For each folder with files, the licence file ``above`` it or in it.
+    """For each folder with files, what the nearest licence files ``above`` it or in it say.
 
     Folders are made distinct first, so the join has a row for each folder and ancestor, however
     many files a project has.
     """
+    licences = F.sort_array(F.array_distinct(F.flatten(F.collect_set("own.licences"))))
+    least = F.min("own.similarity").alias("similarity"), F.min("path").alias("path")
     declared = (
         scanned.where("is_licence_file")
-        .select("project", "folder", "path", _own_licence().alias("licence"), "own.similarity")
         .groupBy("project", F.col("folder").alias("ancestor"))
-        .agg(_best("licence", "similarity", "path").alias("above"))
+        .agg(F.struct(licences.alias("licences"), *least).alias("above"))
     )
     names = F.filter(F.split("folder", "/"), lambda name: name != "")
     ancestors = (
@@ -187,7 +109,7 @@ def _nearest_licence_files(scanned: DataFrame) -> DataFrame:
         .withColumn("ancestor", F.array_join(F.slice(names, 1, F.col("depth")), "/"))
     )
     return (
-        ancestors.join(declared, ["project", "ancestor"])
+        ancestors.join(declared.hint("merge"), ["project", "ancestor"])
         .groupBy("project", "folder")
         .agg(F.max_by("above", "depth").alias("above"))
     )
@@ -198,14 +120,3 @@ def _folder(path: Column) -> Column:
     names = F.split(path, "/")
     parents = F.slice(names, 1, F.size(names) - 1)
     return F.array_join(F.filter(parents, lambda name: ~name.isin("", ".")), "/")
-
-
-def _own_licence() -> Column:
-    return F.coalesce("own.licence", F.lit(UNKNOWN))
-
-
-def _best(*columns: str) -> Column:
-    rank = F.struct(
-        F.col("licence").isin(RESERVED, UNKNOWN), -F.coalesce("similarity", F.lit(0)), *columns
-    )
-    return F.min_by(F.struct(*columns), rank)

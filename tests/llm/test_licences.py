@@ -3,19 +3,35 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import textwrap
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm.licence_templates import RESERVED, standard_templates
-from kerbside.llm.licences import UNKNOWN, scan_licences
+from kerbside.llm.licence_matching import RESERVED, UNKNOWN, Matcher
+from kerbside.llm.licence_templates import standard_notices, standard_templates, whole_texts
+from kerbside.llm.licences import MIN_SIMILARITY, scan_licences
 from kerbside.sources.frames import small_frame
 from tests.builders import bag
-from tests.llm.corpus import CLASHING, by_id, odd_rows, prose
+from tests.llm.corpus import CLASHING, by_id, odd_rows, prose, words
 
-WORDING = dict(standard_templates())
+TEXTS = {name: " ".join(text.split()) for name, text in whole_texts().items()}
+WORDING = TEXTS | {name: " ".join(parts) for name, parts in standard_notices().items()}
+
+
+@pytest.fixture(scope="module")
+def matcher():
+    return Matcher(standard_templates(), MIN_SIMILARITY)
+
+
+def licences_in(matcher, text, is_licence_file=False):
+    found = sorted({licence for licence, _ in matcher.find(text, is_licence_file)})
+    assert not found or re.search(matcher.cue, text, re.IGNORECASE)
+    return found
 
 
 def files(spark, rows):
@@ -57,12 +73,12 @@ def test_the_nearest_licence_file_is_inherited(spark):
         8: (UNKNOWN, "inherited", "closed/LICENCE.md"),
         9: (None, None, None),
         10: ("MIT", "inherited", "LICENSE"),
-        13: ("ISC", "inherited", "LICENSE-ISC"),
+        13: ("ISC AND MIT", "inherited", "LICENSE-ISC"),
     }
 
 
 def test_every_licence_is_told_from_its_relatives(spark):
-    notices = [(name, as_header(text)) for name, text in WORDING.items() if name != RESERVED]
+    notices = [(name, as_header(text)) for name, text in [*WORDING.items(), *TEXTS.items()]]
     notices += [
         (RESERVED, "All rights reserved."),
         ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -88,12 +104,107 @@ def test_wrapped_notices_need_no_mark_on_each_line(spark):
     assert [found[n].licence for n in range(len(rows))] == [name for name, _ in notices]
 
 
-def test_the_similarity_is_the_cosine(spark):
-    templates = [("A", "license alpha"), ("B", "license beta")]
-    row = scan_licences(files(spark, [(1, "p", "x", "License alpha!  New")]), templates).first()
-    rare = 1 + math.log(3 / 2)
-    shared = 1 + 2 * rare**2
-    assert (row.licence, row.similarity) == ("A", pytest.approx(math.sqrt(shared / (shared + 2))))
+@pytest.mark.parametrize("name", WORDING)
+def test_a_licence_without_templates_is_not_taken_for_a_relative(name):
+    others = Matcher([pair for pair in standard_templates() if pair[0] != name], MIN_SIMILARITY)
+    for text in {WORDING[name], whole_texts().get(name, WORDING[name])}:
+        assert licences_in(others, text, is_licence_file=True) in ([], [UNKNOWN])
+    assert licences_in(others, f"# SPDX-License-Identifier: {name}\n") == [UNKNOWN]
+
+
+@pytest.mark.parametrize(
+    "header, expected",
+    [
+        ("This file is licensed under the Eclipse Public License Version 2.0", [UNKNOWN]),
+        ("SPDX-License-Identifier: MIT AND GPL-3.0", ["GPL-3.0", "MIT"]),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later OR BUSL-1.1)", ["GPL-2.0", UNKNOWN]),
+        *(
+            (f"SPDX-License-Identifier: {name}", [UNKNOWN])
+            for name in ("BUSL-1.1", "SSPL-1.0", "EPL-2.0", "LicenseRef-Proprietary", "MIT-0")
+        ),
+        ("Licensed under the Apache License, Version 1.1.", [UNKNOWN]),
+        ("Distributed under the GNU General Public License.", [UNKNOWN]),
+        ("Licensed under CC BY-NC 3.0.", [UNKNOWN]),
+        ("This file is not licensed under the MIT License.", [UNKNOWN]),
+        ("Released under version 2 of the GNU General\n# Public Licence (GPL).", ["GPL-2.0"]),
+        ("Released under GPLv3 or, at your option, any later version.", ["GPL-3.0"]),
+        ("License: MIT/Apache-2.0", ["Apache-2.0", "MIT"]),
+        ("CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+        ("MIT\n# Steam is released under pressure, subject to checks. Bring a licence.", []),
+    ],
+)
+def test_a_declared_name_must_match_in_full(matcher, header, expected):
+    assert licences_in(matcher, f"# {header}\nimport os\nrun(this and that)\n") == expected
+
+
+@pytest.mark.parametrize(
+    "name, old, new, expected",
+    [
+        ("BSD-3-Clause", "THE COPYRIGHT HOLDER", "ADA EXAMPLE AND CO", ["BSD-3-Clause"]),
+        ("BSD-2-Clause", " Redistributions", "\n 1. Redistributions", ["BSD-2-Clause"]),
+        ("MIT", "Permission is", "The MIT License (MIT)\n\nPermission is", ["MIT"]),
+        ("MIT", "Permission is", f"{TEXTS['GPL-2.0']}\nPermission is", ["GPL-2.0", "MIT"]),
+        ("MIT", "THE SOFTWARE IS", "It shall be used for good alone. THE SOFTWARE IS", [UNKNOWN]),
+        ("MIT", "sublicense, and/or sell ", "", [UNKNOWN]),
+        ("ISC", "any purpose", "any non-commercial purpose", [UNKNOWN]),
+        ("GPL-3.0", "Version 3,", "Version 4,", ["GPL-3.0", UNKNOWN]),
+        ("ISC", "OF THIS SOFTWARE.", "OF THIS SOFTWARE.\nResale is prohibited.", ["ISC", UNKNOWN]),
+    ],
+    ids=lambda value: str(value)[:12],
+)
+def test_a_holder_may_be_named_but_terms_may_not_change(matcher, name, old, new, expected):
+    assert old in TEXTS[name]
+    assert licences_in(matcher, TEXTS[name].replace(old, new), is_licence_file=True) == expected
+
+
+def test_an_unknown_declaration_is_not_replaced_by_the_folders_licence(spark):
+    rows = [(1, "p", "LICENSE", TEXTS["MIT"])]
+    rows += [(2, "p", "a.c", "// SPDX-License-Identifier: MIT AND LicenseRef-Proprietary")]
+    found = by_id(scan_licences(files(spark, rows)))[2]
+    assert (found.licence, found.licences, found.origin) == (UNKNOWN, ["MIT", UNKNOWN], "own")
+
+
+def test_the_similarity_is_the_dense_cosine_and_a_template_needs_no_cue_word(spark):
+    templates = {name: words(0, 10) + words(seed, 60) for seed, name in enumerate("ABC", 1)}
+    holder = ["ada", "ada", *words(1, 2)]
+    passages = {name: own[:30] + holder + own[30:] for name, own in templates.items()}
+
+    def counts(text):
+        return Counter([*text, *zip(text, text[1:], text[2:], strict=False)])
+
+    known = [counts(text) for text in templates.values()]
+    terms = list(set().union(*known, *map(counts, passages.values())))
+    rarity = np.array([1 + math.log(4 / (1 + sum(t in own for own in known))) for t in terms])
+
+    def unit(own):
+        vector = rarity * [1 + math.log(own[term]) if own[term] else 0 for term in terms]
+        return vector / np.linalg.norm(vector)
+
+    rows = [(1, "p", name, " ".join(text)) for name, text in passages.items()]
+    found = scan_licences(files(spark, rows), [(n, " ".join(t)) for n, t in templates.items()])
+    assert {row.path: (row.licence, row.similarity) for row in found.collect()} == {
+        name: (name, pytest.approx(unit(counts(text)) @ unit(counts(passages[name]))))
+        for name, text in templates.items()
+    }
+
+
+def test_inheritance_agrees_with_walking_up_from_every_file(spark):
+    chance, declared, rows = random.Random(1), {}, []
+    for number in range(400):
+        place = (chance.choice("pq"), *chance.choices(["a", "b", "ab"], k=chance.randint(1, 5)))
+        name, text = "file", ""
+        if number % 12 == 0 and place not in declared:
+            declared[place] = chance.choice(["MIT", "ISC", "GPL-2.0"])
+            name, text = "LICENSE", WORDING[declared[place]]
+        rows.append((number, place[0], "/".join([*place[1:], name]), text))
+    expected = {}
+    for number, project, path, _ in rows:
+        place = (project, *path.split("/"))
+        while place and place not in declared:
+            place = place[:-1]
+        expected[number] = declared.get(place)
+    assert dict(scan_licences(files(spark, rows)).select("doc_id", "licence").collect()) == expected
+    assert len(set(expected.values())) == 4
 
 
 def test_odd_rows_each_come_back(spark):
