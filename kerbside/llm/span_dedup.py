@@ -1,28 +1,26 @@
-"""Remove passages that the corpus has already had, found as repeated runs of sentences or words."""
+"""Remove passages that the corpus has already had, found as repeated runs of sentences."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.texts import code_points, map_texts, row_key, run_starts, text_chunks, whole_text
-from kerbside.sources.scratch import checkpoint
+from kerbside.llm.texts import map_texts, row_key, text_chunks, whole_text
+from kerbside.operators.key_filter import KeyFilter
+from kerbside.sources.scratch import Workspace, checkpoint
 
 # A line break, or a closing mark with any quotes and brackets after it, and the space that follows.
 SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*\s+)""")
-# By code point. None after U+3000 is a space, so the last entry stands for all of those.
-_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
-_BYTE_HASH = np.array([xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
 _HASH = ["hash_high", "hash_low"]
+_RANGES = "array<struct<start long, end long>>"
 
 
 @dataclass(frozen=True)
@@ -31,77 +29,41 @@ class SpanShape:
 
     It grows until it has ``min_words``, since "Yes. No. Thanks." recurs by chance. It stops sooner
     once it has ``enough_words``, so that a copied passage of two long sentences is found too.
-
-    A passage need not keep to sentences. So any ``passage_words`` in a row also hold a span of just
-    ``enough_words``, whose place depends on those words alone and is the same in every copy.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 40
-    passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words <= self.passage_words:
-            raise ValueError(
-                "a span needs a sentence, and 1 <= min_words <= enough_words <= passage_words"
-            )
+        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
+            raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
 
     def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
         """Each span's 128-bit hash, which ignores case and spacing, and its code points."""
         bounds = [0, *(match.end() for match in SENTENCE_END.finditer(text)), len(text)]
-        words, words_before = [], [0]
+        sentences, words_before, places = [], [0], [0]
         for start, end in pairwise(bounds):
-            if sentence := text[start:end].lower().split():
-                words += sentence
-                words_before.append(len(words))
-        if len(words) < self.min_words:
-            return
-        plain = " ".join([*words, ""]).encode()
-        letters = np.frombuffer(plain, np.uint8)
-        offsets = np.concatenate(([0], np.flatnonzero(letters == ord(" ")) + 1))
-        runs = {*self._sentence_runs(words_before), *self._word_runs(letters, offsets)}
-        at, places = offsets.tolist(), _word_places(text, bounds)
-        for first, stop in sorted(runs):
-            yield xxhash.xxh3_128_digest(plain[at[first] : at[stop]]), places[first], places[stop]
+            if words := text[start:end].lower().split():
+                sentences.append(" ".join(words).encode())
+                words_before.append(words_before[-1] + len(words))
+                places.append(end)
+        for first, stop in sorted(set(self._sentence_runs(words_before))):
+            digest = xxhash.xxh3_128_digest(b" ".join(sentences[first:stop]))
+            yield digest, places[first], places[stop]
 
     def _sentence_runs(self, words_before: list[int]) -> Iterator[tuple[int, int]]:
-        """The words of the shortest span from each sentence on, and of that up to each one."""
+        """The sentences of the shortest span from each sentence on, and of that up to each one."""
         first = 0
         for stop, end in enumerate(words_before):
             while first < stop:
                 wanted = self.min_words if stop - first >= self.sentences else self.enough_words
                 if end - words_before[first] < wanted:
                     break
-                yield words_before[first], end
+                yield first, stop
                 first += 1
             if first:
-                yield words_before[first - 1], end
-
-    def _word_runs(self, letters: np.ndarray, offsets: np.ndarray) -> Iterable[tuple[int, int]]:
-        """A span within every ``passage_words``, which neighbouring windows mostly share.
-
-        It starts a whole number of steps before the window's phrase of least hash (Groot Koerkamp
-        and Pibiri, "The mod-minimizer", 2024).
-        """
-        if len(offsets) <= self.passage_words:
-            return ()
-        step = self.passage_words - self.enough_words + 1
-        phrase = (self.enough_words - 1) % step + 1
-        sums = np.add.reduceat(_BYTE_HASH.take(letters), offsets[:-1])
-        phrases = np.convolve(sums, np.arange(1, 2 * phrase, 2, dtype=np.uint64), "valid")
-        least = sliding_window_view(phrases, self.passage_words - phrase + 1).argmin(axis=1)
-        firsts = np.arange(len(least)) + least % step
-        firsts = firsts[run_starts(firsts)]
-        return zip(firsts.tolist(), (firsts + self.enough_words).tolist(), strict=True)
-
-
-def _word_places(text: str, bounds: list[int]) -> list[int]:
-    """Where each word starts, and then the text's end. The first has the space before it."""
-    is_space = _IS_SPACE.take(code_points(text), mode="clip")
-    may_start = np.concatenate(([True], is_space))
-    may_start[bounds] = True
-    return [0, *np.flatnonzero(may_start[:-1] & ~is_space)[1:].tolist(), len(text)]
+                yield first - 1, stop
 
 
 def remove_repeated_spans(
@@ -110,7 +72,7 @@ def remove_repeated_spans(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row's id and its text without the words that a repeated span covers.
+    """Every row's id and its text without the sentences that a repeated span covers.
 
     A span stays where it first occurs: in the document with the least id, at its first place there.
     ``removed`` lists the code point ranges cut from the original and ``removed_chars`` is their
@@ -118,34 +80,45 @@ def remove_repeated_spans(
     too short for a span is unchanged. Rows that share an id count as one place and take nothing
     from each other; null ids count as one id after all others.
 
-    Of a repeated passage, all whole sentences go if together they are long enough for a span. If it
-    has ``passage_words``, at most ``passage_words - enough_words`` words stay at either end.
+    Only whole sentences go, so a sentence that a repeated passage begins or ends in stays.
 
-    Only hashes are shuffled to find the repeats, and only once. A span in a third of all documents
-    is settled within each chunk of texts, so only its first place in each is compared further.
+    Only hashes are shuffled to find the repeats, and every task first reduces its own to one row
+    for each span, however common that is. A text moves only if it may have something to cut.
     """
     key = row_key(id_column, text_column).alias("key")
-    spans = _hash_spans(documents.select(key, whole_text(text_column)), shape)
-    rivals = Window.partitionBy(*_HASH, F.when(F.col("seen_in_chunk"), F.hash("key")))
-    covered = checkpoint(
-        spans.withColumn("first_id", F.min("key.id").over(rivals))
-        .where((F.col("key.id") > F.col("first_id")) | F.col("seen_in_chunk"))
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("covered"))
-    )
+    with Workspace(documents.sparkSession) as workspace:
+        spans = workspace.store(_hash_spans(documents.select(key, whole_text(text_column)), shape))
+        unsettled = spans.where("NOT seen_in_chunk")
+        repeated = workspace.store(
+            unsettled.groupBy(*_HASH)
+            .agg(F.min("key.id").alias("first_id"), F.max("key.id").alias("last_id"))
+            .where("first_id < last_id")
+        )
+        later = (
+            KeyFilter(repeated, *_HASH)
+            .passing(unsettled, *_HASH)
+            .join(repeated, _HASH)
+            .where("key.id > first_id")
+        )
+        covered = checkpoint(
+            spans.where("seen_in_chunk")
+            .unionByName(later.select(*spans.columns))
+            .groupBy("key")
+            .agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+        )
     rows = documents.select(key, F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    result = "text string, removed array<struct<start long, end long>>, removed_chars long"
-    cut = rows.join(covered, "key", "left").select(
-        "id",
-        F.isnotnull("text").alias("has_text"),
-        map_texts(_cut_all, result, "text", F.col("covered")).alias("cut"),
+    may_be_covered = KeyFilter(covered, "key")
+    result = f"text string, removed {_RANGES}, removed_chars long"
+    cut = (
+        may_be_covered.passing(rows, "key")
+        .join(covered, "key", "left")
+        .withColumn("cut", map_texts(_cut_all, result, "text", F.col("covered")))
+        .selectExpr("id", "nvl2(text, cut.text, null)", "cut.removed", "cut.removed_chars")
     )
-    return cut.select(
-        F.col("id").alias(id_column),
-        F.when(F.col("has_text"), F.col("cut.text")).alias(text_column),
-        "cut.removed",
-        "cut.removed_chars",
+    untouched = may_be_covered.failing(rows, "key").select(
+        "id", F.make_valid_utf8("text"), F.array().cast(_RANGES), F.lit(0)
     )
+    return cut.union(untouched).toDF(id_column, text_column, "removed", "removed_chars")
 
 
 def _hash_spans(keyed_texts: DataFrame, shape: SpanShape) -> DataFrame:

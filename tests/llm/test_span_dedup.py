@@ -1,8 +1,8 @@
 from __future__ import annotations
 
 import random
-import textwrap
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -61,21 +61,36 @@ def test_copies_with_uneven_sentences_come_back_empty(spark):
     assert [found[n].text for n in range(8)] == texts + [""] * 4
 
 
-def test_fifty_repeated_words_are_cut_wherever_their_sentences_end(spark):
-    rows = []
-    for n in range(30):
-        passage = " ".join(words(n, 50 + n))
-        wrapped = textwrap.fill(passage, 60) if n % 2 else passage
-        rows.append((n, " ".join([*words(100 + n, n), passage, *words(200 + n, 7)])))
-        rows.append((100 + n, " ".join(["Größe"] * 3 + [wrapped] + ["after"] * 3)))
-    found = by_id(remove_repeated_spans(documents(spark, rows, partitions=4)))
-    for n, text in rows:
-        if n < 100:
-            assert found[n].text == text
-        else:
-            [(start, end)] = found[n].removed
-            assert 3 <= len(text[:start].split()) <= 13 and 3 <= len(text[end:].split()) <= 13
-            assert found[n].text.split() == text[:start].split() + text[end:].split()
+def test_it_agrees_with_comparing_all_spans_of_uneven_sentences(spark):
+    chance = random.Random(2)
+    pool = [prose(seed, 1, size) for seed, size in enumerate([1, 3, 8, 14, 22, 41])]
+    corpus = [chance.choices(pool, [4, 4, 4, 3, 2, 1], k=chance.randint(1, 12)) for _ in range(200)]
+
+    def is_span(run):
+        size = len(" ".join(run).split())
+        return size >= 40 or (size >= 25 and len(run) >= 3)
+
+    seen, expected = set(), {}
+    for number, sentences in enumerate(corpus):
+        bounds = combinations(range(len(sentences) + 1), 2)
+        runs = [(first, stop) for first, stop in bounds if is_span(sentences[first:stop])]
+        covered = set()
+        for first, stop in runs:
+            if (first, stop - 1) not in runs or (first + 1, stop) not in runs:
+                if (run := tuple(sentences[first:stop])) in seen:
+                    covered.update(range(first, stop))
+                seen.add(run)
+        expected[number] = " ".join(s for at, s in enumerate(sentences) if at not in covered)
+    rows = [(number, " ".join(sentences)) for number, sentences in enumerate(corpus)]
+    found = by_id(remove_repeated_spans(documents(spark, rows[::-1], partitions=4)))
+    assert {number: row.text.strip() for number, row in found.items()} == expected
+
+
+def test_a_sentence_that_is_only_partly_repeated_stays_whole(spark):
+    head, middle, tail = " ".join(words(1, 60)), prose(2, 4), " ".join(words(3, 60))
+    rows = [(n, f"Start {n} {head}. {middle} {tail} end {n}.") for n in (1, 2)]
+    found = by_id(remove_repeated_spans(documents(spark, rows)))
+    assert (found[1].text, found[2].text) == (rows[0][1], f"Start 2 {head}. {tail} end 2.")
 
 
 def test_odd_rows_come_back_unchanged_and_null_ids_come_last(spark):
