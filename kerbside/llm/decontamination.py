@@ -3,37 +3,49 @@
 A spaced seed hashes the tokens under the ones of a mask and ignores those under its zeros. A few
 masks together guarantee that two windows with few substitutions share a seed, while each seed is
 still long enough to be rare (Burkhardt and Kärkkäinen, "Better Filtering with Gapped q-Grams",
-2003). All of it is Spark's own functions.
+2003). Only windows around a shared seed are verified: two are near enough if they read the same
+once the same few places are blanked in both. All of it is Spark's own functions.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.texts import row_key, unused_name, whole_text
-from kerbside.sources.frames import union_all
+from kerbside.operators.key_filter import KeyFilter
 from kerbside.sources.scratch import Workspace, checkpoint
 
 # A run of letters and digits; in scripts without spaces, a single character.
-_UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
+_UNSPACED = r"぀-ヿ一-鿿"
 TOKEN = rf"[a-z0-9\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
-# About so many 8-byte seeds are broadcast at once. A larger benchmark takes a pass for each block.
-BROADCAST_SEEDS = 4_000_000
+_NAMED_ITEMS = 20
+
+
+def _kept(mask: str, start: Column | int) -> list:
+    return [start + at for at, bit in enumerate(mask) if bit == "1"]
+
+
+def _placements(masks: Sequence[str], size: int) -> list[tuple[str, int]]:
+    return [(mask, shift) for mask in masks for shift in range(size - len(mask) + 1)]
+
+
+class CommonItemsWarning(UserWarning):
+    """Some items occur in too many documents to show that those came from the benchmark."""
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """An overlap is ``window`` tokens of an item, with at most ``substitutions`` of them replaced.
+    """An overlap is ``window`` tokens of an item, or all of a shorter one, with few replaced.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than the masks has a
-    single seed, of all its tokens, so an item of one common word is found in most documents. Masks
-    that could miss an overlap are refused.
+    A full window may have ``substitutions``, and any other that many in proportion to its size,
+    rounded down. Masks that could miss an overlap of a full window are refused.
     """
 
     window: int = 13
@@ -41,29 +53,49 @@ class Overlap:
     masks: tuple[str, ...] = ("11001111", "11101011")
 
     def __post_init__(self) -> None:
-        if len({len(mask) for mask in self.masks}) != 1:
-            raise ValueError("there must be masks, all of one length")
-        placements = [
-            {shift + at for at, bit in enumerate(mask) if bit == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+        if not 0 <= self.substitutions < self.window < 64:
+            raise ValueError("a window has under 64 tokens, and more than its substitutions")
+        if fatal := self._fatal_changes(self.window):
+            raise ValueError(f"no mask survives substitutions at {fatal[0]}")
+
+    def allowed(self, size: int) -> int:
+        return self.substitutions * size // self.window
+
+    def masks_for(self, size: int) -> tuple[str, ...]:
+        """Where ``masks`` could miss an overlap, the longest run of tokens that must survive."""
+        solid = "1" * (size // (self.allowed(size) + 1))
+        return (solid,) if self._fatal_changes(size) else self.masks
+
+    def _fatal_changes(self, size: int) -> list[tuple[int, ...]]:
+        placements = [set(_kept(mask, shift)) for mask, shift in _placements(self.masks, size)]
+        return [
+            changed
+            for changed in combinations(range(size), self.allowed(size))
+            if all(placement.intersection(changed) for placement in placements)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if all(placement.intersection(changed) for placement in placements):
-                raise ValueError(f"no mask survives substitutions at {changed}")
 
-    @property
-    def span(self) -> int:
-        return len(self.masks[0])
 
-    @property
-    def reach(self) -> int:
-        """How far a window that holds a seed can extend beyond it, on either side."""
-        return self.window - self.span
+@dataclass(frozen=True)
+class Evidence:
+    """In how many different texts a passage may be found and still count against them.
+
+    One token may be in ``word_share`` of the rows. The share grows by the same factor with every
+    token, up to all rows for a full window. ``min_texts`` are never too many.
+    """
+
+    word_share: float = 0.001
+    min_texts: int = 20
+
+    def most_texts(self, size: Column, window: int, rows: Column) -> Column:
+        share = F.pow(F.lit(self.word_share), (window - size) / max(window - 1, 1))
+        return F.greatest(share * rows, F.lit(self.min_texts))
+
 
-    def masks_for(self, short_lengths: Iterable[int]) -> list[str]:
-        """The masks, and one without gaps for each length of item that they don't fit in."""
-        return [*self.masks, *("1" * length for length in short_lengths)]
+class Overlaps(NamedTuple):
+    """What ``find_overlaps`` found. A document overlaps an item if they share an ``item_class``."""
+
+    documents: DataFrame
+    members: DataFrame
 
 
 def find_overlaps(
@@ -74,42 +106,37 @@ def find_overlaps(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
-) -> DataFrame:
-    """Every row's id, whether it is ``contaminated``, and its ``overlaps`` with each item.
+) -> Overlaps:
+    """Every row's id, whether it is ``contaminated``, and its ``overlaps``; and the classes' items.
+
+    The items that share a passage are one ``item_class``: a struct of its ``first_item``, its
+    ``n_items`` and a ``digest`` of them all. So an instruction that thousands of items open with is
+    one entry in each document that quotes it. An entry also has the document's ``first_token`` and
+    ``end_token`` of such windows, and their fewest ``substitutions``.
 
-    Those are ``(item_id, first_token, end_token, substitutions)``: the document's tokens from the
-    first to the last verified seed, and the fewest substitutions in a window. Case and punctuation
-    don't count. Null and empty texts on either side match nothing. Repeated rows each get the same
-    answer, and null ids are ids like any other.
+    Case and punctuation don't count, and tokens beyond a document's edge count as replaced. Null
+    and empty texts on either side match nothing. Repeated rows each get the same answer, and null
+    ids are ids like any other.
 
-    The documents are never shuffled. Their seeds are tested against the benchmark's as they are
-    read, and only hits go on, with the few tokens around them.
+    The documents are tokenized once and never shuffled, whatever the benchmark's size.
     """
+    items = benchmark.select(F.col(item_column).alias("item_id"), _tokens(item_text_column))
     with Workspace(documents.sparkSession) as workspace:
-        items = workspace.store(_item_seeds(benchmark, item_column, item_text_column, overlap))
-        hits = _hits(documents, id_column, text_column, items, overlap, workspace)
-        seed_span = F.least("window_size", F.lit(overlap.span))
-        by_item = (
-            hits.join(items, _is_verified(overlap))
-            .groupBy("key", "item_id")
-            .agg(
-                F.min("position").alias("first_token"),
-                F.max(F.col("position") + seed_span).alias("end_token"),
-                F.min(_fewest_substitutions()).alias("substitutions"),
-            )
-        )
-        entry = F.struct("item_id", "first_token", "end_token", "substitutions")
+        links, members = _search(documents, id_column, text_column, items, overlap, workspace)
+        entry = F.struct("item_class", "first_token", "end_token", "substitutions")
         found = checkpoint(
-            by_item.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("overlaps"))
+            links.groupBy("key").agg(F.sort_array(F.collect_list(entry)).alias("overlaps"))
         )
+        members = checkpoint(members)
     rows = documents.select(
         row_key(id_column, text_column).alias("key"), F.col(id_column).alias("id")
     )
-    return rows.join(found, "key", "left").select(
+    report = rows.join(found, "key", "left").select(
         F.col("id").alias(id_column),
         F.isnotnull("overlaps").alias("contaminated"),
         F.coalesce("overlaps", F.array()).alias("overlaps"),
     )
+    return Overlaps(report, members)
 
 
 def drop_contaminated(
@@ -120,105 +147,195 @@ def drop_contaminated(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
+    evidence: Evidence = Evidence(),
 ) -> DataFrame:
     """The rows that overlap no item, unchanged. Odd rows count as in ``find_overlaps``.
 
-    A hit is settled by the first item that verifies it. So an instruction that thousands of items
-    open with costs a document that quotes it no more than a passage of one item does.
+    An item such as "the" would empty the corpus. One that is too common to be ``evidence`` is
+    refused: it drops nothing, and a ``CommonItemsWarning`` names it. ``Evidence(word_share=1)``
+    accepts every item.
     """
+    items = benchmark.select(F.col(item_column).alias("item_id"), _tokens(item_text_column))
+    key, passage = unused_name(documents, "key"), ["item_class", "size"]
     with Workspace(documents.sparkSession) as workspace:
-        items = workspace.store(_item_seeds(benchmark, item_column, item_text_column, overlap))
-        hits = _hits(documents, id_column, text_column, items, overlap, workspace)
-        verified = hits.join(items.drop("item_id").distinct(), _is_verified(overlap), "left_semi")
-        found = checkpoint(verified.select("key").distinct())
-    key = unused_name(documents, "key")
+        links, members = _search(documents, id_column, text_column, items, overlap, workspace)
+        links = workspace.store(links)
+        most = evidence.most_texts(F.col("size"), overlap.window, F.lit(documents.count()))
+        texts = links.groupBy(*passage).agg(F.count_distinct("key.text_hash").alias("texts"))
+        common = workspace.store(texts.where(F.col("texts") > most))
+        if not common.isEmpty():
+            _warn_of(members.join(common, "item_class"))
+        dropped = links.join(common, passage, "left_anti").select(F.col("key").alias(key))
+        dropped = checkpoint(dropped.distinct())
     keyed = documents.withColumn(key, row_key(id_column, text_column))
-    return keyed.join(found.select(F.col("key").alias(key)), key, "left_anti").drop(key)
+    may_go = KeyFilter(dropped, key)
+    cleared = may_go.passing(keyed, key).join(dropped, key, "left_anti")
+    return may_go.failing(keyed, key).drop(key).union(cleared.drop(key))
 
 
-def _item_seeds(
-    benchmark: DataFrame, item_column: str, text_column: str, overlap: Overlap
-) -> DataFrame:
-    """Each seed of each item, with the ``expected`` tokens around it and the windows among them.
+def _warn_of(items: DataFrame) -> None:
+    worst = items.groupBy("item_id").agg(F.max("texts").alias("texts"))
+    named = worst.orderBy(F.desc("texts"), "item_id").take(_NAMED_ITEMS)
+    listed = ", ".join(f"{item_id} (in {texts} texts)" for item_id, texts in named)
+    message = f"{worst.count()} benchmark items are too common to drop documents for: {listed}"
+    warnings.warn(message, CommonItemsWarning, stacklevel=3)
 
-    Those are the windows of ``window_size`` that hold the seed and lie within the item. They are
-    given by their starts in ``expected``, so items that share a passage differ only in their ids.
-    """
-    length, position = F.size("tokens") - 2 * overlap.reach, F.col("position")
-    size = F.least(length, F.lit(overlap.window))
-    shift = overlap.reach + 1 - position
-    masks = overlap.masks_for(range(1, overlap.span))
-    span = F.get(F.lit([len(mask) for mask in masks]), F.col("mask"))
-    fits = (span == F.least(length, F.lit(overlap.span))) & (position + span <= length)
-    seeds = _seeds(benchmark, F.col(item_column).alias("item_id"), text_column, overlap, masks)
-    return seeds.where(fits).select(
-        F.col("seed").alias("item_seed"),
-        "item_id",
-        _surroundings(overlap).alias("expected"),
-        size.alias("window_size"),
-        (F.greatest(position + span - size, F.lit(0)) + shift).alias("first_start"),
-        (F.least(position, length - size) + shift).alias("last_start"),
-    ).distinct()
-
-
-def _hits(
+
+def _search(
     documents: DataFrame,
     id_column: str,
     text_column: str,
     items: DataFrame,
     overlap: Overlap,
     workspace: Workspace,
+) -> tuple[DataFrame, DataFrame]:
+    """A row for each document's ``key`` and ``item_class``, and one for each class and item."""
+    of_items = workspace.store(_item_windows(items, overlap))
+    sizes = sorted(row.size for row in of_items.select("size").distinct().collect()) or [1]
+    item_seeds = workspace.store(_window_seeds(of_items, sizes, overlap))
+    tokenized = documents.select(row_key(id_column, text_column).alias("key"), _tokens(text_column))
+    of_documents = workspace.store(
+        _windows_around_hits(tokenized, KeyFilter(item_seeds, "seed"), sizes, overlap)
+    )
+    seeds = workspace.store(_window_seeds(of_documents, sizes, overlap))
+
+    def forms(own: DataFrame, others: DataFrame) -> DataFrame:
+        seeded = own.join(others.select("seed", "size").distinct(), ["seed", "size"], "left_semi")
+        return _blanked(seeded, sizes, overlap)
+
+    item_forms = workspace.store(
+        forms(item_seeds, seeds)
+        .join(of_items.drop("size"), "window")
+        .select("form", F.bit_count("blanks").alias("substitutions"), "item_id")
+        .distinct()
+    )
+    classes = workspace.store(item_forms.groupBy("form", "substitutions").agg(_item_class()))
+    verified = (
+        KeyFilter(classes, "form")
+        .passing(forms(seeds, item_seeds), "form")
+        .join(classes, "form")
+        .groupBy("window", "item_class")
+        .agg(F.min("substitutions").alias("substitutions"))
+    )
+    links = (
+        of_documents.join(verified, "window")
+        .groupBy("key", "item_class", "size")
+        .agg(
+            F.min("first_token").alias("first_token"),
+            F.max("end_token").alias("end_token"),
+            F.min("substitutions").alias("substitutions"),
+        )
+    )
+    return links, item_forms.join(classes, "form").select("item_class", "item_id").distinct()
+
+
+def _tokens(text_column: str) -> Column:
+    return F.regexp_extract_all(F.lower(whole_text(text_column)), F.lit(TOKEN), 0).alias("tokens")
+
+
+def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each item's different windows, as their tokens joined by spaces, with their ``size``."""
+    length, size = F.size("tokens"), F.col("size")
+    return (
+        items.withColumn("size", F.least(length, F.lit(overlap.window)))
+        .withColumn("start", F.explode(F.when(size > 0, F.sequence(F.lit(1), length - size + 1))))
+        .select("item_id", "size", _window_at(F.col("start")))
+        .distinct()
+    )
+
+
+def _window_at(start: Column) -> Column:
+    return F.concat_ws(" ", F.slice("tokens", start, F.col("size"))).alias("window")
+
+
+def _window_seeds(windows: DataFrame, sizes: Sequence[int], overlap: Overlap) -> DataFrame:
+    """Every ``seed`` of every different window."""
+    seeds = {
+        size: F.array(*(_seed(*placed) for placed in _placements(overlap.masks_for(size), size)))
+        for size in sizes
+    }
+    return _each_once(windows).select("window", "size", F.explode(_by_size(seeds)).alias("seed"))
+
+
+def _windows_around_hits(
+    tokenized: DataFrame, item_seeds: KeyFilter, sizes: Sequence[int], overlap: Overlap
 ) -> DataFrame:
-    """The documents' seeds that some item has too, with the ``actual`` tokens around them."""
-    wanted = workspace.store(items.select(F.col("item_seed").alias("seed")).distinct())
-    blocks = max(1, math.ceil(wanted.count() / BROADCAST_SEEDS))
-    short = items.select("window_size").where(F.col("window_size") < overlap.span).distinct()
-    masks = overlap.masks_for(sorted(row.window_size for row in short.collect()))
-    key = row_key(id_column, text_column).alias("key")
-    seeds = _seeds(documents, key, text_column, overlap, masks)
-    return union_all(
-        seeds.join(F.broadcast(wanted.where(F.pmod("seed", blocks) == block)), "seed", "left_semi")
-        for block in range(blocks)
-    ).select("seed", "key", "position", _surroundings(overlap).alias("actual"))
-
-
-def _seeds(
-    rows: DataFrame, identity: Column, text_column: str, overlap: Overlap, masks: list[str]
-) -> DataFrame:
-    """A row for each ``mask`` at each ``position``. Empty ``tokens`` pad both ends of the text.
+    """The documents' windows that hold a seed which some item may have, and where they lie.
 
-    The rows exist only in generated code, so the tokens are not copied for each of them.
+    There is a row for each mask at each position, but only in generated code, so the tokens are not
+    copied for each. Empty tokens pad both ends of the text.
     """
-    padding = F.array_repeat(F.lit(""), overlap.reach)
-    tokens = F.regexp_extract_all(F.lower(whole_text(text_column)), F.lit(TOKEN), 0)
-    tokenized = rows.select(identity, F.concat(padding, tokens, padding).alias("tokens"))
-    last = F.size("tokens") - 2 * overlap.reach - min(map(len, masks))
-    positions = F.when(last >= 0, F.sequence(F.lit(0), last))
+    masks = sorted({mask for size in sizes for mask in overlap.masks_for(size)})
+    # For each mask, the size of every window that it serves and its own place in that.
+    holders = [
+        [
+            [size, shift]
+            for size in sizes
+            for placed, shift in _placements(overlap.masks_for(size), size)
+            if placed == mask
+        ]
+        for mask in masks
+    ]
+    margin, position = overlap.window, F.col("position")
+    padding, length = F.array_repeat(F.lit(""), margin), F.size("tokens") - 2 * margin
+    seeds = (
+        tokenized.withColumn("tokens", F.concat(padding, "tokens", padding))
+        .withColumn("position", F.explode(F.when(length > 0, F.sequence(F.lit(0), length - 1))))
+        .select("*", F.posexplode(F.array(*(_seed(m, position + margin) for m in masks))))
+    )
+    start = position - F.col("holder")[1]
+    return (
+        item_seeds.passing(seeds, "col")
+        .withColumn("holder", F.explode(F.get(F.lit(holders), F.col("pos"))))
+        .withColumn("size", F.col("holder")[0])
+        .select(
+            "key",
+            "size",
+            _window_at(start + margin + 1),
+            F.greatest(start, F.lit(0)).alias("first_token"),
+            F.least(start + F.col("size"), length).alias("end_token"),
+        )
+        .distinct()
+    )
+
+
+def _blanked(windows: DataFrame, sizes: Sequence[int], overlap: Overlap) -> DataFrame:
+    """Each different window's ``form`` for every allowed choice of ``blanks``, given as bits."""
 
-    def seed(mask: str) -> Column:
-        kept = (overlap.reach + at for at, bit in enumerate(mask) if bit == "1")
-        return F.xxhash64(F.lit(mask), *(F.get("tokens", F.col("position") + at) for at in kept))
+    def choices(size: int) -> Column:
+        counts = range(overlap.allowed(size) + 1)
+        sets = (sum(1 << at for at in c) for n in counts for c in combinations(range(size), n))
+        return F.expr(f"array({', '.join(f'{bits}L' for bits in sets)})")
 
-    seeds = F.array(*map(seed, masks))
-    placed = tokenized.withColumn("position", F.explode(positions))
-    return placed.select("*", F.posexplode(seeds).alias("mask", "seed"))
+    tokens = (
+        F.when(F.getbit("blanks", F.lit(at)) == 1, "").otherwise(F.get("tokens", at))
+        for at in range(max(sizes))
+    )
+    return (
+        _each_once(windows)
+        .withColumn("blanks", F.explode(_by_size({size: choices(size) for size in sizes})))
+        .select("window", "blanks", F.concat_ws(" ", *tokens).alias("form"))
+    )
 
 
-def _surroundings(overlap: Overlap) -> Column:
-    return F.slice("tokens", F.col("position") + 1, overlap.span + 2 * overlap.reach)
+def _each_once(windows: DataFrame) -> DataFrame:
+    """With their ``tokens``. Each becomes many rows, so they are spread whatever their own size."""
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    different = windows.select("window", "size").distinct().repartition(tasks, "window")
+    return different.withColumn("tokens", F.split("window", " "))
 
 
-def _is_verified(overlap: Overlap) -> Column:
-    """Whether a hit and an item's seed are the same, and lie in windows that are near enough."""
-    allowed = F.when(F.col("window_size") == overlap.window, overlap.substitutions).otherwise(0)
-    return (F.col("seed") == F.col("item_seed")) & (_fewest_substitutions() <= allowed)
+def _item_class() -> Column:
+    return F.struct(
+        F.min("item_id").alias("first_item"),
+        F.count("*").alias("n_items"),
+        F.bit_xor(F.xxhash64("item_id")).alias("digest"),
+    ).alias("item_class")
 
 
-def _fewest_substitutions() -> Column:
-    """Over the windows of the item that hold the seed. Tokens beyond the document's edge differ."""
+def _by_size(values: dict[int, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("size") == size, value) for size, value in values.items()))
 
-    def substitutions(start: Column) -> Column:
-        windows = (F.slice(side, start, F.col("window_size")) for side in ("expected", "actual"))
-        return F.size(F.array_remove(F.zip_with(*windows, lambda a, b: a != b), False))
 
-    return F.array_min(F.transform(F.sequence("first_start", "last_start"), substitutions))
+def _seed(mask: str, start: Column | int) -> Column:
+    return F.xxhash64(F.lit(mask), *(F.get("tokens", at) for at in _kept(mask, start)))

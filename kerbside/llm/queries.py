@@ -98,13 +98,21 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, whether it holds a benchmark passage, and of which items."""
+    """For every document, whether it holds a benchmark passage, and of which classes of items.
+
+    A class is listed by its first item, and if it has more, a plus sign and their number.
+    """
+
+    def label(item_class: Column) -> Column:
+        others = item_class["n_items"] - 1
+        return F.concat_ws("+", item_class["first_item"], F.when(others > 0, others))
+
     documents, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_overlaps(documents, items).select(
+    return decontamination.find_overlaps(documents, items).documents.select(
         "doc_id",
         "contaminated",
-        F.size("overlaps").cast("long").alias("n_items"),
-        F.array_join(F.col("overlaps.item_id").cast("array<string>"), ",").alias("items"),
+        F.size("overlaps").cast("long").alias("n_classes"),
+        F.array_join(F.transform("overlaps.item_class", label), ",").alias("items"),
     )
 
 

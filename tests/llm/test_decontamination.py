@@ -1,13 +1,19 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from kerbside.llm import decontamination
-from kerbside.llm.decontamination import Overlap, drop_contaminated, find_overlaps
+from kerbside.llm.decontamination import (
+    CommonItemsWarning,
+    Evidence,
+    Overlap,
+    drop_contaminated,
+    find_overlaps,
+)
+from kerbside.operators import key_filter
 from kerbside.sources.frames import small_frame
 from tests.builders import bag
 from tests.llm.corpus import by_id, documents, odd_rows, words
@@ -21,19 +27,55 @@ def changed(tokens, places):
     return ["other" if at in places else token for at, token in enumerate(tokens)]
 
 
+def entries(row):
+    return [(entry.item_class.first_item, *entry[1:]) for entry in row.overlaps]
+
+
+def linked_items(found):
+    """Each document's items, by way of their classes."""
+    members = defaultdict(set)
+    for item_class, item_id in found.members.collect():
+        members[item_class].add(item_id)
+    return {
+        row.doc_id: sorted(set().union(*(members[entry.item_class] for entry in row.overlaps)))
+        for row in found.documents.collect()
+    }
+
+
 def test_any_two_substitutions_are_found_and_three_are_not(spark):
     item = words(1, 13)
     places = [*combinations(range(13), 2), (0, 1, 2), (3, 6, 9), (10, 11, 12)]
     rows = [(n, " ".join(words(100 + n, n % 4) + changed(item, p))) for n, p in enumerate(places)]
-    found = by_id(find_overlaps(documents(spark, rows), benchmark(spark, [(7, " ".join(item))])))
+    items = benchmark(spark, [(7, " ".join(item))])
+    found = by_id(find_overlaps(documents(spark, rows), items).documents)
     assert [found[n].contaminated for n in range(len(rows))] == [len(p) == 2 for p in places]
-    assert found[0].overlaps == [(7, 2, 13, 2)]
+    assert entries(found[0]) == [(7, 0, 13, 2)]
 
 
-def test_it_agrees_with_comparing_all_windows_also_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", 60)
+def test_shorter_items_tolerate_substitutions_in_proportion(spark):
+    items = {size: [f"w{size}x{at}" for at in range(size)] for size in range(1, 13)}
+    cases = [(s, c) for s in items for n in range(3) for c in combinations(range(s), n)]
+    rows = [
+        (n, " ".join(words(n, n % 3) + changed(items[size], places) + words(n, n % 2)))
+        for n, (size, places) in enumerate(cases)
+    ]
+    table = documents(spark, rows)
+    item_table = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    found = by_id(find_overlaps(table, item_table).documents)
+    expected = [
+        [(size, n % 3, n % 3 + size, len(places))] if len(places) <= (size >= 7) else []
+        for n, (size, places) in enumerate(cases)
+    ]
+    assert [entries(found[n]) for n in range(len(cases))] == expected
+    kept = by_id(drop_contaminated(table, item_table))
+    assert sorted(kept) == [n for n in range(len(cases)) if not expected[n]]
+
+
+def test_it_agrees_with_comparing_all_windows_even_when_the_filters_are_full(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 4)
     chance = random.Random(1)
     items = [words(seed, size) for seed, size in enumerate([5, 8, 12, 13, 20, 40])]
+    items += [items[5][:14] + words(6, 9), changed(items[4], {7, 9})]
     corpus = []
     for number in range(150):
         item = chance.choice(items)
@@ -42,37 +84,30 @@ def test_it_agrees_with_comparing_all_windows_also_in_blocks(spark, monkeypatch)
         corpus.append(words(50 + number, 15) + changed(part, places) + words(500 + number, 15))
 
     def overlaps(text, item):
-        size, allowed = min(len(item), 13), 2 if len(item) >= 13 else 0
+        size = min(len(item), 13)
         return any(
-            sum(text[i + k] != item[j + k] for k in range(size)) <= allowed
+            sum(text[i + k] != item[j + k] for k in range(size)) <= 2 * size // 13
             for i in range(len(text) - size + 1)
             for j in range(len(item) - size + 1)
         )
 
     table = documents(spark, [(n, ", ".join(text).title()) for n, text in enumerate(corpus)])
     item_table = benchmark(spark, enumerate(map(" ".join, items)))
-    found = by_id(find_overlaps(table, item_table))
     expected = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in corpus]
-    assert [[entry.item_id for entry in found[n].overlaps] for n in range(150)] == expected
+    assert linked_items(find_overlaps(table, item_table)) == dict(enumerate(expected))
     assert 20 < sum(map(bool, expected)) < 130
     kept = by_id(drop_contaminated(table, item_table))
     assert sorted(kept) == [n for n in range(150) if not expected[n]]
 
 
-def test_items_shorter_than_the_masks_are_found_whole(spark):
-    items = {size: [f"w{size}x{at}" for at in range(size)] for size in range(1, 8)}
-    rows = []
-    for size, item in items.items():
-        texts = [item, words(1, 9) + item, item + words(2, 9), changed(item, {0}), item[:-1]]
-        rows += [(10 * size + n, " ".join(text)) for n, text in enumerate(texts)]
+def test_an_item_too_common_to_be_evidence_is_named_and_drops_nothing(spark):
+    rows = [(n, " ".join(["the", *words(n, 20)])) for n in range(100)] + [(100, "a rare name")]
     table = documents(spark, rows)
-    item_table = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
-    found = by_id(find_overlaps(table, item_table))
-    for size in items:
-        at_start, at_end = [(size, 0, size, 0)], [(size, 9, 9 + size, 0)]
-        overlaps = [found[10 * size + n].overlaps for n in range(5)]
-        assert overlaps == [at_start, at_end, at_start, [], []]
-    assert sorted(by_id(drop_contaminated(table, item_table))) == [n for n, _ in rows if n % 10 > 2]
+    items = benchmark(spark, [(41, "The"), (42, "rare name"), (43, rows[5][1])])
+    with pytest.warns(CommonItemsWarning, match=r"^1 .*: 41 \(in 100 texts\)$"):
+        kept = drop_contaminated(table, items)
+    assert sorted(by_id(kept)) == [n for n in range(100) if n != 5]
+    assert drop_contaminated(table, items, evidence=Evidence(word_share=1)).isEmpty()
 
 
 def test_an_instruction_that_all_items_share_drops_those_who_quote_it(spark):
@@ -83,8 +118,13 @@ def test_an_instruction_that_all_items_share_drops_those_who_quote_it(spark):
         for n in range(count)
     ]
     clean = [(-1, " ".join(words(2, 40))), (-2, " ".join(instruction[:10] + words(3, 30)))]
-    kept = drop_contaminated(documents(spark, quoting + clean), benchmark(spark, items))
-    assert sorted(by_id(kept)) == [-2, -1]
+    table, item_table = documents(spark, quoting + clean), benchmark(spark, items)
+    assert sorted(by_id(drop_contaminated(table, item_table))) == [-2, -1]
+
+    found = find_overlaps(table, item_table)
+    classes = [[e.item_class for e in row.overlaps] for row in found.documents.collect()]
+    assert sum(any(c.n_items == count for c in own) for own in classes) == count
+    assert sum(map(len, classes)) + found.members.count() < 8 * count
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -95,12 +135,13 @@ def test_odd_rows_on_both_sides(spark):
     items = benchmark(spark, [(1, None), (2, ""), (None, leak), (None, leak), (3, unspaced)])
     kept = drop_contaminated(table, items)
     assert kept.columns == table.columns and bag(kept, "doc_id", "text") == Counter(rows)
-    assert bag(find_overlaps(table, items), "contaminated") == {(True,): 5, (False,): len(rows)}
+    found = find_overlaps(table, items).documents
+    assert bag(found, "contaminated") == {(True,): 5, (False,): len(rows)}
 
 
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, odd_rows()[:3]), benchmark(spark, [])).count() == 3
-    assert find_overlaps(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
+    assert find_overlaps(documents(spark, []), benchmark(spark, [(1, "a")])).documents.isEmpty()
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
