@@ -6,7 +6,7 @@ words within two bits have a neighbour in common, and so an index.
 
 A fingerprint is cut into three segments, over which at most four errors fall. If one segment has
 none, another has at most two: they share that segment's bits and an index of the other. Otherwise
-no segment has over two, and they share an index in all three. So a fingerprint has about 140 keys
+no segment has over two, and they share an index in all three. So a fingerprint has about 183 keys
 of 33 or 36 bits, and two unrelated ones meet with a chance of one in five million.
 """
 

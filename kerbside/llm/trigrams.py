@@ -2,6 +2,7 @@
 
 The method is that of Cox, "Regular Expression Matching with a Trigram Index" (2012). Trigrams are
 of UTF-8 bytes with A-Z lowered, so one index serves patterns with and without regard to case.
+Patterns are read with the private parser of ``re``, which is tested here on Python 3.13 only.
 """
 
 from __future__ import annotations

@@ -122,3 +122,39 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
 def test_an_ambiguous_template_is_refused():
     with pytest.raises(ValueError):
         Template({"user": ("<u>", "</u>"), "assistant": ("<u>", "</a>")})
+
+
+def plainly_parsed(formatted, template):
+    """Read the grammar a character at a time."""
+    controls, pieces, at = template.controls(), [], 0
+    while at < len(formatted):
+        if marker := next((c for c in controls if formatted.startswith(c, at)), None):
+            pieces += [marker, ""]
+            at += len(marker)
+        else:
+            pieces[-1] += formatted[at]
+            at += 2 if formatted[at : at + 2] in {f"{c[0]}\\" for c in controls} else 1
+    found, roles = [], {pair: role for role, pair in template.markers.items()}
+    while pieces:
+        if tuple(pieces[:6:2]) == template.other:
+            _, role, _, text, _, between, *pieces = pieces
+        else:
+            opener, text, closer, between, *pieces = pieces
+            role = roles[opener, closer]
+        assert between == ""
+        found.append((role, text))
+    return found
+
+
+@pytest.mark.parametrize("template", [Template(), HASHES], ids=["default", "overlapping markers"])
+def test_an_independent_parser_reads_the_same_turns(spark, template):
+    chance = random.Random(2)
+    fragments = [*template.controls(), *"\\[<>#U/s\n😀", "INST]", "ok"]
+    roles = ["user", "assistant", "system", "tool", "", template.other[1], "x#"]
+    spoken = [
+        [(chance.choice(roles), "".join(chance.choices(fragments, k=size))) for size in (5, 0, 2)]
+        for _ in range(200)
+    ]
+    rows = [(n, at, *turn) for n, own in enumerate(spoken) for at, turn in enumerate(own)]
+    found = by_id(format_conversations(turns(spark, rows), template), "conv_id")
+    assert [plainly_parsed(found[n].formatted, template) for n in range(200)] == spoken

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -11,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kerbside.llm.fertility import judge_fertility, measure_fertility
+from kerbside.llm.fertility import Band, judge_fertility, measure_fertility
 from kerbside.llm.repetition import text_counts
 from kerbside.llm.texts import Words
 from kerbside.llm.vocabularies import vocabulary_path
+from kerbside.sources.frames import small_frame
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,3 +89,40 @@ def test_odd_rows_each_get_a_verdict(spark):
     assert sorted(row.doc_id or 0 for row in found if row.kept) == [0, 904, 905, 905, 906, 906]
     assert sorted(row.doc_id or 0 for row in found if row.base_failed) == [0, 901, 902, 903, 909]
     assert judged([]) == []
+
+
+def kept_by_band(spark, rows, band):
+    """For ``(language, n_words, value)`` of one script and one measure."""
+    measured = small_frame(
+        spark,
+        [(n, lang, "LATIN", size, 0, [(value,)]) for n, (lang, size, value) in enumerate(rows)],
+        "doc_id long, language string, script string, n_words long, n_repeat_words long,"
+        f" fertility array<struct<{band.measure} double>>",
+    )
+    return [row.kept for row in judge_fertility(measured, [band]).orderBy("doc_id").collect()]
+
+
+def test_bands_are_those_of_plain_quartiles(spark):
+    chance = np.random.default_rng(1)
+    languages = np.array(["en"] * 300 + ["de"] * 60 + ["fi"] * 8)
+    values = (chance.standard_t(3, 368) * 0.3 + np.where(languages == "en", 4, 3)).round(2)
+    sizes = chance.integers(10, 400, 368)
+
+    def usual(chosen):
+        low, median, high = np.percentile(values[chosen], [25, 50, 75])
+        return np.array([median, (high - low) / 1.349])
+
+    expected, rows = [], list(zip(languages.tolist(), sizes.tolist(), values.tolist(), strict=True))
+    for language, size, value in rows:
+        own = (sizes >= 20) & (languages == language)
+        median, spread = (own.sum() * usual(own) + 20 * usual(sizes >= 20)) / (own.sum() + 20)
+        room = max(1.5 * spread, 0.1) * math.sqrt(1 + 100 / size)
+        expected.append(size >= 20 and abs(value - median) <= room)
+    assert kept_by_band(spark, rows, Band("chars_per_token", 0.1, deviations=1.5)) == expected
+    assert 250 < sum(expected) < 350
+
+
+def test_a_value_on_the_edge_of_a_band_is_inside(spark):
+    # At 80 words the margin is widened by exactly a half.
+    rows = [("en", 80, value) for value in [4.0] * 30 + [3.25, 4.75, 3.2499, 4.7501]]
+    assert kept_by_band(spark, rows, Band("chars_per_token", 0.5)) == [True] * 32 + [False] * 2
