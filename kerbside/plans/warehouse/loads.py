@@ -36,8 +36,9 @@ class Warehouse:
     """Facts, dimensions, rejected rows and the log of loads, under one folder.
 
     A record that several monthly files hold is one fact, and stays until the last of them drops it.
-    A load rewrites only the pickup months that it touches. Each of its steps can be repeated, and
-    the facts themselves record what it did, so a load that stops anywhere is finished by a rerun.
+    A load lists, reads and rewrites only the pickup months that it touches: a small table of totals
+    tells which those are, and answers for the others in the log. Each of its steps can be repeated,
+    and the facts record what it did, so a load that stops anywhere is finished by a rerun.
     """
 
     def __init__(self, spark: SparkSession, root: str, zones: DataFrame) -> None:
@@ -52,8 +53,11 @@ class Warehouse:
         self._places = Table(spark, child(root, star.DIM_ZONE))
         self._rejected = Table(spark, child(root, "rejected"), [LOAD])
         self._log = Table(spark, child(root, "log"))
-        for table in (self._dates, self._places, self._log):
+        self._totals = Table(spark, child(root, "month_totals"))
+        for table in (self._dates, self._places, self._log, self._totals):
             table.recover()
+        if not self._totals.exists():
+            self._totals.replace(_month_totals(self._facts.read()))
         self._dates.declare(star.date_dimension(no_keys).schema)
         self._places.declare(star.zone_dimension(no_keys, zones).schema)
         self._log.declare(self._outcome(Download(""), False).schema)
@@ -99,9 +103,7 @@ class Warehouse:
                 used = workspace.store(star.used_keys(facts))
                 self._extend_dimensions(used)
                 star.check_keys(used, self.dimensions())
-                self._facts.update(
-                    lambda stored: self._merged(stored, facts, download), _name(download)
-                )
+                self._update_facts(facts, download)
         return is_loaded
 
     def _extend_dimensions(self, used: DataFrame) -> None:
@@ -114,50 +116,61 @@ class Warehouse:
             )
         )
 
-    def _merged(self, stored: DataFrame, offered: DataFrame, download: Download) -> DataFrame:
-        """The pickup months that either version of the file has trips in, after the download."""
-        listed = stored.where(F.array_contains(LISTED_IN, download.month))
+    def _update_facts(self, offered: DataFrame, download: Download) -> None:
+        """Only in the pickup months that either version of the file has trips in."""
+        listed = self._totals.read().where(F.array_contains(LISTED_IN, download.month))
         months = distinct_values(listed.select(_MONTH).union(offered.select(_MONTH)), _MONTH)
-        record = F.struct(*self._columns).alias("record")
-        present = stored.where(F.col(_MONTH).isin(months) & F.isnull(REMOVED_BY))
-        both = present.select(record, LISTED_IN, ADDED_BY).join(
-            offered.select(record, F.array(F.lit(download.month)).alias("now")), "record", "full"
-        )
-        others = F.coalesce(F.array_remove(LISTED_IN, download.month), F.array())
-        listed_in = F.concat(others, F.coalesce("now", F.array()))
-        return both.select(
-            "record.*",
-            listed_in.alias(LISTED_IN),
-            F.coalesce(ADDED_BY, F.lit(_name(download))).alias(ADDED_BY),
-            F.when(F.size(listed_in) == 0, _name(download)).alias(REMOVED_BY),
+        self._facts.update(lambda old: _merged(old, offered, download), _name(download), months)
+        touched = _month_totals(self._facts.read_partitions(months))
+        self._totals.update(
+            lambda old: old.where(~F.col(_MONTH).isin(months)).unionByName(touched), _name(download)
         )
 
     def _outcome(self, download: Download, loaded: bool) -> DataFrame:
-        is_present = F.isnull(REMOVED_BY)
-        routes = (
-            self._facts.read()
-            .groupBy("pickup_zone_key", "dropoff_zone_key")
-            .agg(
-                F.count_if(F.col(ADDED_BY) == _name(download)).alias("added"),
-                F.count_if(F.col(REMOVED_BY) == _name(download)).alias("removed"),
-                F.count_if(is_present).alias("facts"),
-                total(F.when(is_present, F.col(FARE))).alias("fares"),
-            )
-        )
-        ends = F.explode(F.array("pickup_zone_key", "dropoff_zone_key")).alias("key")
+        totals, is_present = self._totals.read(), F.isnull(REMOVED_BY)
         inferred = self._places.read().where("is_inferred")
-        in_use = inferred.join(routes.where(F.col("facts") > 0).select(ends), "key", "left_semi")
-        return routes.agg(
+        in_use = inferred.join(totals.where(is_present), "key", "left_semi")
+        return totals.agg(
             F.lit(download.month).alias(SOURCE_MONTH),
             fetch_time(download.fetched_at).alias(FETCHED_AT),
             F.lit(loaded).alias("loaded"),
-            whole_total("added").alias("facts_added"),
-            whole_total("removed").alias("facts_removed"),
-            whole_total("facts").alias("fact_count"),
-            total("fares").alias("fare_total"),
+            whole_total("facts", F.col(ADDED_BY) == _name(download)).alias("facts_added"),
+            whole_total("facts", F.col(REMOVED_BY) == _name(download)).alias("facts_removed"),
+            whole_total("facts", is_present).alias("fact_count"),
+            total(F.when(is_present, F.col("fares"))).alias("fare_total"),
         ).withColumn("inferred_zones", in_use.agg(F.count("*")).scalar())
 
 
+def _merged(stored: DataFrame, offered: DataFrame, download: Download) -> DataFrame:
+    record = F.struct(*offered.columns).alias("record")
+    present = stored.where(F.isnull(REMOVED_BY)).select(record, LISTED_IN, ADDED_BY)
+    both = present.join(
+        offered.select(record, F.array(F.lit(download.month)).alias("now")), "record", "full"
+    )
+    others = F.coalesce(F.array_remove(LISTED_IN, download.month), F.array())
+    listed_in = F.concat(others, F.coalesce("now", F.array()))
+    return both.select(
+        "record.*",
+        listed_in.alias(LISTED_IN),
+        F.coalesce(ADDED_BY, F.lit(_name(download))).alias(ADDED_BY),
+        F.when(F.size(listed_in) == 0, _name(download)).alias(REMOVED_BY),
+    )
+
+
+def _month_totals(facts: DataFrame) -> DataFrame:
+    """By pickup month and history: each zone ``key`` in use, and the facts that start there."""
+    starts_here = F.col("end") == 0
+    ends = F.posexplode(F.array("pickup_zone_key", "dropoff_zone_key")).alias("end", "key")
+    return (
+        facts.select("*", ends)
+        .groupBy(_MONTH, LISTED_IN, ADDED_BY, REMOVED_BY, "key")
+        .agg(
+            F.count_if(starts_here).alias("facts"),
+            total(F.when(starts_here, F.col(FARE))).alias("fares"),
+        )
+    )
+
+
 def _name(download: Download) -> str:
     """A folder name for the load, whatever characters the month has."""
     digest = hashlib.sha256(f"{download.month} {download.fetched_at}".encode()).hexdigest()

@@ -2,8 +2,8 @@
 
 Whatever is kept there outlives the executor that wrote it. A job removes its own intermediate rows
 and leaves only what the DataFrame that it returns still reads, so the folder may have an expiry
-rule. No table depends on it. A session without the setting works below its warehouse folder, which
-all executors share as well.
+rule. No table depends on it. A session without the setting works below its warehouse folder. On a
+cluster that must then be shared, which Spark's default ``spark-warehouse`` is not.
 """
 
 from __future__ import annotations

@@ -113,16 +113,22 @@ class Table:
         self._files.discard(own_leftovers)
         return self
 
-    def update(self, change: Callable[[DataFrame], DataFrame], name: str | None = None) -> Table:
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        name: str | None = None,
+        dates: Iterable[dt.date] | None = None,
+    ) -> Table:
         """Apply ``change`` to the stored rows and ``replace`` them by what it returns.
 
         An update whose ``name`` was applied before is skipped, which makes a replayed stream batch
-        harmless.
+        harmless. With ``dates``, ``change`` gets only what ``read_partitions`` gives for them.
         """
         self.recover()
         if name and self._files.exists(child(self._applied, name)):
             return self
-        return self.replace(self.arranged(change(self.read())), name)
+        stored = self.read() if dates is None else self.read_partitions(dates)
+        return self.replace(self.arranged(change(stored)), name)
 
     def recover(self) -> None:
         """Finish publishing an update that was committed before its writer stopped."""

@@ -30,15 +30,16 @@ LOG = {
 }
 
 
-def test_a_load_that_stops_before_it_is_logged_is_finished_once(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step, times", [("log", len(LOG)), ("month_totals", len(LOG) - 1)])
+def test_a_load_that_stops_halfway_is_finished_once(spark, tmp_path, monkeypatch, step, times):
     downloads, update, logged = reloads(spark, DOWNLOADS), Table.update, []
 
-    def stop_at_the_last_entry(table, change, name=None):
-        if table.path.endswith("/log"):
-            logged.append(name)
-            if len(logged) == len(LOG):
+    def stop_at_the_last_entry(table, *arguments):
+        if table.path.endswith(f"/{step}"):
+            logged.append(arguments)
+            if len(logged) == times:
                 raise OSError("stopped")
-        return update(table, change, name)
+        return update(table, *arguments)
 
     monkeypatch.setattr(Table, "update", stop_at_the_last_entry)
     with pytest.raises(OSError, match="stopped"):
@@ -47,7 +48,7 @@ def test_a_load_that_stops_before_it_is_logged_is_finished_once(spark, tmp_path,
     for _ in range(2):
         warehouse.load(downloads)
 
-    assert bag(warehouse.log()) == LOG and len(logged) == len(LOG) + 1
+    assert bag(warehouse.log()) == LOG and len(logged) == times + 1
     assert values(warehouse.facts(), "fare_amount") == [7.0, 10.0]
     assert bag(warehouse.dimensions()["dim_zone"], "key", "is_inferred") == {
         (1, False): 1,
@@ -59,3 +60,18 @@ def test_a_load_that_stops_before_it_is_logged_is_finished_once(spark, tmp_path,
         ["negative_distance"],
         ["negative_fare", "download_refused"],
     ]
+
+
+def test_a_load_does_not_read_the_months_that_it_leaves_alone(spark, tmp_path):
+    in_march = {"minute": 60 * 24 * 60, "source_month": "2026-03"}
+    warehouse = Warehouse(spark, str(tmp_path), zones(spark))
+    warehouse.load(reloads(spark, [trip(0, DOLocationID=77)]))
+    # January's facts are corrupted for the test, so that reading them would fail.
+    [january] = tmp_path.glob("fact_trip/pickup_month=2026-01-01/part-*.parquet")
+    january.write_text("unreadable")
+    warehouse.load(reloads(spark, [trip(**in_march), trip(**in_march, fetched_at=MONDAY, extra=1)]))
+    assert bag(warehouse.log()) == {
+        ("2026-01", None, True, 1, 0, 1, 10.0, 1): 1,
+        ("2026-03", None, True, 1, 0, 2, 20.0, 1): 1,
+        ("2026-03", MONDAY, True, 1, 1, 2, 20.0, 1): 1,
+    }
