@@ -83,6 +83,9 @@ def _parser() -> ArgumentParser:
     add(commands.star, as_run)
     add(commands.load, tiered)
     add(commands.recover, as_run)
+    add(commands.features, as_run)
+    add(commands.itineraries, as_run)
+    add(commands.release, as_run)
     add(commands.compact, tiered)
     add(commands.zones, tiered).add_argument("lookup", help="the downloaded CSV file")
 

@@ -14,10 +14,13 @@ from kerbside.plans.ingest import cleaning_job, landing, recovery, sample_tier
 from kerbside.plans.ingest.backfill import backfill as backfill_months
 from kerbside.plans.ingest.backfill import backfill_status
 from kerbside.plans.ingest.inspection import inspect_tier
+from kerbside.plans.models import features as features_job
 from kerbside.plans.quality import findings
+from kerbside.plans.reports import itineraries as itineraries_job
 from kerbside.plans.reports.headline import separate_reports
 from kerbside.plans.warehouse import compaction, zone_dimension
 from kerbside.plans.warehouse import medallion as medallion_job
+from kerbside.plans.warehouse import release as release_job
 from kerbside.plans.warehouse import star as star_job
 from kerbside.plans.warehouse.bronze import BronzeTrips
 from kerbside.plans.warehouse.loads import Warehouse
@@ -38,7 +41,15 @@ from kerbside.zones import ZONE_COLUMNS, cast_zone_key
 OUTPUT_FOLDER = "output"
 SHOWN_ROWS = 100
 
-RUN_JOBS = (cleaning_job.JOB, recovery.JOB, medallion_job.JOB, star_job.JOB)
+RUN_JOBS = (
+    cleaning_job.JOB,
+    recovery.JOB,
+    medallion_job.JOB,
+    star_job.JOB,
+    features_job.JOB,
+    itineraries_job.JOB,
+    release_job.JOB,
+)
 STREAM_JOBS = {
     "bronze": BronzeIngest,
     "clean": CleanSplit,
@@ -157,6 +168,32 @@ def recover(spark: SparkSession, args: Namespace) -> None:
     print(f"Stored in {run.path}")
 
 
+def features(spark: SparkSession, args: Namespace) -> None:
+    """Store what was known about each trip's route and zone at its pickup, as one run."""
+    run = _run(spark, args, features_job.JOB)
+    features_job.store_features(valid_trips(_tier(args).read_trips(spark)), run)
+    print(f"Stored in {run.path}")
+
+
+def itineraries(spark: SparkSession, args: Namespace) -> None:
+    """Chain the rides into itineraries that single cabs could have driven, as one run."""
+    run = _run(spark, args, itineraries_job.JOB)
+    itineraries_job.chain_rides(valid_trips(_tier(args).read_trips(spark)), run)
+    spells = itineraries_job.working_spells(run.read(itineraries_job.RIDES))
+    _show(spells.orderBy(F.desc("ride_count")))
+    print(f"Stored in {run.path}")
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Store the trips so coarsely that none can be singled out, and those too rare apart."""
+    public, private = (_run(spark, args, job) for job in (release_job.JOB, release_job.PRIVATE_JOB))
+    valid = valid_trips(_tier(args).read_trips(spark))
+    release_job.release_trips(valid, _lookup(spark, args), public, private)
+    counts = private.summary()
+    print(f"Released {counts['released']} trips in {public.path}")
+    print(f"Withheld {counts['withheld']} trips in {private.path}")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a tier's raw trips as a table with a folder for each pickup date."""
     path = _output(args, "by_date", args.tier)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import wall_clock
-from kerbside.plans.models import anomalies, clusters, durations, fares, forecast, tips
+from kerbside.plans.models import anomalies, clusters, durations, fares, features, forecast, tips
+from kerbside.sources.runs import RunStore
+from kerbside.sources.scratch import scratch_dir
+from kerbside.sources.tiers import MAIN
 from kerbside.trips import DISTANCE, DROPOFF, FARE, PICKUP, ROUTE, read_valid_trips
 
 # Models learn from pickups before these dates.
@@ -50,6 +53,13 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_trips(read_valid_trips(spark, data_dir))
 
 
+def trip_features_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features of every valid trip, from the trips that ended before it started."""
+    run = RunStore(spark, scratch_dir(spark, "runs"), features.JOB).run(MAIN)
+    features.store_features(read_valid_trips(spark, data_dir), run)
+    return run.read(features.FEATURES).drop("pickup_month")
+
+
 def _split_in_time(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The filters reach the scan, so each trip is cleaned for only one of the two sides."""
     is_earlier = F.col(PICKUP) < wall_clock(TRAINING_ENDS)

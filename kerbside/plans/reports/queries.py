@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.cleaning import is_valid
-from kerbside.plans.reports import demand, fleet, headline, revenue, routes, sharing
+from kerbside.plans.reports import demand, fleet, headline, itineraries, revenue, routes, sharing
 from kerbside.sources.frames import read_table
+from kerbside.sources.runs import RunStore
+from kerbside.sources.scratch import scratch_dir
+from kerbside.sources.tiers import MAIN
 from kerbside.trips import (
     FARE,
     PAYMENT,
@@ -107,6 +110,13 @@ def zone_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.busiest_sixty_minutes(read_valid_trips(spark, data_dir))
 
 
+def cab_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every ride in an itinerary that one cab could have driven, and sum up each of those."""
+    run = RunStore(spark, scratch_dir(spark, "runs"), itineraries.JOB).run(MAIN)
+    itineraries.chain_rides(read_valid_trips(spark, data_dir), run)
+    return itineraries.working_spells(run.read(itineraries.RIDES))
+
+
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a dropoff the next pickup happens in the same zone."""
     return fleet.waits_for_next_pickup(read_valid_trips(spark, data_dir))

@@ -272,3 +272,40 @@ SELECT PULocationID, DOLocationID, sum(size)::BIGINT AS ride_count,
     sum(pairs)::BIGINT AS candidate_pairs, sum(if(size > 1, size, 0))::BIGINT AS shareable_rides,
     sum(size // 2)::BIGINT AS journeys_saved
 FROM chains GROUP BY ALL"""
+
+# Each zone's pickups are served one at a time, and then each itinerary is walked from its start.
+WORKING_SPELLS = f"""
+WITH RECURSIVE {CLEANED},
+ends(vendor, pickup, dropoff, origin, destination) AS (
+    SELECT DISTINCT {TRIP_KEY} FROM valid WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+rides AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS ride,
+        row_number() OVER (PARTITION BY vendor, origin ORDER BY pickup, dropoff, destination)
+            AS departure,
+        row_number() OVER (PARTITION BY vendor, destination ORDER BY dropoff, pickup, origin)
+            AS arrival
+    FROM ends),
+served(vendor, origin, departure, last_taken, ride, previous) AS (
+    SELECT DISTINCT vendor, origin, 0::BIGINT, 0::BIGINT, NULL::BIGINT, NULL::BIGINT FROM rides
+    UNION ALL
+    SELECT r.vendor, r.origin, r.departure, coalesce(min(cab.arrival), min(s.last_taken)), r.ride,
+        arg_min(cab.ride, cab.arrival)
+    FROM served s
+    JOIN rides r ON r.vendor IS NOT DISTINCT FROM s.vendor AND r.origin = s.origin
+        AND r.departure = s.departure + 1
+    LEFT JOIN rides cab ON cab.vendor IS NOT DISTINCT FROM r.vendor AND cab.destination = r.origin
+        AND cab.arrival > s.last_taken
+        AND r.pickup BETWEEN cab.dropoff AND cab.dropoff + INTERVAL 30 MINUTE
+    GROUP BY r.vendor, r.origin, r.departure, r.ride),
+walked(first_ride, ride, ended, waited) AS (
+    SELECT ride, ride, dropoff, 0::BIGINT FROM served JOIN rides USING (ride) WHERE previous IS NULL
+    UNION ALL
+    SELECT w.first_ride, r.ride, r.dropoff, epoch_us(r.pickup) - epoch_us(w.ended)
+    FROM walked w JOIN served s ON s.previous = w.ride JOIN rides r ON r.ride = s.ride)
+SELECT f.vendor AS VendorID, f.pickup AS tpep_pickup_datetime, f.dropoff AS tpep_dropoff_datetime,
+    f.origin AS PULocationID, f.destination AS DOLocationID, max(r.dropoff) AS end_time,
+    arg_max(r.destination, r.dropoff) AS end_location_id, count(*) AS ride_count,
+    sum(epoch_us(r.dropoff) - epoch_us(r.pickup)) / 1e6 AS busy_seconds,
+    sum(w.waited) / 1e6 AS idle_seconds
+FROM walked w JOIN rides f ON f.ride = w.first_ride JOIN rides r ON r.ride = w.ride
+GROUP BY ALL"""

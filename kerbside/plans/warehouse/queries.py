@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.downloads import current_rows, with_fetched_at
-from kerbside.plans.warehouse import compaction, gold, medallion, silver, star, zone_dimension
+from kerbside.plans.warehouse import (
+    compaction,
+    gold,
+    medallion,
+    release,
+    silver,
+    star,
+    zone_dimension,
+)
 from kerbside.plans.warehouse.bronze import BronzeTrips
 from kerbside.plans.warehouse.loads import Warehouse
 from kerbside.sources.frames import read_table
@@ -124,6 +132,17 @@ def warehouse_scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.log()
 
 
+def anonymous_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the trips that hide in a crowd of five, withhold the rest, and read the release."""
+    public, private = (
+        RunStore(spark, scratch_dir(spark, job), job).run(MAIN)
+        for job in (release.JOB, release.PRIVATE_JOB)
+    )
+    zones = read_table(spark, data_dir, "zones")
+    release.release_trips(read_valid_trips(spark, data_dir), zones, public, private)
+    return public.read(release.TRIPS)
+
+
 def _trips_and_reloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_trips(spark, data_dir), read_table(spark, data_dir, "trip_reloads")
 

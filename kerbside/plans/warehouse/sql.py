@@ -189,3 +189,27 @@ SELECT source_month, fetched_at, loaded,
     (SELECT coalesce(sum(fare_amount), 0) FROM facts WHERE after = step) AS fare_total,
     (SELECT count(*) FROM unknown WHERE after = step) AS inferred_zones
 FROM steps"""
+
+RELEASED_TRIPS = f"""
+WITH {CLEANED},
+placed AS (
+    SELECT valid.*, p.Borough AS pickup_borough, d.Borough AS dropoff_borough,
+        date_trunc('hour', tpep_pickup_datetime) AS hour, {PICKUP_DATE}::TIMESTAMP AS day
+    FROM valid
+    LEFT JOIN zones p ON PULocationID = p.LocationID
+    LEFT JOIN zones d ON DOLocationID = d.LocationID),
+by_ids AS (
+    SELECT *, count(DISTINCT tpep_pickup_datetime)
+        OVER (PARTITION BY hour, PULocationID, DOLocationID) >= 5 AS at_first
+    FROM placed),
+by_hour AS (
+    SELECT *, count(DISTINCT tpep_pickup_datetime)
+        OVER (PARTITION BY at_first, hour, pickup_borough, dropoff_borough) >= 5 AS by_second
+    FROM by_ids)
+SELECT CASE WHEN at_first THEN 1 WHEN by_second THEN 2 ELSE 3 END AS level,
+    if(by_second, hour, day) AS period_start, pickup_borough, dropoff_borough,
+    if(at_first, PULocationID, NULL) AS PULocationID,
+    if(at_first, DOLocationID, NULL) AS DOLocationID, trip_distance, fare_amount, tip_amount
+FROM by_hour
+QUALIFY count(DISTINCT tpep_pickup_datetime)
+    OVER (PARTITION BY by_second, day, pickup_borough, dropoff_borough) >= 5"""

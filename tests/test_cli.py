@@ -54,6 +54,9 @@ def test_the_full_tier_fails_the_gate_unless_invalid_trips_are_excluded(spark, r
         ("silver", "output/silver/input_main"),
         ("load", "facts_added"),
         ("recover", "output/recovery/input_main"),
+        ("features", "output/features/input_main"),
+        ("itineraries", "idle_seconds"),
+        ("release", "output/withheld/input_main"),
         ("compact", "2026-01-15"),
     ],
 )
