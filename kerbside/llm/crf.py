@@ -1,15 +1,21 @@
-"""A linear-chain conditional random field with two labels, for many short chains at once."""
+"""A linear-chain conditional random field with two labels, for many chains of any length at once.
+
+The backward and the forward pass are prefix scans, so a chain of n items takes about log n array
+operations. The misfit of labelled chains and its derivatives are sums over chains, so they can be
+measured apart and added.
+"""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-TOLERANCE = 1e-9
-STEP_LIMIT = 5000
+TOLERANCE = 1e-7
+STEP_LIMIT = 200
+# Multiples of a Newton step that are all tried in one pass over the chains.
+STRIDES = (1, 2, 4)
 
 
 class Chains:
@@ -19,10 +25,6 @@ class Chains:
         self.lengths = lengths
         self.starts = np.cumsum(lengths) - lengths
         self.ends = self.starts + lengths - 1
-        position = np.arange(lengths.sum()) - np.repeat(self.starts, lengths)
-        self.followers = np.flatnonzero(position)
-        by_position = np.argsort(position, kind="stable")
-        self.steps = np.split(by_position, np.cumsum(np.bincount(position))[:-1])[1:]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.starts)
@@ -36,77 +38,141 @@ class ChainModel:
     bias: float
     transitions: np.ndarray
 
+    @classmethod
+    def of(cls, parameters: np.ndarray) -> ChainModel:
+        return cls(parameters[:-5], parameters[-5], parameters[-4:].reshape(2, 2))
+
     def marginals(self, features: np.ndarray, chains: Chains) -> np.ndarray:
         """The probability that each item has label 1, given its whole chain."""
-        scores = features @ self.weights + self.bias
-        return _forward_backward(scores, self.transitions, chains)[0]
+        return self.marginals_of(features @ self.weights, chains)
+
+    def marginals_of(self, weighted: np.ndarray, chains: Chains) -> np.ndarray:
+        """The same from ``features @ weights``."""
+        return _forward(_sigmoid(self._backward(weighted, chains)))
+
+    def misfit(self, features: np.ndarray, labels: np.ndarray, chains: Chains) -> np.ndarray:
+        """The labels' negative log likelihood, then its gradient and its Hessian, in one array."""
+        items, odds = np.arange(len(labels)), self._backward(features @ self.weights, chains)
+        loss = np.logaddexp(0, (1 - 2 * labels) * odds[items, np.roll(labels, 1)]).sum()
+        follows = np.ones((len(labels), 1))
+        follows[chains.starts] = 0
+        chances = _sigmoid(odds)
+        ones = _forward(chances)
+        before = np.roll(np.column_stack([1 - ones, ones]), 1, axis=0)
+        # The chance of each pair of labels, given the first of the two.
+        pairs = np.stack([1 - chances, chances], axis=2).reshape(-1, 4) * follows
+        seen = np.bincount(2 * np.roll(labels, 1) + labels, follows[:, 0], minlength=4)
+        excess, expected = ones - labels, (pairs * before.repeat(2, axis=1)).sum(axis=0)
+
+        # The Hessian is the covariance of the features' totals. Each label adds its variance, given
+        # the one before, times the square of how much it lifts the totals expected from there on.
+        pull = np.roll(chances[:, 1] - chances[:, 0], -1)
+        ahead = np.roll(pairs * [-1, -1, 1, 1], -1, axis=0)
+        lifts = np.column_stack([pull, features, np.ones(len(labels)), ahead])
+        _scan(lifts[::-1], _follow_line)
+        hessian = 0
+        for label, own_pair in enumerate([(-1, 1, 0, 0), (0, 0, -1, 1)]):
+            chance = chances[:, label]
+            spread = np.sqrt(before[:, label] * chance * (1 - chance))[:, None]
+            scaled = lifts[:, 1:] * spread
+            scaled[:, -4:] += follows * spread * own_pair
+            hessian += scaled.T @ scaled
+        return np.r_[loss, excess @ features, excess.sum(), expected - seen, hessian.ravel()]
+
+    def _backward(self, weighted: np.ndarray, chains: Chains) -> np.ndarray:
+        """The log odds of each item's label 1 after a 0 and after a 1, given its whole chain."""
+        scores = weighted + self.bias
+        own = _sigmoid(np.roll(scores, -1)[:, None] * [-1, 1])
+        messages = np.exp(self.transitions - self.transitions.max()) * own[:, None, :]
+        messages[chains.ends] = 1
+        _scan(messages[::-1], _follow_matrix)
+        after_zero, after_one = np.log(messages.sum(axis=2)).T
+        entering = np.tile(self.transitions[:, 1] - self.transitions[:, 0], (len(scores), 1))
+        entering[chains.starts] = 0
+        return (scores + after_one - after_zero)[:, None] + entering
 
 
 def fit_chains(
     features: np.ndarray, labels: np.ndarray, chains: Chains, penalty: float = 1.0
 ) -> ChainModel:
-    """The most likely model under an L2 ``penalty``. For chains of one it is a logistic model."""
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-    design = np.column_stack([(features - centre) / scale, np.ones(len(features))])
-    pairs = 2 * labels[chains.followers - 1] + labels[chains.followers]
-    observed = np.r_[labels @ design, np.bincount(pairs, minlength=4)]
-
-    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        scores, transitions = design @ parameters[:-4], parameters[-4:].reshape(2, 2)
-        ones, expected_pairs, log_partition = _forward_backward(scores, transitions, chains)
-        expected = np.r_[ones @ design, expected_pairs.ravel()]
-        value = log_partition - observed @ parameters + penalty / 2 * parameters @ parameters
-        return value, expected - observed + penalty * parameters
-
-    best = _minimize(loss, np.zeros(len(observed)))
-    weights = best[:-5] / scale
-    return ChainModel(weights, best[-5] - centre @ weights, best[-4:].reshape(2, 2))
-
-
-def _forward_backward(
-    scores: np.ndarray, transitions: np.ndarray, chains: Chains
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Marginals of label 1, expected counts of label pairs, and the summed log partition."""
-    own = np.column_stack([np.zeros(len(scores)), scores])
-    forward, backward = own.copy(), np.zeros_like(own)
-    for items in chains.steps:
-        paths = forward[items - 1, :, None] + transitions
-        forward[items] += np.logaddexp(paths[:, 0], paths[:, 1])
-    for items in reversed(chains.steps):
-        paths = (backward[items] + own[items])[:, None, :] + transitions
-        backward[items - 1] = np.logaddexp(paths[:, :, 0], paths[:, :, 1])
-    log_partitions = np.logaddexp(*forward[chains.ends].T)
-    total = np.repeat(log_partitions, chains.lengths)
-    later = chains.followers
-    ahead = backward[later] + own[later] - total[later, None]
-    pairs = np.exp(forward[later - 1, :, None] + transitions + ahead[:, None, :]).sum(axis=0)
-    ones = np.exp(forward[:, 1] + backward[:, 1] - total).clip(0, 1)
-    return ones, pairs, log_partitions.sum()
-
-
-def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS for a strictly convex loss. It raises rather than stop short."""
-    value, gradient = loss(at)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=40)
+    """``fit`` for chains that are at hand. For chains of one it gives a logistic model."""
+
+    def measure(models: Sequence[ChainModel]) -> list[np.ndarray]:
+        return [model.misfit(features, labels, chains) for model in models]
+
+    return fit(measure, features.shape[1], penalty)
+
+
+def fit(
+    measure: Callable[[Sequence[ChainModel]], Sequence[np.ndarray]],
+    n_features: int,
+    penalty: float = 1.0,
+) -> ChainModel:
+    """The most likely model under an L2 ``penalty`` on the weights of standardised features.
+
+    ``measure`` gives each model's ``misfit``, summed over all chains. Newton's method calls it
+    about ten times, and raises rather than stop short.
+    """
+    size = n_features + 5
+    [misfit] = measure([ChainModel.of(np.zeros(size))])
+    basis = _standardising(misfit[1 + size :].reshape(size, size))
+
+    def penalised(at: np.ndarray, misfit: np.ndarray) -> float:
+        return misfit[0] + penalty / 2 * at @ at
+
+    at, reach = np.zeros(size), 1.0
     for _ in range(STEP_LIMIT):
-        direction, shares = gradient.copy(), []
-        for move, change in reversed(history):
-            shares.append(move @ direction / (move @ change))
-            direction -= shares[-1] * change
-        if history:
-            move, change = history[-1]
-            direction *= move @ change / (change @ change)
-        else:
-            direction /= max(np.linalg.norm(gradient), 1.0)
-        for (move, change), share in zip(history, reversed(shares), strict=True):
-            direction += (share - change @ direction / (move @ change)) * move
-        while (promised := gradient @ direction) > TOLERANCE * max(value, 1.0):
-            new_value, new_gradient = loss(at - direction)
-            if new_value <= value - 1e-4 * promised:
-                break
-            direction /= 2
-        else:
-            return at
-        history.append((-direction, new_gradient - gradient))
-        at, value, gradient = at - direction, new_value, new_gradient
+        gradient = misfit[1 : 1 + size] @ basis + penalty * at
+        hessian = basis.T @ misfit[1 + size :].reshape(size, size) @ basis + penalty * np.eye(size)
+        step = reach * np.linalg.solve(hessian, gradient)
+        if gradient @ step <= TOLERANCE * max(penalised(at, misfit), 1.0):
+            return ChainModel.of(basis @ at)
+        places = [at - stride * step for stride in STRIDES]
+        trials = zip(places, measure([ChainModel.of(basis @ p) for p in places]), strict=True)
+        best = min([(at, misfit), *trials], key=lambda trial: penalised(*trial))
+        reach = reach / (2 * STRIDES[-1]) if best[0] is at else 1.0
+        at, misfit = best
     raise ArithmeticError(f"the fit did not converge in {STEP_LIMIT} steps")
+
+
+def _standardising(hessian: np.ndarray) -> np.ndarray:
+    """The map to a model's parameters from those for features of mean 0 and spread 1.
+
+    The Hessian of the model of all zeros is a multiple of the features' second moments.
+    """
+    moments = hessian[:-4, :-4] / (hessian[-5, -5] or 1)
+    means = moments[-1, :-1]
+    spreads = np.sqrt((np.diag(moments)[:-1] - means**2).clip(0)) + 1e-3
+    basis = np.diag(np.r_[1 / spreads, np.ones(5)])
+    basis[-5, :-5] = -means / spreads
+    return basis
+
+
+def _forward(chances: np.ndarray) -> np.ndarray:
+    """The chance of each item's label 1, from its chances after a 0 and after a 1."""
+    lines = np.column_stack([chances[:, 1] - chances[:, 0], chances[:, 0]])
+    _scan(lines, _follow_line)
+    return lines[:, 1].clip(0, 1)
+
+
+def _scan(maps: np.ndarray, follow: Callable[[np.ndarray, np.ndarray], None]) -> None:
+    """Replace each map by all of them up to it, applied in turn."""
+    if len(maps) > 1:
+        follow(maps[:-1:2], maps[1::2])
+        _scan(maps[1::2], follow)
+        follow(maps[1:-1:2], maps[2::2])
+
+
+def _follow_line(earlier: np.ndarray, later: np.ndarray) -> None:
+    """For maps that multiply by their first entry and add the others."""
+    later[:, 1:] += later[:, :1] * earlier[:, 1:]
+    later[:, 0] *= earlier[:, 0]
+
+
+def _follow_matrix(earlier: np.ndarray, later: np.ndarray) -> None:
+    product = later @ earlier
+    later[:] = product / product.sum(axis=(1, 2), keepdims=True)
+
+
+def _sigmoid(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.crf import ChainModel, Chains, fit_chains
-from kerbside.llm.texts import code_points, map_texts
+from kerbside.llm.crf import ChainModel, Chains, fit, fit_chains
+from kerbside.llm.texts import code_points, map_texts, raw_bytes, text_chunks
+from kerbside.sources.scratch import staged
 
 TRAINING_DOCUMENTS = 5000
-# Training cuts a long document into chains of this many lines; scoring never does.
-TRAINING_CHAIN = 128
+# Training gives a task about so many documents, and has at most so many tasks.
+TASK_DOCUMENTS, TRAINING_TASKS = 1000, 256
 CHARACTER_KINDS = ("letter", "capital", "digit", "space", "stop", "exclamation", "symbol")
 N_FEATURES = 2 * len(CHARACTER_KINDS) + 10
+N_WITH_NEIGHBOURS = 3 * N_FEATURES + 2
 _VERDICT = "score double, good_share double, n_lines int, bad_lines array<int>"
 
 
@@ -36,7 +39,8 @@ class QualityModel:
     def judge(self, text: Column | str) -> Column:
         """A struct of ``score``, ``good_share``, ``n_lines`` and the numbers of the ``bad_lines``.
 
-        Blank lines are not judged. A text that is null or has no other lines scores 0.
+        Blank lines are not judged. A text that is null or has no other lines scores 0. A text of
+        any length is one chain, which takes time in proportion and about 700 bytes for each line.
         """
         kinds = character_kinds()
         return map_texts(lambda texts: self._verdicts(texts.to_pylist(), kinds), _VERDICT, text)
@@ -46,7 +50,7 @@ class QualityModel:
         lines = Lines.of(texts, kinds)
         if len(lines.sizes):
             chains = Chains(lines.counts[lines.counts > 0])
-            good = self.lines.marginals(with_neighbours(lines.features, chains), chains)
+            good = _good_chances(self.lines, lines.features, chains)
             shares = chains.sums(good * lines.sizes) / chains.sums(lines.sizes)
             scores = self.calibration.marginals(shares[:, None], _singly(len(shares)))
             for chain, row in enumerate(np.flatnonzero(lines.counts)):
@@ -66,44 +70,41 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_documents`` labelled documents, chosen by a hash of their ids.
 
-    Only their lines' features reach this process. Labels are 1 for good and 0 for bad; null labels
-    and ids are ignored, and the lower of conflicting labels holds. Without any, every text scores
-    0.5. Labels are for whole documents, so a first model without neighbours decides which lines of
-    a bad document are the bad ones, and the field learns from those.
+    Each is one whole chain. Their lines stay with the executors, and only sums of a fixed size and
+    one share for each document reach this process. Labels are 1 for good and 0 for bad; null labels
+    and ids are ignored, the lower of conflicting labels holds, and of texts with one id the least
+    counts. Without any, every text scores 0.5. Labels are for whole documents, so a first model
+    without neighbours decides which lines of a bad document are the bad ones, and the field learns
+    from those.
     """
-    order = [F.xxhash64("id"), "id"]
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
         .where(F.isnotnull("id") & F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.min("label").alias("label"))
-        .orderBy(*order)
+        .orderBy(F.xxhash64("id"), "id")
         .limit(max_documents)
     )
     kinds = character_kinds()
 
-    def describe(texts: pa.Array) -> list[np.ndarray]:
+    def describe(texts: pa.Array) -> list[bytes]:
         lines = Lines.of(texts.to_pylist(), kinds)
         table = np.column_stack([lines.sizes, lines.features])
-        return [part.ravel() for part in np.split(table, np.cumsum(lines.counts)[:-1])]
+        return [part.tobytes() for part in np.split(table, np.cumsum(lines.counts)[:-1])]
 
-    sample = (
+    described = (
         documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         .join(F.broadcast(chosen), "id")
-        .select("id", "label", map_texts(describe, "array<double>", "text").alias("lines"))
-        .where(F.size("lines") > 0)
-        .orderBy(*order, F.xxhash64("lines"))
-        .limit(max_documents)
-        .toArrow()
+        .groupBy("id", "label")
+        .agg(F.min("text").alias("text"))
+        .select("label", map_texts(describe, "binary", "text").alias("lines"))
+        .where(F.length("lines") > 0)
     )
-    if not sample.num_rows:
-        flat = np.zeros((2, 2))
-        undecided = ChainModel(np.zeros(3 * N_FEATURES + 2), 0.0, flat)
-        return QualityModel(undecided, ChainModel(np.zeros(1), 0.0, flat))
-    described = sample["lines"].combine_chunks()
-    table = described.flatten().to_numpy().reshape(-1, 1 + N_FEATURES)
-    chains = Chains(described.value_lengths().to_numpy().astype(np.int64) // (1 + N_FEATURES))
-    return _fit(table[:, 1:], table[:, 0], chains, sample["label"].to_numpy())
+    with staged(described) as sample:
+        tasks = min(-(-sample.count() // TASK_DOCUMENTS), TRAINING_TASKS)
+        if not tasks:
+            return QualityModel(*(ChainModel.of(np.zeros(n + 5)) for n in (N_WITH_NEIGHBOURS, 1)))
+        return _fit(sample.coalesce(tasks))
 
 
 def score_quality(
@@ -178,6 +179,13 @@ def with_neighbours(features: np.ndarray, chains: Chains) -> np.ndarray:
     return np.hstack([features, before, after, edges])
 
 
+def _good_chances(field: ChainModel, features: np.ndarray, chains: Chains) -> np.ndarray:
+    """Each line is weighed in its three roles first, so that no features are copied."""
+    by_role = features @ field.weights[:-2].reshape(3, -1).T
+    weighted = with_neighbours(by_role, chains) @ np.r_[np.eye(3).ravel(), field.weights[-2:]]
+    return field.marginals_of(weighted, chains)
+
+
 def character_kinds() -> np.ndarray:
     """The kind of each code point of the basic plane. Its last, a symbol, stands for all beyond."""
 
@@ -197,24 +205,69 @@ def character_kinds() -> np.ndarray:
     return np.array([CHARACTER_KINDS.index(kind(chr(code))) for code in range(2**16)], np.uint8)
 
 
-def _fit(
-    features: np.ndarray, sizes: np.ndarray, chains: Chains, labels: np.ndarray
-) -> QualityModel:
-    inherited = np.repeat(labels, chains.lengths)
-    alone = _singly(len(features))
-    looks_good = fit_chains(features, inherited, alone).marginals(features, alone) >= 0.5
-    # A bad document in which no line looks bad has no part to blame, so all its lines stay bad.
-    has_culprit = np.repeat(chains.sums((~looks_good).astype(int)) > 0, chains.lengths)
-    line_labels = np.where(has_culprit, inherited | looks_good, inherited)
-
-    context = with_neighbours(features, chains)
-    cut = [
-        min(TRAINING_CHAIN, n - at) for n in chains.lengths for at in range(0, n, TRAINING_CHAIN)
-    ]
-    field = fit_chains(context, line_labels, Chains(np.array(cut)))
-    shares = chains.sums(field.marginals(context, chains) * sizes) / chains.sums(sizes)
+@dataclass(frozen=True)
+class _Examples:
+    """Some training documents: their labels, and their lines' sizes and features."""
+
+    labels: np.ndarray
+    chains: Chains
+    sizes: np.ndarray
+    features: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Examples]:
+        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["lines"])):
+            data, offsets = raw_bytes(chunk["lines"])
+            table = data.view(float).reshape(-1, 1 + N_FEATURES)
+            chains = Chains(np.diff(offsets) // table[0].nbytes)
+            yield cls(chunk["label"].to_numpy(), chains, table[:, 0], table[:, 1:])
+
+    def line_by_line(self) -> tuple[np.ndarray, np.ndarray, Chains]:
+        """Every line on its own, with its document's label."""
+        return self.features, np.repeat(self.labels, self.chains.lengths), _singly(len(self.sizes))
+
+    def as_chains(self, first_model: ChainModel) -> tuple[np.ndarray, np.ndarray, Chains]:
+        """Every document whole. Of a bad one, only the lines that look bad are labelled so."""
+        (features, inherited, alone), chains = self.line_by_line(), self.chains
+        looks_good = first_model.marginals(features, alone) >= 0.5
+        # A bad document in which no line looks bad has no part to blame, so all its lines stay bad.
+        has_culprit = np.repeat(chains.sums((~looks_good).astype(int)) > 0, chains.lengths)
+        labels = np.where(has_culprit, inherited | looks_good, inherited)
+        return with_neighbours(features, chains), labels, chains
+
+
+def _fit(sample: DataFrame) -> QualityModel:
+    first_model = _fit_on_executors(sample, _Examples.line_by_line, N_FEATURES)
+    field = _fit_on_executors(sample, lambda some: some.as_chains(first_model), N_WITH_NEIGHBOURS)
+
+    def good_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _Examples.read(batches):
+            good = _good_chances(field, some.features, some.chains) * some.sizes
+            shares = some.chains.sums(good) / some.chains.sums(some.sizes)
+            yield pa.record_batch({"share": shares, "label": some.labels})
+
+    judged = sample.mapInArrow(good_shares, "share double, label int").toArrow()
+    shares, labels = (column.to_numpy() for column in judged.columns)
     return QualityModel(field, fit_chains(shares[:, None], labels, _singly(len(labels))))
 
 
+def _fit_on_executors(
+    sample: DataFrame, labelled: Callable[[_Examples], tuple], n_features: int
+) -> ChainModel:
+    size = n_features + 5
+
+    def measure(models: Sequence[ChainModel]) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(models), 1 + size + size**2))
+            for examples in map(labelled, _Examples.read(batches)):
+                sums += [model.misfit(*examples) for model in models]
+            yield pa.record_batch({"sums": [sums.tobytes()]})
+
+        by_task = sample.mapInArrow(add_up, "sums binary").collect()
+        return sum(np.frombuffer(row.sums) for row in by_task).reshape(len(models), -1)
+
+    return fit(measure, n_features)
+
+
 def _singly(items: int) -> Chains:
     return Chains(np.ones(items, int))

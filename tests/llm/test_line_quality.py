@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm import queries
+from kerbside.llm import line_quality, queries
 from kerbside.llm.crf import ChainModel, Chains, fit_chains
 from kerbside.llm.line_quality import keep_good_documents, score_quality, train_quality_model
 from kerbside.sources.frames import read_table, small_frame
@@ -32,17 +32,68 @@ def model(spark):
     return train_quality_model(table, small_frame(spark, labels, LABELS))
 
 
+def labellings(field, features):
+    """All labellings of one chain, and the probability of each."""
+    paths = np.array(list(product([0, 1], repeat=len(features))))
+    scores = paths @ (features @ field.weights + field.bias)
+    odds = np.exp(scores + field.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+    return paths, odds / odds.sum()
+
+
 def test_marginals_are_those_of_listing_all_labellings():
     chance, lengths = np.random.default_rng(1), np.array([1, 5, 3])
     field = ChainModel(chance.normal(size=2), 0.3, chance.normal(size=(2, 2)))
     features, expected = chance.normal(size=(9, 2)), []
-    for scores in np.split(features @ field.weights + field.bias, [1, 6]):
-        paths = np.array(list(product([0, 1], repeat=len(scores))))
-        odds = np.exp(paths @ scores + field.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
-        expected += list(odds @ paths / odds.sum())
+    for chain in np.split(features, [1, 6]):
+        paths, chances = labellings(field, chain)
+        expected += list(chances @ paths)
     assert field.marginals(features, Chains(lengths)) == pytest.approx(expected)
 
 
+def test_the_misfit_is_the_log_likelihood_with_its_true_derivatives():
+    chance, chains = np.random.default_rng(3), Chains(np.array([6, 1, 4]))
+    at, features = chance.normal(size=7), chance.normal(size=(11, 2))
+    labels, loss = chance.integers(2, size=11), 0
+    for chain, own in zip(np.split(features, [6, 7]), np.split(labels, [6, 7]), strict=True):
+        paths, chances = labellings(ChainModel.of(at), chain)
+        loss -= np.log(chances[(paths == own).all(axis=1)].sum())
+
+    def misfit(parameters):
+        return ChainModel.of(parameters).misfit(features, labels, chains)
+
+    slopes = np.array([(misfit(at + h) - misfit(at - h)) / 2e-5 for h in 1e-5 * np.eye(7)])
+    assert misfit(at) == pytest.approx([loss, *slopes[:, 0], *slopes[:, 1:8].ravel()], abs=1e-6)
+
+
+def test_executors_fit_the_field_of_whole_chains(spark):
+    texts = ["\n".join(prose(n, 1) for n in range(1000)), "\n".join(map(spam, range(300)))]
+    labels = small_frame(spark, [(0, 1), (1, 0)], LABELS)
+    found = train_quality_model(documents(spark, list(enumerate(texts))), labels).lines
+    lines = line_quality.Lines.of(texts, line_quality.character_kinds())
+    chains = Chains(lines.counts)
+    features = line_quality.with_neighbours(lines.features, chains)
+    expected = fit_chains(features, np.repeat([1, 0], lines.counts), chains)
+    assert found.transitions == pytest.approx(expected.transitions, rel=1e-5)
+    assert found.weights == pytest.approx(expected.weights, rel=1e-5, abs=1e-6)
+
+
+def test_a_score_is_the_calibrated_share_of_characters_expected_in_good_lines(spark, model):
+    lines = [prose(1, 3), spam(2), "Ok", f"{prose(3, 2)} {spam(3)[:90]}", prose(4, 1), "BUY!"]
+    described = line_quality.Lines.of(["\n".join(lines)], line_quality.character_kinds())
+    features = line_quality.with_neighbours(described.features, Chains(described.counts))
+    paths, chances = labellings(model.lines, features)
+    share = chances @ np.average(paths, axis=1, weights=list(map(len, lines)))
+    score = 1 / (1 + np.exp(-share * model.calibration.weights[0] - model.calibration.bias))
+    found = score_quality(documents(spark, [(1, "\n\n".join(lines))]), model).first()
+    assert (found.good_share, found.score) == pytest.approx((share, score))
+
+
+def test_a_text_of_200_000_lines_is_judged_to_its_last(spark, model):
+    text = "\n".join([prose(1, 1), prose(2, 1)] * 100_000 + [spam(1)])
+    found = score_quality(documents(spark, [(1, text)]), model).first()
+    assert (found.n_lines, found.bad_lines) == (200_001, [200_000]) and found.score > 0.5
+
+
 def test_neighbours_help_where_labels_come_in_runs():
     labels = np.repeat(np.arange(300) % 2, 10)
     features = labels[:, None] + np.random.default_rng(2).normal(size=(3000, 1))
