@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.llm import golay
 from kerbside.llm.components import as_stars, least_connected
 from kerbside.llm.texts import map_texts, row_key, run_starts, unused_name
+from kerbside.operators.key_filter import KeyFilter
 from kerbside.sources.scratch import Workspace, checkpoint
 
 SEED = 42
@@ -78,22 +79,36 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, unchanged: that with the least id, where a null id is the greatest.
 
-    Among rows with that id a hash of the text decides, and of repeated rows one stays.
+    Among rows with that id a hash of the text decides. Of rows that also share the text, the one
+    whose other columns come first as JSON stays, once.
+
+    Texts are settled where they are read, by a filter of the keys that lose a row and another of
+    the leaders that pass the first. Only rows that pass both are shuffled to be sure.
     """
-    key = unused_name(documents, "key")
+    key, copy = unused_name(documents, "key"), unused_name(documents, "copy")
     with Workspace(documents.sparkSession) as workspace:
         prints = workspace.store(_fingerprints(documents, similarity, id_column, text_column))
         groups = workspace.store(_groups(prints, similarity.max_distance, workspace))
         members = prints.join(groups, "fingerprint").groupBy("root")
-        leaders = checkpoint(members.agg(F.min("key").alias(key)).select(key))
-    copy = unused_name(documents, "copy")
-    return (
-        documents.withColumn(key, row_key(id_column, text_column))
-        .join(leaders, key, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        leaders = workspace.store(members.agg(F.min("key").alias("key")).select("key"))
+        surplus = prints.selectExpr("key", "1 AS rows").union(leaders.selectExpr("key", "-1"))
+        losers = workspace.store(
+            surplus.groupBy("key").agg((F.sum("rows") > 0).alias("loses")).where("loses")
+        )
+        suspected = KeyFilter(losers, "key").passing(leaders, "key")
+        listed = checkpoint(losers.union(suspected.withColumn("loses", F.lit(False))))
+    contested = listed.where("NOT loses").select(F.col("key").alias(key))
+    may_lose, may_lead = KeyFilter(listed.where("loses"), "key"), KeyFilter(contested, key)
+    keyed = documents.withColumn(key, row_key(id_column, text_column))
+    others = [documents[at] for at, name in enumerate(documents.columns) if name != text_column]
+    rivals = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
+    settled = (
+        may_lead.passing(may_lose.passing(keyed, key), key)
+        .join(contested, key, "left_semi")
+        .withColumn(copy, F.row_number().over(rivals))
         .where(F.col(copy) == 1)
-        .select(*(documents[position] for position in range(len(documents.columns))))
     )
+    return may_lose.failing(keyed, key).drop(key).union(settled.drop(key, copy))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -160,7 +175,7 @@ def _groups(prints: DataFrame, max_distance: int, workspace: Workspace) -> DataF
 
 
 def _width(rows: DataFrame) -> int:
-    """Every row will become 140, so even a small table must be spread over many files."""
+    """Every row will become about 183, so even a small table must be spread over many files."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

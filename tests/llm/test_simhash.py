@@ -11,6 +11,7 @@ import xxhash
 from kerbside.llm import golay, simhash
 from kerbside.llm.components import least_connected
 from kerbside.llm.simhash import Similarity, drop_near_duplicates, group_near_duplicates
+from kerbside.operators import key_filter
 from kerbside.sources.frames import small_frame
 from kerbside.sources.scratch import Workspace
 from tests.builders import bag
@@ -113,6 +114,19 @@ def test_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text") == {rows[group]: 1 for group in groups}
 
 
+@pytest.mark.parametrize("sources", ["bac", "cba"])
+def test_of_rows_with_one_id_and_text_the_first_by_its_other_columns_stays(spark, sources):
+    rows = [(1, prose(1, 9), source) for source in sources] + [(2, prose(2, 9), "z")]
+    kept = drop_near_duplicates(small_frame(spark, rows, "doc_id long, text string, source string"))
+    assert bag(kept, "doc_id", "source") == {(1, "a"): 1, (2, "z"): 1}
+
+
+def test_full_filters_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 2)
+    table = documents(spark, [(number, prose(number % 60, 9)) for number in range(120)])
+    assert bag(drop_near_duplicates(table), "doc_id") == {(number,): 1 for number in range(60)}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
