@@ -26,12 +26,18 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, once."""
+    """Keep the document with the least id of each group of near duplicates, once.
+
+    Of rows with the same id and text, that whose other columns come first as JSON stays.
+    """
     return drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage. Null and empty texts hold none."""
+    """Drop documents that hold a benchmark passage. Null and empty texts hold none.
+
+    An item too common to be evidence, such as one ordinary word, drops nothing and is warned of.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
