@@ -18,10 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.texts import chunk_ranges, whole_text
+from kerbside.llm.texts import chunk_ranges, return_free_memory, whole_text
 from kerbside.llm.vocabularies import TOKEN_TYPE, Encoding, Vocabulary, share_vocabulary
 
 POOL_PIECES = 2048
+# Text takes some twenty times its size while it is being encoded.
+ENCODED_BYTES = 1024 * 1024
 _PIECES = {
     "id": pa.int64(),
     "start": pa.int64(),
@@ -199,12 +201,13 @@ def _pack_pool(pool: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
 
 
 def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, encoding: Encoding) -> Iterator[Piece]:
+    return_free_memory()
     examples, part_lists, flag_lists = batch.columns
     texts, flags = part_lists.flatten(), flag_lists.flatten().to_pylist()
     first_part = np.r_[0, np.cumsum(pc.list_value_length(part_lists).to_numpy())]
     sizes = np.diff(np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy())][first_part])
     end = np.array([encoding.end_id], TOKEN_TYPE)
-    for low, high in chunk_ranges(sizes):
+    for low, high in chunk_ranges(sizes, ENCODED_BYTES):
         base = first_part[low]
         ids, offsets = encoding.ids(vocabulary, texts[base : first_part[high]])
         encoded = [ids[start:stop] for start, stop in pairwise(offsets)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -42,9 +44,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def chunk_ranges(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut rows of these sizes into runs of about ``CHUNK_BYTES``. No row is ever cut."""
-    chunk_of_row = (np.cumsum(sizes + 64) - sizes) // CHUNK_BYTES
+def chunk_ranges(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows of these sizes into runs of about ``chunk_bytes``. No row is ever cut."""
+    chunk_of_row = (np.cumsum(sizes + 64) - sizes) // chunk_bytes
     return pairwise([*run_starts(chunk_of_row).tolist(), len(sizes)])
 
 
@@ -79,6 +81,13 @@ def binary_values(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def return_free_memory() -> None:
+    """A worker serves many tasks, and its allocators would keep all that any of them once used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_texts(work: Callable[..., list], result: str, text: Column | str, *more: Column) -> Column:
     """A column of the DDL type ``result``, from a function of a chunk of whole texts.
 
@@ -88,6 +97,7 @@ def map_texts(work: Callable[..., list], result: str, text: Column | str, *more:
     arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        return_free_memory()
         parts = [
             pa.array(work(texts[rows], *(other[rows] for other in others)), arrow_type)
             for rows in text_chunks(texts)

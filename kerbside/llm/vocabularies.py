@@ -22,11 +22,11 @@ import tokenizers
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-from kerbside.llm.texts import Words
+from kerbside.llm.texts import Words, return_free_memory
 from kerbside.llm.word_cache import TOKEN_TYPE, IdLists, WordCache
 
-# About 75 MB in each worker, once as many different words have come.
-CACHED_WORDS = 1_500_000
+# About 50 MB in each worker.
+CACHED_WORDS = 1_000_000
 WORD_MARKER = "\x01"
 # Latin, Greek and Cyrillic. None of their letters combines with another into one character.
 ALPHABETS = range(0x530)
@@ -72,6 +72,7 @@ class Vocabulary(ABC):
     """Turns texts into token ids, adding none of its own at either end."""
 
     def __init__(self, greatest_id: int) -> None:
+        return_free_memory()
         self._cache = WordCache(CACHED_WORDS, greatest_id)
 
     @abstractmethod
