@@ -1,4 +1,4 @@
-"""Prepare text for training language models: filter, deduplicate, scan, format and pack it.
+"""Prepare text for training language models: filter, deduplicate, scan, repair and store it.
 
 Nothing else in the library imports this package. Operators read the columns that they are told to,
 so other columns can have any name. They return either a report with fixed columns or, where they

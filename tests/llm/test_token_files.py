@@ -44,7 +44,8 @@ def folder(spark, tmp_path_factory):
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.integers(0, 3) | st.integers(0, 1000), max_size=6), st.integers(3, 4))
 def test_no_code_within_the_limit_is_shorter(counts, max_bits):
-    lengths, used = code_lengths(np.array(counts, int), max_bits).tolist(), list(filter(None, counts))
+    lengths = code_lengths(np.array(counts, int), max_bits).tolist()
+    used = list(filter(None, counts))
     assert [bool(length) for length in lengths] == [bool(count) for count in counts]
     assert sum(2**-bits for bits in lengths if bits) <= 1 and max([0, *lengths]) <= max_bits
     assert np.dot(lengths, counts) == min(
@@ -97,7 +98,8 @@ def test_the_files_can_be_read_bit_by_bit_from_their_description(folder):
     assert previous == SMALL.max_bits
     found, blocks = [], pq.read_table(folder / "blocks").to_pylist()
     for block in blocks:
-        stream, marks = "".join(f"{byte:08b}" for byte in block["coded"]), iter(block["checkpoints"])
+        stream = "".join(f"{byte:08b}" for byte in block["coded"])
+        marks = iter(block["checkpoints"])
         for size in block["doc_tokens"]:
             found.append([])
             for number in range(size):
