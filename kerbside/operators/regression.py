@@ -7,16 +7,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.predicates import is_finite
 from kerbside.operators.joins import join_lookup
-from kerbside.sources.scratch import Workspace, staged
+from kerbside.sources.scratch import Workspace
 
 # Each segment is fitted as if it also had this many average rows of all segments.
 PRIOR_ROWS = 0.2
+# A feature adds nothing if those before it leave less than this share of its squares unexplained.
+REDUNDANT_SHARE = 1e-10
 
 
 class NotConvergedError(ArithmeticError):
@@ -27,27 +28,25 @@ class NotConvergedError(ArithmeticError):
 class SegmentedLine:
     """A linear model for each value of a code, and a pooled one for null and unseen codes.
 
-    Coefficients start with the intercept and go on in the order of ``features``.
+    Coefficients start with the intercept and go on in the order of ``features``. ``by_segment`` is
+    a table of each code and then its own, so there may be any number of codes.
     """
 
     segment: str
     features: tuple[str, ...]
     pooled: tuple[float, ...]
-    by_segment: Mapping[object, tuple[float, ...]]
-
-    def coefficients(self) -> Column:
-        coefficients = F.lit(list(self.pooled))
-        if not self.by_segment:
-            return coefficients
-        lines = F.map_from_arrays(
-            F.lit(list(self.by_segment)), F.lit([list(own) for own in self.by_segment.values()])
+    by_segment: DataFrame
+
+    def predict(self, rows: DataFrame, name: str, intercept: str = "_intercept") -> DataFrame:
+        """Add each row's prediction, and the intercept of the line that it comes from."""
+        choices = zip(self.by_segment.columns[1:], self.pooled, strict=True)
+        base, *slopes = (F.coalesce(own, F.lit(pooled)) for own, pooled in choices)
+        terms = (slope * F.col(x) for slope, x in zip(slopes, self.features, strict=True))
+        return (
+            join_lookup(rows, self.by_segment, self.segment)
+            .withColumns({name: sum(terms, start=base), intercept: base})
+            .drop(*self.by_segment.columns[1:])
         )
-        return F.coalesce(lines[F.col(self.segment)], coefficients)
-
-    def prediction(self) -> Column:
-        coefficients = self.coefficients()
-        terms = (coefficients[i] * F.col(name) for i, name in enumerate(self.features, start=1))
-        return sum(terms, start=coefficients[0])
 
     @classmethod
     def fit(
@@ -64,49 +63,66 @@ class SegmentedLine:
         scaled down to that, which leaves it on its line but without the leverage to bend it. Each
         further pass weighs a row down the more its error so far exceeds that scale. Every finite
         row takes part, and a segment with few is drawn towards the pooled line. Equal rows are
-        counted once beforehand, and one row of sums for each code is all that reaches this process.
+        counted once beforehand. Spark solves every line, and only the pooled one is collected.
         """
         features = [name for name in sizes if name != label]
         for name in sizes:
             rows = rows.where(is_finite(name))
         excess = F.greatest(F.lit(1.0), *(F.abs(name) / size for name, size in sizes.items()))
-        with staged(rows.groupBy(segment, *sizes).agg(F.count("*").alias("_rows"))) as cells:
-            model = cls._solve(cells, label, features, segment, excess)
+        with Workspace(rows.sparkSession) as workspace:
+            cells = workspace.store(rows.groupBy(segment, *sizes).agg(F.count("*").alias("_rows")))
+            sums = workspace.store(_product_sums(cells, [*features, label], segment, excess))
             for scale in outlier_scales:
-                error = F.nanvl((F.col(label) - model.prediction()) / scale, F.lit(math.inf))
-                model = cls._solve(cells, label, features, segment, excess * F.hypot(error, 1.0))
-        return model
+                fitted = cls._of_sums(sums, features).predict(cells, "_fitted")
+                error = F.nanvl((F.col(label) - F.col("_fitted")) / scale, F.lit(math.inf))
+                divisor = excess * F.hypot(error, 1.0)
+                reweighted = _product_sums(fitted, [*features, label], segment, divisor)
+                sums = workspace.store(reweighted, replacing=sums)
+            return cls._of_sums(workspace.keep(sums), features)
 
     @classmethod
-    def _solve(
-        cls, cells: DataFrame, label: str, features: Sequence[str], segment: str, divisor: Column
-    ) -> SegmentedLine:
-        terms = [F.lit(1.0), *map(F.col, features), F.col(label)]
-        scaled = [(term / F.col("_divisor")).alias(f"_{i}") for i, term in enumerate(terms)]
-        pairs = combinations_with_replacement(range(len(terms)), 2)
-        sums = (
-            cells.withColumn("_divisor", divisor)
-            .select(segment, "_rows", *scaled)
-            .groupBy(segment)
-            .agg(F.sum("_rows"), *(F.expr(f"sum(_rows * _{a} * _{b})") for a, b in pairs))
-            .collect()
+    def _of_sums(cls, sums: DataFrame, features: Sequence[str]) -> SegmentedLine:
+        segment, _, *products = sums.columns
+        unknowns = len(features) + 1
+        means = (F.expr(f"coalesce(sum({name}) / sum(_rows), 0) AS {name}") for name in products)
+        pooled = _with_solution(sums.agg(*means), unknowns).first()
+        drawn = sums.withColumns({p: F.col(p) + PRIOR_ROWS * pooled[p] for p in products})
+        by_segment = _with_solution(drawn, unknowns).drop("_rows", *products)
+        return cls(segment, tuple(features), tuple(pooled[-unknowns:]), by_segment)
+
+
+def _product_sums(
+    cells: DataFrame, columns: Sequence[str], segment: str, divisor: Column
+) -> DataFrame:
+    """Each segment's ``_rows``, and as ``_a_b`` the sum of term a times term b. Term 0 is 1."""
+    terms = [F.lit(1.0), *map(F.col, columns)]
+    scaled = [(term / F.col("_divisor")).alias(f"_{i}") for i, term in enumerate(terms)]
+    pairs = combinations_with_replacement(range(len(terms)), 2)
+    products = (F.expr(f"sum(_rows * _{a} * _{b}) AS _{a}_{b}") for a, b in pairs)
+    return (
+        cells.withColumn("_divisor", divisor)
+        .select(segment, "_rows", *scaled)
+        .groupBy(segment)
+        .agg(F.sum("_rows").alias("_rows"), *products)
+    )
+
+
+def _with_solution(sums: DataFrame, unknowns: int) -> DataFrame:
+    """Append the coefficients that solve each row's normal equations, by Gauss-Jordan steps.
+
+    Sums of products need no exchange of rows. A redundant feature gets the coefficient 0.
+    """
+    places = [(a, b) for a in range(unknowns) for b in range(unknowns + 1)]
+    system = sums.selectExpr("*", *(f"_{min(a, b)}_{max(a, b)} AS _m{a}_{b}" for a, b in places))
+    for k in range(unknowns):
+        inverse = f"if(_m{k}_{k} > {REDUNDANT_SHARE} * _{k}_{k}, 1 / _m{k}_{k}, 0)"
+        entries = (
+            f"{'' if a == k else f'_m{a}_{b} - _m{a}_{k} *'} _m{k}_{b} * {inverse} AS _m{a}_{b}"
+            for a, b in places
+            if b > k
         )
-
-        def coefficients(products: np.ndarray) -> tuple[float, ...]:
-            moments = np.zeros((len(terms), len(terms)))
-            moments[np.triu_indices(len(terms))] = products
-            moments += np.triu(moments, 1).T
-            solution, *_ = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)
-            return tuple(map(float, solution))
-
-        products = {code: np.array(own) for code, _, *own in sums}
-        average = sum(products.values()) / max(sum(row[1] for row in sums), 1)
-        by_segment = {
-            code: coefficients(own + PRIOR_ROWS * average)
-            for code, own in products.items()
-            if code is not None
-        }
-        return cls(segment, tuple(features), coefficients(average), by_segment)
+        system = system.selectExpr(*sums.columns, *entries)
+    return system
 
 
 @dataclass(frozen=True)

@@ -27,9 +27,9 @@ def price_trips(trips: DataFrame, model: SegmentedLine) -> DataFrame:
 
     A trip whose readings give no finite price gets its tariff's base fare.
     """
-    priced = _with_minutes(trips).withColumn("predicted_fare", model.prediction())
+    priced = model.predict(_with_minutes(trips), "predicted_fare", intercept="_base_fare")
     fare = F.when(is_finite("predicted_fare"), F.col("predicted_fare"))
-    fare = F.greatest(fare.otherwise(model.coefficients()[0]), F.lit(0.0))
+    fare = F.greatest(fare.otherwise(F.col("_base_fare")), F.lit(0.0))
     return priced.select(*trips.columns, fare.alias("predicted_fare"))
 
 
