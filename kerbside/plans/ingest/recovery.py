@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.predicates import any_nan, any_null
 from kerbside.operators.cleaning import distinct_records, is_complete, is_valid
 from kerbside.operators.joins import join_lookup, join_null_safe
+from kerbside.operators.key_filter import KeyFilter
 from kerbside.operators.ordered import exact_quantiles
 from kerbside.sources.runs import Run
 from kerbside.sources.scratch import Workspace
@@ -42,10 +43,6 @@ def recover_trips(raw: DataFrame, run: Run) -> None:
     """
     run.check_writable()
     incomplete = distinct_records(raw.where(~is_complete(raw, TRIP_RULES)), TRIP_RULES)
-    valid_keys = raw.where(is_valid(raw, TRIP_RULES)).select(*TRIP_KEY).distinct()
-    judged = join_null_safe(
-        incomplete, valid_keys.withColumn("_is_known", F.lit(True)), TRIP_KEY, "left"
-    )
     reason = (
         F.when(any_null([PICKUP, DROPOFF, *ROUTE]), "no_time_or_place")
         .when((F.col(FARE) < 0) | (F.col(TOTAL) < 0), "refund")
@@ -53,6 +50,7 @@ def recover_trips(raw: DataFrame, run: Run) -> None:
         .when(F.isnull("basis"), "no_peers")
     )
     with Workspace(raw.sparkSession) as workspace:
+        judged = _mark_known(workspace.store(incomplete), raw)
         judged = _with_peers(judged, _medians(valid_trips(raw), workspace))
         judged = workspace.store(judged.withColumn("reason", reason))
         gaps = {name: F.isnull(name) | any_nan(raw, [name]) for name in MEASURES}
@@ -75,6 +73,13 @@ def recover_trips(raw: DataFrame, run: Run) -> None:
     run.finish()
 
 
+def _mark_known(incomplete: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add whether a valid trip has the record's key. Only keys that may match are shuffled."""
+    valid_keys = raw.where(is_valid(raw, TRIP_RULES)).select(*TRIP_KEY)
+    wanted = KeyFilter(incomplete, *TRIP_KEY).passing(valid_keys, *TRIP_KEY).distinct()
+    return join_null_safe(incomplete, wanted.withColumn("_is_known", F.lit(True)), TRIP_KEY, "left")
+
+
 def _medians(valid: DataFrame, workspace: Workspace) -> DataFrame:
     """One row for each group of peers. The wider groups are summed from the routes' histograms."""
     measures = valid.select(*ROUTE, *(F.col(name).cast("double") for name in MEASURES))
