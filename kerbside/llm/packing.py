@@ -23,7 +23,7 @@ from kerbside.llm.vocabularies import TOKEN_TYPE, Encoding, Vocabulary, share_vo
 
 POOL_PIECES = 2048
 # Text takes some twenty times its size while it is being encoded.
-ENCODED_BYTES = 1024 * 1024
+ENCODED_BYTES = 512 * 1024
 _PIECES = {
     "id": pa.int64(),
     "start": pa.int64(),

@@ -82,8 +82,12 @@ def binary_values(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def return_free_memory() -> None:
-    """A worker serves many tasks, and its allocators would keep all that any of them once used."""
+    """A worker serves many tasks, and its allocators would keep all that any of them once used.
+
+    From here on Arrow shares the allocator of NumPy, so that each can reuse what the other frees.
+    """
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 
