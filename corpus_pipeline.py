@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
 those are. An empty table passes through empty. Null ids and repeated rows are handled as each
 operator describes.
+
+A stage that hands texts to Python sets ``BATCH_LIMIT`` in a session that has no value for it. That
+changes no result, and it stays set because the stage's rows are computed after it has returned.
 """
 
 from __future__ import annotations
@@ -16,12 +19,16 @@ from kerbside.llm.decontamination import drop_contaminated
 from kerbside.llm.line_quality import keep_good_documents
 from kerbside.llm.secret_scan import redact_secrets
 from kerbside.llm.simhash import drop_near_duplicates
+from kerbside.llm.texts import CHUNK_BYTES
 from kerbside.sources.frames import read_table
 from kerbside.sources.scratch import Workspace
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the line classifier rejects, which includes null and blank texts."""
+    _limit_batches(spark)
     return keep_good_documents(docs, queries.quality_model(spark, sf_dir))
 
 
@@ -30,6 +37,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of rows with the same id and text, that whose other columns come first as JSON stays.
     """
+    _limit_batches(spark)
     return drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
 
 
@@ -43,6 +51,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the secrets and keep every document. ``n_chars`` follows the text; null stays null."""
+    _limit_batches(spark)
     clean = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return clean
@@ -51,6 +60,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: a row for each piece, with its ids. A null text is the end id alone."""
+    _limit_batches(spark)
     return queries.pack_for_training(docs)
 
 
@@ -74,3 +84,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = workspace.store(stage(spark, docs, sf_dir), replacing=docs)
         return workspace.keep(docs)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand Python one chunk at a time, which is all that the operators work on at once.
+
+    Spark's own batches reach 64 MB. An executor holds each several times outside its heap, and its
+    allocator keeps that memory from one stage to the next.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, CHUNK_BYTES)
