@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,32 @@ def test_a_run_packs_what_is_left_and_leaves_only_its_result(spark, data_dir):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_an_empty_table_on(spark, data_dir, name, stage):
     assert stage(spark, documents(spark, []), data_dir).collect() == []
+
+
+@pytest.mark.parametrize("own_limit, most_rows", [(None, 21), ("64m", 100)])
+def test_batches_hold_one_chunk_unless_the_session_has_a_limit(spark, own_limit, most_rows):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(corpus_pipeline.BATCH_LIMIT, own_limit)
+    docs = session.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+
+    def sizes(batches):
+        return (pa.record_batch({"rows": [batch.num_rows]}) for batch in batches)
+
+    redacted = corpus_pipeline.redact(session, docs, "")
+    counts = [row.rows for row in redacted.mapInArrow(sizes, "rows long").collect()]
+    assert (max(counts), sum(counts)) == (most_rows, 100)
+
+
+def test_the_batch_limit_changes_no_piece_even_of_a_text_beyond_it(spark):
+    rows = [(n, prose(n, 5 + n)) for n in range(50)] + [(50, "long text " * 300_000)]
+
+    def packed(limit):
+        session = spark.newSession()
+        session.conf.set(corpus_pipeline.BATCH_LIMIT, limit)
+        docs = documents(session, rows).coalesce(1)
+        return sorted(corpus_pipeline.pack(session, docs, "").collect())
+
+    pieces = packed("4k")
+    assert sum(piece.length for piece in pieces if piece.doc_id == 50) == 600_001
+    assert pieces == packed("64m")
