@@ -3,24 +3,38 @@
 Every finished trip enters the totals of three series when it ends, and leaves them when it is too
 old. A trip's features are those running totals just before its pickup. No trip is joined to its
 history, so the work doesn't grow with the traffic in a window.
+
+Time is cut into periods. Only each period's net change of a series goes through a running total,
+and a task then works out one period's features from the totals at its start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbside.functions.times import HOUR, WEEK, month_start
+from kerbside.operators.periods import PERIOD, Moment, Periods
 from kerbside.operators.running import running_totals
 from kerbside.sources.runs import Run
 from kerbside.sources.scratch import Workspace
-from kerbside.trips import DROPOFF, DROPOFF_ID, PICKUP, PICKUP_ID, ROUTE, duration_seconds
+from kerbside.trips import DROPOFF, DROPOFF_ID, PICKUP, PICKUP_ID, ROUTE
 
 JOB, FEATURES = "features", "trip_features"
 _TRIP = (PICKUP, DROPOFF, *ROUTE)
-_SERIES = ("scope", "origin", "destination")
+_SERIES = ["scope", "origin", "destination"]
 _ON_ROUTE, _IN_ZONE, _ANYWHERE = range(3)
 _MEMORY = {_ON_ROUTE: WEEK, _IN_ZONE: HOUR, _ANYWHERE: HOUR}
+_START, _END = Moment(PICKUP), Moment(DROPOFF)
+_TOTALS = ["trips", "seconds"]
+_KNOWN = ("last_seconds", "route_seconds", "route_trips", "zone_trips", "all_trips")
+_NEVER = -(2**62)
 
 
 def store_features(valid: DataFrame, run: Run) -> None:
@@ -33,68 +47,118 @@ def store_features(valid: DataFrame, run: Run) -> None:
     """
     run.check_writable()
     with Workspace(valid.sparkSession) as workspace:
-        trips = workspace.store(valid.groupBy(*_TRIP).agg(F.count("*").alias("copies")))
-        readings = trips.select(
-            "*",
-            F.inline(F.array(*(F.struct(*_series(scope, PICKUP_ID)) for scope in _MEMORY))),
-            F.col(PICKUP).alias("at"),
-            F.lit(False).alias("is_change"),
-        )
-        known = running_totals(
-            readings.unionByName(_changes(trips), allowMissingColumns=True),
-            _SERIES,
-            ["at", "is_change", *_TRIP[1:]],
-            {"trips": F.sum, "seconds": F.sum, "last": F.max},
-            workspace,
-        )
-
-        def on(scope: int, value: str) -> Column:
-            return F.max(F.when(F.col("scope") == scope, F.col(value)))
-
-        def trips_on(scope: int) -> Column:
-            return F.coalesce(on(scope, "trips"), F.lit(0))
-
-        mean = F.try_divide(on(_ON_ROUTE, "seconds"), trips_on(_ON_ROUTE))
-        features = (
-            known.where("NOT is_change")
-            .groupBy(*_TRIP, "copies")
-            .agg(
-                (-on(_ON_ROUTE, "last.brevity")).alias("last_route_seconds"),
-                trips_on(_ON_ROUTE).alias("route_trips_7d"),
-                mean.alias("route_mean_seconds_7d"),
-                trips_on(_ANYWHERE).alias("all_arrivals_1h"),
-                trips_on(_IN_ZONE).alias("zone_arrivals_1h"),
+        trips = workspace.store(valid.select(*_TRIP))
+        moments = [_START, _END, Moment(DROPOFF, HOUR), Moment(DROPOFF, WEEK)]
+        periods = Periods(trips, moments)
+        opening = workspace.store(_opening_totals(trips, periods, workspace))
+        known = (
+            periods.gather(trips, moments)
+            .cogroup(periods.group(opening))
+            .applyInArrow(
+                lambda key, rows, totals: _known(rows, totals, key[0].as_py(), periods),
+                StructType([*trips.schema, *(StructField(name, LongType()) for name in _KNOWN)]),
             )
         )
-        months = F.explode(F.array_repeat(month_start(PICKUP), F.col("copies").cast("int")))
-        by_trip = features.withColumn("pickup_month", months).drop("copies")
-        run.write(FEATURES, by_trip.hint("rebalance", "pickup_month"), ["pickup_month"])
+        features = known.select(
+            *_TRIP,
+            F.col("last_seconds").alias("last_route_seconds"),
+            F.col("route_trips").alias("route_trips_7d"),
+            F.try_divide("route_seconds", "route_trips").alias("route_mean_seconds_7d"),
+            F.col("all_trips").alias("all_arrivals_1h"),
+            F.col("zone_trips").alias("zone_arrivals_1h"),
+            month_start(PICKUP).alias("pickup_month"),
+        )
+        run.write(FEATURES, features, ["pickup_month"])
     run.finish()
 
 
-def _changes(trips: DataFrame) -> DataFrame:
-    """What each instant adds to a series' ``trips`` and ``seconds``, and its ``last`` trip."""
-    moments = [
-        F.struct(*_series(scope, DROPOFF_ID), at.alias("at"), F.lit(sign).alias("sign"))
-        for scope, memory in _MEMORY.items()
-        for sign, at in ((1, F.col(DROPOFF)), (-1, F.col(DROPOFF) + memory))
-    ]
-    change = F.col("sign") * F.col("copies")
-    brevity = F.max(F.when(change > 0, -duration_seconds()))
-    return (
-        trips.where(F.col(DROPOFF) > F.col(PICKUP))
-        .select("*", F.inline(F.array(*moments)))
-        .groupBy(*_SERIES, "at")
+def _opening_totals(trips: DataFrame, periods: Periods, workspace: Workspace) -> DataFrame:
+    """A series' totals and last trip at the start of each period in which a pickup reads it."""
+    columns = [*_SERIES, PERIOD, *_TOTALS, "ended", "brevity", "is_read"]
+
+    def summed_up(rows: pa.Table) -> pa.Table:
+        entries = pd.concat(_entries(rows, periods), ignore_index=True)
+        return pa.table({name: entries[name].to_numpy(np.int64) for name in columns})
+
+    changes = (
+        periods.gather(trips, [_END])
+        .applyInArrow(summed_up, ", ".join(f"{name} bigint" for name in columns))
+        .groupBy(*_SERIES, PERIOD)
         .agg(
-            F.lit(True).alias("is_change"),
-            F.sum(change).alias("trips"),
-            F.sum(change * duration_seconds()).alias("seconds"),
-            F.when(brevity.isNotNull(), F.struct("at", brevity.alias("brevity"))).alias("last"),
+            *(F.sum(name).alias(name) for name in [*_TOTALS, "is_read"]),
+            F.max(F.struct("ended", "brevity")).alias("last"),
         )
     )
+    totals = {"trips": F.sum, "seconds": F.sum, "last": F.max}
+    opening = running_totals(changes, _SERIES, [PERIOD], totals, workspace)
+    return opening.where("is_read > 0").select(*_SERIES, PERIOD, *_TOTALS, "last.*")
+
+
+def _entries(rows: pa.Table, periods: Periods) -> Iterator[pd.DataFrame]:
+    """The periods in which these trips read each series, and what they change from the next on."""
+    nothing = {"trips": 0, "seconds": 0, "ended": _NEVER, "brevity": 0, "is_read": 0}
+
+    def entry(values: pd.DataFrame) -> pd.DataFrame:
+        return values.assign(**{name: v for name, v in nothing.items() if name not in values})
+
+    for scope in _MEMORY:
+        read = _series(rows, scope, PICKUP_ID).assign(period=periods.at(_START.of(rows)))
+        yield entry(read.drop_duplicates().assign(is_read=1))
+        changes = _changes(rows, scope)
+        changes[PERIOD] = periods.at(changes["at"].to_numpy()) + 1
+        yield entry(changes.groupby([*_SERIES, PERIOD], as_index=False)[_TOTALS].sum())
+        if scope == _ON_ROUTE:
+            yield entry(_endings(changes).drop_duplicates([*_SERIES, PERIOD], keep="last"))
+
+
+def _known(rows: pa.Table, opening: pa.Table, period: int, periods: Periods) -> pa.Table:
+    """The trips that start in the period, with the totals of their series just before they do."""
+    starts = _START.of(rows)
+    starting = np.flatnonzero(periods.at(starts) == period)
+    trips = rows.select(_TRIP).take(starting[np.argsort(starts[starting])])
+    opening, known = opening.to_pandas().assign(at=_NEVER), {}
+
+    def latest(scope: int, history: pd.DataFrame) -> pd.DataFrame:
+        pickups = _series(trips, scope, PICKUP_ID).assign(at=_START.of(trips))
+        return pd.merge_asof(pickups, history, on="at", by=_SERIES[1:], allow_exact_matches=False)
+
+    for scope, name in ((_ON_ROUTE, "route"), (_IN_ZONE, "zone"), (_ANYWHERE, "all")):
+        before, changes = opening[opening["scope"] == scope], _changes(rows, scope)
+        changes = changes[periods.at(changes["at"].to_numpy()) == period]
+        history = pd.concat([before[changes.columns], changes.sort_values("at")], ignore_index=True)
+        history[_TOTALS] = history.groupby(_SERIES[1:], sort=False)[_TOTALS].cumsum()
+        found = latest(scope, history)
+        known[f"{name}_trips"], known[f"{name}_seconds"] = found["trips"], found["seconds"]
+        if scope == _ON_ROUTE:
+            ended = _endings(changes).assign(at=lambda endings: endings["ended"])
+            last = latest(scope, pd.concat([before[ended.columns], ended], ignore_index=True))
+            known["last_seconds"] = -last["brevity"].where(last["ended"] != _NEVER)
+    for name in _KNOWN:
+        trips = trips.append_column(name, pa.array(known[name], pa.int64()))
+    return trips
+
+
+def _changes(rows: pa.Table, scope: int) -> pd.DataFrame:
+    """What each trip adds to a series when it ends, and takes away when it is too old."""
+    rows = rows.filter(_END.of(rows) > _START.of(rows))
+    series, seconds = _series(rows, scope, DROPOFF_ID), (_END.of(rows) - _START.of(rows)) // 10**6
+    return pd.concat(
+        [
+            series.assign(at=moment.of(rows), trips=sign, seconds=sign * seconds)
+            for sign, moment in ((1, _END), (-1, Moment(DROPOFF, _MEMORY[scope])))
+        ],
+        ignore_index=True,
+    )
+
+
+def _endings(changes: pd.DataFrame) -> pd.DataFrame:
+    """The trips that end, in that order. Of those that end together, the shortest comes last."""
+    ends = changes[changes["trips"] > 0]
+    endings = ends.drop(columns=["at", *_TOTALS]).assign(ended=ends["at"], brevity=-ends["seconds"])
+    return endings.iloc[np.lexsort((endings["brevity"], endings["ended"]))]
 
 
-def _series(scope: int, zone: str) -> list[Column]:
+def _series(rows: pa.Table, scope: int, zone: str) -> pd.DataFrame:
     ids = {_ON_ROUTE: ROUTE, _IN_ZONE: (None, zone), _ANYWHERE: (None, None)}[scope]
-    values = [F.lit(scope), *((F.col(name) if name else F.lit(0)).cast("bigint") for name in ids)]
-    return [value.alias(name) for value, name in zip(values, _SERIES, strict=True)]
+    values = [scope, *(rows[name].to_numpy().astype(np.int64) if name else 0 for name in ids)]
+    return pd.DataFrame(dict(zip(_SERIES, values, strict=True)), index=range(len(rows)))
