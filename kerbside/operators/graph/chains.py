@@ -2,40 +2,113 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.sources.frames import union_all
 from kerbside.sources.scratch import Workspace
 
+# A task looks for links among about this many rows at a time.
+CHUNK_ROWS = 2**20
+
 
 def rank_chains(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each ``node`` with the ``head`` of its chain and its ``position`` there, from 1.
+    """Replace each row's ``previous`` by the ``head`` of its chain and its ``position``, from 1.
 
-    ``links`` has every node once, with its ``previous`` one or null. A node looks twice as far back
-    in each pass and drops out when it sees the head. No two nodes look at the same one in a pass,
-    so even a chain of a third of all nodes makes no hot key. A cycle raises ``ValueError``.
+    ``links`` has every ``node`` once, with its ``previous`` one or null, which no other node has.
+    Each task first joins the linked rows that it holds into pieces, and only the pieces go through
+    the passes. So it pays to keep linked rows together. A cycle raises ``ValueError``.
     """
-    looking = workspace.store(
-        links.select(
-            "node",
-            F.coalesce("previous", "node").alias("head"),
-            F.isnotnull("previous").cast("bigint").alias("steps"),
-            F.isnull("previous").alias("is_done"),
-        )
+    columns, node = links.drop("previous").columns, F.col("node")
+    added = {"_piece": node, "_head": node, "_is_done": F.lit(True), "_place": F.expr("1L")}
+    schema = links.select(*columns).withColumns(added).schema
+    rows = workspace.store(links.mapInArrow(partial(_in_pieces, chunk_rows=CHUNK_ROWS), schema))
+
+    pieces = rows.where("node = _piece").selectExpr(
+        "node", "_head AS head", "_place AS steps", "_is_done AS is_done", "_place AS length"
+    )
+    later = pieces.where("NOT is_done")
+    followed = pieces.where("is_done").join(later.selectExpr("head AS node"), "node", "left_semi")
+    placed = _rank_pieces(workspace.store(later.union(followed)), workspace).selectExpr(
+        "node AS _piece", "head AS _first", "steps - length AS _before"
     )
+    starting = rows.where("_is_done").selectExpr("*", "_head AS _first", "0L AS _before")
+    return starting.unionByName(rows.where("NOT _is_done").join(placed, "_piece")).select(
+        *columns, F.col("_first").alias("head"), F.expr("_before + _place").alias("position")
+    )
+
+
+def _rank_pieces(looking: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each piece with the ``head`` of its chain and the ``steps`` from there to its own end.
+
+    A piece looks twice as far back in each pass and drops out when it sees the head. No two look at
+    the same one in a pass, so even a chain of a third of all nodes makes no hot key.
+    """
     done, waiting = [], None
     while True:
         done.append(looking.where("is_done"))
         looking = looking.where("NOT is_done")
-        before, waiting = waiting, looking.count()
+        before, waiting = waiting, looking.agg(F.sum("length")).first()[0]
         if not waiting:
-            return union_all(done).selectExpr("node", "head", "steps + 1 AS position")
+            return union_all(done)
         if waiting == before:
             raise ValueError(f"{waiting} nodes lead back to no head")
-        seen = union_all([*done, looking]).toDF("head", "its_head", "its_steps", "it_is_done")
+        seen = union_all([*done, looking]).drop("length")
+        seen = seen.toDF("head", "its_head", "its_steps", "it_is_done")
         looking = workspace.store(
             looking.join(seen, "head").selectExpr(
-                "node", "its_head AS head", "steps + its_steps AS steps", "it_is_done AS is_done"
+                "node",
+                "its_head AS head",
+                "steps + its_steps AS steps",
+                "it_is_done AS is_done",
+                "length",
             )
         )
+
+
+def _in_pieces(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += len(batch)
+        if size >= chunk_rows:
+            yield from _joined(pa.Table.from_batches(chunk)).to_batches()
+            chunk, size = [], 0
+    if size:
+        yield from _joined(pa.Table.from_batches(chunk)).to_batches()
+
+
+def _joined(links: pa.Table) -> pa.Table:
+    """Each row's piece, named by its last node, its place there, and what the piece looks at.
+
+    That is its own first node if it starts a chain, and otherwise the piece before it.
+    """
+    nodes, previous = links["node"].combine_chunks(), links["previous"].combine_chunks()
+    own = np.arange(len(links))
+    parent = pc.index_in(previous, nodes).fill_null(-1).to_numpy()
+    first, steps = np.where(parent < 0, own, parent), (parent >= 0).astype(np.int64)
+    for _ in range(len(links).bit_length()):
+        if (parent[first] < 0).all():
+            break
+        first, steps = first[first], steps + steps[first]
+    # The nodes of a cycle stay apart, for the passes to find.
+    in_cycle = parent[first] >= 0
+    first, steps = np.where(in_cycle, own, first), np.where(in_cycle, 0, steps)
+
+    order = np.argsort(first * len(links) + steps)
+    first, steps = first[order], steps[order]
+    last = order[np.searchsorted(first, first, "right") - 1]
+    added = {
+        "_piece": nodes.take(last),
+        "_head": pc.coalesce(previous, nodes).take(first),
+        "_is_done": previous.is_null().take(first),
+        "_place": pa.array(steps + 1),
+    }
+    rows = links.drop_columns("previous").take(order)
+    return pa.table(dict(zip(rows.column_names, rows.columns, strict=True)) | added)

@@ -4,63 +4,194 @@ Number a queue's offers and requests from 1. Request j takes the first offer tha
 nor expired, if that has come. The offers gone after it, less j, are then the same figure after the
 request before, held between two bounds that depend only on counts. Holding between bounds twice is
 holding between bounds once, so the whole history of a queue is a prefix scan.
+
+Time is cut into periods. A task reduces each queue's requests in a period to one pair of bounds,
+only those are scanned across periods, and a task then serves a period from the state at its start.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbside.functions.numbers import whole_quotient
+from kerbside.operators.periods import PERIOD, Moment, Periods
 from kerbside.operators.running import running_totals
-from kerbside.sources.frames import union_all
 from kerbside.sources.scratch import Workspace
 
 # A task scans at most two to this power steps of one queue together.
 BLOCK_BITS = 8
-# The events at one instant, in the order in which they count.
-_EVENTS = _OFFERED, _REQUESTED, _EXPIRED = "offered", "requested", "expired"
+_UNBOUNDED = 2**62
+
+
+@dataclass(frozen=True)
+class Visit:
+    """The columns that tell which queue a row comes to, and when. Null is a key like any other."""
+
+    queue: Sequence[str]
+    at: str
 
 
 def match_in_turn(
-    offers: DataFrame, requests: DataFrame, patience: dt.timedelta, workspace: Workspace
+    rows: DataFrame,
+    request: Visit,
+    offer: Visit,
+    ties: Sequence[str],
+    patience: dt.timedelta,
+    workspace: Workspace,
 ) -> DataFrame:
-    """Each match's ``request`` and ``offer``, from rows of ``id``, ``queue``, ``at`` and ``tie``.
+    """Add to stored rows the ``previous`` one: the ``node`` whose offer each takes, or null.
 
-    Requests come in order of ``at`` and ``tie``. Each takes the offer of its queue that came first,
-    among those not yet taken that came at most ``patience`` before it, both ends included.
+    Every row makes a request and an offer. Requests come in order of time and ``ties``. Each takes
+    the offer of its queue that came first, among those not yet taken that came at most ``patience``
+    before it, both ends included. Rows close in time come out together.
+    """
+    asked, made, expires = Moment(request.at), Moment(offer.at), Moment(offer.at, patience)
+    # No period is shorter than the patience, so an offer waits in two at most.
+    periods, moments = Periods(rows, [asked, made], patience), [asked, made, expires]
+    keys = [f"key_{place}" for place in range(len(request.queue))]
+
+    def lines_of(table: pa.Table, period: int, *more: pa.Table) -> _Lines:
+        asks = periods.at(asked.of(table)) == period
+        waits = (periods.at(made.of(table)) == period) | (periods.at(expires.of(table)) == period)
+        return _Lines(table, request, offer, asks, waits, patience, *more)
+
+    def summed_up(key: tuple, table: pa.Table) -> pa.Table:
+        lines = lines_of(table, period := key[0].as_py())
+        leaves = periods.at(expires.of(table)) == period
+        columns = {PERIOD: np.full(len(lines.queues), period), **lines.summary(leaves)}
+        return pa.table(dict(zip(keys, lines.queues.columns, strict=True)) | columns)
+
+    def served(key: tuple, table: pa.Table, opening: pa.Table) -> pa.Table:
+        table = table.drop_columns(PERIOD).sort_by([(name, "ascending") for name in ties])
+        lines = lines_of(table, key[0].as_py(), opening.select(keys))
+        taken = lines.serve(opening["gone"].to_numpy())
+        matched = table.append_column("previous", table["node"].take(taken))
+        return matched.take(np.sort(lines.requests))
+
+    counts = (PERIOD, "requested", "left", "low", "high")
+    types = [rows.schema[name].dataType for name in request.queue] + [LongType()] * len(counts)
+    schema = StructType(list(map(StructField, [*keys, *counts], types)))
+    visits = rows.select(*dict.fromkeys([*request.queue, request.at, *offer.queue, offer.at]))
+    steps = periods.gather(visits, moments).applyInArrow(summed_up, schema)
+    steps = workspace.store(steps.select(F.struct(*keys).alias("queue"), *counts))
+    opening = workspace.store(_gone_at_start(steps, len(periods), workspace))
+    matches = StructType(list(rows.schema)).add("previous", rows.schema["node"].dataType)
+    both = periods.gather(rows, moments).cogroup(periods.group(opening))
+    return both.applyInArrow(served, matches)
+
+
+class _Lines:
+    """One period's requests and offers, as row numbers sorted by queue and time.
+
+    Offers are counted through all queues. Those of earlier queues count as expired, so one scan
+    serves every queue.
     """
 
-    def events(rows: DataFrame, kind: str) -> DataFrame:
-        counts = {name: F.lit(int(name == kind)).cast("bigint") for name in _EVENTS}
-        return rows.withColumns({"kind": F.lit(_EVENTS.index(kind)), **counts})
-
-    expiries = offers.withColumn("at", F.col("at") + patience)
-    history = union_all(map(events, (offers, requests, expiries), _EVENTS))
-    totals = dict.fromkeys(_EVENTS, F.sum)
-    counted = running_totals(history, ["queue"], ["at", "kind", "tie"], totals, workspace)
-    counted = workspace.store(counted.where(F.col("kind") != _EVENTS.index(_EXPIRED)).drop("tie"))
-    offers, requests = (counted.where(F.col("kind") == kind) for kind in range(2))
-
-    offered, requested, expired = map(F.col, _EVENTS)
-    steps = requests.withColumns(
-        {
-            "place": requested - 1,
-            "low": F.least(expired + 1, offered) - requested,
-            "high": offered - requested,
-        }
-    )
-    longest = requests.agg(F.max(requested)).first()[0] or 0
-    turn = F.greatest(F.col("before") + requested, expired + 1)
-    return (
-        _scan_bounds(steps, longest, workspace)
-        .where(turn <= offered)
-        .select(turn.alias(_OFFERED), "queue", F.col("id").alias("request"))
-        .join(offers, [_OFFERED, "queue"])
-        .select("request", F.col("id").alias("offer"))
+    def __init__(
+        self,
+        table: pa.Table,
+        request: Visit,
+        offer: Visit,
+        asks: np.ndarray,
+        waits: np.ndarray,
+        patience: dt.timedelta,
+        *listed: pa.Table,
+    ) -> None:
+        self._size = len(table)
+        asked, made = Moment(request.at).of(table), Moment(offer.at).of(table)
+        requests, offers = _in_time_order(asks, asked), _in_time_order(waits, made)
+        offered = np.searchsorted(made[offers], asked[requests], "right")
+        expired = np.searchsorted(Moment(offer.at, patience).of(table)[offers], asked[requests])
+
+        self.queues, (asked_of, made_to, *self._listed) = _numbered(
+            table.select(request.queue).take(requests),
+            table.select(offer.queue).take(offers),
+            *listed,
+        )
+        in_turn, in_line = np.argsort(asked_of, kind="stable"), np.argsort(made_to, kind="stable")
+        self.requests, self._offers = requests[in_turn], offers[in_line]
+        self._asked_of, self._made_to = asked_of[in_turn], made_to[in_line]
+        self._first_offer = np.searchsorted(self._made_to, np.arange(len(self.queues)))
+        places = self._made_to * (len(offers) + 1) + in_line
+        self._offered, self._expired = (
+            np.searchsorted(places, self._asked_of * (len(offers) + 1) + count[in_turn])
+            for count in (offered, expired)
+        )
+
+    def summary(self, leaves: np.ndarray) -> dict[str, np.ndarray]:
+        """Each queue's requests, the offers that wait in no later period, and its two bounds."""
+        requested = np.bincount(self._asked_of, minlength=len(self.queues))
+        left = np.bincount(self._made_to[leaves[self._offers]], minlength=len(self.queues))
+        is_first = np.diff(self._asked_of, prepend=-1) > 0
+        all_gone = np.where(is_first, self._offered, self._expired)
+
+        def bound(unavailable: np.ndarray, without_requests: int) -> np.ndarray:
+            gone = self._gone(unavailable)[np.cumsum(requested)] - self._first_offer
+            return np.where(requested > 0, gone - requested, without_requests)
+
+        low, high = bound(self._expired, -_UNBOUNDED), bound(all_gone, _UNBOUNDED)
+        return {"requested": requested, "left": left, "low": low, "high": high}
+
+    def serve(self, gone_from_listed: np.ndarray) -> pa.Array:
+        """The row whose offer each row takes, if so many offers are gone from each listed queue."""
+        first_free = self._first_offer.copy()
+        first_free[self._listed[0]] += np.maximum(gone_from_listed, 0)
+        unavailable = np.maximum(self._expired, first_free[self._asked_of])
+        turn = np.maximum(self._gone(unavailable)[:-1], unavailable)
+        is_served, taken = turn < self._offered, np.full(self._size, -1)
+        taken[self.requests[is_served]] = self._offers[turn[is_served]]
+        return pa.array(taken, mask=taken < 0)
+
+    def _gone(self, unavailable: np.ndarray) -> np.ndarray:
+        """The offers gone before the first request, and after each."""
+        number = np.arange(1, len(unavailable) + 1)
+        low, high = np.minimum(unavailable + 1, self._offered) - number, self._offered - number
+        for back in (2**power for power in range(len(number).bit_length())):
+            held = [np.clip(bound[:-back], low[back:], high[back:]) for bound in (low, high)]
+            low[back:], high[back:] = held
+        return np.r_[0, low + number]
+
+
+def _in_time_order(is_wanted: np.ndarray, times: np.ndarray) -> np.ndarray:
+    rows = np.flatnonzero(is_wanted)
+    return rows[np.argsort(times[rows], kind="stable")]
+
+
+def _numbered(*parts: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    """The different rows of the tables, and for each table which of those its rows are."""
+    schema = parts[0].schema
+    stacked = pa.concat_tables(part.rename_columns(schema.names).cast(schema) for part in parts)
+    numbers = np.zeros(len(stacked), np.int64)
+    for column in stacked.columns:
+        codes = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        combined = pa.array(numbers * len(codes.dictionary) + codes.indices.to_numpy())
+        numbers = combined.dictionary_encode().indices.to_numpy().astype(np.int64)
+    examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return stacked.take(examples), np.split(numbers, np.cumsum([len(part) for part in parts[:-1]]))
+
+
+def _gone_at_start(steps: DataFrame, longest: int, workspace: Workspace) -> DataFrame:
+    """How many of the offers that a queue has in a period are ``gone`` when the period starts."""
+    own = F.col("left") - F.col("requested")
+    counted = steps.withColumns({"shift": own, "place": F.lit(1).cast("bigint")})
+    totals = {"shift": F.sum, "place": F.sum}
+    counted = running_totals(counted, ["queue"], [PERIOD], totals, workspace)
+    # A period counts offers and requests from its own start, and the scan from the queue's.
+    shift = F.col("shift") - own
+    bounds = {name: F.col(name) + shift for name in ("low", "high")}
+    scanned = _scan_bounds(
+        counted.withColumns({**bounds, "place": F.col("place") - 1}), longest, workspace
     )
+    return scanned.select("queue.*", PERIOD, (F.col("before") - shift).alias("gone"))
 
 
 def _scan_bounds(steps: DataFrame, longest: int, workspace: Workspace) -> DataFrame:

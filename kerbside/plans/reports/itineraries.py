@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import exact_seconds
 from kerbside.operators.graph.chains import rank_chains
-from kerbside.operators.queues import match_in_turn
+from kerbside.operators.queues import Visit, match_in_turn
 from kerbside.sources.runs import Run
 from kerbside.sources.scratch import Workspace
 from kerbside.trips import DROPOFF, DROPOFF_ID, PICKUP, PICKUP_ID, ROUTE, TRIP_KEY, VENDOR
@@ -32,20 +32,11 @@ def chain_rides(valid: DataFrame, run: Run, longest_wait: dt.timedelta = LONGEST
     with Workspace(valid.sparkSession) as workspace:
         rides = valid.where(F.col(DROPOFF) > F.col(PICKUP)).select(*TRIP_KEY).distinct()
         rides = workspace.store(rides.withColumn("node", F.monotonically_increasing_id()))
-
-        def in_line(zone: str, time: str) -> DataFrame:
-            return rides.select(
-                F.col("node").alias("id"),
-                F.struct(F.col(zone).alias("zone"), VENDOR).alias("queue"),
-                F.col(time).alias("at"),
-                F.struct(PICKUP, DROPOFF, *ROUTE).alias("tie"),
-            )
-
-        cabs, pickups = in_line(DROPOFF_ID, DROPOFF), in_line(PICKUP_ID, PICKUP)
-        followed = match_in_turn(cabs, pickups, longest_wait, workspace).toDF("node", "previous")
-        placed = rank_chains(rides.select("node").join(followed, "node", "left"), workspace)
-        itinerary = F.col("head").alias("itinerary")
-        run.write(RIDES, rides.join(placed, "node").select(itinerary, "position", *TRIP_KEY))
+        pickup, cab = Visit((PICKUP_ID, VENDOR), PICKUP), Visit((DROPOFF_ID, VENDOR), DROPOFF)
+        ties = (PICKUP, DROPOFF, *ROUTE)
+        followed = match_in_turn(rides, pickup, cab, ties, longest_wait, workspace)
+        placed = rank_chains(followed, workspace)
+        run.write(RIDES, placed.select(F.col("head").alias("itinerary"), "position", *TRIP_KEY))
     run.finish()
 
 

@@ -8,7 +8,10 @@ from collections import Counter
 
 import pytest
 
+from kerbside.operators import queues
+from kerbside.operators.graph import chains
 from kerbside.plans.models import features
+from kerbside.plans.reports import itineraries
 from kerbside.sources.scratch import Workspace
 from kerbside.trips import DROPOFF, PICKUP, ROUTE
 from tests.builders import bag, trips
@@ -56,3 +59,18 @@ def test_features_are_those_of_each_trips_own_history(spark, tmp_path, step_size
     expected = Counter(plain_features(key, keys) for key in keys)
     assert bag(run.read(features.FEATURES).drop("pickup_month")) == expected
     assert max(step_sizes) == len(rows)
+
+
+def test_cabs_keep_their_turns_across_periods_and_pieces(spark, tmp_path, monkeypatch, step_sizes):
+    monkeypatch.setattr(queues, "BLOCK_BITS", 2)
+    monkeypatch.setattr(chains, "CHUNK_ROWS", 1)
+    # Four cabs come to one zone and stay there, so each takes every fourth ride.
+    rows = [ride(number, 10 + number, 2, 1) for number in range(4)]
+    rows += [ride(5 * number, 5 * number + 4, 1, 1) for number in range(4, 400)]
+    run = new_run(spark, tmp_path, itineraries.JOB)
+    itineraries.chain_rides(trips(spark, rows), run)
+    stored = run.read(itineraries.RIDES).orderBy(PICKUP).collect()
+    cabs = [row.itinerary for row in stored[:4]]
+    assert len(set(cabs)) == 4
+    assert [row[:2] for row in stored] == [(cabs[n % 4], n // 4 + 1) for n in range(400)]
+    assert max(step_sizes) == len(rows)
