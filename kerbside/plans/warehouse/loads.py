@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from kerbside.downloads import Download, fetch_time, list_downloads
 from kerbside.functions.numbers import total, whole_total
 from kerbside.operators.cleaning import distinct_records
+from kerbside.operators.key_filter import KeyFilter
 from kerbside.operators.rules import offending_rows, sound_rows
 from kerbside.plans.warehouse import star
 from kerbside.sources.files import child
-from kerbside.sources.frames import distinct_values, no_rows
+from kerbside.sources.frames import distinct_values, no_rows, union_all
 from kerbside.sources.scratch import Workspace
 from kerbside.sources.tables import Table
 from kerbside.trips import (
+    DROPOFF,
     FARE,
     FETCHED_AT,
+    PICKUP,
     SOURCE_MONTH,
     TRIP_GATE,
     TRIP_RULES,
@@ -30,6 +33,7 @@ LOAD = "load"
 # A fact's months that list it, and the loads that brought it in and, once none does, took it out.
 LISTED_IN, ADDED_BY, REMOVED_BY = "listed_in", "added_by", "removed_by"
 _MONTH = "pickup_month"
+_KEY = (PICKUP, DROPOFF, "pickup_zone_key", "dropoff_zone_key")
 
 
 class Warehouse:
@@ -48,7 +52,7 @@ class Warehouse:
         self._columns = no_facts.columns
         history = {LISTED_IN: F.array(F.lit("")), ADDED_BY: F.lit(""), REMOVED_BY: F.lit("")}
         schema = no_facts.withColumns(history).schema
-        self._facts = Table(spark, child(root, star.FACT), [_MONTH]).declare(schema)
+        self._facts = Table(spark, child(root, star.FACT), [_MONTH], arranges=False).declare(schema)
         self._dates = Table(spark, child(root, star.DIM_DATE))
         self._places = Table(spark, child(root, star.DIM_ZONE))
         self._rejected = Table(spark, child(root, "rejected"), [LOAD])
@@ -142,10 +146,23 @@ class Warehouse:
 
 
 def _merged(stored: DataFrame, offered: DataFrame, download: Download) -> DataFrame:
+    """Only facts that may be on both sides are joined. The rest is copied without a shuffle."""
     record = F.struct(*offered.columns).alias("record")
-    present = stored.where(F.isnull(REMOVED_BY)).select(record, LISTED_IN, ADDED_BY)
-    both = present.join(
-        offered.select(record, F.array(F.lit(download.month)).alias("now")), "record", "full"
+    present = stored.where(F.isnull(REMOVED_BY))
+    shared = _possibly_shared(present, offered)
+
+    def old(rows: DataFrame) -> DataFrame:
+        return rows.select(PICKUP, record, LISTED_IN, ADDED_BY)
+
+    def new(rows: DataFrame) -> DataFrame:
+        return rows.select(PICKUP, record, F.array(F.lit(download.month)).alias("now"))
+
+    # The pickup time comes first, for the reason given at ``TRIP_KEY_BY_TIME``.
+    joined = old(shared.passing(present, *_KEY)).join(
+        new(shared.passing(offered, *_KEY)), [PICKUP, "record"], "full"
+    )
+    both = union_all(
+        [joined, old(shared.failing(present, *_KEY)), new(shared.failing(offered, *_KEY))]
     )
     others = F.coalesce(F.array_remove(LISTED_IN, download.month), F.array())
     listed_in = F.concat(others, F.coalesce("now", F.array()))
@@ -157,6 +174,15 @@ def _merged(stored: DataFrame, offered: DataFrame, download: Download) -> DataFr
     )
 
 
+def _possibly_shared(present: DataFrame, offered: DataFrame) -> KeyFilter:
+    """The keys of each pickup month's smaller side, which is mostly a few late or early rows."""
+    sides = present.select(_MONTH, F.lit(1).alias("side")).union(offered.select(_MONTH, F.lit(-1)))
+    surplus = sides.groupBy(_MONTH).agg(F.sum("side").alias("stored"))
+    is_fuller = F.col(_MONTH).isin(distinct_values(surplus.where("stored > 0"), _MONTH))
+    keys = offered.where(is_fuller).select(*_KEY).union(present.where(~is_fuller).select(*_KEY))
+    return KeyFilter(keys, *_KEY)
+
+
 def _month_totals(facts: DataFrame) -> DataFrame:
     """By pickup month and history: each zone ``key`` in use, and the facts that start there."""
     starts_here = F.col("end") == 0

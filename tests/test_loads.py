@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from kerbside.operators.key_filter import KeyFilter
 from kerbside.plans.warehouse.loads import Warehouse
 from kerbside.sources.tables import Table
 from tests.builders import bag, reloads, trip, values, zones
@@ -75,3 +76,21 @@ def test_a_load_does_not_read_the_months_that_it_leaves_alone(spark, tmp_path):
         ("2026-03", None, True, 1, 0, 2, 20.0, 1): 1,
         ("2026-03", MONDAY, True, 1, 1, 2, 20.0, 1): 1,
     }
+
+
+def test_a_late_row_sends_only_its_own_kind_through_a_shuffle(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), zones(spark))
+    warehouse.load(reloads(spark, [trip(minute) for minute in range(200)]))
+    joined, arranged, passing = [], [], KeyFilter.passing
+
+    def counted(keys, rows, *columns):
+        joined.append((passed := passing(keys, rows, *columns)).count())
+        return passed
+
+    monkeypatch.setattr(KeyFilter, "passing", counted)
+    monkeypatch.setattr(Table, "arranged", lambda table, rows: arranged.append(table.path) or rows)
+    minutes = [7, *range(30 * 24 * 60, 30 * 24 * 60 + 200)]
+    warehouse.load(reloads(spark, [trip(minute, source_month="2026-02") for minute in minutes]))
+    assert ("2026-02", None, True, 200, 0, 400, 4000.0, 0) in bag(warehouse.log())
+    assert len(joined) == 2 and all(1 <= rows < 10 for rows in joined)
+    assert not any(path.endswith("fact_trip") for path in arranged)
