@@ -15,10 +15,12 @@ class KeyFilter:
 
     It is never larger than ``MAX_WORDS``. With far more keys it lets most rows pass, and the exact
     join that must follow it then does all the work. Tested columns must have the keys' types.
+
+    The keys are counted unless their ``count`` is given. One that is too low lets more rows pass.
     """
 
-    def __init__(self, keys: DataFrame, *columns: Column | str) -> None:
-        self._size = min(max(keys.count(), 1), MAX_WORDS)
+    def __init__(self, keys: DataFrame, *columns: Column | str, count: int | None = None) -> None:
+        self._size = min(max(keys.count() if count is None else count, 1), MAX_WORDS)
         word, bits = self._place(F.xxhash64(*columns))
         unset = keys.sparkSession.range(self._size).select("id", F.lit(0).cast("bigint"))
         self._words = (

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.downloads import Download, fetch_time, list_downloads
 from kerbside.functions.numbers import total, whole_total
+from kerbside.functions.predicates import any_of
 from kerbside.operators.cleaning import distinct_records
 from kerbside.operators.key_filter import KeyFilter
 from kerbside.operators.rules import offending_rows, sound_rows
@@ -87,7 +89,7 @@ class Warehouse:
         the last good version.
         """
         logged = set(list_downloads(self.log()))
-        for download in list_downloads(downloads):
+        for download in list_downloads(_without_first_files(downloads, logged)):
             if download not in logged:
                 loaded = self._check_and_load(downloads.where(download.holds_row()), download)
                 self._log.update(self._outcome(download, loaded).unionByName)
@@ -96,18 +98,19 @@ class Warehouse:
         rules = row_rules(raw)
         structural = {name: rule for name, rule in rules.items() if name != "negative_fare"}
         with Workspace(self._spark) as workspace:
-            sound = workspace.store(distinct_records(sound_rows(raw, structural), TRIP_RULES))
-            negative = F.count_if(rules["negative_fare"])
-            rate = sound.agg(F.try_divide(negative, F.count("*"))).first()[0]
+            sound, seen = distinct_records(sound_rows(raw, structural), TRIP_RULES), Observation()
+            negative_rate = F.try_divide(F.count_if(rules["negative_fare"]), F.count("*"))
+            sound = workspace.store(sound.observe(seen, negative_rate.alias("rate")))
+            rate = seen.get["rate"]
             is_loaded = rate is not None and rate <= TRIP_GATE.max_negative_rate
             rejected = offending_rows(raw, rules | {"download_refused": F.lit(not is_loaded)})
             self._rejected.overwrite_partitions(rejected.withColumn(LOAD, F.lit(_name(download))))
             if is_loaded:
                 facts = star.as_facts(sound.where(~rules["negative_fare"]))
-                used = workspace.store(star.used_keys(facts))
+                used = workspace.store(star.used_keys(facts, _MONTH))
                 self._extend_dimensions(used)
                 star.check_keys(used, self.dimensions())
-                self._update_facts(facts, download)
+                self._update_facts(facts, used, download)
         return is_loaded
 
     def _extend_dimensions(self, used: DataFrame) -> None:
@@ -120,11 +123,18 @@ class Warehouse:
             )
         )
 
-    def _update_facts(self, offered: DataFrame, download: Download) -> None:
-        """Only in the pickup months that either version of the file has trips in."""
-        listed = self._totals.read().where(F.array_contains(LISTED_IN, download.month))
-        months = distinct_values(listed.select(_MONTH).union(offered.select(_MONTH)), _MONTH)
-        self._facts.update(lambda old: _merged(old, offered, download), _name(download), months)
+    def _update_facts(self, offered: DataFrame, used: DataFrame, download: Download) -> None:
+        """Only in the pickup months that either version of the file has trips in.
+
+        The totals and the ``used`` keys tell those months and their sizes without a scan of trips.
+        """
+        totals = self._totals.read()
+        listed = totals.where(F.array_contains(LISTED_IN, download.month))
+        months = distinct_values(listed.select(_MONTH).union(used.select(_MONTH)), _MONTH)
+        sizes = _smaller_sides(totals, used)
+        self._facts.update(
+            lambda old: _merged(old, offered, sizes, download), _name(download), months
+        )
         touched = _month_totals(self._facts.read_partitions(months))
         self._totals.update(
             lambda old: old.where(~F.col(_MONTH).isin(months)).unionByName(touched), _name(download)
@@ -145,11 +155,20 @@ class Warehouse:
         ).withColumn("inferred_zones", in_use.agg(F.count("*")).scalar())
 
 
-def _merged(stored: DataFrame, offered: DataFrame, download: Download) -> DataFrame:
+def _without_first_files(rows: DataFrame, logged: Iterable[Download]) -> DataFrame:
+    """Let the scan skip logged first files. Parquet can't skip later ones by ``fetched_at``."""
+    months = sorted(download.month for download in logged if download.fetched_at is None)
+    is_logged = any_of(F.col(SOURCE_MONTH).eqNullSafe(month) for month in months)
+    return rows.where(F.isnotnull(FETCHED_AT) | ~is_logged)
+
+
+def _merged(
+    stored: DataFrame, offered: DataFrame, sizes: list[Row], download: Download
+) -> DataFrame:
     """Only facts that may be on both sides are joined. The rest is copied without a shuffle."""
     record = F.struct(*offered.columns).alias("record")
     present = stored.where(F.isnull(REMOVED_BY))
-    shared = _possibly_shared(present, offered)
+    shared = _possibly_shared(present, offered, sizes)
 
     def old(rows: DataFrame) -> DataFrame:
         return rows.select(PICKUP, record, LISTED_IN, ADDED_BY)
@@ -161,9 +180,11 @@ def _merged(stored: DataFrame, offered: DataFrame, download: Download) -> DataFr
     joined = old(shared.passing(present, *_KEY)).join(
         new(shared.passing(offered, *_KEY)), [PICKUP, "record"], "full"
     )
-    both = union_all(
-        [joined, old(shared.failing(present, *_KEY)), new(shared.failing(offered, *_KEY))]
-    )
+    # A month's smaller side gave the filter its keys, so only the larger has rows that fail.
+    stored_is_smaller = _smaller_side_is("stored", sizes)
+    only_old = old(shared.failing(present.where(~stored_is_smaller), *_KEY))
+    only_new = new(shared.failing(offered.where(stored_is_smaller), *_KEY))
+    both = union_all([joined, only_old, only_new])
     others = F.coalesce(F.array_remove(LISTED_IN, download.month), F.array())
     listed_in = F.concat(others, F.coalesce("now", F.array()))
     return both.select(
@@ -174,13 +195,33 @@ def _merged(stored: DataFrame, offered: DataFrame, download: Download) -> DataFr
     )
 
 
-def _possibly_shared(present: DataFrame, offered: DataFrame) -> KeyFilter:
+def _possibly_shared(present: DataFrame, offered: DataFrame, sizes: list[Row]) -> KeyFilter:
     """The keys of each pickup month's smaller side, which is mostly a few late or early rows."""
-    sides = present.select(_MONTH, F.lit(1).alias("side")).union(offered.select(_MONTH, F.lit(-1)))
-    surplus = sides.groupBy(_MONTH).agg(F.sum("side").alias("stored"))
-    is_fuller = F.col(_MONTH).isin(distinct_values(surplus.where("stored > 0"), _MONTH))
-    keys = offered.where(is_fuller).select(*_KEY).union(present.where(~is_fuller).select(*_KEY))
-    return KeyFilter(keys, *_KEY)
+    keys = union_all(
+        rows.where(_smaller_side_is(side, sizes)).select(*_KEY)
+        for side, rows in (("offered", offered), ("stored", present))
+    )
+    return KeyFilter(keys, *_KEY, count=sum(size.facts for size in sizes))
+
+
+def _smaller_sides(totals: DataFrame, used: DataFrame) -> list[Row]:
+    """For each pickup month of a download, the ``side`` that has fewer ``facts``, and how many."""
+    stored, offered = whole_total("facts", F.isnull(REMOVED_BY)), whole_total("pickups")
+    return (
+        union_all([totals, used])
+        .groupBy(_MONTH)
+        .agg(
+            F.when(stored > offered, "offered").otherwise("stored").alias("side"),
+            F.least(stored, offered).alias("facts"),
+            offered.alias("offered"),
+        )
+        .where("offered > 0")
+        .collect()
+    )
+
+
+def _smaller_side_is(side: str, sizes: list[Row]) -> Column:
+    return F.col(_MONTH).isin([size[_MONTH] for size in sizes if size.side == side])
 
 
 def _month_totals(facts: DataFrame) -> DataFrame:

@@ -89,14 +89,25 @@ def read_star(run: Run) -> DataFrame:
     )
 
 
-def used_keys(facts: DataFrame) -> DataFrame:
-    """Each ``key`` that the facts have, with its ``dimension``."""
+def used_keys(facts: DataFrame, *by: str) -> DataFrame:
+    """Each ``key`` that the facts have, with its ``dimension``, once for each group of ``by``.
+
+    ``pickups`` counts every fact once, under the key of the date that it starts on.
+    """
     keys = [
-        F.struct(F.lit(dimension).alias("dimension"), F.col(name).cast("bigint").alias("key"))
+        F.struct(
+            F.lit(dimension).alias("dimension"),
+            F.col(name).cast("bigint").alias("key"),
+            F.lit(name == "pickup_date_key").alias("is_pickup_date"),
+        )
         for dimension, names in _FACT_KEYS.items()
         for name in names
     ]
-    return facts.select(F.inline(F.array(*keys))).distinct()
+    return (
+        facts.select(*by, F.inline(F.array(*keys)))
+        .groupBy(*by, "dimension", "key")
+        .agg(F.count_if("is_pickup_date").alias("pickups"))
+    )
 
 
 def date_dimension(used: DataFrame) -> DataFrame:

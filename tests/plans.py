@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def final_plan(result: DataFrame) -> str:
@@ -10,3 +13,18 @@ def final_plan(result: DataFrame) -> str:
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.split("\n+- == Initial Plan ==")[0]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job and return the number of rows that all its scans read together."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(number) for number in tracker.getJobIdsForGroup(group)]
+    stages = {stage for found in jobs for stage in found.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -24,3 +24,8 @@ def test_no_key_is_lost_however_full_the_filter_is(spark, monkeypatch, words, mo
 
 def test_nothing_passes_a_filter_without_keys(spark):
     assert KeyFilter(spark.range(0), "id").passing(spark.range(100), "id").count() == 0
+
+
+def test_a_count_that_is_too_low_loses_no_key(spark):
+    keys = spark.range(100)
+    assert KeyFilter(keys, "id", count=0).failing(keys, "id").count() == 0

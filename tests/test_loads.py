@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 
+from kerbside.downloads import with_fetched_at
 from kerbside.operators.key_filter import KeyFilter
 from kerbside.plans.warehouse.loads import Warehouse
 from kerbside.sources.tables import Table
-from tests.builders import bag, reloads, trip, values, zones
+from tests.builders import NAN, bag, reloads, trip, trips, values, zones
+from tests.plans import rows_read
 
 MONDAY, TUESDAY = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3)
 DOWNLOADS = [
@@ -94,3 +96,40 @@ def test_a_late_row_sends_only_its_own_kind_through_a_shuffle(spark, tmp_path, m
     assert ("2026-02", None, True, 200, 0, 400, 4000.0, 0) in bag(warehouse.log())
     assert len(joined) == 2 and all(1 <= rows < 10 for rows in joined)
     assert not any(path.endswith("fact_trip") for path in arranged)
+
+
+def test_a_load_does_not_scan_trips_only_to_count_them(spark, tmp_path):
+    size, february = 5000, 30 * 24 * 60
+    warehouse = Warehouse(spark, str(tmp_path), zones(spark))
+    warehouse.load(reloads(spark, [trip(minute) for minute in range(size)]))
+    minutes = [7, *range(february, february + size)]
+    download = reloads(spark, [trip(minute, source_month="2026-02") for minute in minutes])
+    # The download's keys and its late rows; then, for either month, the join, copy and totals.
+    assert rows_read(spark, lambda: warehouse.load(download)) < 9 * size
+    assert ("2026-02", None, True, size, 0, 2 * size, 20.0 * size, 0) in bag(warehouse.log())
+
+
+def test_a_rerun_does_not_read_the_first_files_that_are_logged(spark, tmp_path):
+    trips(spark, [trip(minute) for minute in range(100)]).write.parquet(str(tmp_path / "trips"))
+    first_file = with_fetched_at(spark.read.parquet(str(tmp_path / "trips")))
+    warehouse = Warehouse(spark, str(tmp_path / "star"), zones(spark))
+    warehouse.load(reloads(spark, [trip(0, fare_amount=-1.0, fetched_at=MONDAY)]))
+    warehouse.load(first_file)
+    assert rows_read(spark, lambda: warehouse.load(first_file)) < 100
+    assert bag(warehouse.log(), "fetched_at", "fact_count") == {(MONDAY, 0): 1, (None, 100): 1}
+
+
+def test_the_share_of_refunds_is_that_of_distinct_sound_rows(spark, tmp_path):
+    unsound = [trip(0, PULocationID=None), trip(0, fare_amount=NAN)]
+    # One refund in twenty records is just allowed, however often it is repeated.
+    rows = [trip(minute, VendorID=None) for minute in range(19)] + [trip(0, fare_amount=-1.0)] * 9
+    rows += unsound + [row | {"fetched_at": MONDAY} for row in unsound]
+    rows += [trip(3, VendorID=None, fetched_at=TUESDAY)] * 2
+    warehouse = Warehouse(spark, str(tmp_path), zones(spark))
+    warehouse.load(reloads(spark, []))
+    warehouse.load(reloads(spark, rows))
+    assert bag(warehouse.log()) == {
+        ("2026-01", None, True, 19, 0, 19, 190.0, 0): 1,
+        ("2026-01", MONDAY, False, 0, 0, 19, 190.0, 0): 1,
+        ("2026-01", TUESDAY, True, 0, 18, 1, 10.0, 0): 1,
+    }
