@@ -6,12 +6,12 @@ counted in different pickup times, since records with the same one may all be of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_total
 from kerbside.functions.times import day_start, hour_start
-from kerbside.operators.joins import join_lookup
+from kerbside.operators.joins import join_lookup, join_null_safe
 from kerbside.sources.frames import union_all
 from kerbside.sources.runs import Run
 from kerbside.sources.scratch import Workspace
@@ -26,6 +26,12 @@ DESCRIPTION = ("level", "period_start", *BOROUGHS, *ROUTE)
 MEASURES = (DISTANCE, FARE, TIP)
 # From the finest level on: the period that a pickup is placed in, and whether its ids are shown.
 LEVELS = {1: (hour_start, True), 2: (hour_start, False), 3: (day_start, False)}
+_BY_ROUTE, _BY_HOUR, _BY_DAY, _WITHHELD = range(1, 5)
+_SHOWN_IDS = {f"shown_{end}": end for end in ROUTE}
+# The period comes first, for the reason given at ``TRIP_KEY_BY_TIME``.
+_GROUP = ("period_start", "level", *_SHOWN_IDS, *BOROUGHS)
+# Trips that agree in these share a group at every level, and so are released together.
+_ROUTE_HOUR = ("_hour", *ROUTE)
 
 
 def release_trips(
@@ -41,20 +47,15 @@ def release_trips(
         raise ValueError("withheld trips must not be stored with the release")
     public.check_writable()
     with Workspace(valid.sparkSession) as workspace:
-        waiting = valid = workspace.store(valid)
+        seen = Observation()
+        trips = workspace.store(valid.observe(seen, F.count("*").alias("valid")))
         for end, borough in zip(ROUTE, BOROUGHS, strict=True):
             labels = labels_for(zones, end, F.col(BOROUGH).alias(borough))
-            waiting = join_lookup(waiting, labels, end)
-        released = []
-        for level in LEVELS:
-            described = waiting.withColumn("group", _description(level))
-            crowds = described.groupBy("group").agg(F.count_distinct(PICKUP).alias("crowd"))
-            judged = workspace.store(described.join(workspace.store(crowds), "group"))
-            is_safe = F.col("crowd") >= min_crowd
-            released.append(judged.where(is_safe).select("group.*", *MEASURES))
-            waiting = judged.where(~is_safe).drop("group", "crowd")
-        release, withheld = union_all(released), waiting.select(*valid.columns)
-        counts = check_release(release, withheld, valid, min_crowd)
+            trips = join_lookup(trips, labels, end)
+        busy, rare = _busy_and_rare(trips, min_crowd, workspace)
+        release = workspace.store(_released(trips, union_all([busy, rare])))
+        withheld = workspace.store(_withheld(trips, rare).select(*valid.columns))
+        counts = check_release(release, withheld, seen.get["valid"], min_crowd)
         if not private.is_complete():
             private.write(TRIPS, withheld)
             private.finish(counts)
@@ -63,7 +64,7 @@ def release_trips(
 
 
 def check_release(
-    release: DataFrame, withheld: DataFrame, valid: DataFrame, min_crowd: int
+    release: DataFrame, withheld: DataFrame, valid: int, min_crowd: int
 ) -> dict[str, int]:
     """The three counts. Raise ``ReconciliationError`` if they disagree or a group is too small."""
     groups = release.groupBy(*DESCRIPTION).count()
@@ -72,17 +73,71 @@ def check_release(
     ).first()
     if exposed:
         raise ReconciliationError(f"{exposed} groups have fewer than {min_crowd} trips")
-    counts = {"released": released, "withheld": withheld.count(), "valid": valid.count()}
+    counts = {"released": released, "withheld": withheld.count(), "valid": valid}
     if released + counts["withheld"] != counts["valid"]:
         raise ReconciliationError(f"the trips don't add up: {counts}")
     return counts
 
 
-def _description(level: int) -> Column:
-    period_start, shows_ids = LEVELS[level]
-    return F.struct(
-        F.lit(level).alias("level"),
-        period_start(PICKUP).alias("period_start"),
-        *BOROUGHS,
-        *(F.when(F.lit(shows_ids), F.col(end)).alias(end) for end in ROUTE),
+def _busy_and_rare(
+    trips: DataFrame, min_crowd: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The routes' hours that are crowds of their own and those in no hourly crowd, with ``level``.
+
+    All others are released by hour and boroughs. A group's first ``min_crowd`` pickup times are
+    enough to judge it, and a group that is too small has no more. So each task drops the rest
+    before the shuffle, and one scan of the trips serves all levels.
+    """
+    level, rank = F.col("level"), F.col("rank")
+    pickups = trips.select(PICKUP, *ROUTE, *BOROUGHS).distinct()
+    pickups = pickups.withColumn("level", F.lit(_BY_ROUTE))
+    for _ in (_BY_ROUTE, _BY_HOUR):
+        pickups = _coarsened(_ranked(pickups).where(rank <= max(min_crowd, 1)), min_crowd)
+    listed = pickups.where((level == _BY_ROUTE) & (rank == 1) | (level == _BY_DAY))
+    listed = workspace.store(listed.select(PICKUP, *ROUTE, *BOROUGHS, "level"))
+    # A day's group is left with too few pickup times in each of its hours, so it is small.
+    rare = _coarsened(_ranked(listed.where(level == _BY_DAY)), min_crowd)
+    return (
+        _with_hour(listed.where(level == _BY_ROUTE)).select(*_ROUTE_HOUR, "level"),
+        workspace.store(_with_hour(rare).select(*_ROUTE_HOUR, "level").distinct()),
     )
+
+
+def _ranked(pickups: DataFrame) -> DataFrame:
+    """Add each pickup's group at its level, and the ``rank`` of its time in that group."""
+    by_time = Window.partitionBy(*_GROUP).orderBy(PICKUP)
+    return _described(pickups).withColumn("rank", F.dense_rank().over(by_time))
+
+
+def _coarsened(ranked: DataFrame, min_crowd: int) -> DataFrame:
+    """Move the groups with too few pickup times on to the next ``level``."""
+    times = F.when(F.isnull(PICKUP), 0).otherwise(F.col("rank"))
+    is_small = F.max(times).over(Window.partitionBy(*_GROUP)) < min_crowd
+    return ranked.withColumn("level", F.col("level") + is_small.cast("int"))
+
+
+def _released(trips: DataFrame, levels: DataFrame) -> DataFrame:
+    narrow = _with_hour(trips.select(PICKUP, *ROUTE, *BOROUGHS, *MEASURES))
+    placed = join_null_safe(narrow, levels, _ROUTE_HOUR, "left").fillna(_BY_HOUR, ["level"])
+    shown = _described(placed.where(F.col("level") != _WITHHELD))
+    return shown.drop(*ROUTE).withColumnsRenamed(_SHOWN_IDS).select(*DESCRIPTION, *MEASURES)
+
+
+def _withheld(trips: DataFrame, rare: DataFrame) -> DataFrame:
+    """Two boroughs have only a few such pickup times in a day, however heavy the traffic is."""
+    key = F.struct(*_ROUTE_HOUR).alias("_route_hour")
+    wanted = rare.where(F.col("level") == _WITHHELD).select(key)
+    return join_lookup(_with_hour(trips).select("*", key), wanted, "_route_hour", "left_semi")
+
+
+def _with_hour(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("_hour", hour_start(PICKUP))
+
+
+def _described(trips: DataFrame) -> DataFrame:
+    """Add the period and the ids that each trip shows at its ``level``."""
+    level = F.col("level")
+    periods = (F.when(level == number, start(PICKUP)) for number, (start, _) in LEVELS.items())
+    shows_ids = level.isin([number for number, (_, shown) in LEVELS.items() if shown])
+    ids = {shown: F.when(shows_ids, F.col(end)) for shown, end in _SHOWN_IDS.items()}
+    return trips.withColumns({"period_start": F.coalesce(*periods), **ids})

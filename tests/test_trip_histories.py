@@ -20,8 +20,9 @@ from kerbside.sources.frames import small_frame
 from kerbside.sources.runs import RunStore
 from kerbside.sources.scratch import Workspace
 from kerbside.sources.tables import ReconciliationError
-from kerbside.trips import TRIP_KEY_BY_TIME
+from kerbside.trips import PICKUP, ROUTE, TRIP_KEY_BY_TIME
 from tests.builders import NOON, bag, trip, trips, values, zones
+from tests.plans import rows_read
 
 
 @pytest.fixture
@@ -146,4 +147,47 @@ def test_a_release_that_doubles_or_exposes_trips_is_refused(spark, tmp_path):
     assert not list(tmp_path.iterdir())
     alone = table.select(*(F.col("tpep_pickup_datetime").alias(n) for n in release.DESCRIPTION))
     with pytest.raises(ReconciliationError, match="5 groups"):
-        release.check_release(alone, table.limit(0), table, release.MIN_CROWD)
+        release.check_release(alone, table.limit(0), table.count(), release.MIN_CROWD)
+
+
+@pytest.mark.parametrize("min_crowd", [1, release.MIN_CROWD])
+def test_the_release_is_that_of_judging_one_level_at_a_time(uncoalesced, tmp_path, min_crowd):
+    boroughs, chance = {1: "North", 2: "North", 3: "South", 4: None}, random.Random(1)
+    rows = [trip(tpep_pickup_datetime=None)] * 6
+    for number in range(1500):
+        start = 5 * int(chance.expovariate(1 / 150))
+        route = chance.choices([1, 1, 1, 1, 2, 3, 4, 77, None, None, None], k=2)
+        rows.append(ride(start, start + 9, *route, tip_amount=float(number % 700)))
+    expected, waiting = Counter(), rows
+    for level in release.LEVELS:
+        groups = {}
+        for row in waiting:
+            start = row[PICKUP] and row[PICKUP].replace(minute=0)
+            period = start.replace(hour=0) if start and level == 3 else start
+            ids = [row[end] if level == 1 else None for end in ROUTE]
+            shown = (level, period, *(boroughs.get(row[end]) for end in ROUTE), *ids)
+            groups.setdefault(shown, []).append(row)
+        waiting = []
+        for shown, members in groups.items():
+            if len({row[PICKUP] for row in members} - {None}) < min_crowd:
+                waiting += members
+            else:
+                expected.update((*shown, 2.0, 10.0, row["tip_amount"]) for row in members)
+
+    lookup = zones(uncoalesced, *((key, name, "Quay", None) for key, name in boroughs.items()))
+    public, private = (new_run(uncoalesced, tmp_path, job) for job in ("public", "private"))
+    release.release_trips(trips(uncoalesced, rows), lookup, public, private, min_crowd)
+    assert bag(public.read(release.TRIPS)) == expected
+    assert bag(private.read(release.TRIPS)) == bag(trips(uncoalesced, waiting))
+    assert min_crowd == 1 or {shown[0] for shown in expected} == set(release.LEVELS)
+
+
+def test_the_release_does_not_scan_the_trips_again_for_each_level(spark, tmp_path):
+    rows = [ride(number / 10, 999, origin=number) for number in range(3000)]
+    public, private = (new_run(spark, tmp_path, job) for job in (release.JOB, release.PRIVATE_JOB))
+    table, lookup = trips(spark, rows), zones(spark)
+    read = rows_read(spark, lambda: release.release_trips(table, lookup, public, private))
+    # The trips for their levels, the release and the rest; the release to check, sample and sort.
+    assert read < 7 * len(rows)
+    assert values(private.read(release.TRIPS), "PULocationID") == values(lookup, "LocationID")
+    assert private.summary() == {"released": 2998, "withheld": 2, "valid": 3000}
