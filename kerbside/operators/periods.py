@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from kerbside.functions.times import epoch_micros
+from kerbside.sources.scratch import Workspace
+
 PERIOD = "period"
 # A period has about this many events at most. Those of one instant stay together.
 MAX_EVENTS = 2**21
@@ -38,16 +41,25 @@ class Periods:
     """Numbered periods that share out the ``events`` of some stored rows, one or more to a core.
 
     None is shorter than ``shortest``. A sample places the cuts, which decide only how the work is
-    divided.
+    divided. The rows are scanned for their ``size`` and that ``sample`` unless these are given, and
+    for a new sample if the given one is too thin for the number of cores.
     """
 
     def __init__(
-        self, rows: DataFrame, events: Sequence[Moment], shortest: dt.timedelta = _MICROSECOND
+        self,
+        rows: DataFrame,
+        events: Sequence[Moment],
+        shortest: dt.timedelta = _MICROSECOND,
+        size: int | None = None,
+        sample: pa.Table | None = None,
     ) -> None:
-        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        size = rows.count() if size is None else size
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = max(-(-size * len(events) // MAX_EVENTS), cores)
-        share = min(wanted * _SAMPLED_PER_PERIOD / max(size, 1), 1.0)
-        sample = rows.select(*{event.column for event in events}).sample(share, seed=0).toArrow()
+        if sample is None or len(sample) < wanted * _SAMPLED_PER_PERIOD / 2:
+            share = min(wanted * _SAMPLED_PER_PERIOD / max(size, 1), 1.0)
+            columns = {event.column for event in events}
+            sample = rows.select(*columns).sample(share, seed=0).toArrow()
         times = np.sort(np.concatenate([event.of(sample) for event in events]))
         cuts = times[np.arange(1, wanted) * len(times) // wanted] if len(times) else times
         self._cuts = np.unique(cuts - cuts % max(shortest // _MICROSECOND, 1))
@@ -74,3 +86,20 @@ class Periods:
     def group(self, rows: DataFrame) -> GroupedData:
         """The groups of rows that have their ``period``. More periods make more tasks."""
         return rows.repartition(len(self), F.col(PERIOD)).groupBy(PERIOD)
+
+
+def store_with_periods(
+    rows: DataFrame, events: Sequence[Moment], workspace: Workspace
+) -> tuple[DataFrame, Periods]:
+    """Store the rows and find their periods, from a count and a sample taken on the way."""
+    seen, columns = Observation(), sorted({event.column for event in events})
+    share = _SAMPLED_PER_PERIOD * len(events) / MAX_EVENTS
+    times = F.collect_list(F.when(F.col("_draw") < share, F.array(*map(epoch_micros, columns))))
+    stored = workspace.store(
+        rows.withColumn("_draw", F.rand(seed=0))
+        .observe(seen, F.count("*").alias("size"), times.alias("times"))
+        .drop("_draw")
+    )
+    found = seen.get
+    sample = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in found["times"]])
+    return stored, Periods(stored, events, size=found["size"], sample=sample)

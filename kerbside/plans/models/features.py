@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbside.functions.times import HOUR, WEEK, month_start
-from kerbside.operators.periods import PERIOD, Moment, Periods
+from kerbside.operators.periods import PERIOD, Moment, Periods, store_with_periods
 from kerbside.operators.running import running_totals
 from kerbside.sources.runs import Run
 from kerbside.sources.scratch import Workspace
@@ -47,10 +47,9 @@ def store_features(valid: DataFrame, run: Run) -> None:
     """
     run.check_writable()
     with Workspace(valid.sparkSession) as workspace:
-        trips = workspace.store(valid.select(*_TRIP))
         moments = [_START, _END, Moment(DROPOFF, HOUR), Moment(DROPOFF, WEEK)]
-        periods = Periods(trips, moments)
-        opening = workspace.store(_opening_totals(trips, periods, workspace))
+        trips, periods = store_with_periods(valid.select(*_TRIP), moments, workspace)
+        opening = _opening_totals(trips, periods, workspace)
         known = (
             periods.gather(trips, moments)
             .cogroup(periods.group(opening))

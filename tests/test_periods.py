@@ -8,13 +8,14 @@ from collections import Counter
 
 import pytest
 
-from kerbside.operators import queues
+from kerbside.operators import periods, queues
 from kerbside.operators.graph import chains
 from kerbside.plans.models import features
 from kerbside.plans.reports import itineraries
 from kerbside.sources.scratch import Workspace
 from kerbside.trips import DROPOFF, PICKUP, ROUTE
 from tests.builders import bag, trips
+from tests.plans import rows_read
 from tests.test_trip_histories import new_run, ride
 
 
@@ -61,6 +62,33 @@ def test_features_are_those_of_each_trips_own_history(spark, tmp_path, step_size
     assert max(step_sizes) == len(rows)
 
 
+def test_features_scan_the_trips_only_to_gather_them(spark, tmp_path, monkeypatch):
+    size = 400 * spark.sparkContext.defaultParallelism
+    # Periods of 400 trips, so that these few fill every core as a large input does.
+    monkeypatch.setattr(periods, "MAX_EVENTS", 4 * 400)
+    rows = [ride(7 * number, 7 * number + number % 30 - 1) for number in range(size // 2)] * 2
+    run = new_run(spark, tmp_path, features.JOB)
+    assert rows_read(spark, lambda: features.store_features(trips(spark, rows), run)) < 3 * size
+    keys = [tuple(row[name] for name in (PICKUP, DROPOFF, *ROUTE)) for row in rows]
+    found = bag(run.read(features.FEATURES).drop("pickup_month"))
+    assert found.total() == size
+    assert all(found[plain_features(key, keys)] == 2 for key in keys[:: size // 200])
+
+
+@pytest.mark.parametrize("size", [0, 2000, 100_000])
+def test_periods_found_while_storing_share_out_the_rows_evenly(spark, monkeypatch, size):
+    monkeypatch.setattr(periods, "MAX_EVENTS", 5000)
+    moment = periods.Moment("at")
+    rows = spark.range(size).selectExpr(
+        "timestamp_ntz'2026-01-01' + make_dt_interval(0, 0, 0, id * id DIV 1000) AS at"
+    )
+    with Workspace(spark) as workspace:
+        stored, found = periods.store_with_periods(rows, [moment], workspace)
+        shares = Counter(found.at(moment.of(stored.toArrow())))
+    assert shares.total() == size and len(found) >= size / 5000
+    assert all(share < 1.5 * size / len(found) for share in shares.values())
+
+
 def test_cabs_keep_their_turns_across_periods_and_pieces(spark, tmp_path, monkeypatch, step_sizes):
     monkeypatch.setattr(queues, "BLOCK_BITS", 2)
     monkeypatch.setattr(chains, "CHUNK_ROWS", 1)
